@@ -10,6 +10,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def stated_reports() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return sorted(path.stem for path in _PACKAGE.glob("*/**/*.sql"))
+
+
 def expected_sql(name: str) -> str:
     """The complete statement for the job ``name``."""
     (path,) = _PACKAGE.rglob(f"{name}.sql")
