@@ -29,6 +29,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
+def stream_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries of statuses as a stream."""
+    return stream_table(spark, data_dir, "statuses")
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

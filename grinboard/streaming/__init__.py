@@ -1 +1,7 @@
-"""Continuous jobs on Structured Streaming."""
+"""Continuous jobs on Structured Streaming.
+
+Each module has a ``start_...`` function, which takes any streaming DataFrame and a ``JobHome``,
+and a function that reads what the job has written. Next to them stands the job's *report*: a
+function of ``(spark, data_dir)`` that streams the files that have landed there and returns the
+output. Called again with the same ``folder``, a report resumes where it stopped.
+"""

@@ -5,7 +5,6 @@ land in the order of arrival; within a micro-batch the rows may be in any order.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grinboard.functions.hashtags import distinct_hashtags

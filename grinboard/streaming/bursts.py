@@ -8,7 +8,7 @@ from grinboard.operators.conform import conform
 from grinboard.operators.deliveries import per_hashtag
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
 from grinboard.schemas import LONG, STRING, TIMESTAMP, record
-from grinboard.sources.tables import read_statuses
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.arrivals import smiling_arrivals, start_smiling_arrivals
 from grinboard.streaming.home import SAME_INSTANT_WAIT, JobHome
 
@@ -52,10 +52,11 @@ def read_bursts(home: JobHome) -> DataFrame:
     return home.read_table("bursts", BURST)
 
 
-def hashtag_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bursts of the stored statuses, with the job stopped and resumed midway."""
-    home = JobHome.scratch(spark, "bursts")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
-        start_smiling_arrivals(statuses, home).awaitTermination()
-        start_bursts(smiling_arrivals(home), home).awaitTermination()
+def hashtag_bursts_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The bursts of smiling statuses per hashtag that a pause of over ten minutes has ended."""
+    home = JobHome.for_run(spark, folder)
+    start_smiling_arrivals(stream_statuses(spark, data_dir), home).awaitTermination()
+    start_bursts(smiling_arrivals(home), home).awaitTermination()
     return read_bursts(home)

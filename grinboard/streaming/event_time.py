@@ -16,10 +16,12 @@ from grinboard.operators.ranking import leaderboard
 from grinboard.options import WindowOptions
 from grinboard.plans.rankings.sliding import is_english
 from grinboard.schemas import INT, LONG, STRING, STRINGS, TIMESTAMP, record
-from grinboard.sources.tables import read_statuses
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.arrivals import smiling_arrivals, start_smiling_arrivals
 from grinboard.streaming.home import JobHome
 
+EVERY_QUARTER_HOUR = WindowOptions(window_seconds=HOUR, slide_seconds=900, watermark_seconds=600)
+
 RESULT = record(window_end=TIMESTAMP, place=INT, hashtag=STRING, smiles=LONG)
 LATE_STATUS = record(
     status_id=LONG, arrived_at=TIMESTAMP, created_at=TIMESTAMP, hashtags=STRINGS, emoji=LONG
@@ -75,15 +77,17 @@ def read_late_statuses(home: JobHome) -> DataFrame:
     return home.read_table("late_statuses", LATE_STATUS)
 
 
-def event_time_window_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The past hour's top ten every quarter of an hour, after a wait of ten minutes."""
-    options = WindowOptions(window_seconds=HOUR, slide_seconds=900, watermark_seconds=600)
-    home = JobHome.scratch(spark, "event-time")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
-        start_smiling_arrivals(statuses, home).awaitTermination()
-        late = start_late_statuses(smiling_arrivals(home), home, options)
-        start_event_time_board(smiling_arrivals(home), home, options).awaitTermination()
-        late.awaitTermination()
+def event_time_window_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    options: WindowOptions = EVERY_QUARTER_HOUR,
+) -> DataFrame:
+    """The top ten of an hour of creation, every quarter of an hour, after a wait of ten minutes."""
+    home = JobHome.for_run(spark, folder)
+    start_smiling_arrivals(stream_statuses(spark, data_dir), home).awaitTermination()
+    start_late_statuses(smiling_arrivals(home), home, options).awaitTermination()
+    start_event_time_board(smiling_arrivals(home), home, options).awaitTermination()
     return read_event_time_boards(home)
 
 

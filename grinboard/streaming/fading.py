@@ -12,7 +12,7 @@ from grinboard.operators.deliveries import delivery_summaries
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
 from grinboard.schemas import STRING, TIMESTAMP, record
 from grinboard.sinks.stored_table import StoredTable
-from grinboard.sources.tables import read_statuses
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
 
 SCORE = record(hashtag=STRING, last_at=TIMESTAMP, score=DoubleType())
@@ -64,9 +64,10 @@ def start_fading_scores(
     return home.start_batches("fading_scores", summaries, update, trigger_seconds, "update")
 
 
-def fading_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scores at the end of the stored statuses, with a half-life of one hour."""
-    home = JobHome.scratch(spark, "fading-scores")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
-        start_fading_scores(statuses, home).awaitTermination()
+def fading_scores_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Each hashtag's smiles as of the latest delivery, faded with a half-life of one hour."""
+    home = JobHome.for_run(spark, folder)
+    start_fading_scores(stream_statuses(spark, data_dir), home).awaitTermination()
     return scores_table(home).read()

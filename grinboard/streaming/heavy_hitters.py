@@ -17,7 +17,7 @@ from grinboard.operators.ranking import highest, top_rows
 from grinboard.options import DEFAULT_TRIGGER_SECONDS
 from grinboard.schemas import LONG, STRING, record
 from grinboard.sinks.stored_table import StoredTable
-from grinboard.sources.tables import stream_table
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
 
 COUNTERS = 1000
@@ -69,10 +69,12 @@ def read_heavy_hitters(home: JobHome, min_per_mille: int = 5) -> DataFrame:
     )
 
 
-def approx_happiest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hashtags with at least half a percent of a day's smiles in the stored statuses."""
-    home = JobHome.scratch(spark, "heavy-hitters")
-    start_smile_summaries(stream_table(spark, data_dir, "statuses"), home).awaitTermination()
+def approx_happiest_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The hashtags with at least half a percent of the smiles of a day of arrivals."""
+    home = JobHome.for_run(spark, folder)
+    start_smile_summaries(stream_statuses(spark, data_dir), home).awaitTermination()
     return read_heavy_hitters(home)
 
 

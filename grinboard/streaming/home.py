@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,17 @@ SAME_INSTANT_WAIT = 0.001
 
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
-# Used unless the session sets them. State lives on disk, with only its changes checkpointed, and
-# sessions are merged before the shuffle so that a hot key does not send all its rows to one task.
+# Used unless the session names a state store of its own. State lives on disk with only its changes
+# checkpointed, a join keeps one store instead of four, and sessions are merged before the shuffle
+# so that a hot key does not send all its rows to one task.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,22 @@ class JobHome:
     catch_up: bool = False
 
     @classmethod
-    def scratch(cls, spark: SparkSession, label: str) -> "JobHome":
-        """A new home for one run over stored input."""
-        return cls(spark, scratch_folder(spark, label), catch_up=True)
+    def scratch(cls, spark: SparkSession) -> "JobHome":
+        """A new home that catches up with stored input and lasts as long as the application."""
+        return cls(spark, scratch_folder(spark, "job"), catch_up=True)
+
+    @classmethod
+    def for_run(cls, spark: SparkSession, folder: str | None) -> "JobHome":
+        """The home of a run that reads the input that has landed and then stops.
+
+        In ``folder`` the job resumes where its last run stopped, and spans that are still open
+        wait for the next run. Without a folder it starts afresh and takes its input as complete.
+        """
+        if folder is not None:
+            return cls(spark, folder, catch_up=True)
+        home = cls.scratch(spark)
+        home.close_input()
+        return home
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -93,15 +109,13 @@ class JobHome:
         timed = nullable.unionByName(self.ticks(time_column), allowMissingColumns=True)
         return timed.withWatermark(time_column, f"{wait_seconds:.3f} seconds")
 
-    def replay(
-        self, table: DataFrame, time_column: str = "arrived_at", instalments: int = 2
-    ) -> Iterator[DataFrame]:
-        """Deliver ``table`` in time order, yielding its stream after each instalment.
+    def replay(self, table: DataFrame, instalments: int) -> Iterator[DataFrame]:
+        """Deliver ``table`` in order of arrival, yielding its stream after each instalment.
 
         The caller runs the job on each, so that it stops and resumes between instalments. The
         input is closed with the last one.
         """
-        replay = Replay(table, time_column, instalments)
+        replay = Replay(table, "arrived_at", instalments)
         while not replay.finished:
             replay.deliver_next()
             if replay.finished:
@@ -150,18 +164,20 @@ class JobHome:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with _state_settings(self.spark):
             return writer.option("checkpointLocation", self.path(f"progress/{name}")).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     # A query copies the session's settings when it starts, so they need not outlast the start.
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        applied = unset if _STATE_STORE in unset else []
+        for key in applied:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)

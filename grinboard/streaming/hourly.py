@@ -8,20 +8,26 @@ of its end, so several batches can report the same hour. In its home the job wri
 * ``result_counts``: the number of results of each batch.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grinboard.functions.hashtags import listed_hashtags
 from grinboard.functions.smiles import contains_any
-from grinboard.functions.time import HOUR, span_end
+from grinboard.functions.time import HOUR, iso_text, span_end
 from grinboard.options import HourlyOptions
 from grinboard.plans.rankings.hourly import TRACKED_TERMS, is_recent, rank_pairs, smile_mentions
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.result_lines import LINE, hour_count_line
-from grinboard.sources.tables import read_statuses, stream_table
+from grinboard.sources.tables import read_statuses, stream_statuses
 from grinboard.streaming.home import JobHome
 
+log = logging.getLogger(__name__)
+
+ONCE_AN_HOUR = HourlyOptions(trigger_seconds=HOUR)
+
 RESULT = record(
     batch_end=TIMESTAMP, hour_ts=STRING, place=INT, hashtag=STRING, count_smiles=LONG, line=STRING
 )
@@ -50,7 +56,7 @@ def start_hourly_job(
         lines = results.orderBy("batch_end", "hour_ts", "place")
         home.log("lines", LINE, "text").append(lines, batch_id)
         counts = results.groupBy("batch_end").agg(F.count("*").alias("results"))
-        home.log("result_counts", RESULT_COUNT).append(counts, batch_id)
+        _log_latest(home.log("result_counts", RESULT_COUNT).append(counts, batch_id))
 
     return home.start_batches("hourly", closed_pairs, publish, options.trigger_seconds)
 
@@ -65,19 +71,28 @@ def read_result_counts(home: JobHome) -> DataFrame:
     return home.log("result_counts", RESULT_COUNT).read()
 
 
-def hourly_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the hourly job publishes for the stored statuses on a trigger of one hour."""
-    options = HourlyOptions(trigger_seconds=HOUR)
-    home = JobHome.scratch(spark, "hourly-job")
-    home.close_input()
-    start_hourly_job(stream_table(spark, data_dir, "statuses"), home, options).awaitTermination()
+def hourly_job_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    options: HourlyOptions = ONCE_AN_HOUR,
+) -> DataFrame:
+    """What the hourly job publishes: for each hour of arrivals, the top ten per creation hour."""
+    home = JobHome.for_run(spark, folder)
+    start_hourly_job(stream_statuses(spark, data_dir), home, options).awaitTermination()
     return read_hourly_results(home)
 
 
-def hourly_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same on a trigger of 200 seconds, with the job stopped and resumed midway."""
+def hourly_job_restart(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+    """The hourly job on a trigger of 200 seconds, restarted for each instalment of the history."""
     options = HourlyOptions(trigger_seconds=200)
-    home = JobHome.scratch(spark, "hourly-job")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
+    home = JobHome.scratch(spark)
+    for statuses in home.replay(read_statuses(spark, data_dir), instalments):
         start_hourly_job(statuses, home, options).awaitTermination()
     return read_hourly_results(home).drop("line")
+
+
+def _log_latest(counts: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        latest = counts.agg(iso_text(F.max("batch_end")), F.max_by("results", "batch_end"))
+        log.info("Batch ending %s: %d results", *latest.first())

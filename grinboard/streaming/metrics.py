@@ -11,7 +11,7 @@ from grinboard.options import HourlyOptions
 from grinboard.plans.rankings.hourly import TRACKED_TERMS, is_recent
 from grinboard.schemas import LONG, TIMESTAMP, record
 from grinboard.sinks.bookmark import Bookmark
-from grinboard.sources.tables import read_statuses
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
 
 _FATES = ("untracked", "no_smile", "late", "no_hashtags", "kept")
@@ -36,8 +36,9 @@ def start_batch_metrics(
         .when(F.size(listed_hashtags()) > 0, "kept")
         .otherwise("no_hashtags")
     )
+    fates = statuses.select("arrived_at", fate.alias("fate"))
     counts = (
-        home.with_clock(statuses.select("arrived_at", fate.alias("fate")), options.watermark_seconds)
+        home.with_clock(fates, options.watermark_seconds)
         .groupBy(F.window("arrived_at", f"{options.trigger_seconds} seconds"))
         .agg(
             F.count("fate").alias("received"),
@@ -65,10 +66,11 @@ def read_batch_metrics(home: JobHome) -> DataFrame:
     return home.log("metrics", METRICS).read()
 
 
-def batch_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metrics of the stored statuses on a trigger of 200 seconds, with a restart midway."""
+def batch_metrics_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Where the rows of each batch of the hourly job went, on a trigger of 200 seconds."""
     options = HourlyOptions(trigger_seconds=200)
-    home = JobHome.scratch(spark, "batch-metrics")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
-        start_batch_metrics(statuses, home, options).awaitTermination()
+    home = JobHome.for_run(spark, folder)
+    start_batch_metrics(stream_statuses(spark, data_dir), home, options).awaitTermination()
     return read_batch_metrics(home)

@@ -8,7 +8,7 @@ from grinboard.operators.deliveries import per_hashtag, smiling_statuses
 from grinboard.options import DEFAULT_TRIGGER_SECONDS
 from grinboard.schemas import LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.stored_table import StoredTable
-from grinboard.sources.tables import read_statuses
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
 
 ALERT = record(
@@ -18,7 +18,7 @@ _RECORD = record(hashtag=STRING, record=LONG)
 
 
 def broken_records(smiling: DataFrame, records: DataFrame) -> DataFrame:
-    """The statuses that, in order of arrival, beat both ``records`` and the statuses before them."""
+    """The statuses that beat both ``records`` and the statuses that arrived before them."""
     # Only the first status with a given count can set a record. That leaves a hashtag one row
     # per different count, however many statuses carry it.
     contenders = (
@@ -32,9 +32,10 @@ def broken_records(smiling: DataFrame, records: DataFrame) -> DataFrame:
         .orderBy("arrived_at", "status_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    previous_record = F.greatest(F.max("smiles").over(earlier), "record", F.lit(0))
     return (
         contenders.join(records, "hashtag", "left")
-        .withColumn("previous_record", F.greatest(F.max("smiles").over(earlier), "record", F.lit(0)))
+        .withColumn("previous_record", previous_record)
         .where(F.col("smiles") > F.col("previous_record"))
         .select(ALERT.fieldNames())
     )
@@ -64,9 +65,8 @@ def read_record_alerts(home: JobHome) -> DataFrame:
     return home.log("alerts", ALERT).read()
 
 
-def record_highs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts for the stored statuses, with the job stopped and resumed midway."""
-    home = JobHome.scratch(spark, "record-highs")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
-        start_record_alerts(statuses, home).awaitTermination()
+def record_highs_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """An alert for every status that broke the all-time record of smiles of one of its hashtags."""
+    home = JobHome.for_run(spark, folder)
+    start_record_alerts(stream_statuses(spark, data_dir), home).awaitTermination()
     return read_record_alerts(home)

@@ -8,7 +8,7 @@ from grinboard.functions.time import HOUR, MICROS, seconds_between, span_start
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
 from grinboard.schemas import LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.stored_table import StoredTable
-from grinboard.sources.tables import read_statuses
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
 
 DELIVERY = record(
@@ -18,7 +18,7 @@ _SIGHTING = record(status_id=LONG, last_at=TIMESTAMP)
 
 
 def passing_deliveries(deliveries: DataFrame, seen: DataFrame, memory_seconds: int) -> DataFrame:
-    """The deliveries with no other of their status, here or in ``seen``, in the time before them."""
+    """The deliveries that no other of their status, here or in ``seen``, shortly precedes."""
     # Of a span as long as the memory only the first delivery can pass and only the last can
     # suppress a later one. That leaves a status one row per span, however often it comes.
     spans = deliveries.groupBy("status_id", span_start("arrived_at", memory_seconds)).agg(
@@ -81,9 +81,10 @@ def read_clean_deliveries(home: JobHome) -> DataFrame:
     return home.log("clean_deliveries", DELIVERY).read()
 
 
-def redelivery_filter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored deliveries that pass a memory of one hour, with a restart midway."""
-    home = JobHome.scratch(spark, "redelivery-filter")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
-        start_redelivery_filter(statuses, home).awaitTermination()
+def redelivery_filter_stream(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """The deliveries that follow no other delivery of their status within an hour."""
+    home = JobHome.for_run(spark, folder)
+    start_redelivery_filter(stream_statuses(spark, data_dir), home).awaitTermination()
     return read_clean_deliveries(home)

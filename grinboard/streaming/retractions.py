@@ -9,7 +9,7 @@ from grinboard.operators.conform import conform
 from grinboard.operators.deliveries import per_hashtag
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
 from grinboard.schemas import LONG, STRING, TIMESTAMP, record
-from grinboard.sources.tables import read_statuses, read_table
+from grinboard.sources.tables import stream_statuses, stream_table
 from grinboard.streaming.arrivals import smiling_arrivals, start_smiling_arrivals
 from grinboard.streaming.home import SAME_INSTANT_WAIT, JobHome
 
@@ -61,13 +61,10 @@ def read_retractions(home: JobHome) -> DataFrame:
     return home.read_table("retractions", RETRACTION)
 
 
-def retractions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The retractions for the stored statuses and notices, with a stop and a restart midway."""
-    home = JobHome.scratch(spark, "retractions")
-    for statuses, deletions in zip(
-        home.replay(read_statuses(spark, data_dir)),
-        home.replay(read_table(spark, data_dir, "deletions"), "noticed_at"),
-    ):
-        start_smiling_arrivals(statuses, home).awaitTermination()
-        start_retractions(smiling_arrivals(home), deletions, home).awaitTermination()
+def retractions_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The smiles of the statuses that were withdrawn within an hour of their arrival."""
+    home = JobHome.for_run(spark, folder)
+    deletions = stream_table(spark, data_dir, "deletions")
+    start_smiling_arrivals(stream_statuses(spark, data_dir), home).awaitTermination()
+    start_retractions(smiling_arrivals(home), deletions, home).awaitTermination()
     return read_retractions(home)

@@ -6,8 +6,11 @@ job writes
 
 * ``results``: the ranked rows, as Parquet,
 * ``lines``: per window a header with its number of results, then its lines in order.
+
+The lines of the latest window also go to the application's log.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +25,13 @@ from grinboard.plans.rankings.sliding import TRACKED_TERMS, english_mentions
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.result_lines import LINE, result_line
 from grinboard.sinks.stored_table import StoredTable
-from grinboard.sources.tables import read_statuses, stream_table
+from grinboard.sources.tables import read_statuses, stream_statuses
 from grinboard.streaming.home import JobHome
 
+log = logging.getLogger(__name__)
+
+PAST_HOUR = WindowOptions(trigger_seconds=600, window_seconds=HOUR)
+
 RESULT = record(
     window_end=TIMESTAMP, place=INT, hour_hashtag=STRING, count_smiles=LONG, line=STRING
 )
@@ -38,7 +45,7 @@ def start_sliding_job(
     mentions = english_mentions(statuses.where(contains_any(TRACKED_TERMS)))
     # Windows are due when their last pane closes. So that this also happens in a silence, each
     # tick puts a row without a key into the last pane that it closes.
-    placeholders = home.ticks().select(plus_seconds("arrived_at", -options.slide).alias("arrived_at"))
+    placeholders = home.ticks().withColumn("arrived_at", plus_seconds("arrived_at", -options.slide))
     rows = mentions.unionByName(placeholders, allowMissingColumns=True)
     closed_panes = (
         home.with_clock(rows, options.watermark_seconds)
@@ -60,32 +67,32 @@ def waiting_panes(home: JobHome) -> StoredTable:
     return StoredTable(home.spark, home.path("panes"), _PANE)
 
 
-def window_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the sliding job publishes for the stored statuses: the past hour, every ten minutes."""
-    return _run(spark, data_dir, WindowOptions(trigger_seconds=600, window_seconds=HOUR))
+def window_job_stream(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    options: WindowOptions = PAST_HOUR,
+) -> DataFrame:
+    """What the sliding job publishes: the top ten of the past hour, every ten minutes."""
+    home = JobHome.for_run(spark, folder)
+    start_sliding_job(stream_statuses(spark, data_dir), home, options).awaitTermination()
+    return read_sliding_results(home)
 
 
-def window_job_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same without options: the past ten minutes, every ten seconds."""
-    return _run(spark, data_dir, WindowOptions()).drop("line")
+def window_job_defaults(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The sliding job without options: the top ten of the past ten minutes, every ten seconds."""
+    return window_job_stream(spark, data_dir, folder, WindowOptions()).drop("line")
 
 
-def window_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same with windows of 300 seconds every 150, and the job stopped and resumed midway."""
+def window_job_restart(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+    """The sliding job with windows of 300 seconds, restarted for each instalment of the history."""
     options = WindowOptions(trigger_seconds=150, window_seconds=300)
-    home = JobHome.scratch(spark, "sliding-job")
-    for statuses in home.replay(read_statuses(spark, data_dir)):
+    home = JobHome.scratch(spark)
+    for statuses in home.replay(read_statuses(spark, data_dir), instalments):
         start_sliding_job(statuses, home, options).awaitTermination()
     return read_sliding_results(home).drop("line")
 
 
-def _run(spark: SparkSession, data_dir: str, options: WindowOptions) -> DataFrame:
-    home = JobHome.scratch(spark, "sliding-job")
-    home.close_input()
-    start_sliding_job(stream_table(spark, data_dir, "statuses"), home, options).awaitTermination()
-    return read_sliding_results(home)
-
-
 def _publish_due_windows(
     home: JobHome, options: WindowOptions, closed_panes: DataFrame, batch_id: int
 ) -> None:
@@ -103,6 +110,7 @@ def _publish_due_windows(
         rows = labelled.select("*", result_line("hour_hashtag", "count_smiles"))
         results = home.log("results", RESULT).append(rows, batch_id)
         home.log("lines", LINE, "text").append(_with_headers(results), batch_id)
+        _log_latest(results)
     next_window_start = due_until + options.slide - options.window_seconds
     waiting.replace(
         panes.where(pane_end > next_window_start), batch_id=batch_id, published_until=due_until
@@ -117,3 +125,10 @@ def _with_headers(results: DataFrame) -> DataFrame:
         .repartitionByRange("window_end")
         .sortWithinPartitions("window_end", "place")
     )
+
+
+def _log_latest(results: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        latest = results.where(F.col("window_end") == results.agg(F.max("window_end")).scalar())
+        for row in _with_headers(latest).collect():
+            log.info("%s", row.line)

@@ -55,7 +55,7 @@ def start_hourly_totals(
 
 def hourly_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after the stored statuses have streamed in, in several batches."""
-    home = JobHome.scratch(spark, "hourly-totals")
+    home = JobHome.scratch(spark)
     for statuses in home.replay(read_statuses(spark, data_dir), instalments=3):
         start_hourly_totals(statuses, home).awaitTermination()
     return totals_table(home).read()

@@ -10,7 +10,7 @@ from grinboard.functions.time import HOUR
 from grinboard.options import WindowOptions
 from grinboard.plans.rankings.sliding import is_english
 from grinboard.schemas import LONG, TIMESTAMP, record
-from grinboard.sources.tables import stream_table
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
 
 VARIETY = record(window_end=TIMESTAMP, deliveries=LONG, hashtags=LONG, authors=LONG)
@@ -55,11 +55,11 @@ def read_window_variety(home: JobHome) -> DataFrame:
     return home.read_table("variety", VARIETY)
 
 
-def approx_window_variety(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The variety of the past hour, every ten minutes, over the stored statuses."""
+def approx_window_variety(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Every ten minutes, how many different hashtags and authors the past hour held."""
     options = WindowOptions(trigger_seconds=600, window_seconds=HOUR)
-    home = JobHome.scratch(spark, "variety")
-    home.close_input()
-    statuses = stream_table(spark, data_dir, "statuses")
-    start_window_variety(statuses, home, options).awaitTermination()
+    home = JobHome.for_run(spark, folder)
+    start_window_variety(stream_statuses(spark, data_dir), home, options).awaitTermination()
     return read_window_variety(home)

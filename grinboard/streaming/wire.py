@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from grinboard.functions.time import HOUR
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, HourlyOptions, WindowOptions
 from grinboard.schemas import LONG, STRING, TABLES, TIMESTAMP, record
 from grinboard.sources.feed import decode_feed
-from grinboard.sources.tables import read_table
+from grinboard.sources.tables import stream_table
 from grinboard.streaming.home import JobHome
-from grinboard.streaming.hourly import read_hourly_results, start_hourly_job
-from grinboard.streaming.sliding import read_sliding_results, start_sliding_job
+from grinboard.streaming.hourly import ONCE_AN_HOUR, read_hourly_results, start_hourly_job
+from grinboard.streaming.sliding import PAST_HOUR, read_sliding_results, start_sliding_job
 
 _STATUS = record(
     status_id=LONG,
@@ -61,21 +60,27 @@ def read_quarantine(home: JobHome) -> DataFrame:
     return home.log("quarantine", TABLES["feed_lines"]).read()
 
 
-def hourly_job_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly job over the captured feed, on a trigger of one hour, resumed midway."""
-    options = HourlyOptions(trigger_seconds=HOUR)
-    home = JobHome.scratch(spark, "hourly-job")
-    for lines in home.replay(read_table(spark, data_dir, "feed_lines"), "received_at"):
-        start_decoding(lines, home).awaitTermination()
-        start_hourly_job(decoded_statuses(home), home, options).awaitTermination()
+def hourly_job_from_feed(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    options: HourlyOptions = ONCE_AN_HOUR,
+) -> DataFrame:
+    """What the hourly job publishes for the raw feed lines, on a trigger of one hour."""
+    home = JobHome.for_run(spark, folder)
+    start_decoding(stream_table(spark, data_dir, "feed_lines"), home).awaitTermination()
+    start_hourly_job(decoded_statuses(home), home, options).awaitTermination()
     return read_hourly_results(home).drop("line")
 
 
-def window_job_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding job over the captured feed: the past hour, every ten minutes, resumed midway."""
-    options = WindowOptions(trigger_seconds=600, window_seconds=HOUR)
-    home = JobHome.scratch(spark, "sliding-job")
-    for lines in home.replay(read_table(spark, data_dir, "feed_lines"), "received_at"):
-        start_decoding(lines, home).awaitTermination()
-        start_sliding_job(decoded_statuses(home), home, options).awaitTermination()
+def window_job_from_feed(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    options: WindowOptions = PAST_HOUR,
+) -> DataFrame:
+    """What the sliding job publishes for the raw feed lines: the past hour, every ten minutes."""
+    home = JobHome.for_run(spark, folder)
+    start_decoding(stream_table(spark, data_dir, "feed_lines"), home).awaitTermination()
+    start_sliding_job(decoded_statuses(home), home, options).awaitTermination()
     return read_sliding_results(home).drop("line")
