@@ -1,6 +1,8 @@
 """The hashtags of a status: as the feed lists them, as they are written, and as they are meant."""
 
-import pandas as pd
+import unicodedata
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,13 +33,16 @@ def written_hashtags(text: Column | str = "text") -> Column:
     return F.coalesce(F.filter(runs, lambda run: run.rlike(r"\p{L}")), F.array())
 
 
-def spelling_key(hashtag: Column | str) -> Column:
-    """``hashtag`` in Unicode form NFKC and lower case, which all its spellings share."""
+def spelling_keys(hashtags: Column | str) -> Column:
+    """Each of the ``distinct_hashtags`` in the form that its spellings share: NFKC, lower case."""
 
     # Spark has no Unicode normalization. Defined here, the function travels to the executors by
     # value, so they do not need this package.
-    @F.pandas_udf("string")
-    def normalize(spellings: pd.Series) -> pd.Series:
-        return spellings.str.normalize("NFKC").str.lower()
-
-    return normalize(hashtag)
+    @F.arrow_udf("array<string>")
+    def normalize(lists: pa.Array) -> pa.Array:
+        spellings = lists.values.dictionary_encode()
+        keys = [unicodedata.normalize("NFKC", s).lower() for s in spellings.dictionary.to_pylist()]
+        flat_keys = pa.array(keys, pa.string()).take(spellings.indices)
+        return pa.ListArray.from_arrays(lists.offsets, flat_keys)
+
+    return normalize(hashtags)

@@ -49,7 +49,7 @@ def recurring_pairs(sets: DataFrame, narrow_set_size: int = NARROW_SET_SIZE) ->
 
 
 def _pairs(sets: DataFrame) -> DataFrame:
-    """Pair each of ``firsts``, with which the sorted ``hashtags`` begin, with all that follow it."""
+    """Pair each of ``firsts``, which open the sorted ``hashtags``, with all that follow it."""
     following = F.slice("hashtags", F.col("position") + 2, F.size("hashtags"))
     firsts = sets.select("hashtags", "statuses", F.posexplode("firsts").alias("position", "a"))
     return firsts.select("a", F.explode(following).alias("b"), "statuses")

@@ -69,28 +69,45 @@ def page_rank(
     """The ``rank`` of each ``node``, given one ``weight`` per link from ``source`` to ``target``.
 
     Ranks start equal and always sum to 1: nodes without links spread theirs over all nodes.
+
+    What is spread evenly in one step travels on just as the starting ranks did. So the ranks are
+    a weighted sum of *waves*, wave ``k`` being where one unit from every node is after ``k`` links.
+    A wave holds only the nodes that it reaches, and no step has to wait for a global total.
     """
-    links = checkpoint(links.withColumnRenamed("source", "node"))
-    outgoing = links.groupBy("node").agg(
-        F.sum("weight").alias("total_weight"), salt_count(F.count("*"))
+    links = store(links.withColumnRenamed("source", "node"))
+    outgoing = store(
+        links.groupBy("node").agg(F.sum("weight").alias("total"), salt_count(F.count("*")))
+    )
+    shares = (
+        links.join(outgoing, "node")
+        .select("node", "target", (F.col("weight") / F.col("total")).alias("share"))
+        .join(outgoing.select("node", "salts").toDF("target", "target_salts"), "target", "left")
     )
-    nodes = checkpoint(nodes.select("node").join(outgoing, "node", "left"))
-    even_share = 1 / max(nodes.count(), 1)
-    ranks = nodes.withColumn("rank", F.lit(even_share))
-    passed = F.col("rank") * F.col("weight") / F.col("total_weight")
-    with salted_in_place(links, nodes, "node", spread_by="target") as salted_links:
+    starts = nodes.join(outgoing, "node", "left")
+    waves = [checkpoint(starts.select("node", "salts", F.lit(1.0).alias("amount")))]
+    with salted_in_place(store(shares), outgoing, "node", spread_by="target") as salted_shares:
         for _ in range(iterations):
-            received = checkpoint(
-                salted_links.join(with_each_salt(ranks), ["node", "salt"])
-                .select(F.col("target").alias("node"), passed.alias("received"))
-                .unionByName(nodes.withColumn("received", F.lit(0.0)), allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*(F.sum(name).alias(name) for name in ("received", "total_weight", "salts")))
+            next_wave = (
+                salted_shares.join(with_each_salt(waves[-1]), ["node", "salt"])
+                .groupBy(F.col("target").alias("node"), F.col("target_salts").alias("salts"))
+                .agg(F.sum(F.col("amount") * F.col("share")).alias("amount"))
             )
-            along_links = received.agg(F.sum("received")).first()[0] or 0.0
-            base = (1 - damping * along_links) * even_share
-            ranks = received.withColumn("rank", base + damping * F.col("received"))
-    return ranks.select("node", "rank")
+            waves.append(checkpoint(next_wave))
+    return _superpose(waves, damping)
+
+
+def _superpose(waves: list[DataFrame], damping: float) -> DataFrame:
+    numbered = (wave.withColumn("wave", F.lit(number)) for number, wave in enumerate(waves))
+    amounts = reduce(DataFrame.union, numbered)
+    totals = dict(amounts.groupBy("wave").sum("amount").collect())
+    weights = []
+    for _ in waves:
+        # Each step moves every weight on by one wave; a new first wave makes up for what is lost.
+        moved = [damping * weight for weight in weights]
+        kept = sum(weight * totals.get(number, 0) for number, weight in enumerate(moved, 1))
+        weights = [(1 - kept) / totals.get(0, 1), *moved]
+    weighted = F.col("amount") * F.get(F.lit(weights), "wave")
+    return amounts.groupBy("node").agg(F.sum(weighted).alias("rank"))
 
 
 def _moved_to_roots(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -1,36 +1,95 @@
-"""Finding which of a table of literal terms each text contains."""
+"""Finding which rows of a table of literal terms each text contains.
 
-from pyspark.sql import DataFrame
+The method follows the size of the table. A few terms are written into the plan and tried one by
+one. More are compiled into an Aho-Corasick automaton, which reads each text once however many
+terms there are. A table too large to hand to every task is joined with the pieces of the texts.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from grinboard.functions.text import text_digest
 from grinboard.workspace import store
 
-# Up to these bounds the terms are written into the plan; beyond them they are joined.
-MAX_INLINE_TERMS = 2000
-MAX_INLINE_TERM_BYTES = 1024
+MAX_INLINE_TERMS = 64
+MAX_AUTOMATON_TERMS = 50_000
+MAX_TERM_BYTES = 256
 
 
-def with_found_terms(
-    frame: DataFrame, terms: DataFrame, max_inline_terms: int = MAX_INLINE_TERMS
-) -> DataFrame:
-    """Add ``found``: the different terms that ``text`` contains, in code point order.
+def with_matches(frame: DataFrame, terms: DataFrame, term: str) -> DataFrame:
+    """Add ``matches``: the different rows of ``terms`` whose ``term`` is in ``text``, in order.
 
-    ``terms`` has one string column. Matching is literal and case-sensitive, anywhere in the
-    text. Null and empty terms match nothing, and neither does a null text.
+    Matching is literal and case-sensitive, anywhere in the text. Null and empty terms match
+    nothing, and neither does a null text.
     """
-    wanted = terms.toDF("term").where(F.col("term") != "").distinct()
-    short_term = F.when(F.octet_length("term") <= MAX_INLINE_TERM_BYTES, F.col("term"))
-    inline = [row[0] for row in wanted.select(short_term).take(max_inline_terms + 1)]
-    if len(inline) > max_inline_terms or None in inline:
-        return _match_by_join(frame, wanted)
-    listed = F.lit(sorted(inline)).cast("array<string>")
-    return frame.withColumn("found", F.filter(listed, lambda term: F.contains("text", term)))
+    terms = terms.where(F.col(term) != "").distinct()
+    if_short = F.when(F.octet_length(term) <= MAX_TERM_BYTES, F.col(term))
+    head = terms.withColumn(term, if_short).orderBy(terms.columns).limit(MAX_AUTOMATON_TERMS + 1)
+    rows = head.toArrow()
+    if rows.num_rows > MAX_AUTOMATON_TERMS or rows[term].null_count:
+        return _match_by_join(frame, terms, term)
+    match = _match_inline if rows.num_rows <= MAX_INLINE_TERMS else _match_by_automaton
+    return frame.withColumn("matches", match(rows, term, ArrayType(head.schema)))
+
+
+def split_matches(matched: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` among the ``matches``, which must be their first field and never null.
+
+    Each keeps only that key's matches. They are sorted, so this needs no shuffle.
+    """
+
+    def is_border(index: Column) -> Column:
+        return ~F.equal_null(F.get("matches", index - 1)[key], F.get("matches", index)[key])
+
+    borders = F.filter(F.sequence(F.lit(0), F.size("matches")), is_border)
+    start = F.get("borders", F.col("run") - 1)
+    return (
+        matched.withColumn("borders", borders)
+        .select("*", F.posexplode_outer("borders").alias("run", "end"))
+        .where(F.col("run") > 0)
+        .withColumn("matches", F.slice("matches", start + 1, F.col("end") - start))
+        .select(*matched.columns, F.get("matches", 0)[key].alias(key))
+    )
+
+
+def _match_inline(rows: pa.Table, term: str, result_type: ArrayType) -> Column:
+    structs = (F.struct(*map(F.lit, row.values())) for row in rows.to_pylist())
+    listed = F.array(*structs).cast(result_type)
+    return F.filter(listed, lambda row: F.contains("text", row[term]))
+
+
+def _match_by_automaton(rows: pa.Table, term: str, result_type: ArrayType) -> Column:
+    structs = rows.to_struct_array().combine_chunks()
+    row_numbers = defaultdict(list)
+    for number, literal in enumerate(rows[term].to_pylist()):
+        row_numbers[literal].append(number)
+
+    @F.arrow_udf(result_type)
+    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for literal, numbers in row_numbers.items():
+            automaton.add_word(literal, numbers)
+        automaton.make_automaton()
+
+        def find(text: str) -> list[int]:
+            return sorted({number for _, numbers in automaton.iter(text) for number in numbers})
+
+        for texts in batches:
+            found = pa.array(map(find, texts.to_pylist()), pa.list_(pa.int32()))
+            yield pa.ListArray.from_arrays(found.offsets, structs.take(found.values))
+
+    return match(F.coalesce(F.make_valid_utf8("text"), F.lit("")))
 
 
-def _match_by_join(frame: DataFrame, terms: DataFrame) -> DataFrame:
+def _match_by_join(frame: DataFrame, terms: DataFrame, term: str) -> DataFrame:
     """Look up every piece of each different text that is as long as some term."""
-    lengths = terms.select(F.collect_set(F.octet_length("term"))).scalar()
+    lengths = terms.select(F.collect_set(F.octet_length(term))).scalar()
     keyed = frame.withColumn("_digest", text_digest(F.coalesce("text", F.lit(""))))
     texts = keyed.select("_digest", F.col("text").cast("binary").alias("bytes")).distinct()
     last_start = F.length("bytes") - F.col("length") + 1
@@ -41,10 +100,10 @@ def _match_by_join(frame: DataFrame, terms: DataFrame) -> DataFrame:
         .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
         .select("_digest", F.substr("bytes", "start", "length").alias("piece"))
     )
-    matches = (
-        pieces.join(terms, F.col("piece") == F.col("term").cast("binary"))
+    found = (
+        pieces.join(store(terms), F.col("piece") == F.col(term).cast("binary"))
         .groupBy("_digest")
-        .agg(F.sort_array(F.collect_set("term")).alias("found"))
+        .agg(F.sort_array(F.collect_set(F.struct(*terms.columns))).alias("matches"))
     )
-    found = F.coalesce("found", F.array()).alias("found")
-    return keyed.join(store(matches), "_digest", "left").select(*frame.columns, found)
+    matches = F.coalesce("matches", F.array()).alias("matches")
+    return keyed.join(store(found), "_digest", "left").select(*frame.columns, matches)

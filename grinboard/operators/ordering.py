@@ -62,7 +62,8 @@ def _ordered_slices(
     return checkpoint(
         frame.repartitionByRange(*by, *order)
         .sortWithinPartitions(*by, *order)
-        .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_position", F.monotonically_increasing_id())
     )
 
 

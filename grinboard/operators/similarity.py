@@ -21,7 +21,7 @@ _STRIP_SIZE = 512
 
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """The sets ``a < b`` with a ``similarity`` of ``threshold`` or more, and the ``shared`` members.
+    """The sets ``a < b`` whose ``similarity`` reaches ``threshold``, and their ``shared`` members.
 
     ``memberships`` holds a ``set`` and a ``member`` per row. Sets with fewer than ``min_size``
     different members are left out.
@@ -52,7 +52,8 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
 def _signatures(sized: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     size = F.col("size")
     frequencies = store(sized.groupBy("member").agg(F.count("*").alias("frequency")))
-    listed = number_rows(sized.join(frequencies, "member"), ["set"], ["frequency", "member"], "rank")
+    rarest_first = ["frequency", "member"]
+    listed = number_rows(sized.join(frequencies, "member"), ["set"], rarest_first, "rank")
 
     # A pair uses the bins of its larger set's size class, so a set signs for its own class and
     # for each higher one in which it can have a partner.

@@ -25,10 +25,12 @@ def with_each_salt(values: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def salted_in_place(rows: DataFrame, salts: DataFrame, key: str, spread_by: str) -> Iterator[DataFrame]:
+def salted_in_place(
+    rows: DataFrame, salts: DataFrame, key: str, spread_by: str
+) -> Iterator[DataFrame]:
     """``rows`` with a ``salt``, cached in the layout that a join on ``key`` and salt needs.
 
-    ``salts`` has one row per key. Both should be checkpoints, from which lost blocks are rebuilt.
+    ``salts`` has one row per key. Both should be saved, so that lost blocks are cheap to rebuild.
     """
     salted = (
         rows.join(salts.select(key, "salts"), key)

@@ -1,5 +1,6 @@
 """Batch jobs, grouped by subject.
 
-Each job is a function from DataFrames to a DataFrame. Next to it stands a function of
-``(spark, data_dir)`` that runs it on a folder of tables with the settings in everyday use.
+Each job is a function from DataFrames to a DataFrame. Next to it stands its *report*: a function
+of ``(spark, data_dir)`` that runs it on a folder of tables with the settings in everyday use.
+Reports that write files put them in ``folder``, or else in one that ends with the application.
 """

@@ -75,8 +75,10 @@ def automated_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_accounts(read_statuses(spark, data_dir))
 
 
-def rank_discounted(statuses: DataFrame, scores: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Per creation hour, the hashtags with the most ``:)``, each worth 1 less its author's score."""
+def rank_discounted(
+    statuses: DataFrame, scores: DataFrame, top_n: int = DEFAULT_TOP_N
+) -> DataFrame:
+    """Per hour, the hashtags with the most ``:)``, each worth 1 less its author's score."""
     hour = hour_start("created_at").alias("hour_start")
     # Sums of decimals do not depend on the order of the rows, so ties stay ties.
     worth = (1 - F.coalesce("score", F.lit(0.0))).cast("decimal(7, 6)")

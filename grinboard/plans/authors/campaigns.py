@@ -67,7 +67,8 @@ def copied_text_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _peaks(copies: DataFrame, peak_seconds: int) -> DataFrame:
     # A copy enters the span when it is created and leaves it that many seconds later.
-    steps = F.create_map("created_at", F.lit(1), plus_seconds("created_at", peak_seconds), F.lit(-1))
+    leaves_at = plus_seconds("created_at", peak_seconds)
+    steps = F.create_map("created_at", F.lit(1), leaves_at, F.lit(-1))
     changes = (
         copies.select("digest", F.explode(steps).alias("moment", "change"))
         .groupBy("digest", "moment")

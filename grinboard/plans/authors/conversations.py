@@ -41,13 +41,16 @@ def mood_shifts(statuses: DataFrame) -> DataFrame:
     )
     parents = {"smiling": F.col("smiling"), "plain": ~F.col("smiling")}
     counts = {kind: _sum_where(chosen, "replies") for kind, chosen in parents.items()}
-    smiled = {kind: _sum_where(chosen, "smiling_replies") for kind, chosen in parents.items()}
+    rates = {
+        kind: F.try_divide(_sum_where(chosen, "smiling_replies"), counts[kind])
+        for kind, chosen in parents.items()
+    }
     return (
         per_hashtag(answered)
         .groupBy("hashtag")
         .agg(
             *(counts[kind].alias(f"replies_to_{kind}") for kind in parents),
-            *(F.try_divide(smiled[kind], counts[kind]).alias(f"rate_after_{kind}") for kind in parents),
+            *(rates[kind].alias(f"rate_after_{kind}") for kind in parents),
         )
     )
 

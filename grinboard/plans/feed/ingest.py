@@ -72,8 +72,8 @@ def read_all_landed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land the captured feed and list every line as it was filed."""
-    folder = scratch_folder(spark, "feed")
+    folder = folder or scratch_folder(spark, "feed")
     ingest_lines(read_table(spark, data_dir, "feed_lines"), folder)
     return read_all_landed(spark, folder)

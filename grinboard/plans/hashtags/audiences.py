@@ -34,10 +34,13 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     return daily.unionByName(overall, allowMissingColumns=True)
 
 
-def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hashtag_reach(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """How many authors smile on each hashtag, estimated from stored daily sketches alone."""
-    path = f"{scratch_folder(spark, 'reach')}/sketches"
-    return estimate_reach(write_table(daily_author_sketches(read_statuses(spark, data_dir)), path))
+    folder = folder or scratch_folder(spark, "reach")
+    sketches = daily_author_sketches(read_statuses(spark, data_dir))
+    return estimate_reach(write_table(sketches, f"{folder}/sketches"))
 
 
 def find_shared_audiences(

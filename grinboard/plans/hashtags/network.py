@@ -68,7 +68,9 @@ def hashtag_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_groups(read_statuses(spark, data_dir))
 
 
-def spread_moods(statuses: DataFrame, iterations: int = 10, borrowed_statuses: int = 5) -> DataFrame:
+def spread_moods(
+    statuses: DataFrame, iterations: int = 10, borrowed_statuses: int = 5
+) -> DataFrame:
     """A ``mood`` per hashtag: its smile rate, drawn towards the moods of its neighbours.
 
     The neighbours' mean mood counts as much as ``borrowed_statuses`` of the hashtag's own, so it

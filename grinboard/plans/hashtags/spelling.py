@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grinboard.functions.hashtags import distinct_hashtags, spelling_key, written_hashtags
-from grinboard.operators.deliveries import first_arrivals, per_hashtag, tagged_statuses
+from grinboard.functions.hashtags import distinct_hashtags, spelling_keys, written_hashtags
+from grinboard.operators.deliveries import first_arrivals, tagged_statuses
 from grinboard.sources.tables import read_statuses
 
 
@@ -13,15 +13,13 @@ def merge_spellings(statuses: DataFrame) -> DataFrame:
 
     A status with several spellings of a hashtag counts once for it, and once for each spelling.
     """
-    counts_once = F.col("position") == 0
+    counts_once = F.col("position") == F.array_position("tag_keys", F.col("tag_key")) - 1
     most_used_first = F.struct(-F.col("uses"), "spelling")
     return (
-        per_hashtag(tagged_statuses(statuses))
-        .withColumn("tag_key", spelling_key("hashtag"))
-        .groupBy("status_id", "smiles", "tag_key")
-        .agg(F.collect_list("hashtag").alias("spellings"))
-        .select("tag_key", "smiles", F.posexplode("spellings").alias("position", "spelling"))
-        .groupBy("tag_key", "spelling")
+        tagged_statuses(statuses)
+        .withColumn("tag_keys", spelling_keys("hashtags"))
+        .select("*", F.posexplode_outer("tag_keys").alias("position", "tag_key"))
+        .groupBy("tag_key", F.get("hashtags", "position").alias("spelling"))
         .agg(
             F.count("*").alias("uses"),
             F.count_if(counts_once).alias("statuses"),

@@ -44,8 +44,8 @@ def forecast_smiles(
         .agg(F.count("*").alias("actual"), F.min(_hour_number("arrived_at")).alias("seen"))
     )
     # Hours before the feed began hold a few late statuses only, and would pass for quiet ones.
-    feed_start = F.least(F.min("seen"), F.lit(cutoff_hour - 1))
-    first_hour = max(counts.where(is_past).agg(feed_start).first()[0], cutoff_hour - history_days * 24)
+    (feed_start,) = counts.where(is_past).agg(F.least(F.min("seen"), F.lit(cutoff_hour - 1))).head()
+    first_hour = max(feed_start, cutoff_hour - history_days * 24)
     hours = F.sequence(F.lit(first_hour), F.lit(cutoff_hour + hours_ahead - 1).cast("long"))
     series = (
         counts.where(is_past)

@@ -12,7 +12,7 @@ from grinboard.functions.hashtags import distinct_hashtags
 from grinboard.functions.text import words
 from grinboard.operators.conform import empty_frame
 from grinboard.operators.deliveries import first_arrivals
-from grinboard.operators.matching import with_found_terms
+from grinboard.operators.matching import with_matches
 from grinboard.plans.learning.holdout import TRAINING_END, past_and_new
 from grinboard.schemas import LONG, STRING, record
 from grinboard.sources.tables import read_statuses, read_table
@@ -37,17 +37,23 @@ def mean_ratings(ratings: DataFrame) -> DataFrame:
     return given.groupBy("status_id").agg(F.avg("rating").alias("rating"))
 
 
-def fit_ridge(examples: DataFrame, penalty: float) -> LinearRegressionModel | None:
+def fit_ridge(
+    examples: DataFrame, penalty: float, max_passes: int = 100
+) -> LinearRegressionModel | None:
     """Minimize the squared errors of ``rating`` plus ``penalty`` times the squared weights.
 
     The intercept is free and the ``features`` are not rescaled. There is no model without rows.
+    Up to 4096 features are solved for exactly; more are fitted in ``max_passes`` steps at most.
     """
     rows, deviation = examples.agg(F.count("*"), F.stddev_pop("rating")).first()
     if not rows:
         return None
     # Spark averages the errors, and divides its penalty by the deviation of the label.
     regression = LinearRegression(
-        labelCol="rating", regParam=penalty * deviation / rows, standardization=False, tol=1e-5
+        labelCol="rating",
+        regParam=penalty * deviation / rows,
+        standardization=False,
+        maxIter=max_passes,
     )
     return regression.fit(examples)
 
@@ -60,8 +66,11 @@ def predict_ratings(
         statuses, cutoff, _tokens().alias("tokens"), where=F.col("text").isNotNull()
     )
     targets = mean_ratings(ratings)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES, binary=True)
-    model = fit_ridge(checkpoint(hashing.transform(past.join(targets, "status_id"))), penalty)
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES, binary=True
+    )
+    examples = hashing.transform(past.join(targets, "status_id")).select("features", "rating")
+    model = fit_ridge(checkpoint(examples), penalty, max_passes=15)
     if model is None:
         scored = new.withColumn("prediction", F.lit(0.0))
     else:
@@ -84,8 +93,9 @@ def fit_marker_weights(
 ) -> DataFrame:
     """What holding each marker, however often, adds to the rating of a status."""
     rated = statuses.join(mean_ratings(ratings), "status_id")
-    matched = with_found_terms(rated, markers.select("marker"))
-    examples = checkpoint(first_arrivals(matched, "found", "rating", where=F.col("text").isNotNull()))
+    matched = with_matches(rated, markers.select("marker"), "marker")
+    found = F.col("matches.marker").alias("found")
+    examples = checkpoint(first_arrivals(matched, found, "rating", where=F.col("text").isNotNull()))
     usage = examples.select(F.explode("found")).groupBy("col").count().take(MAX_FEATURES + 1)
     if len(usage) > MAX_FEATURES:
         raise ValueError(f"cannot fit more than {MAX_FEATURES} markers in one model")

@@ -30,7 +30,10 @@ VOCABULARY_SIZE = 2**16
 def assign_topics(
     statuses: DataFrame, topics: int = 20, iterations: int = 20, seed: int = 0
 ) -> DataFrame:
-    """Each smiling status with its ``terms``, ``smiles``, ``hour_start`` and main ``topic_id``."""
+    """Each smiling status with its ``terms``, ``smiles``, ``hour_start`` and main ``topic_id``.
+
+    The model is learned online: each of the ``iterations`` draws a new tenth of the statuses.
+    """
     require_at_least(2, topics=topics)
     documents = checkpoint(
         first_arrivals(
@@ -44,8 +47,9 @@ def assign_topics(
     vocabulary = _vocabulary(documents)
     if not vocabulary:
         return documents.withColumn("topic_id", F.lit(NO_TOPIC))
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(documents)
-    lda = LDA(k=topics, maxIter=iterations, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
+    vectors = vectorizer.transform(documents)
+    lda = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
     mix = vector_to_array("topicDistribution")
     main_topic = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1)
     topic_id = F.coalesce(main_topic.cast("int"), F.lit(NO_TOPIC)).alias("topic_id")
@@ -57,12 +61,13 @@ def describe_topics(assigned: DataFrame, leading: int = 8) -> DataFrame:
 
     A term leads by its statuses in the topic times the topic's share of all its statuses.
     """
-    uses = store(
-        assigned.select("topic_id", F.explode("terms").alias("term")).groupBy("topic_id", "term").count()
-    )
+    terms = assigned.select("topic_id", F.explode("terms").alias("term"))
+    uses = store(terms.groupBy("topic_id", "term").count())
     totals = uses.groupBy("term").agg(F.sum("count").alias("total"))
-    scored = uses.join(totals, "term").withColumns(
-        {"salience": F.pow("count", 2) / F.col("total"), "is_hashtag": F.col("term").startswith("#")}
+    scored = (
+        uses.join(totals, "term")
+        .withColumn("salience", F.pow("count", 2) / F.col("total"))
+        .withColumn("is_hashtag", F.col("term").startswith("#"))
     )
     labels = (
         top_rows(scored, ["topic_id", "is_hashtag"], highest("salience", "term"), leading)

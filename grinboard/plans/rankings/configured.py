@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from grinboard.functions.hashtags import listed_hashtags
 from grinboard.functions.smiles import EMOTICON, SMILE_EMOJI, contains_any
 from grinboard.functions.time import plus_seconds, span_end
-from grinboard.operators.matching import with_found_terms
+from grinboard.operators.matching import split_matches, with_matches
 from grinboard.operators.panes import SlidingWindows, key_label
 from grinboard.options import DEFAULT_TOP_N, DEFAULT_TRIGGER_SECONDS, DEFAULT_WINDOW_SECONDS
 from grinboard.plans.rankings.hourly import is_recent, rank_mentions, smile_mentions
 from grinboard.plans.rankings.sliding import english_mentions, is_english
 from grinboard.sinks.files import write_table
 from grinboard.sources.tables import read_statuses, read_table
-from grinboard.workspace import scratch_folder, store
+from grinboard.workspace import scratch_folder
 
 # The options that each kind of job reads, with the least value that each may have.
 _HOURLY_MINIMUMS = {"top_n": 1, "trigger_seconds": 1}
@@ -91,25 +91,29 @@ def run_jobs(
     return write_table(rank(statuses, jobs, terms), f"{folder}/results", folder_per="job_id")
 
 
-def configured_hourly_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_hourly_jobs(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The results of every valid hourly job, read from the jobs' folders."""
     return run_jobs(
         rank_for_hourly_jobs,
         read_statuses(spark, data_dir),
         hourly_jobs(read_table(spark, data_dir, "job_settings")),
         read_table(spark, data_dir, "track_terms"),
-        scratch_folder(spark, "hourly-jobs"),
+        folder or scratch_folder(spark, "hourly-jobs"),
     )
 
 
-def configured_window_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def configured_window_jobs(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The results of every valid sliding job, read from the jobs' folders."""
     return run_jobs(
         rank_for_window_jobs,
         read_statuses(spark, data_dir),
         window_jobs(read_table(spark, data_dir, "job_settings")),
         read_table(spark, data_dir, "track_terms"),
-        scratch_folder(spark, "window-jobs"),
+        folder or scratch_folder(spark, "window-jobs"),
     )
 
 
@@ -138,11 +142,11 @@ def _valid(jobs: DataFrame) -> DataFrame:
 
 
 def _route(statuses: DataFrame, jobs: DataFrame, terms: DataFrame) -> DataFrame:
-    """A status with a job's options for each term that they share; rankings ignore repeats."""
-    subscriptions = store(_valid(jobs).join(terms.select("job_id", "term"), "job_id").distinct())
-    tagged = statuses.where(F.size(listed_hashtags()) > 0)
-    matched = with_found_terms(tagged, subscriptions.select("term"))
-    return matched.withColumn("term", F.explode_outer("found")).join(subscriptions, "term")
+    """Each tagged status once for every valid job that tracks a term in it, with its options."""
+    subscriptions = _valid(jobs).join(terms.select("job_id", "term"), "job_id")
+    matched = with_matches(statuses.where(F.size(listed_hashtags()) > 0), subscriptions, "term")
+    options = F.get("matches", 0).dropFields("job_id", "term").alias("options")
+    return split_matches(matched, "job_id").select("*", options).select("*", "options.*")
 
 
 def _longest_list(jobs: DataFrame) -> int:

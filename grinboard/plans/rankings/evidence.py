@@ -11,7 +11,7 @@ from grinboard.workspace import checkpoint, store
 
 
 def rank_with_evidence(statuses: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Rank each hour's hashtags by their status with the most ``:)``; equal counts share a place."""
+    """Rank each hour's hashtags by their status with the most ``:)``; ties share a place."""
     require_at_least(1, top_n=top_n)
     best_first = F.struct((-F.col("smiles")).alias("order"), "status_id", "arrived_at", "smiles")
     best = checkpoint(

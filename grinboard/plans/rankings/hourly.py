@@ -123,11 +123,13 @@ def read_backfilled_rankings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RANKING).parquet(path).select(RANKING.fieldNames())
 
 
-def happiest_by_hour_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly top ten over the whole history, read from the table it is written to."""
-    path = scratch_folder(spark, "hourly-backfill")
-    backfill_rankings(read_statuses(spark, data_dir), path)
-    return read_backfilled_rankings(spark, path)
+def happiest_by_hour_backfill(
+    spark: SparkSession, data_dir: str, folder: str | None = None, day: date | None = None
+) -> DataFrame:
+    """The table of hourly top tens after recomputing the whole history, or one ``day`` of it."""
+    folder = folder or scratch_folder(spark, "hourly-backfill")
+    backfill_rankings(read_statuses(spark, data_dir), folder, day)
+    return read_backfilled_rankings(spark, folder)
 
 
 def compare_live_with_backfill(

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 from grinboard.functions.smiles import ALL_SMILES, contains_any, occurrences
 from grinboard.functions.time import utc_day
 from grinboard.operators.deliveries import first_arrivals, per_hashtag, tagged_statuses
-from grinboard.operators.matching import with_found_terms
+from grinboard.operators.matching import split_matches, with_matches
 from grinboard.operators.ranking import leaderboard
 from grinboard.options import DEFAULT_TOP_N
 from grinboard.sources.tables import read_statuses, read_table
 
 
 def with_marker_counts(statuses: DataFrame, markers: DataFrame) -> DataFrame:
-    """Add ``marker_counts``: each ``marker`` that the text holds, with its ``occurrences``."""
+    """Add ``matches``: the rows of ``markers`` that the text holds, with their ``occurrences``."""
     counts = F.transform(
-        "found",
-        lambda marker: F.struct(marker.alias("marker"), occurrences(marker).alias("occurrences")),
+        "matches", lambda match: match.withField("occurrences", occurrences(match["marker"]))
     )
-    matched = with_found_terms(statuses, markers.select("marker"))
-    return matched.withColumn("marker_counts", counts).drop("found")
+    return with_matches(statuses, markers, "marker").withColumn("matches", counts)
 
 
 def rank_by_marker_sets(
@@ -30,20 +28,19 @@ def rank_by_marker_sets(
 ) -> DataFrame:
     """Per marker set and UTC day, the hashtags with the highest sum of weighted occurrences."""
     marked = tagged_statuses(
-        with_marker_counts(statuses, markers),
+        with_marker_counts(statuses, markers.select("marker_set", "marker", "weight")),
         utc_day("created_at").alias("created_day"),
-        "marker_counts",
-        where=F.size("marker_counts") > 0,
+        "matches",
+        where=F.size("matches") > 0,
     )
-    values = (
-        marked.select("status_id", "created_day", "hashtags", F.inline("marker_counts"))
-        .join(markers, "marker")
-        .groupBy("status_id", "marker_set", "created_day", "hashtags")
-        .agg(F.sum(F.col("weight") * F.col("occurrences")).alias("value"))
+    value = F.aggregate(
+        "matches",
+        F.lit(0).cast("long"),
+        lambda total, match: total + match["weight"] * match["occurrences"],
     )
     by = ["marker_set", "created_day"]
     scores = (
-        per_hashtag(values)
+        per_hashtag(split_matches(marked, "marker_set").withColumn("value", value))
         .groupBy(*by, "hashtag")
         .agg(F.sum("value").alias("score"), F.count("*").alias("statuses"))
     )
@@ -59,13 +56,13 @@ def marker_set_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def marker_usage(statuses: DataFrame, markers: DataFrame) -> DataFrame:
     """Per language and marker: its use, and how many of its statuses hold no built-in smile."""
     counted = first_arrivals(
-        with_marker_counts(statuses, markers),
+        with_marker_counts(statuses, markers.select("marker")),
         "lang",
-        "marker_counts",
+        "matches",
         (~contains_any(ALL_SMILES)).alias("overlooked"),
     )
     # Each status also counts under a null marker, which gives its language's total in this pass.
-    with_total = F.inline(F.array_append("marker_counts", F.lit(None)))
+    with_total = F.inline(F.array_append("matches", F.lit(None)))
     lang_statuses = F.max("statuses").over(Window.partitionBy("lang"))
     return (
         counted.select("lang", "overlooked", with_total)

@@ -16,7 +16,11 @@ from grinboard.operators.conform import require_columns
 from grinboard.operators.deliveries import per_hashtag
 from grinboard.operators.ordering import number_rows
 from grinboard.operators.panes import KEY, SlidingWindows, first_count, key_label, key_order
-from grinboard.options import DEFAULT_TRIGGER_SECONDS, DEFAULT_WINDOW_SECONDS, require_sliding_window
+from grinboard.options import (
+    DEFAULT_TRIGGER_SECONDS,
+    DEFAULT_WINDOW_SECONDS,
+    require_sliding_window,
+)
 from grinboard.plans.records.validation import readable_messages, report_unreadable_times
 from grinboard.schemas import LONG, TIMESTAMP, record
 from grinboard.sinks.files import write_table
@@ -64,7 +68,7 @@ def rank_messages_by_window(
     top_n: int | None = None,
     markers: Sequence[str] = SMILE_EMOJI,
 ) -> DataFrame:
-    """Every window's sorted keys for supplied messages in any language: all, or the first ``top_n``.
+    """Each window's sorted keys, all or the first ``top_n``, for messages in any language.
 
     Messages whose ``created_at`` cannot be read are left out; ``report_unreadable_times`` counts
     them.
@@ -100,7 +104,7 @@ def export_sorted_keys(statuses: DataFrame, path: str) -> DataFrame:
     return write_table(listing, path)
 
 
-def sorted_key_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def sorted_key_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All keys of the English statuses with their overall place, read from the ordered listing."""
-    path = f"{scratch_folder(spark, 'sorted-keys')}/listing"
-    return export_sorted_keys(read_statuses(spark, data_dir), path)
+    folder = folder or scratch_folder(spark, "sorted-keys")
+    return export_sorted_keys(read_statuses(spark, data_dir), f"{folder}/listing")

@@ -10,7 +10,9 @@ from grinboard.functions.time import on_utc_day, utc_day
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.stored_table import StoredTable
 from grinboard.sources.tables import read_statuses, read_table
-from grinboard.workspace import checkpoint, scratch_folder
+from grinboard.workspace import scratch_folder, store
+
+_EPOCH = date(1970, 1, 1)
 
 _CONTENT = record(created_at=TIMESTAMP, author_id=LONG, author_followers=INT, text=STRING)
 _ENTRY = record(
@@ -58,26 +60,45 @@ class StatusArchive:
 
         Deliveries are counted per day, so days can be merged again, and in any order.
         """
-        changes = checkpoint(_changes_of_day(day, statuses, deletions))
-        touched = self._table.read().join(changes, "status_id", "left_semi")
-        shards = self._table.shards_of(touched.select("filed_on").union(changes.select("filed_on")))
-        self._table.replace(_merged(self._table.read(shards), changes), shards)
-
-
-def status_archive_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The content of a new archive after all days have been merged into it."""
-    archive = StatusArchive(spark, scratch_folder(spark, "archive"))
-    archive.merge_all(read_statuses(spark, data_dir), read_table(spark, data_dir, "deletions"))
+        deliveries = statuses.where(on_utc_day("arrived_at", day))
+        changes = store(_summarize(day, deliveries, deletions.where(on_utc_day("noticed_at", day))))
+        known = self._filed_among(changes)
+        shards = {*self._table.shards_of(known), (day - _EPOCH).days}
+        # Most entries of a shard stay as they are; they are copied without being shuffled.
+        stored = self._table.read(shards)
+        untouched = stored.join(known, "status_id", "left_anti")
+        updated = _merged(
+            stored.join(known, "status_id", "left_semi"),
+            changes.join(_latest_content(deliveries), "status_id", "left"),
+        )
+        self._table.replace(untouched.unionByName(updated), shards)
+
+    def _filed_among(self, changes: DataFrame) -> DataFrame:
+        """The ``status_id`` and ``filed_on`` of the changed statuses that are already archived."""
+        # Ids rise with time, so their range lets the scan skip the files of older days.
+        lowest, highest = changes.agg(F.min("status_id"), F.max("status_id")).first()
+        filed = self._table.read().where(F.col("status_id").between(lowest, highest))
+        return store(filed.select("status_id", "filed_on").join(changes, "status_id", "left_semi"))
+
+
+def status_archive_merge(
+    spark: SparkSession, data_dir: str, folder: str | None = None, day: date | None = None
+) -> DataFrame:
+    """The archive of current statuses after merging all days, or one ``day``, into it."""
+    archive = StatusArchive(spark, folder or scratch_folder(spark, "archive"))
+    statuses, deletions = read_statuses(spark, data_dir), read_table(spark, data_dir, "deletions")
+    if day is None:
+        archive.merge_all(statuses, deletions)
+    else:
+        archive.merge_day(day, statuses, deletions)
     return archive.read()
 
 
-def _changes_of_day(day: date, statuses: DataFrame, deletions: DataFrame) -> DataFrame:
-    deliveries = statuses.where(on_utc_day("arrived_at", day)).select(
-        "status_id", "arrived_at", F.struct(*_CONTENT.fieldNames()).alias("content")
-    )
-    notices = deletions.where(on_utc_day("noticed_at", day)).select("status_id")
+def _summarize(day: date, deliveries: DataFrame, notices: DataFrame) -> DataFrame:
+    """What one day says about each status, all but the content."""
     return (
-        deliveries.unionByName(notices, allowMissingColumns=True)
+        deliveries.select("status_id", "arrived_at")
+        .unionByName(notices.select("status_id"), allowMissingColumns=True)
         .groupBy("status_id")
         .agg(
             F.lit(day).alias("filed_on"),
@@ -85,11 +106,15 @@ def _changes_of_day(day: date, statuses: DataFrame, deletions: DataFrame) -> Dat
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
             F.create_map(F.lit(day), F.count_distinct("arrived_at")).alias("deliveries_per_day"),
-            F.max_by("content", "arrived_at").alias("content"),
         )
     )
 
 
+def _latest_content(deliveries: DataFrame) -> DataFrame:
+    content = F.max_by(F.struct(*_CONTENT.fieldNames()), "arrived_at")
+    return deliveries.groupBy("status_id").agg(content.alias("content"))
+
+
 def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
     withdrawn = F.greatest("old.withdrawn", "new.withdrawn")
     last_arrived_at = F.greatest("old.last_arrived_at", "new.last_arrived_at")

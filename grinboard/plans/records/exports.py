@@ -21,11 +21,13 @@ def status_records(statuses: DataFrame) -> DataFrame:
     return conform(statuses.withColumns(flat), STATUS_RECORD)
 
 
-def status_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_records_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The flat record of every delivery, read back from the JSON lines it is exported to."""
-    path = f"{scratch_folder(spark, 'status-records')}/json"
-    write_json(status_records(read_statuses(spark, data_dir)), path)
-    return read_json(spark, path, STATUS_RECORD)
+    folder = folder or scratch_folder(spark, "status-records")
+    write_json(status_records(read_statuses(spark, data_dir)), f"{folder}/records")
+    return read_json(spark, f"{folder}/records", STATUS_RECORD)
 
 
 def text_counts(messages: DataFrame) -> DataFrame:

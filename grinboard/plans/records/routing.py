@@ -5,37 +5,29 @@ from pyspark.sql import functions as F
 
 from grinboard.functions.hashtags import listed_hashtags
 from grinboard.operators.deliveries import first_arrivals
-from grinboard.operators.matching import with_found_terms
+from grinboard.operators.matching import split_matches, with_matches
 from grinboard.sinks.files import write_table
 from grinboard.sources.tables import read_statuses, read_table
 from grinboard.workspace import scratch_folder
 
 
 def route_statuses(statuses: DataFrame, track_terms: DataFrame) -> DataFrame:
-    """Each status once for every job that tracks a term in it, with that job's matching ``terms``."""
-    content = F.struct("created_at", "lang", "text", listed_hashtags().alias("hashtags"))
-    matched = first_arrivals(
-        with_found_terms(statuses, track_terms.select("term")),
-        "found",
-        content.alias("content"),
-        where=F.size("found") > 0,
-    )
-    return (
-        matched.withColumn("term", F.explode("found"))
-        .join(track_terms.select("job_id", "term").distinct(), "term")
-        .groupBy("status_id", "arrived_at", "job_id")
-        .agg(
-            F.sort_array(F.collect_list("term")).alias("terms"),
-            F.any_value("content").alias("content"),
-        )
-        .select("job_id", "status_id", "terms", "arrived_at", "content.*")
+    """Each status once for every job that tracks a term in it, with those ``terms`` in order."""
+    counted = first_arrivals(
+        statuses, "created_at", "lang", "text", listed_hashtags().alias("hashtags")
     )
+    matched = with_matches(counted, track_terms.select("job_id", "term"), "term")
+    terms = F.col("matches.term").alias("terms")
+    return split_matches(matched, "job_id").select("job_id", terms, *counted.columns)
 
 
-def tracked_term_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracked_term_routing(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Hand the statuses to the jobs, in one folder per job, and list who got what and why."""
     routed = route_statuses(
         read_statuses(spark, data_dir), read_table(spark, data_dir, "track_terms")
     )
-    path = f"{scratch_folder(spark, 'routing')}/statuses"
-    return write_table(routed, path, folder_per="job_id").select("job_id", "status_id", "terms")
+    folder = folder or scratch_folder(spark, "routing")
+    written = write_table(routed, f"{folder}/statuses", folder_per="job_id")
+    return written.select("job_id", "status_id", "terms")

@@ -40,7 +40,7 @@ def report_unreadable_times(messages: DataFrame) -> int:
 
 
 def with_verdicts(messages: DataFrame) -> DataFrame:
-    """Add the instant ``created_ts`` and a ``verdict``: ``ok``, or the first thing that is wrong."""
+    """Add the instant ``created_ts`` and a ``verdict``: ``ok``, or the first fault found."""
     require_columns(messages, MESSAGE_RECORD)
     has_hashtag = F.exists("hashtags", lambda hashtag: hashtag.isNotNull())
     verdict = (
@@ -67,10 +67,10 @@ def validate_messages(messages: DataFrame, path: str) -> tuple[DataFrame, dict[s
     return written, counts
 
 
-def message_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The verdict on every supplied message, read from the accepted table and the quarantine."""
-    path = f"{scratch_folder(spark, 'validation')}/messages"
-    written, _ = validate_messages(read_table(spark, data_dir, "messages"), path)
+    folder = folder or scratch_folder(spark, "validation")
+    written, _ = validate_messages(read_table(spark, data_dir, "messages"), f"{folder}/messages")
     return written.select("message_id", "arrived_at", "created_ts", "verdict")
 
 

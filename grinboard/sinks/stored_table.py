@@ -61,7 +61,6 @@ class StoredTable:
             conform(rows, self._schema)
             .withColumn("shard", self._shard)
             .withColumn("side", F.col("shard").isin(on_first_side).cast("int"))
-            .hint("rebalance", "shard")
             .observe(written, F.collect_set("shard").alias("shards"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -75,7 +74,7 @@ class StoredTable:
     def upsert(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
-        """Replace the shards that ``changes`` touch by ``combine`` of their rows and the changes."""
+        """Replace the shards that ``changes`` touch by ``combine`` of their rows and these."""
         shards = self.shards_of(changes)
         self.replace(combine(self.read(shards).unionByName(changes)), shards, **notes)
 
