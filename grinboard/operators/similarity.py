@@ -17,7 +17,7 @@ from grinboard.operators.ordering import number_rows
 from grinboard.workspace import checkpoint, store
 
 # Sets that share a signature are compared in strips of about this many, each in its own task.
-_STRIP_SIZE = 512
+STRIP_SIZE = 512
 
 
 def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -80,7 +80,7 @@ def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     bucket = ["size_class", "signature"]
     signatures = checkpoint(signatures)
     crowds = signatures.groupBy(bucket).count().where(F.col("count") > 1)
-    strips = F.ceil(F.col("count") / _STRIP_SIZE)
+    strips = F.ceil(F.col("count") / STRIP_SIZE)
     shared = signatures.join(store(crowds), bucket)
     larger = shared.where(F.col("size_class") == _size_class(F.col("size"))).select(
         *bucket,

@@ -94,6 +94,35 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a table of a data folder, read without Spark."""
+    rows = pq.read_table(Path(data_dir) / f"{name}.parquet")
+    return rows.cast(to_arrow_schema(TABLES[name])).to_pylist()
+
+
+def first_deliveries(deliveries: list[dict]) -> list[dict]:
+    latest_first = sorted(deliveries, key=lambda row: row["arrived_at"], reverse=True)
+    return list({row["status_id"]: row for row in latest_first}.values())
+
+
+def hashtags_of(delivery: dict) -> set[str]:
+    entities = (delivery["entities"] or {}).get("hashtags") or []
+    return {entity["text"] for entity in entities if entity} - {None}
+
+
+def smiles_of(delivery: dict) -> int:
+    return (delivery["text"] or "").count(":)")
+
+
+def files_under(folder: Path) -> list[Path]:
+    """The data files below ``folder`` in the order of their names."""
+    return sorted(folder.rglob("part-*"))
+
+
+def read_lines(folder: Path) -> list[str]:
+    return [line for file in files_under(folder) for line in file.read_text().splitlines()]
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times that carry their zone."""
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
