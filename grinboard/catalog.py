@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from grinboard.plans.authors import attention, automation, campaigns, conversations
-from grinboard.plans.feed import coverage, gaps, ingest, lateness
+from grinboard.plans.feed import coverage, gaps, ingest, lateness, load
 from grinboard.plans.hashtags import audiences, network, profiles, rollup, spelling
 from grinboard.plans.learning import forecast, happy_words, ratings, rhythms, suggestions, topics
 from grinboard.plans.rankings import (
@@ -17,14 +17,16 @@ from grinboard.plans.rankings import (
     markers,
     restatement,
     sliding,
+    ties,
     totals,
 )
-from grinboard.plans.records import archive, exports, routing, validation
+from grinboard.plans.records import archive, exports, quarantine, routing, validation
 from grinboard.streaming import (
     bursts,
     event_time,
     fading,
     heavy_hitters,
+    messages,
     metrics,
     record_highs,
     redelivery,
@@ -43,9 +45,11 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
         hourly.happiest_by_hour,
         hourly.happiest_by_hour_backfill,
         hourly.live_versus_backfill,
+        ties.ranking_cut_ties,
         hourly_job.hourly_job_stream,
         hourly_job.hourly_job_restart,
         wire.hourly_job_from_feed,
+        messages.hourly_job_from_messages,
         metrics.batch_metrics_stream,
         configured.configured_hourly_jobs,
     ),
@@ -56,6 +60,7 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
         sliding_job.window_job_defaults,
         sliding_job.window_job_restart,
         wire.window_job_from_feed,
+        messages.window_job_from_messages,
         configured.configured_window_jobs,
     ),
     "Other leaderboards": (
@@ -86,10 +91,12 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
     "Records": (
         validation.message_validation,
         validation.created_at_repair,
+        quarantine.quarantine_replay,
         exports.status_records_export,
         exports.text_count_records,
         exports.hourly_counts_csv_export,
         routing.tracked_term_routing,
+        routing.tracked_term_yield,
         archive.status_archive_merge,
     ),
     "The feed": (
@@ -98,6 +105,7 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
         coverage.rate_limit_coverage,
         lateness.watermark_loss,
         lateness.approx_delay_quantiles,
+        load.trigger_load_profile,
     ),
     "Hashtags": (
         profiles.hashtag_smile_rates,

@@ -21,7 +21,8 @@ ALL_SMILES = (EMOTICON, *SMILE_EMOJI)
 def occurrences(marker: Column, text: Column | str = "text") -> Column:
     """How often the non-empty ``marker`` stands in ``text``: literally, without overlaps."""
     removed_bytes = F.octet_length(text) - F.octet_length(F.replace(text, marker, F.lit("")))
-    return F.coalesce((removed_bytes / F.octet_length(marker)).cast("long"), F.lit(0))
+    count = (removed_bytes / F.octet_length(marker)).cast("long")
+    return F.when(F.contains(text, marker), count).otherwise(0)
 
 
 def count_markers(markers: Sequence[str], text: Column | str = "text") -> Column:

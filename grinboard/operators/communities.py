@@ -7,7 +7,7 @@ A hub that touches everything therefore does not pull everything into one commun
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 
 def find_communities(
@@ -24,11 +24,11 @@ def find_communities(
     membership = arcs.select("node", F.col("node").alias("community")).distinct()
     modularity = float("-inf")
     for level in range(max_levels):
-        degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-        labels = checkpoint(degrees.withColumn("community", F.col("node")))
+        degrees = store(arcs.groupBy("node").agg(F.sum("weight").alias("degree")))
+        links = store(arcs.where(F.col("node") != F.col("neighbour")).join(degrees, "node"))
+        labels = degrees.withColumn("community", F.col("node"))
         for sweep in range(sweeps):
-            labels = checkpoint(_sweep(arcs, labels, total, level, sweep))
-        labels = store(labels)
+            labels = store(_sweep(links, labels, total, sweep))
         membership = _relabelled(membership, "community", labels)
         contracted = _relabelled(_relabelled(arcs, "node", labels), "neighbour", labels)
         arcs = store(contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
@@ -38,30 +38,26 @@ def find_communities(
     return membership
 
 
-def _sweep(arcs: DataFrame, labels: DataFrame, total: float, level: int, sweep: int) -> DataFrame:
+def _sweep(links: DataFrame, labels: DataFrame, total: float, sweep: int) -> DataFrame:
     """Let half of the nodes join the community that raises modularity most.
 
     If all moved at once, neighbours would keep trading places.
     """
-    may_move = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    offers = arcs.where(may_move & (F.col("node") != F.col("neighbour"))).join(
-        labels.select(F.col("node").alias("neighbour"), "community"), "neighbour"
-    )
-    options = (
-        offers.select("node", "community", "weight")
-        .unionByName(labels.withColumn("weight", F.lit(0)), allowMissingColumns=True)
-        .groupBy("node", "community")
-        .agg(F.sum("weight").alias("weight"), F.max("degree").alias("own_degree"))
-    )
+    may_move = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
     volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-    others = F.col("volume") - F.coalesce("own_degree", F.lit(0))
+    placed = labels.join(volumes, "community")
+    neighbours = placed.select(F.col("node").alias("neighbour"), "community", "volume")
+    offers = links.where(may_move).join(neighbours, "neighbour").withColumn("is_own", F.lit(False))
+    staying = placed.withColumns({"weight": F.lit(0), "is_own": F.lit(True)})
+    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
-    preference = F.struct(gain, F.col("own_degree").isNotNull(), "community")
     return (
-        options.join(volumes, "community")
-        .join(labels.select("node", "degree"), "node")
+        offers.drop("neighbour")
+        .unionByName(staying)
+        .groupBy("node", "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
         .groupBy("node", "degree")
-        .agg(F.max(preference)["community"].alias("community"))
+        .agg(F.max(F.struct(gain, "is_own", "community"))["community"].alias("community"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 # A set of up to this many hashtags is paired where it lies. Wider ones take a longer way, which
 # does not pair a lone wide status at all and spreads the others over many tasks.
@@ -11,12 +11,12 @@ NARROW_SET_SIZE = 128
 
 
 def hashtag_sets(statuses: DataFrame) -> DataFrame:
-    """Each different list of ``hashtags`` with a ``set_id`` and its totals, as a checkpoint.
+    """Each different list of ``hashtags`` with a ``set_id`` and its totals, as a stored table.
 
     The totals are ``statuses``, ``smiling`` and ``smiles``. However often a text is pasted or
     reposted, its hashtags are one row from here on.
     """
-    return checkpoint(
+    return store(
         statuses.groupBy(F.sort_array("hashtags").alias("hashtags"))
         .agg(
             F.count("*").alias("statuses"),

@@ -1,8 +1,8 @@
 """Finding which rows of a table of literal terms each text contains.
 
-The method follows the size of the table. A few terms are written into the plan and tried one by
-one. More are compiled into an Aho-Corasick automaton, which reads each text once however many
-terms there are. A table too large to hand to every task is joined with the pieces of the texts.
+The terms are compiled into an Aho-Corasick automaton, which reads each text once however many
+terms there are; from about twenty terms on that is faster than Spark's ``contains`` for each.
+A table too large to hand to every task is joined with the pieces of the texts instead.
 """
 
 from collections import defaultdict
@@ -17,7 +17,6 @@ from pyspark.sql.types import ArrayType
 from grinboard.functions.text import text_digest
 from grinboard.workspace import store
 
-MAX_INLINE_TERMS = 64
 MAX_AUTOMATON_TERMS = 50_000
 MAX_TERM_BYTES = 256
 
@@ -32,10 +31,9 @@ def with_matches(frame: DataFrame, terms: DataFrame, term: str) -> DataFrame:
     if_short = F.when(F.octet_length(term) <= MAX_TERM_BYTES, F.col(term))
     head = terms.withColumn(term, if_short).orderBy(terms.columns).limit(MAX_AUTOMATON_TERMS + 1)
     rows = head.toArrow()
-    if rows.num_rows > MAX_AUTOMATON_TERMS or rows[term].null_count:
-        return _match_by_join(frame, terms, term)
-    match = _match_inline if rows.num_rows <= MAX_INLINE_TERMS else _match_by_automaton
-    return frame.withColumn("matches", match(rows, term, ArrayType(head.schema)))
+    if 0 < rows.num_rows <= MAX_AUTOMATON_TERMS and not rows[term].null_count:
+        return frame.withColumn("matches", _match_by_automaton(rows, term, ArrayType(head.schema)))
+    return _match_by_join(frame, terms, term)
 
 
 def split_matches(matched: DataFrame, key: str) -> DataFrame:
@@ -58,12 +56,6 @@ def split_matches(matched: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _match_inline(rows: pa.Table, term: str, result_type: ArrayType) -> Column:
-    structs = (F.struct(*map(F.lit, row.values())) for row in rows.to_pylist())
-    listed = F.array(*structs).cast(result_type)
-    return F.filter(listed, lambda row: F.contains("text", row[term]))
-
-
 def _match_by_automaton(rows: pa.Table, term: str, result_type: ArrayType) -> Column:
     structs = rows.to_struct_array().combine_chunks()
     row_numbers = defaultdict(list)

@@ -2,10 +2,10 @@
 
 This is prefix filtering (Chaudhuri et al., 2006) with signatures of two members. Each set lists
 its members from the rarest to the most common. Two similar sets share so many members that their
-first ``k + 1`` shared ones lie in a short prefix of both lists; hashed into ``k`` bins, two of
-those meet in one bin. Sets are compared only if they have such a couple in common. A member
-found in very many sets comes last in every list and is never enough on its own, so it does not
-tie all its sets to each other. No similar pair is missed.
+first ``2k`` shared ones lie in a short prefix of both lists; hashed into ``k`` bins, those form at
+least ``k`` couples within bins. Sets are compared only if they have that many couples in common.
+A member found in very many sets comes last in every list and is never enough on its own, so it
+does not tie all its sets to each other. No similar pair is missed.
 """
 
 from fractions import Fraction
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grinboard.operators.ordering import number_rows
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 # Sets that share a signature are compared in strips of about this many, each in its own task.
 STRIP_SIZE = 512
@@ -28,9 +28,9 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
     """
     if not 0 < threshold <= 1 or threshold * min_size <= 1:
         raise ValueError("similar sets must share two members: raise threshold or min_size")
-    memberships = checkpoint(memberships.select("set", "member").distinct())
+    memberships = store(memberships.select("set", "member").distinct())
     sizes = memberships.groupBy("set").agg(F.count("*").alias("size"))
-    sized = checkpoint(memberships.join(store(sizes.where(F.col("size") >= min_size)), "set"))
+    sized = store(memberships.join(store(sizes.where(F.col("size") >= min_size)), "set"))
 
     candidates = _candidates(_signatures(sized, threshold, min_size), threshold)
     union = F.col("small_size") + F.col("large_size") - F.col("shared")
@@ -59,50 +59,67 @@ def _signatures(sized: DataFrame, threshold: Fraction, min_size: int) -> DataFra
     # for each higher one in which it can have a partner.
     largest_partner = F.floor(size * threshold.denominator / threshold.numerator)
     classes = F.sequence(_size_class(size), _size_class(largest_partner))
-    bins = F.greatest(F.floor(F.pow(2, "size_class") * float(threshold) / 4), F.lit(1))
     least_shared = F.greatest(
         _share_of(F.greatest(size, F.pow(2, "size_class").cast("long")), threshold),
-        _share_of(size + min_size, threshold / (1 + threshold)),
+        _needed_overlap(size + min_size, threshold),
     )
+    # The most that a set can share with a partner whose first 2k shared members include this one.
+    room = size - F.col("rank") + 2 * _bins(threshold)
+    signature = F.xxhash64("first.member", "second.member").alias("signature")
     return (
         listed.withColumn("size_class", F.explode(classes))
-        .where(F.col("rank") <= size - least_shared + bins + 1)
-        .groupBy("set", "size", "size_class", F.pmod(F.xxhash64("member"), bins))
-        .agg(F.collect_list("member").alias("bin"))
+        .where(room >= least_shared)
+        .groupBy("set", "size", "size_class", F.pmod(F.xxhash64("member"), _bins(threshold)))
+        .agg(F.collect_list(F.struct("member", room.alias("room"))).alias("bin"))
         .withColumn("first", F.explode("bin"))
         .withColumn("second", F.explode("bin"))
-        .where(F.col("first") < F.col("second"))
-        .select("set", "size", "size_class", F.xxhash64("first", "second").alias("signature"))
+        .where(F.col("first.room") > F.col("second.room"))
+        .select("set", "size", "size_class", "second.room", signature)
     )
 
 
 def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     bucket = ["size_class", "signature"]
-    signatures = checkpoint(signatures)
+    signatures = store(signatures)
     crowds = signatures.groupBy(bucket).count().where(F.col("count") > 1)
     strips = F.ceil(F.col("count") / STRIP_SIZE)
     shared = signatures.join(store(crowds), bucket)
     larger = shared.where(F.col("size_class") == _size_class(F.col("size"))).select(
         *bucket,
         F.pmod(F.xxhash64("set"), strips).alias("strip"),
-        F.col("set").alias("large"),
-        F.col("size").alias("large_size"),
+        *_side("large"),
     )
     smaller = shared.select(
         *bucket,
         F.explode(F.sequence(F.lit(0), strips - 1)).alias("strip"),
-        F.col("set").alias("small"),
-        F.col("size").alias("small_size"),
+        *_side("small"),
     )
+    needed = _needed_overlap(F.col("small_size") + F.col("large_size"), threshold)
     return (
         larger.join(smaller, [*bucket, "strip"])
         .where(F.struct("small_size", "small") < F.struct("large_size", "large"))
-        .where(F.col("small_size") >= _share_of(F.col("large_size"), threshold))
-        .select("small", "small_size", "large", "large_size")
-        .distinct()
+        .where(F.least("small_size", "small_room", "large_room") >= needed)
+        .groupBy("small", "small_size", "large", "large_size", "size_class")
+        .count()
+        .where(F.col("count") >= _bins(threshold))
+        .drop("size_class", "count")
     )
 
 
+def _side(name: str) -> list[Column]:
+    measures = (F.col(measure).alias(f"{name}_{measure}") for measure in ("size", "room"))
+    return [F.col("set").alias(name), *measures]
+
+
+def _bins(threshold: Fraction) -> Column:
+    """The number ``k`` of a size class: a quarter of what its sets must share at least."""
+    return F.greatest(F.floor(F.pow(2, "size_class") * float(threshold) / 4), F.lit(1))
+
+
+def _needed_overlap(both_sizes: Column, threshold: Fraction) -> Column:
+    return _share_of(both_sizes, threshold / (1 + threshold))
+
+
 def _size_class(size: Column) -> Column:
     """The whole part of the binary logarithm."""
     return F.length(F.bin(size)) - 1

@@ -7,7 +7,7 @@ from grinboard.functions.smiles import emoticon_count
 from grinboard.operators.deliveries import first_arrivals
 from grinboard.operators.graph import page_rank
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint
+from grinboard.workspace import store
 
 
 def amplification(statuses: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def amplification(statuses: DataFrame) -> DataFrame:
     are null if it was never delivered.
     """
     smiles = emoticon_count().alias("smiles")
-    counted = checkpoint(
+    counted = store(
         first_arrivals(statuses, "author_id", "author_followers", "repost_of_id", smiles)
     )
     reposts = (
@@ -51,7 +51,7 @@ def repost_amplification(spark: SparkSession, data_dir: str) -> DataFrame:
 def influence(statuses: DataFrame, iterations: int = 20) -> DataFrame:
     """Each author's PageRank and smiles. A repost or reply links its author to the original's."""
     targets = F.array_compact(F.array("reply_to_id", "repost_of_id")).alias("targets")
-    counted = checkpoint(
+    counted = store(
         first_arrivals(statuses, "author_id", targets, emoticon_count().alias("smiles"))
     )
     links = (

@@ -25,7 +25,7 @@ from grinboard.operators.deliveries import first_arrivals, per_hashtag, smiling_
 from grinboard.operators.ranking import leaderboard
 from grinboard.options import DEFAULT_TOP_N
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 # The score that each signal would give on its own, at its fullest.
 SIGNAL_STRENGTHS = {
@@ -49,7 +49,7 @@ def score_accounts(statuses: DataFrame) -> DataFrame:
     """One row per author with their ``statuses``, the five signals and the ``score``."""
     own_text = F.when(F.col("repost_of_id").isNull() & (F.col("text") != ""), F.col("text"))
     template = F.regexp_replace(own_text, _VARYING_PARTS, "")
-    counted = checkpoint(
+    counted = store(
         first_arrivals(
             statuses,
             "author_id",

@@ -8,7 +8,7 @@ from grinboard.functions.time import plus_seconds
 from grinboard.operators.deliveries import per_hashtag, smiling_statuses, with_delivery_columns
 from grinboard.operators.ordering import running_total
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 
 def find_campaigns(statuses: DataFrame, min_authors: int = 3, peak_seconds: int = 600) -> DataFrame:
@@ -16,7 +16,7 @@ def find_campaigns(statuses: DataFrame, min_authors: int = 3, peak_seconds: int
 
     ``peak_statuses`` is the most copies created within any span of ``peak_seconds``.
     """
-    posts = checkpoint(
+    posts = store(
         smiling_statuses(
             statuses,
             text_digest().alias("digest"),

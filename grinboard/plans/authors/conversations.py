@@ -8,12 +8,12 @@ from grinboard.functions.smiles import emoticon_count
 from grinboard.operators.deliveries import first_arrivals, per_hashtag
 from grinboard.operators.graph import find_roots
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 
 def mood_shifts(statuses: DataFrame) -> DataFrame:
     """Per hashtag, how often other authors' replies smile after a smiling and a plain status."""
-    counted = checkpoint(
+    counted = store(
         first_arrivals(
             statuses,
             "author_id",
@@ -66,7 +66,7 @@ def thread_moods(statuses: DataFrame) -> DataFrame:
     A thread starts at a status that answers none, or an absent one; it is then ``orphaned``.
     Statuses whose replies lead into a loop belong to no thread.
     """
-    counted = checkpoint(
+    counted = store(
         first_arrivals(statuses, "author_id", "reply_to_id", emoticon_count().alias("smiles"))
     ).withColumnsRenamed({"status_id": "node", "reply_to_id": "parent"})
     present = counted.select(F.col("node").alias("parent"))

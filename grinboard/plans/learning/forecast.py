@@ -16,7 +16,7 @@ from grinboard.functions.time import HOUR, instant_literal
 from grinboard.operators.deliveries import per_hashtag, smiling_statuses
 from grinboard.plans.learning.holdout import TRAINING_END
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint
+from grinboard.workspace import store
 
 # The views, each with the weight that it has until the data say otherwise.
 _PRIOR_WEIGHTS = {"last_hour": 0.2, "last_hours": 0.1, "last_day": 0.3, "time_of_day": 0.4}
@@ -38,7 +38,7 @@ def forecast_smiles(
     if rest:
         raise ValueError(f"cutoff must be a whole hour, got {cutoff}")
     is_past = F.timestamp_seconds(F.col("hour") * HOUR) < instant_literal(cutoff)
-    counts = checkpoint(
+    counts = store(
         per_hashtag(smiling_statuses(statuses, _hour_number("created_at").alias("hour")))
         .groupBy("hashtag", "hour")
         .agg(F.count("*").alias("actual"), F.min(_hour_number("arrived_at")).alias("seen"))
@@ -56,7 +56,7 @@ def forecast_smiles(
         .join(counts.drop("seen"), ["hashtag", "hour"], "left")
         .na.fill(0)
     )
-    views = checkpoint(_with_views(series))
+    views = store(_with_views(series))
     weights = _fit_weights(views.where(is_past & (F.col("hour") >= first_hour + 24)))
     forecast = sum(F.col(view) * weight for view, weight in weights.items())
     return views.where(~is_past).select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grinboard.functions.time import instant_literal
 from grinboard.operators.deliveries import first_arrivals
-from grinboard.workspace import checkpoint
+from grinboard.workspace import store
 
 # Where the past ends for the functions that take a data folder, unless they are told otherwise.
 TRAINING_END = datetime(2024, 4, 1, tzinfo=timezone.utc)
@@ -18,5 +18,5 @@ def past_and_new(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``first_arrivals`` created before ``cutoff``, and those created from then on."""
     is_past = (F.col("created_at") < instant_literal(cutoff)).alias("is_past")
-    counted = checkpoint(first_arrivals(statuses, is_past, *columns, where=where))
+    counted = store(first_arrivals(statuses, is_past, *columns, where=where))
     return counted.where("is_past"), counted.where("NOT is_past")

@@ -16,7 +16,7 @@ from grinboard.operators.matching import with_matches
 from grinboard.plans.learning.holdout import TRAINING_END, past_and_new
 from grinboard.schemas import LONG, STRING, record
 from grinboard.sources.tables import read_statuses, read_table
-from grinboard.workspace import checkpoint
+from grinboard.workspace import store
 
 LOWEST_RATING, HIGHEST_RATING = -2.0, 2.0
 
@@ -70,7 +70,7 @@ def predict_ratings(
         inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES, binary=True
     )
     examples = hashing.transform(past.join(targets, "status_id")).select("features", "rating")
-    model = fit_ridge(checkpoint(examples), penalty, max_passes=15)
+    model = fit_ridge(store(examples), penalty, max_passes=15)
     if model is None:
         scored = new.withColumn("prediction", F.lit(0.0))
     else:
@@ -92,10 +92,10 @@ def fit_marker_weights(
     statuses: DataFrame, ratings: DataFrame, markers: DataFrame, penalty: float = 1.0
 ) -> DataFrame:
     """What holding each marker, however often, adds to the rating of a status."""
-    rated = statuses.join(mean_ratings(ratings), "status_id")
+    rated = statuses.join(store(mean_ratings(ratings)), "status_id")
     matched = with_matches(rated, markers.select("marker"), "marker")
     found = F.col("matches.marker").alias("found")
-    examples = checkpoint(first_arrivals(matched, found, "rating", where=F.col("text").isNotNull()))
+    examples = store(first_arrivals(matched, found, "rating", where=F.col("text").isNotNull()))
     usage = examples.select(F.explode("found")).groupBy("col").count().take(MAX_FEATURES + 1)
     if len(usage) > MAX_FEATURES:
         raise ValueError(f"cannot fit more than {MAX_FEATURES} markers in one model")

@@ -7,7 +7,7 @@ from grinboard.functions.time import hour_of_day
 from grinboard.operators.deliveries import per_hashtag, tagged_statuses
 from grinboard.options import require_at_least
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint
+from grinboard.workspace import store
 
 _HOURS = range(24)
 
@@ -30,7 +30,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_iterations: int
     The result is thus reproducible, and never worse than that grouping.
     """
     require_at_least(1, clusters=clusters)
-    profiles = checkpoint(profiles)
+    profiles = store(profiles)
     cluster, centres = _busiest_part(clusters), []
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
     for _ in range(max_iterations):

@@ -18,13 +18,13 @@ from grinboard.operators.deliveries import first_arrivals
 from grinboard.operators.ranking import highest, top_rows
 from grinboard.options import require_at_least
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 # The topic of the statuses that hold no term the model knows.
 NO_TOPIC = -1
 
 # The model, which every task receives, has one weight per topic and term.
-VOCABULARY_SIZE = 2**16
+VOCABULARY_SIZE = 2**14
 
 
 def assign_topics(
@@ -35,7 +35,7 @@ def assign_topics(
     The model is learned online: each of the ``iterations`` draws a new tenth of the statuses.
     """
     require_at_least(2, topics=topics)
-    documents = checkpoint(
+    documents = store(
         first_arrivals(
             statuses,
             hour_start("created_at").alias("hour_start"),
@@ -53,7 +53,7 @@ def assign_topics(
     mix = vector_to_array("topicDistribution")
     main_topic = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1)
     topic_id = F.coalesce(main_topic.cast("int"), F.lit(NO_TOPIC)).alias("topic_id")
-    return checkpoint(lda.fit(vectors).transform(vectors).select(*documents.columns, topic_id))
+    return store(lda.fit(vectors).transform(vectors).select(*documents.columns, topic_id))
 
 
 def describe_topics(assigned: DataFrame, leading: int = 8) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from grinboard.functions.hashtags import listed_hashtags
 from grinboard.functions.smiles import EMOTICON, SMILE_EMOJI, contains_any
 from grinboard.functions.time import plus_seconds, span_end
-from grinboard.operators.matching import split_matches, with_matches
+from grinboard.operators.matching import with_matches
 from grinboard.operators.panes import SlidingWindows, key_label
 from grinboard.options import DEFAULT_TOP_N, DEFAULT_TRIGGER_SECONDS, DEFAULT_WINDOW_SECONDS
 from grinboard.plans.rankings.hourly import is_recent, rank_mentions, smile_mentions
@@ -142,11 +142,11 @@ def _valid(jobs: DataFrame) -> DataFrame:
 
 
 def _route(statuses: DataFrame, jobs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each tagged status once for every valid job that tracks a term in it, with its options."""
+    """A status with a job's options for each term that they share; rankings ignore repeats."""
     subscriptions = _valid(jobs).join(terms.select("job_id", "term"), "job_id")
     matched = with_matches(statuses.where(F.size(listed_hashtags()) > 0), subscriptions, "term")
-    options = F.get("matches", 0).dropFields("job_id", "term").alias("options")
-    return split_matches(matched, "job_id").select("*", options).select("*", "options.*")
+    # With a plain inline, Spark would match the terms a second time to filter out empty lists.
+    return matched.select("*", F.inline_outer("matches")).where(F.col("job_id").isNotNull())
 
 
 def _longest_list(jobs: DataFrame) -> int:

@@ -7,14 +7,14 @@ from grinboard.operators.deliveries import per_hashtag, with_delivery_columns
 from grinboard.options import DEFAULT_TOP_N, require_at_least
 from grinboard.plans.rankings.boards import board_statuses
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import checkpoint, store
+from grinboard.workspace import store
 
 
 def rank_with_evidence(statuses: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Rank each hour's hashtags by their status with the most ``:)``; ties share a place."""
     require_at_least(1, top_n=top_n)
     best_first = F.struct((-F.col("smiles")).alias("order"), "status_id", "arrived_at", "smiles")
-    best = checkpoint(
+    best = store(
         per_hashtag(board_statuses(statuses))
         .groupBy("hour_start", "hashtag")
         .agg(F.min(best_first).alias("best"))

@@ -9,7 +9,7 @@ from grinboard.plans.rankings.boards import board_statuses, hourly_boards
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.stored_table import StoredTable
 from grinboard.sources.tables import read_statuses, read_table
-from grinboard.workspace import checkpoint, scratch_folder, store
+from grinboard.workspace import scratch_folder, store
 
 BOARD = record(hour_start=TIMESTAMP, place=INT, hashtag=STRING, smiles=LONG)
 
@@ -33,18 +33,18 @@ def restate_boards(
     remaining = counted.join(hours, "hour_start", "left_semi").join(
         withdrawn, "status_id", "left_anti"
     )
-    new_boards = checkpoint(hourly_boards(remaining, top_n))
+    new_boards = store(hourly_boards(remaining, top_n))
 
     shards = table.shards_of(hours)
     stored = table.read(shards)
-    changes = checkpoint(_changed_places(stored.join(hours, "hour_start", "left_semi"), new_boards))
+    changes = store(_changed_places(stored.join(hours, "hour_start", "left_semi"), new_boards))
     table.replace(stored.join(hours, "hour_start", "left_anti").unionByName(new_boards), shards)
     return changes
 
 
 def deletion_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the boards of all statuses, apply the deletion notices, and list what changed."""
-    counted = checkpoint(board_statuses(read_statuses(spark, data_dir)))
+    counted = store(board_statuses(read_statuses(spark, data_dir)))
     table = board_table(spark, scratch_folder(spark, "boards"))
     table.replace(hourly_boards(counted))
     return restate_boards(table, counted, read_table(spark, data_dir, "deletions"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grinboard.functions.hashtags import listed_hashtags
+from grinboard.functions.smiles import emoticon_count
 from grinboard.operators.deliveries import first_arrivals
 from grinboard.operators.matching import split_matches, with_matches
 from grinboard.sinks.files import write_table
@@ -31,3 +32,36 @@ def tracked_term_routing(
     folder = folder or scratch_folder(spark, "routing")
     written = write_table(routed, f"{folder}/statuses", folder_per="job_id")
     return written.select("job_id", "status_id", "terms")
+
+
+def term_yields(statuses: DataFrame, track_terms: DataFrame) -> DataFrame:
+    """For each term of each job, the ``statuses`` that hold it and their ``smiles``.
+
+    ``sole_statuses`` and ``sole_smiles`` are those that none of the job's other terms brings, and
+    so what the job would lose without the term. A term that matches nothing has zeros.
+    """
+    terms = track_terms.select("job_id", "term").where(F.col("term") != "").distinct()
+    matched = first_arrivals(
+        with_matches(statuses, terms, "term"),
+        "matches",
+        emoticon_count().alias("smiles"),
+        where=F.size("matches") > 0,
+    )
+    is_sole = F.size("matches") == 1
+    yields = (
+        split_matches(matched, "job_id")
+        .withColumn("term", F.explode("matches.term"))
+        .groupBy("job_id", "term")
+        .agg(
+            F.count("*").alias("statuses"),
+            F.sum("smiles").alias("smiles"),
+            F.count_if(is_sole).alias("sole_statuses"),
+            F.sum(F.when(is_sole, F.col("smiles"))).alias("sole_smiles"),
+        )
+    )
+    return terms.join(yields, ["job_id", "term"], "left").na.fill(0)
+
+
+def tracked_term_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each tracked term brings its job, so that dead and redundant terms can be dropped."""
+    return term_yields(read_statuses(spark, data_dir), read_table(spark, data_dir, "track_terms"))

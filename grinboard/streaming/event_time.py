@@ -4,11 +4,11 @@ Windows hold statuses by their creation, but close by the *arrival* clock, ``wat
 after their end. A status dated in the future thus never makes others late.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grinboard.functions.time import HOUR, MICROS, plus_seconds, span_end
+from grinboard.functions.time import HOUR, plus_seconds, span_end, span_start
 from grinboard.operators.conform import conform
 from grinboard.operators.deliveries import per_hashtag
 from grinboard.operators.panes import SlidingWindows
@@ -33,22 +33,23 @@ def start_event_time_board(
 ) -> StreamingQuery:
     """Publish each window's English hashtags by total smile emoji, from ``smiling_arrivals``."""
     windows = SlidingWindows(options.window_seconds, options.slide)
-    deadline = plus_seconds("window_end", options.watermark_seconds)
     in_time = (
         _english_with_emoji(arrivals)
         .select("*", windows.each_window_end(windows.pane_end("created_at")))
-        .where(F.col("arrived_at") < deadline)
-        .select("arrived_at", "window_end", "hashtags", "emoji")
+        .where(F.col("arrived_at") < plus_seconds("window_end", options.watermark_seconds))
+        .select("window_end", "hashtags", "emoji")
     )
-    # Each row opens a session that lasts until its window's deadline. The sessions of one window
-    # and hashtag all overlap, so they merge into one, which Spark emits and forgets at that time.
-    until_deadline = F.session_window("arrived_at", _time_until(deadline))
+    # Spark follows the slowest watermark of a query. That of the statuses' windows runs ahead, so
+    # this one decides: each arrival or tick names the last window whose wait it ends.
+    last_due = span_start(plus_seconds("arrived_at", -options.watermark_seconds), options.slide)
+    clock = arrivals.select("arrived_at").union(home.ticks()).select(last_due.alias("window_end"))
     totals = (
-        home.with_clock(per_hashtag(in_time))
-        .groupBy(until_deadline, "window_end", "hashtag")
+        per_hashtag(in_time)
+        .withWatermark("window_end", "0 seconds")
+        .unionByName(clock.withWatermark("window_end", "0 seconds"), allowMissingColumns=True)
+        .groupBy("window_end", "hashtag")
         .agg(F.sum("emoji").alias("smiles"))
         .where(F.col("smiles") > 0)
-        .select("window_end", "hashtag", "smiles")
     )
 
     def publish(closed: DataFrame, batch_id: int) -> None:
@@ -93,9 +94,3 @@ def event_time_window_stream(
 
 def _english_with_emoji(arrivals: DataFrame) -> DataFrame:
     return arrivals.where(is_english() & (F.col("emoji") > 0))
-
-
-def _time_until(deadline: Column) -> Column:
-    """The interval from ``arrived_at`` to ``deadline``; none for a tick, which opens no session."""
-    micros = F.coalesce(F.unix_micros(deadline) - F.unix_micros("arrived_at"), F.lit(0))
-    return F.make_interval(secs=micros.cast("decimal(19, 0)") / MICROS)

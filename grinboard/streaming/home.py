@@ -25,13 +25,15 @@ SAME_INSTANT_WAIT = 0.001
 
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
 
-# Used unless the session names a state store of its own. State lives on disk with only its changes
-# checkpointed, a join keeps one store instead of four, and sessions are merged before the shuffle
-# so that a hot key does not send all its rows to one task.
+# Defaults for sessions that name no state store of their own. State lives on disk, only its
+# changes are checkpointed, and its rows are not counted, which would cost a read for each write.
+# A join keeps one store instead of four. Sessions are merged before the shuffle, so that a hot key
+# does not send all its rows to one task.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
@@ -79,7 +81,10 @@ class JobHome:
         return BatchLog(self.spark, self.path(name), schema, file_format)
 
     def advance_clock(self, moment: datetime) -> None:
-        """Declare that every row that arrived before ``moment`` has landed."""
+        """Declare that every row that arrived before ``moment`` has landed.
+
+        Where one query feeds another, the first must also have passed those rows on.
+        """
         if moment.utcoffset() is None:
             raise ValueError(f"{moment} has no time zone")
         name = f"{moment.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}.json"

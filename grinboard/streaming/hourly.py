@@ -38,9 +38,16 @@ def start_hourly_job(
     statuses: DataFrame, home: JobHome, options: HourlyOptions = HourlyOptions()
 ) -> StreamingQuery:
     """Start or resume the hourly job on a stream of statuses."""
-    recent = is_recent(span_end("arrived_at", options.trigger_seconds))
-    kept = statuses.where(contains_any(TRACKED_TERMS) & recent)
-    mentions = smile_mentions(kept, listed_hashtags(), "arrived_at")
+    tracked = statuses.where(contains_any(TRACKED_TERMS))
+    return start_hourly_ranking(tracked.withColumn("hashtags", listed_hashtags()), home, options)
+
+
+def start_hourly_ranking(
+    records: DataFrame, home: JobHome, options: HourlyOptions
+) -> StreamingQuery:
+    """The job on any stream with ``text``, ``hashtags``, ``created_at`` and ``arrived_at``."""
+    recent = records.where(is_recent(span_end("arrived_at", options.trigger_seconds)))
+    mentions = smile_mentions(recent, F.col("hashtags"), "arrived_at")
     batch = F.window("arrived_at", f"{options.trigger_seconds} seconds")
     closed_pairs = (
         home.with_clock(mentions, options.watermark_seconds)

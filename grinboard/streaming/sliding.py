@@ -43,6 +43,13 @@ def start_sliding_job(
 ) -> StreamingQuery:
     """Start or resume the sliding job on a stream of statuses."""
     mentions = english_mentions(statuses.where(contains_any(TRACKED_TERMS)))
+    return start_sliding_ranking(mentions, home, options)
+
+
+def start_sliding_ranking(
+    mentions: DataFrame, home: JobHome, options: WindowOptions
+) -> StreamingQuery:
+    """The job on any stream of ``emoji_mentions``."""
     # Windows are due when their last pane closes. So that this also happens in a silence, each
     # tick puts a row without a key into the last pane that it closes.
     placeholders = home.ticks().withColumn("arrived_at", plus_seconds("arrived_at", -options.slide))

@@ -33,14 +33,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, to shared storage, and cut its lineage."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
-
-
 def store(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as a Parquet table.
+    """Compute ``frame`` once, into a Parquet table on shared storage, and so cut its lineage.
 
     Spark then knows the real size of the result: it broadcasts the table in joins while that is
     under the session's threshold, and otherwise shuffles it and splits skewed partitions.
@@ -48,3 +42,9 @@ def store(frame: DataFrame) -> DataFrame:
     path = f"{scratch_folder(frame.sparkSession, 'step')}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``store``, but keeps the partitions and their order, and is quicker for small steps."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()

@@ -13,8 +13,10 @@ from grinboard.plans.rankings.hourly import (
 )
 from grinboard.plans.records.compaction import compact_result_log
 from grinboard.plans.records.validation import report_unreadable_times
+from grinboard.sources.tables import stream_table
 from grinboard.streaming.home import JobHome
 from grinboard.streaming.hourly import hourly_job_stream, read_result_counts
+from grinboard.streaming.messages import start_hourly_messages
 from tests.support import at, files_under, land, message, read_lines, status, table, tuples
 
 CLOCK = at(1800)
@@ -90,6 +92,14 @@ def test_unreadable_times_are_dropped_and_counted(spark):
     assert report_unreadable_times(messages) == 3
 
 
+def test_a_stream_of_messages_reports_its_unreadable_times(spark, tmp_path):
+    land(tmp_path, "messages", [message(1, 0, ":)", ["a"]), message(2, 0, "plain", [], "soon")])
+    messages = stream_table(spark, str(tmp_path), "messages")
+    query = start_hourly_messages(messages, JobHome.scratch(spark))
+    query.awaitTermination()
+    assert query.recentProgress[0].observedMetrics["messages"]["unreadable"] == 1
+
+
 def test_bad_calls_are_refused(spark):
     messages = table(spark, "messages", [])
     with pytest.raises(ValueError, match="top_n"):

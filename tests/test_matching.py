@@ -1,4 +1,4 @@
-"""All three ways of matching terms find what Python's ``in`` finds."""
+"""Both ways of matching terms find what Python's ``in`` finds."""
 
 from random import Random
 
@@ -11,10 +11,8 @@ from tests.support import frame, records
 PIECES = ("a", "ab", "aba", "B", ".*", "%", "\\", "\0", "\n", "😀", "🙂", "é", "é", "桜")
 
 
-@pytest.fixture(params=["inline", "automaton", "join"])
+@pytest.fixture(params=["automaton", "join"])
 def method(request, monkeypatch):
-    if request.param != "inline":
-        monkeypatch.setattr(matching, "MAX_INLINE_TERMS", 0)
     if request.param == "join":
         monkeypatch.setattr(matching, "MAX_AUTOMATON_TERMS", 3)
 

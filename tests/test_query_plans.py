@@ -24,7 +24,6 @@ def explain(capsys):
         ("happiest_by_hour", 2),
         ("happiest_by_language", 3),
         ("happiest_by_local_day", 3),
-        ("marker_set_rankings", 3),
         ("one_vote_per_author", 4),
         ("smile_totals_by_hour", 3),
         ("smile_totals_by_window", 4),

@@ -8,6 +8,7 @@ from grinboard.plans.rankings.boards import board_statuses, hourly_boards
 from grinboard.plans.rankings.configured import configured_window_jobs
 from grinboard.plans.rankings.restatement import board_table, restate_boards
 from grinboard.plans.records.archive import StatusArchive
+from grinboard.plans.records.quarantine import quarantine_replay
 from grinboard.plans.records.routing import tracked_term_routing
 from grinboard.plans.records.validation import validate_messages
 from tests.support import (
@@ -44,6 +45,23 @@ def test_validation_parts_good_messages_from_bad_ones_unchanged(spark, tmp_path)
     assert spark.read.parquet(str(tmp_path / "out/table=accepted")).count() == 2
 
 
+def test_a_replay_ranks_the_messages_whose_time_can_be_repaired(spark, tmp_path):
+    messages = [
+        message(1, 0, ":)", ["sun"]),
+        message(2, 0, ":)", ["sun", None], "2024-03-31 10:59:59"),
+        message(3, 0, ":):)", ["sea"], "2024-03-31T15:30:00+05:30"),
+        message(4, 0, ":):):)", ["lost"], "2024-02-30T10:00:00Z"),
+        message(5, 0, None, None, "Sun Mar 31 10:00:00 +0000 2024"),
+        message(6, 0, ":)", ["undated"], None),
+    ]
+    ranking = tuples(quarantine_replay(spark, write_tables(tmp_path, messages=messages * 2)))
+    assert ranking == [
+        ("2024-03-31 10:00:00", 1, "sea", 2, True),
+        ("2024-03-31 10:00:00", 2, "sun", 1, False),
+        ("2024-03-31 10:00:00", 3, None, 1, True),
+    ]
+
+
 def test_loading_feed_lines_again_adds_nothing(spark, tmp_path):
     # These lines, the broken one included, are made up for the test.
     payloads = [
