@@ -6,11 +6,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_CHARACTERS = r"\p{L}\p{M}\p{Nd}_"
-
-# The character before "#" is matched rather than looked behind at: Java's look-behind sees only
-# half of a letter from outside the basic plane.
-_WRITTEN_HASHTAG = rf"(?:^|[^{_WORD_CHARACTERS}])#(?=([{_WORD_CHARACTERS}]+))"
+# Unless a letter from outside the basic plane is spelled out, as U+20000 is here, Java looks behind
+# at only half of such letters.
+_WORD_CHARACTER = r"[\p{L}\p{M}\p{Nd}_𠀀]"
+_WRITTEN_HASHTAG = rf"#(?<!{_WORD_CHARACTER}#)([\p{{M}}\p{{Nd}}_]*+\p{{L}}{_WORD_CHARACTER}*)"
 
 
 def listed_hashtags() -> Column:
@@ -29,8 +28,8 @@ def written_hashtags(text: Column | str = "text") -> Column:
     A hashtag is the run of letters, marks, digits and underscores after a ``#`` that does not
     follow such a character itself. The run must hold a letter.
     """
-    runs = F.array_distinct(F.regexp_extract_all(text, F.lit(_WRITTEN_HASHTAG)))
-    return F.coalesce(F.filter(runs, lambda run: run.rlike(r"\p{L}")), F.array())
+    written = F.regexp_extract_all(text, F.lit(_WRITTEN_HASHTAG))
+    return F.coalesce(F.array_distinct(written), F.array())
 
 
 def spelling_keys(hashtags: Column | str) -> Column:

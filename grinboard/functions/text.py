@@ -1,4 +1,4 @@
-"""Words and fingerprints of texts."""
+"""Words, languages and fingerprints of texts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,12 @@ def text_digest(text: Column | str = "text") -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def language_code(lang: Column | str = "lang") -> Column:
+    """The language without its region, in lower case; ``und`` where there is none."""
+    code = F.lower(F.substring_index(lang, "-", 1))
+    return F.when(code != "", code).otherwise("und")
+
+
 def words(text: Column | str = "text") -> Column:
     """The runs of Unicode letters in ``text``, in lower case."""
     return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda run: F.lower(run))

@@ -11,31 +11,40 @@ from grinboard.workspace import store
 
 
 def find_communities(
-    edges: DataFrame, sweeps: int = 4, max_levels: int = 8, min_gain: float = 0.01
+    edges: DataFrame, sweeps: int = 4, max_levels: int = 8, min_gain: float = 0.05
 ) -> DataFrame:
     """For undirected edges ``a``-``b`` with a ``weight``, each ``node`` with its ``community``.
 
     At each level the nodes move between communities for ``sweeps`` steps, and the communities
     then become the nodes of the next level, until modularity rises by less than ``min_gain``.
+    At the end each node gets one more chance to leave the community that it was merged into.
     """
-    arcs = edges.select("a", "b", "weight").union(edges.select("b", "a", "weight"))
-    arcs = store(arcs.toDF("node", "neighbour", "weight"))
+    both_ways = F.arrays_zip(F.array("a", "b").alias("node"), F.array("b", "a").alias("neighbour"))
+    all_arcs = arcs = _bundled(edges.select(F.inline(both_ways), "weight"))
     total = arcs.agg(F.sum("weight")).first()[0] or 1
-    membership = arcs.select("node", F.col("node").alias("community")).distinct()
-    modularity = float("-inf")
-    for level in range(max_levels):
-        degrees = store(arcs.groupBy("node").agg(F.sum("weight").alias("degree")))
-        links = store(arcs.where(F.col("node") != F.col("neighbour")).join(degrees, "node"))
-        labels = degrees.withColumn("community", F.col("node"))
-        for sweep in range(sweeps):
-            labels = store(_sweep(links, labels, total, sweep))
+    membership, modularity = _each_alone(arcs), float("-inf")
+    for _ in range(max_levels):
+        labels = _move_nodes(arcs, _each_alone(arcs), total, sweeps)
         membership = _relabelled(membership, "community", labels)
-        contracted = _relabelled(_relabelled(arcs, "node", labels), "neighbour", labels)
-        arcs = store(contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+        arcs = _bundled(_relabelled(_relabelled(arcs, "node", labels), "neighbour", labels))
         previous, modularity = modularity, _modularity(arcs, total)
         if modularity - previous < min_gain:
             break
-    return membership
+    return _move_nodes(all_arcs, membership, total, sweeps=2).select("node", "community")
+
+
+def _each_alone(arcs: DataFrame) -> DataFrame:
+    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
+    return degrees.withColumn("community", F.col("node"))
+
+
+def _move_nodes(arcs: DataFrame, labels: DataFrame, total: float, sweeps: int) -> DataFrame:
+    labels = store(labels)
+    outward = arcs.where(F.col("node") != F.col("neighbour"))
+    links = store(outward.join(labels.select("node", "degree"), "node"))
+    for sweep in range(sweeps):
+        labels = store(_sweep(links, labels, total, sweep))
+    return labels
 
 
 def _sweep(links: DataFrame, labels: DataFrame, total: float, sweep: int) -> DataFrame:
@@ -61,6 +70,10 @@ def _sweep(links: DataFrame, labels: DataFrame, total: float, sweep: int) -> Dat
     )
 
 
+def _bundled(arcs: DataFrame) -> DataFrame:
+    return store(arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
+
+
 def _relabelled(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     moves = labels.select(F.col("node").alias(column), F.col("community").alias("label"))
     return frame.join(moves, column).withColumn(column, F.col("label")).select(frame.columns)

@@ -118,15 +118,21 @@ def hashtag_mood_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_communities(statuses: DataFrame) -> DataFrame:
     """Each hashtag that ever has company, in its densely knit community; the happiest come first.
 
-    The graph links hashtags to the sets they stand in, not to each other, so it grows with the
-    number of hashtags on a status rather than with its square. A community is named after its
+    A status links its hashtags only to the rarest of them, which says most about its subject, so
+    the graph grows with their number rather than with its square. A community is named after its
     most used hashtag, and a status counts once for each community that it touches.
     """
     sets = hashtag_sets(tagged_statuses(statuses))
-    node = F.xxhash64("hashtag").alias("node")
-    shared = sets.where(F.size("hashtags") > 1).withColumn("b", F.xxhash64("hashtags"))
-    edges = per_hashtag(shared).select(node.alias("a"), "b", F.col("statuses").alias("weight"))
-    members = store(_usage(sets).select("*", node).join(find_communities(edges), "node"))
+    usage = store(_usage(sets).withColumn("node", F.xxhash64("hashtag")))
+    rarest = F.first("node").over(Window.partitionBy("set_id").orderBy("statuses", "node"))
+    edges = (
+        per_hashtag(sets.where(F.size("hashtags") > 1))
+        .withColumnRenamed("statuses", "weight")
+        .join(usage, "hashtag")
+        .select(F.col("node").alias("a"), rarest.alias("b"), "weight")
+        .where(F.col("a") != F.col("b"))
+    )
+    members = store(usage.join(find_communities(edges), "node"))
     described = members.groupBy("community").agg(
         F.min(F.struct(-F.col("statuses"), "hashtag"))["hashtag"].alias("community_tag"),
         F.count("*").alias("community_size"),

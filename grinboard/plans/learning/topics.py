@@ -1,18 +1,24 @@
-"""What smiling statuses talk about, by latent Dirichlet allocation.
+"""What smiling statuses talk about.
 
-A status is read as its words and its hashtags. The hashtags are shared between languages, and so
-tie together the words that different languages have for one topic.
+A status is short enough to have one topic, so the model is a mixture of multinomials (Nigam et
+al., 2000) over its words and hashtags. Fitting alternates between counting each topic's terms and
+moving each status to the topic that explains it best. Only whole numbers are added up across
+tasks, so the result does not depend on how the data is partitioned.
+
+A word is weighed against the other words of its own language. Otherwise the topics found would
+be the languages; this way the hashtags, which all languages share, tie their words together.
 """
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grinboard.functions.hashtags import distinct_hashtags
 from grinboard.functions.smiles import ALL_SMILES, contains_any, count_markers
-from grinboard.functions.text import without_tokens_holding, words
+from grinboard.functions.text import language_code, words
 from grinboard.functions.time import hour_start
 from grinboard.operators.deliveries import first_arrivals
 from grinboard.operators.ranking import highest, top_rows
@@ -23,37 +29,41 @@ from grinboard.workspace import store
 # The topic of the statuses that hold no term the model knows.
 NO_TOPIC = -1
 
-# The model, which every task receives, has one weight per topic and term.
-VOCABULARY_SIZE = 2**14
+# Links, handles, written hashtags, HTML entities and the mark of a repost.
+_NOT_WORDS = r"(?:https?://|[@#&])\S*|^RT "
 
 
 def assign_topics(
-    statuses: DataFrame, topics: int = 20, iterations: int = 20, seed: int = 0
+    statuses: DataFrame, topics: int = 24, iterations: int = 8, vocabulary_size: int = 2**16
 ) -> DataFrame:
-    """Each smiling status with its ``terms``, ``smiles``, ``hour_start`` and main ``topic_id``.
+    """Each smiling status with its ``terms``, ``smiles``, ``hour_start`` and ``topic_id``.
 
-    The model is learned online: each of the ``iterations`` draws a new tenth of the statuses.
+    The model, which every task receives, has ``topics`` times ``vocabulary_size`` weights at most.
     """
-    require_at_least(2, topics=topics)
+    require_at_least(1, topics=topics, iterations=iterations, vocabulary_size=vocabulary_size)
     documents = store(
         first_arrivals(
             statuses,
             hour_start("created_at").alias("hour_start"),
             count_markers(ALL_SMILES).alias("smiles"),
+            language_code().alias("language"),
             _terms().alias("terms"),
             where=contains_any(ALL_SMILES),
         )
     )
-    vocabulary = _vocabulary(documents)
-    if not vocabulary:
-        return documents.withColumn("topic_id", F.lit(NO_TOPIC))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features")
-    vectors = vectorizer.transform(documents)
-    lda = LDA(k=topics, maxIter=iterations, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
-    mix = vector_to_array("topicDistribution")
-    main_topic = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)) - 1)
-    topic_id = F.coalesce(main_topic.cast("int"), F.lit(NO_TOPIC)).alias("topic_id")
-    return store(lda.fit(vectors).transform(vectors).select(*documents.columns, topic_id))
+    vocabulary = _vocabulary(documents, vocabulary_size)
+    term_ids = _term_ids(vocabulary["term"])
+    encoded = store(documents.select(term_ids.alias("term_ids")))
+
+    # The tagged statuses begin, grouped by their commonest hashtag in all languages alike. Words
+    # take that part only if there are fewer hashtags than topics.
+    hashtags = int((~vocabulary["is_word"]).sum())
+    seeds = hashtags if hashtags >= topics else len(vocabulary)
+    topic_id = F.when(F.array_min("term_ids") < seeds, F.array_min("term_ids") % topics)
+    for _ in range(iterations):
+        weights = _log_shares(encoded.withColumn("topic_id", topic_id), vocabulary, topics)
+        topic_id = _likeliest_topic(F.col("term_ids"), weights)
+    return documents.withColumn("topic_id", _likeliest_topic(term_ids, weights))
 
 
 def describe_topics(assigned: DataFrame, leading: int = 8) -> DataFrame:
@@ -61,6 +71,7 @@ def describe_topics(assigned: DataFrame, leading: int = 8) -> DataFrame:
 
     A term leads by its statuses in the topic times the topic's share of all its statuses.
     """
+    assigned = store(assigned.select("topic_id", "terms", "hour_start", "smiles"))
     terms = assigned.select("topic_id", F.explode("terms").alias("term"))
     uses = store(terms.groupBy("topic_id", "term").count())
     totals = uses.groupBy("term").agg(F.sum("count").alias("total"))
@@ -90,15 +101,65 @@ def happy_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _terms() -> Column:
     hashtags = F.transform(distinct_hashtags(), lambda tag: F.concat(F.lit("#"), F.lower(tag)))
-    return F.array_union(words(without_tokens_holding(r"[#@/&]|^RT$")), hashtags)
+    return F.array_union(words(F.regexp_replace("text", _NOT_WORDS, " ")), hashtags)
 
 
-def _vocabulary(documents: DataFrame, min_statuses: int = 3, max_share: float = 0.05) -> list[str]:
-    """The commonest terms, without those that are too rare or too common to tell topics apart."""
+def _vocabulary(
+    documents: DataFrame, size: int, min_statuses: int = 3, max_share: float = 0.05
+) -> pd.DataFrame:
+    """The commonest terms that can tell topics apart, hashtags first, with their usual language."""
     max_statuses = max(documents.count() * max_share, 100)
-    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
-    telling = counts.where(F.col("count").between(min_statuses, max_statuses))
-    return [row.term for row in telling.orderBy(highest("count", "term")).take(VOCABULARY_SIZE)]
+    is_word = ~F.col("term").startswith("#")
+    usual_language = F.max(F.struct("count", "language"))["language"]
+    commonest = (
+        documents.select(F.explode("terms").alias("term"), "language")
+        .groupBy("term", "language")
+        .count()
+        .groupBy("term")
+        .agg(
+            F.sum("count").alias("statuses"),
+            is_word.alias("is_word"),
+            F.when(is_word, usual_language).otherwise("").alias("language"),
+        )
+        .where(F.col("statuses").between(min_statuses, max_statuses))
+        .orderBy(highest("statuses", "term"))
+        .limit(size)
+    )
+    return commonest.toArrow().to_pandas().sort_values("is_word", kind="stable", ignore_index=True)
+
+
+def _term_ids(known_terms: pd.Series) -> Column:
+    """The positions in the vocabulary of those ``terms`` that it holds."""
+    known = pa.array(known_terms, pa.string())
+
+    @F.arrow_udf("array<int>")
+    def look_up(lists: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, known))
+
+    return look_up("terms")
+
+
+def _log_shares(assigned: DataFrame, vocabulary: pd.DataFrame, topics: int) -> np.ndarray:
+    """Per term and topic, the logarithm of the term's share among those of its language."""
+    uses = assigned.select(F.explode("term_ids").alias("term_id"), "topic_id").dropna()
+    term_id, topic_id, count = uses.groupBy(uses.columns).count().toArrow().columns
+    counts = np.full((len(vocabulary), topics), 0.1)
+    counts[term_id.to_numpy(), topic_id.to_numpy()] += count.to_numpy()
+    totals = pd.DataFrame(counts).groupby(vocabulary["language"]).transform("sum")
+    return np.log(counts / totals.to_numpy())
+
+
+def _likeliest_topic(term_ids: Column, weights: np.ndarray) -> Column:
+    @F.arrow_udf("int")
+    def likeliest(lists: pa.Array) -> pa.Array:
+        is_known = lists.flatten().is_valid()
+        rows = lists.value_parent_indices().filter(is_known).to_numpy()
+        terms = lists.flatten().filter(is_known).to_numpy()
+        fits = [np.bincount(rows, topic[terms], len(lists)) for topic in weights.T]
+        has_terms = np.bincount(rows, minlength=len(lists)) > 0
+        return pa.array(np.where(has_terms, np.argmax(fits, axis=0), NO_TOPIC), pa.int32())
+
+    return likeliest(term_ids)
 
 
 def _by_place(chosen: Column, value: Column) -> Column:

@@ -5,6 +5,7 @@ follows. The options travel with the rows as columns, so the statuses are read o
 jobs there are.
 """
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from grinboard.sinks.files import write_table
 from grinboard.sources.tables import read_statuses, read_table
 from grinboard.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 # The options that each kind of job reads, with the least value that each may have.
 _HOURLY_MINIMUMS = {"top_n": 1, "trigger_seconds": 1}
 _WINDOW_MINIMUMS = {
@@ -87,7 +90,8 @@ def run_jobs(
     folder: str,
 ) -> DataFrame:
     """Write the refusals to ``folder/refused`` and each job's results below ``folder/results``."""
-    write_table(refused_jobs(jobs), f"{folder}/refused")
+    for refusal in write_table(refused_jobs(jobs), f"{folder}/refused").toLocalIterator():
+        log.info("job %d is refused: %s %r %s", *refusal)
     return write_table(rank(statuses, jobs, terms), f"{folder}/results", folder_per="job_id")
 
 

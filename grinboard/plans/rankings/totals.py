@@ -13,7 +13,7 @@ from grinboard.functions.smiles import (
     contains_any,
     emoticon_count,
 )
-from grinboard.functions.text import text_digest
+from grinboard.functions.text import language_code, text_digest
 from grinboard.functions.time import HOUR, hour_start, local_day, utc_day
 from grinboard.operators.deliveries import per_hashtag, smiling_statuses
 from grinboard.operators.panes import SlidingWindows
@@ -69,12 +69,6 @@ def smile_totals_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_window_totals(read_statuses(spark, data_dir))
 
 
-def language_code(lang: Column | str = "lang") -> Column:
-    """The language without its region, in lower case; ``und`` where there is none."""
-    code = F.lower(F.substring_index(lang, "-", 1))
-    return F.when(code != "", code).otherwise("und")
-
-
 def rank_by_language(statuses: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per UTC day and language, the hashtags with the most ``:)`` and smile emoji together."""
     smiling = smiling_statuses(

@@ -32,6 +32,7 @@ def start_event_time_board(
     arrivals: DataFrame, home: JobHome, options: WindowOptions
 ) -> StreamingQuery:
     """Publish each window's English hashtags by total smile emoji, from ``smiling_arrivals``."""
+    home.pin("event_time_boards", window_seconds=options.window_seconds, slide=options.slide)
     windows = SlidingWindows(options.window_seconds, options.slide)
     in_time = (
         _english_with_emoji(arrivals)

@@ -15,6 +15,7 @@ from grinboard.filesystem import Location
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
 from grinboard.schemas import TIMESTAMP, record
 from grinboard.sinks.batch_log import BatchLog
+from grinboard.sinks.bookmark import Bookmark
 from grinboard.sources.replay import Replay
 from grinboard.sources.tables import stream_files
 from grinboard.workspace import scratch_folder
@@ -80,6 +81,15 @@ class JobHome:
     def log(self, name: str, schema: StructType, file_format: str = "parquet") -> BatchLog:
         return BatchLog(self.spark, self.path(name), schema, file_format)
 
+    def pin(self, name: str, **options: int | str) -> None:
+        """Note the options that shape the state of a job, and refuse to resume with others."""
+        bookmark = Bookmark(self.spark, self.path(f"progress/{name}-options"))
+        pinned = bookmark.load()
+        if not pinned:
+            bookmark.save(options)
+        elif pinned != options:
+            raise ValueError(f"{self.folder} holds a job started with {pinned}, not {options}")
+
     def advance_clock(self, moment: datetime) -> None:
         """Declare that every row that arrived before ``moment`` has landed.
 

@@ -46,6 +46,7 @@ def start_hourly_ranking(
     records: DataFrame, home: JobHome, options: HourlyOptions
 ) -> StreamingQuery:
     """The job on any stream with ``text``, ``hashtags``, ``created_at`` and ``arrived_at``."""
+    home.pin("ranking", kind="hourly", trigger_seconds=options.trigger_seconds)
     recent = records.where(is_recent(span_end("arrived_at", options.trigger_seconds)))
     mentions = smile_mentions(recent, F.col("hashtags"), "arrived_at")
     batch = F.window("arrived_at", f"{options.trigger_seconds} seconds")
@@ -94,7 +95,8 @@ def hourly_job_restart(spark: SparkSession, data_dir: str, instalments: int = 2)
     """The hourly job on a trigger of 200 seconds, restarted for each instalment of the history."""
     options = HourlyOptions(trigger_seconds=200)
     home = JobHome.scratch(spark)
-    for statuses in home.replay(read_statuses(spark, data_dir), instalments):
+    history = read_statuses(spark, data_dir).select("arrived_at", "created_at", "text", "entities")
+    for statuses in home.replay(history, instalments):
         start_hourly_job(statuses, home, options).awaitTermination()
     return read_hourly_results(home).drop("line")
 

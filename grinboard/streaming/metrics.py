@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from grinboard.functions.hashtags import listed_hashtags
 from grinboard.functions.smiles import EMOTICON, contains_any
-from grinboard.functions.time import span_end
+from grinboard.functions.time import span_end, utc_day
 from grinboard.options import HourlyOptions
 from grinboard.plans.rankings.hourly import TRACKED_TERMS, is_recent
 from grinboard.schemas import LONG, TIMESTAMP, record
@@ -29,6 +29,7 @@ def start_batch_metrics(
     Each delivery counts under the first of the job's filters that drops it, or as ``kept``.
     ``empty_before`` is the number of batches without input since the previous row.
     """
+    home.pin("metrics", trigger_seconds=options.trigger_seconds)
     fate = (
         F.when(F.col("text").isNull() | ~contains_any(TRACKED_TERMS), "untracked")
         .when(~contains_any([EMOTICON]), "no_smile")
@@ -50,13 +51,18 @@ def start_batch_metrics(
 
     def append(closed: DataFrame, batch_id: int) -> None:
         bookmark = Bookmark(home.spark, home.path("progress/latest-metrics"))
-        end = F.unix_seconds("batch_end")
-        # One row per trigger interval is left to sort here, whatever the traffic.
-        previous = F.lag(end, default=bookmark.load().get("batch_end")).over(Window.orderBy(end))
+        end, day = F.unix_seconds("batch_end"), utc_day("batch_end")
+        # Batches are put in order day by day; a day's first follows the last of an earlier day.
+        day_ends = [last for _, last in closed.groupBy(day).agg(F.max(end)).collect()]
+        known_ends = F.lit([bookmark.load().get("batch_end"), *day_ends])
+        previous = F.coalesce(
+            F.lag(end).over(Window.partitionBy(day).orderBy(end)),
+            F.array_max(F.filter(known_ends, lambda known: known < end)),
+        )
         skipped = ((end - previous) / options.trigger_seconds).cast("long") - 1
         rows = closed.withColumn("empty_before", F.coalesce(skipped, F.lit(0)))
         home.log("metrics", METRICS).append(rows, batch_id)
-        bookmark.save({"batch_end": closed.agg(F.max(end)).first()[0]})
+        bookmark.save({"batch_end": max(day_ends)})
 
     return home.start_batches("metrics", counts, append, options.trigger_seconds)
 

@@ -50,6 +50,7 @@ def start_sliding_ranking(
     mentions: DataFrame, home: JobHome, options: WindowOptions
 ) -> StreamingQuery:
     """The job on any stream of ``emoji_mentions``."""
+    home.pin("ranking", kind="sliding", window_seconds=options.window_seconds, slide=options.slide)
     # Windows are due when their last pane closes. So that this also happens in a silence, each
     # tick puts a row without a key into the last pane that it closes.
     placeholders = home.ticks().withColumn("arrived_at", plus_seconds("arrived_at", -options.slide))
@@ -95,7 +96,10 @@ def window_job_restart(spark: SparkSession, data_dir: str, instalments: int = 2)
     """The sliding job with windows of 300 seconds, restarted for each instalment of the history."""
     options = WindowOptions(trigger_seconds=150, window_seconds=300)
     home = JobHome.scratch(spark)
-    for statuses in home.replay(read_statuses(spark, data_dir), instalments):
+    history = read_statuses(spark, data_dir).select(
+        "status_id", "arrived_at", "created_at", "lang", "text", "entities"
+    )
+    for statuses in home.replay(history, instalments):
         start_sliding_job(statuses, home, options).awaitTermination()
     return read_sliding_results(home).drop("line")
 

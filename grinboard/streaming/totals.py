@@ -53,10 +53,15 @@ def start_hourly_totals(
     return home.start_batches("hourly_totals", new_statuses, upsert, trigger_seconds, "update")
 
 
-def hourly_totals_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table after the stored statuses have streamed in, in several batches."""
+def hourly_totals_upsert_stream(
+    spark: SparkSession, data_dir: str, instalments: int = 3
+) -> DataFrame:
+    """The serving table of smiles per hour and hashtag, revised after each batch of statuses."""
     home = JobHome.scratch(spark)
-    for statuses in home.replay(read_statuses(spark, data_dir), instalments=3):
+    history = read_statuses(spark, data_dir).select(
+        "status_id", "arrived_at", "created_at", "text", "entities"
+    )
+    for statuses in home.replay(history, instalments):
         start_hourly_totals(statuses, home).awaitTermination()
     return totals_table(home).read()
 

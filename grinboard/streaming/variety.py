@@ -23,6 +23,7 @@ def start_window_variety(
 
     Rows are sketched once per pane, and only the sketches are merged into the windows.
     """
+    home.pin("variety", window_seconds=options.window_seconds, slide=options.slide)
     uses = statuses.where(is_english()).select(
         "arrived_at",
         "author_id",

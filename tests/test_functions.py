@@ -120,7 +120,7 @@ def test_written_hashtags_need_a_letter_and_a_free_standing_sign(evaluate):
     expected = {
         "#sun, #sun! (#桜_2)": ["sun", "桜_2"],
         "#2024 a#b \U00020000#c ＃d": [],
-        "#a#b ##c": ["a", "c"],
+        "#a#b ##c 😀#2_d": ["a", "c", "2_d"],
         None: [],
     }
     assert evaluate(written_hashtags(), expected) == expected

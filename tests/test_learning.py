@@ -196,7 +196,10 @@ def test_topics_keep_unrelated_subjects_apart(spark):
         text = " ".join(random.sample(subjects[name], 6)) + " :)"
         rows.append(status(number, number * 60, text, [name]))
 
-    assigned = assign_topics(table(spark, "statuses", rows * 2), topics=8)
+    statuses = table(spark, "statuses", rows * 2)
+    assigned = assign_topics(statuses, topics=8)
+    assert tuples(assign_topics(statuses.repartition(5), topics=8)) == tuples(assigned)
+
     hours = records(describe_topics(assigned, leading=3))
     assert sum(row["statuses"] for row in hours) == sum(row["smiles"] for row in hours) == 241
     labelled = [row for row in hours if row["words"]]
@@ -205,6 +208,22 @@ def test_topics_keep_unrelated_subjects_apart(spark):
     assert sum(row["statuses"] for row in pure) >= 0.9 * 240
 
 
+def test_a_topic_spans_languages_and_takes_in_untagged_statuses(spark):
+    texts = {
+        ("sea", "en"): "wave sand :)",
+        ("sea", "de"): "welle strand :)",
+        ("ski", "en"): "snow lift :)",
+        ("ski", "de"): "schnee piste :)",
+    }
+    rows = [
+        status(number, 0, text, [subject] if number < 20 else [], lang=lang)
+        for number, ((subject, lang), text) in enumerate([*texts.items()] * 10)
+    ]
+    assigned = assign_topics(table(spark, "statuses", rows), topics=2)
+    topic_ids = [topic_id for _, topic_id in tuples(assigned.select("status_id", "topic_id"))]
+    assert topic_ids == [0, 0, 1, 1] * 10
+
+
 @pytest.fixture
 def accounts(spark):
     """A timer that repeats one text, a person with irregular habits, and a newcomer."""

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from grinboard.catalog import REPORTS
 from grinboard.expected import expected_sql
+from grinboard.options import HourlyOptions
 from grinboard.sinks.batch_log import BatchLog
 from grinboard.sinks.bookmark import Bookmark
 from grinboard.sources.tables import stream_statuses
@@ -88,6 +89,16 @@ def test_a_stop_and_a_crash_change_nothing(spark, odd_tables, tmp_path, name, la
     assert_same_rows(JOBS[name](spark, data_dir, folder), run_sql(expected_sql(name), odd_tables))
 
 
+def test_a_job_does_not_resume_the_state_of_a_different_one(spark, empty_tables, tmp_path):
+    hourly, sliding = JOBS["hourly_job_stream"], JOBS["window_job_stream"]
+    hourly(spark, empty_tables, str(tmp_path), HourlyOptions(top_n=5))
+    hourly(spark, empty_tables, str(tmp_path), HourlyOptions(top_n=20))
+    with pytest.raises(ValueError, match="holds a job started with"):
+        hourly(spark, empty_tables, str(tmp_path), HourlyOptions(trigger_seconds=60))
+    with pytest.raises(ValueError, match="holds a job started with"):
+        sliding(spark, empty_tables, str(tmp_path))
+
+
 def test_a_notice_is_held_until_its_status_comes(spark, tmp_path):
     data_dir = write_tables(tmp_path, deletions=[deletion(1, -3600), deletion(2, 90_000)])
     home = JobHome(spark, str(tmp_path / "job"))
