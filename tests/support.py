@@ -125,7 +125,7 @@ def read_lines(folder: Path) -> list[str]:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows as dictionaries, with times that carry their zone."""
-    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
+    return _as_arrow(result).to_pylist()
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
@@ -143,9 +143,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any order. Only floats may differ, by rounding."""
-    actual, expected = _without_zones(result.toArrow()), _without_zones(expected)
+    actual, expected = _without_zones(_as_arrow(result)), _without_zones(expected)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [f.type.id for f in expected.schema]
     actual_rows, expected_rows = _split_off_floats(actual), _split_off_floats(expected)
@@ -155,6 +155,10 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
         assert all(close), (key, found, wanted)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _without_zones(rows: pa.Table) -> pa.Table:
     columns = [
         column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column

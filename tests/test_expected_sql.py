@@ -1,4 +1,6 @@
-"""Every report whose result SQL can state returns just that, on ordinary and on odd tables."""
+"""Every report bears odd and empty tables, and returns just what its SQL states, if it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,13 +9,31 @@ from grinboard.expected import expected_sql, stated_reports
 from tests.support import assert_same_rows, run_sql
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The reports of all selected tests, run side by side as each alone leaves most cores idle."""
+
+    def run(name, data_dir):
+        return REPORTS[name](spark, data_dir).toArrow()
+
+    selected = [test.callspec for test in request.session.items if "runs" in test.fixturenames]
+    cases = dict.fromkeys((case.params["name"], case.params["tables"]) for case in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables))
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("name", stated_reports())
-def test_report_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(REPORTS[name](spark, data_dir), run_sql(expected_sql(name), data_dir))
+def test_report_matches_its_sql(runs, request, name, tables):
+    expected = run_sql(expected_sql(name), request.getfixturevalue(tables))
+    assert_same_rows(runs[name, tables].result(), expected)
 
 
-@pytest.mark.parametrize("name", stated_reports())
-def test_the_odd_tables_give_the_report_something_to_find(odd_tables, name):
-    assert run_sql(expected_sql(name), odd_tables).num_rows > 0
+@pytest.mark.parametrize(("tables", "has_rows"), [("odd_tables", True), ("empty_tables", False)])
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_finds_something_unless_there_is_no_input(runs, name, tables, has_rows):
+    assert (runs[name, tables].result().num_rows > 0) == has_rows
