@@ -25,7 +25,7 @@ _WRITERS = {"parquet": write_table, "json": write_json, "csv": write_csv}
 
 _JOB_OPTION_HELP = {
     "top_n": "length of each ranking",
-    "trigger_seconds": "time between micro-batches",
+    "trigger_seconds": "time between two publications",
     "window_seconds": "length of a window; a multiple of the slide",
     "slide_seconds": "time between two windows; by default the trigger",
     "watermark_seconds": "how long to wait for deliveries that land out of order",
@@ -81,7 +81,7 @@ def _run_job(args: argparse.Namespace) -> None:
     rows = stream_files(home.spark, args.input, schema, args.format, args.max_files_per_trigger)
     queries = []
     if args.raw_feed:
-        queries.append(start_decoding(rows, home, options.trigger_seconds))
+        queries.append(start_decoding(rows, home, options.poll_seconds))
         if args.catch_up:
             _await(queries)
         rows = decoded_statuses(home)

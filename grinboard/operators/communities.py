@@ -53,7 +53,7 @@ def _sweep(links: DataFrame, labels: DataFrame, total: float, sweep: int) -> Dat
     If all moved at once, neighbours would keep trading places.
     """
     may_move = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
+    volumes = store(labels.groupBy("community").agg(F.sum("degree").alias("volume")))
     placed = labels.join(volumes, "community")
     neighbours = placed.select(F.col("node").alias("neighbour"), "community", "volume")
     offers = links.where(may_move).join(neighbours, "neighbour").withColumn("is_own", F.lit(False))

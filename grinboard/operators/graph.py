@@ -80,12 +80,12 @@ def page_rank(
     )
     shares = (
         links.join(outgoing, "node")
-        .select("node", "target", (F.col("weight") / F.col("total")).alias("share"))
+        .select("node", "salts", "target", (F.col("weight") / F.col("total")).alias("share"))
         .join(outgoing.select("node", "salts").toDF("target", "target_salts"), "target", "left")
     )
     starts = nodes.join(outgoing, "node", "left")
     waves = [checkpoint(starts.select("node", "salts", F.lit(1.0).alias("amount")))]
-    with salted_in_place(store(shares), outgoing, "node", spread_by="target") as salted_shares:
+    with salted_in_place(shares, "node", spread_by="target") as salted_shares:
         for _ in range(iterations):
             next_wave = (
                 salted_shares.join(with_each_salt(waves[-1]), ["node", "salt"])

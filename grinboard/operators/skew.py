@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 250_000
+ROWS_PER_SALT = 10_000
 
 
 def salt_count(rows: Column) -> Column:
@@ -25,16 +25,14 @@ def with_each_salt(values: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def salted_in_place(
-    rows: DataFrame, salts: DataFrame, key: str, spread_by: str
-) -> Iterator[DataFrame]:
+def salted_in_place(rows: DataFrame, key: str, spread_by: str) -> Iterator[DataFrame]:
     """``rows`` with a ``salt``, cached in the layout that a join on ``key`` and salt needs.
 
-    ``salts`` has one row per key. Both should be saved, so that lost blocks are cheap to rebuild.
+    Each row names the ``salts`` of its key. The rows should come from stored tables, so that a
+    lost block is cheap to rebuild.
     """
     salted = (
-        rows.join(salts.select(key, "salts"), key)
-        .withColumn("salt", F.pmod(F.xxhash64(spread_by), F.col("salts")))
+        rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.col("salts")))
         .drop("salts")
         .repartition(key, "salt")
         .sortWithinPartitions(key, "salt")

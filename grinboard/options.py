@@ -24,11 +24,11 @@ def require_sliding_window(window_seconds: int, slide_seconds: int) -> None:
 
 
 @dataclass(frozen=True)
-class HourlyOptions:
-    """Options of the hourly job.
+class JobOptions:
+    """What all jobs that publish rankings are told.
 
-    ``trigger_seconds`` is the span of arrivals that is ranked as one batch, and
-    ``watermark_seconds`` how long a batch stays open for deliveries that land out of order.
+    ``trigger_seconds`` is the time between two publications, and ``watermark_seconds`` how long
+    after its end a batch or window waits for late rows.
     """
 
     top_n: int = DEFAULT_TOP_N
@@ -39,24 +39,30 @@ class HourlyOptions:
         require_at_least(1, top_n=self.top_n, trigger_seconds=self.trigger_seconds)
         require_at_least(0, watermark_seconds=self.watermark_seconds)
 
+    @property
+    def poll_seconds(self) -> int:
+        """The time between micro-batches.
+
+        Spark emits a span up to two micro-batches after its end. A job with a long trigger
+        therefore reads its input more often than it publishes, or it would be hours behind.
+        """
+        return min(self.trigger_seconds, DEFAULT_TRIGGER_SECONDS)
+
 
 @dataclass(frozen=True)
-class WindowOptions:
-    """Options of the jobs on sliding windows.
+class HourlyOptions(JobOptions):
+    """Options of the hourly job, which ranks the arrivals of each trigger as one batch."""
 
-    The slide defaults to the trigger. ``watermark_seconds`` is how long after its end a window
-    waits for late rows.
-    """
 
-    top_n: int = DEFAULT_TOP_N
-    trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
+@dataclass(frozen=True)
+class WindowOptions(JobOptions):
+    """Options of the jobs on sliding windows. The slide defaults to the trigger."""
+
     window_seconds: int = DEFAULT_WINDOW_SECONDS
     slide_seconds: int | None = None
-    watermark_seconds: int = 0
 
     def __post_init__(self) -> None:
-        require_at_least(1, top_n=self.top_n, trigger_seconds=self.trigger_seconds)
-        require_at_least(0, watermark_seconds=self.watermark_seconds)
+        super().__post_init__()
         require_sliding_window(self.window_seconds, self.slide)
 
     @property

@@ -37,7 +37,10 @@ def find_campaigns(statuses: DataFrame, min_authors: int = 3, peak_seconds: int
         )
         .where(F.col("authors") >= min_authors)
     )
-    copies = posts.join(campaigns, "digest", "left_semi")
+    # Stored, because Spark does not split a skewed join whose partitions the next step reuses.
+    copies = store(
+        posts.select("digest", "created_at", "hashtags").join(campaigns, "digest", "left_semi")
+    )
     hashtags = (
         per_hashtag(copies)
         .groupBy("digest")

@@ -80,34 +80,42 @@ def spread_moods(
     sets = hashtag_sets(tagged_statuses(statuses))
     uses = per_hashtag(sets.withColumn("others", F.size("hashtags") - 1))
     in_company = F.col("others") > 0
-    hashtags = checkpoint(
-        uses.groupBy("hashtag").agg(
+    hashtags = store(
+        uses.groupBy("hashtag")
+        .agg(
             F.sum("statuses").alias("statuses"),
             F.sum("smiling").alias("smiling"),
             F.sum(F.col("statuses") * F.col("others")).alias("link_weight"),
             salt_count(F.count_if(in_company)),
         )
+        .withColumn("node", F.monotonically_increasing_id())
+    )
+    nodes = hashtags.drop("hashtag").where(F.col("link_weight") > 0)
+    members = (
+        uses.where(in_company)
+        .join(hashtags.select("hashtag", "node", "salts"), "hashtag")
+        .select("set_id", "node", "salts", F.col("statuses").alias("weight"))
     )
-    members = uses.where(in_company).select("set_id", "hashtag", F.col("statuses").alias("weight"))
     own_rate = F.col("smiling") / F.col("statuses")
-    borrowed = borrowed_statuses * F.try_divide("neighbour_moods", "link_weight")
+    borrowed = borrowed_statuses * F.col("neighbour_moods") / F.col("link_weight")
     mood = (F.col("smiling") + borrowed) / (F.col("statuses") + borrowed_statuses)
     on_set = F.sum("mood").over(Window.partitionBy("set_id"))
     neighbour_moods = (F.col("weight") * (on_set - F.col("mood"))).alias("neighbour_moods")
 
-    moods = hashtags.withColumn("mood", own_rate)
-    with salted_in_place(members, hashtags, "hashtag", spread_by="set_id") as salted_members:
+    moods = nodes.select("node", "salts", own_rate.alias("mood"))
+    with salted_in_place(members, "node", spread_by="set_id") as salted_members:
         for _ in range(iterations):
             moods = checkpoint(
-                salted_members.join(with_each_salt(moods), ["hashtag", "salt"])
-                .select("hashtag", neighbour_moods)
-                .groupBy("hashtag")
+                salted_members.join(with_each_salt(moods), ["node", "salt"])
+                .select("node", neighbour_moods)
+                .groupBy("node")
                 .agg(F.sum("neighbour_moods").alias("neighbour_moods"))
-                .join(hashtags, "hashtag", "right")
-                .withColumn("mood", F.least(F.coalesce(mood, own_rate), F.lit(1.0)))
-                .drop("neighbour_moods")
+                .join(nodes, "node")
+                .select("node", "salts", F.least(mood, F.lit(1.0)).alias("mood"))
             )
-    return moods.select("hashtag", "statuses", "smiling", "mood")
+    return hashtags.join(moods, "node", "left").select(
+        "hashtag", "statuses", "smiling", F.coalesce("mood", own_rate).alias("mood")
+    )
 
 
 def hashtag_mood_spreading(spark: SparkSession, data_dir: str) -> DataFrame:

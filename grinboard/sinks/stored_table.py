@@ -16,7 +16,8 @@ class StoredTable:
 
     ``shard`` is a whole number computed from a row, such as its day. Each shard has two folders.
     An update writes the one that is not in use and then switches to it in the table's bookmark,
-    so an interrupted update leaves the table as it was.
+    so an interrupted update leaves the table as it was. Rows that an update removes stay in the
+    unused folder until the shard's next update.
     """
 
     def __init__(

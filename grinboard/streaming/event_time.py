@@ -57,7 +57,7 @@ def start_event_time_board(
         board = leaderboard(closed, ["window_end"], "smiles", options.top_n)
         home.log("event_time_boards", RESULT).append(board, batch_id)
 
-    return home.start_batches("event_time_boards", totals, publish, options.trigger_seconds)
+    return home.start_batches("event_time_boards", totals, publish, options.poll_seconds)
 
 
 def start_late_statuses(
@@ -66,7 +66,7 @@ def start_late_statuses(
     """Set aside the ``smiling_arrivals`` that came too late for one or more of their windows."""
     first_deadline = plus_seconds(span_end("created_at", options.slide), options.watermark_seconds)
     late = _english_with_emoji(arrivals).where(F.col("arrived_at") >= first_deadline)
-    return home.start_table("late_statuses", conform(late, LATE_STATUS), options.trigger_seconds)
+    return home.start_table("late_statuses", conform(late, LATE_STATUS), options.poll_seconds)
 
 
 def read_event_time_boards(home: JobHome) -> DataFrame:

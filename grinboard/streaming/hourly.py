@@ -66,7 +66,7 @@ def start_hourly_ranking(
         counts = results.groupBy("batch_end").agg(F.count("*").alias("results"))
         _log_latest(home.log("result_counts", RESULT_COUNT).append(counts, batch_id))
 
-    return home.start_batches("hourly", closed_pairs, publish, options.trigger_seconds)
+    return home.start_batches("hourly", closed_pairs, publish, options.poll_seconds)
 
 
 def read_hourly_results(home: JobHome) -> DataFrame:

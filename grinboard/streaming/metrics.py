@@ -64,7 +64,7 @@ def start_batch_metrics(
         home.log("metrics", METRICS).append(rows, batch_id)
         bookmark.save({"batch_end": max(day_ends)})
 
-    return home.start_batches("metrics", counts, append, options.trigger_seconds)
+    return home.start_batches("metrics", counts, append, options.poll_seconds)
 
 
 def read_batch_metrics(home: JobHome) -> DataFrame:

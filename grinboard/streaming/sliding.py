@@ -62,7 +62,7 @@ def start_sliding_ranking(
         .select(F.col("window.end").alias("pane_end"), *KEY, "count_smiles")
     )
     publish = partial(_publish_due_windows, home, options)
-    return home.start_batches("sliding", closed_panes, publish, options.trigger_seconds)
+    return home.start_batches("sliding", closed_panes, publish, options.poll_seconds)
 
 
 def read_sliding_results(home: JobHome) -> DataFrame:

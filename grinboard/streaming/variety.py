@@ -48,7 +48,7 @@ def start_window_variety(
         .where(F.col("deliveries") > 0)
         .select(F.col("window.end").alias("window_end"), "deliveries", "hashtags", "authors")
     )
-    return home.start_table("variety", variety, options.trigger_seconds)
+    return home.start_table("variety", variety, options.poll_seconds)
 
 
 def read_window_variety(home: JobHome) -> DataFrame:

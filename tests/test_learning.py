@@ -251,6 +251,14 @@ def test_a_timer_scores_as_a_machine_and_people_do_not(accounts):
     assert all(0 <= scores[author]["score"] < 0.2 for author in (2, 3))
 
 
+def test_the_busiest_account_of_the_sample_tables_scores_highest(spark, deliveries):
+    ((busiest, _),) = Counter(row["author_id"] for row in deliveries).most_common(1)
+    accounts = score_accounts(table(spark, "statuses", deliveries))
+    scores = dict(tuples(accounts.select("author_id", "score")))
+    assert max(scores, key=scores.get) == busiest
+    assert np.median(list(scores.values())) < 0.1 < 0.5 < scores[busiest]
+
+
 def test_discounting_lets_a_person_outrank_a_machine(accounts):
     ranking = rank_discounted(accounts, score_accounts(accounts))
     first_hour = tuples(ranking.select("hour_start", "place", "hashtag", "smiles"))[:2]

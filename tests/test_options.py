@@ -16,6 +16,11 @@ def test_the_slide_is_the_trigger_unless_it_is_given():
     assert WindowOptions(trigger_seconds=7, slide_seconds=300).slide == 300
 
 
+def test_a_job_with_a_long_trigger_still_polls_often():
+    assert HourlyOptions(trigger_seconds=3600).poll_seconds == 10
+    assert WindowOptions(trigger_seconds=2).poll_seconds == 2
+
+
 @pytest.mark.parametrize("kind", [HourlyOptions, WindowOptions])
 @pytest.mark.parametrize(
     ("name", "value"),
