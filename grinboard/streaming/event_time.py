@@ -41,11 +41,15 @@ def start_event_time_board(
         .select("window_end", "hashtags", "emoji")
     )
     # Spark follows the slowest watermark of a query. That of the statuses' windows runs ahead, so
-    # this one decides: each arrival or tick names the last window whose wait it ends.
-    last_due = span_start(plus_seconds("arrived_at", -options.watermark_seconds), options.slide)
-    clock = arrivals.select("arrived_at").union(home.ticks()).select(last_due.alias("window_end"))
+    # the clock decides, in which each arrival names the last window whose wait it ends. Ticks go
+    # to both, because after a restart a watermark stands still until it sees a row.
+    waited = plus_seconds("arrived_at", -options.watermark_seconds)
+    last_due = span_start(waited, options.slide).alias("window_end")
+    ticks = home.ticks().select(last_due)
+    clock = arrivals.select(last_due).union(ticks)
     totals = (
         per_hashtag(in_time)
+        .unionByName(ticks, allowMissingColumns=True)
         .withWatermark("window_end", "0 seconds")
         .unionByName(clock.withWatermark("window_end", "0 seconds"), allowMissingColumns=True)
         .groupBy("window_end", "hashtag")
