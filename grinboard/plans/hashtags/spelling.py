@@ -13,13 +13,17 @@ def merge_spellings(statuses: DataFrame) -> DataFrame:
 
     A status with several spellings of a hashtag counts once for it, and once for each spelling.
     """
-    counts_once = F.col("position") == F.array_position("tag_keys", F.col("tag_key")) - 1
+    uses = F.arrays_zip(
+        spelling_keys("hashtags").alias("tag_key"), F.col("hashtags").alias("spelling")
+    )
+    # Sorted, a status's spellings of one hashtag follow each other; the first counts the status.
+    counts_once = ~F.equal_null("use.tag_key", F.get("uses", F.col("position") - 1)["tag_key"])
     most_used_first = F.struct(-F.col("uses"), "spelling")
     return (
         tagged_statuses(statuses)
-        .withColumn("tag_keys", spelling_keys("hashtags"))
-        .select("*", F.posexplode_outer("tag_keys").alias("position", "tag_key"))
-        .groupBy("tag_key", F.get("hashtags", "position").alias("spelling"))
+        .withColumn("uses", F.sort_array(uses))
+        .select("*", F.posexplode_outer("uses").alias("position", "use"))
+        .groupBy("use.tag_key", "use.spelling")
         .agg(
             F.count("*").alias("uses"),
             F.count_if(counts_once).alias("statuses"),

@@ -96,7 +96,8 @@ def fit_marker_weights(
     matched = with_matches(rated, markers.select("marker"), "marker")
     found = F.col("matches.marker").alias("found")
     examples = store(first_arrivals(matched, found, "rating", where=F.col("text").isNotNull()))
-    usage = examples.select(F.explode("found")).groupBy("col").count().take(MAX_FEATURES + 1)
+    uses = examples.select(F.explode("found").alias("marker"))
+    usage = uses.groupBy("marker").count().take(MAX_FEATURES + 1)
     if len(usage) > MAX_FEATURES:
         raise ValueError(f"cannot fit more than {MAX_FEATURES} markers in one model")
     if not usage:

@@ -76,9 +76,11 @@ class JobHome:
         return home
 
     def path(self, name: str) -> str:
+        """Where the job keeps ``name``."""
         return f"{self.folder}/{name}"
 
     def log(self, name: str, schema: StructType, file_format: str = "parquet") -> BatchLog:
+        """The job's output ``name``, to which each micro-batch appends once."""
         return BatchLog(self.spark, self.path(name), schema, file_format)
 
     def pin(self, name: str, **options: int | str) -> None:
@@ -185,12 +187,16 @@ class JobHome:
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State is never coalesced, and Spark's 200 stores would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A query copies the session's settings when it starts, so they need not outlast the start.
     with _STARTING:
-        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         applied = unset if _STATE_STORE in unset else []
         for key in applied:
-            spark.conf.set(key, _STATE_SETTINGS[key])
+            spark.conf.set(key, settings[key])
         try:
             yield
         finally:
