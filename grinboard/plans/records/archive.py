@@ -2,12 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, MapType
 
 from grinboard.functions.time import on_utc_day, utc_day
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
+from grinboard.sinks.files import write_table
 from grinboard.sinks.stored_table import StoredTable
 from grinboard.sources.tables import read_statuses, read_table
 from grinboard.workspace import scratch_folder, store
@@ -29,7 +30,7 @@ _ENTRY = record(
 class StatusArchive:
     """The latest delivery of every status that has not been withdrawn.
 
-    A status is filed under the day on which it was first merged, so a merge rewrites only the
+    A status is filed under the day of its first delivery or notice, so a merge rewrites only the
     days whose statuses it touches. A withdrawn status loses its content but keeps an entry,
     which stops later deliveries from bringing it back.
     """
@@ -50,35 +51,33 @@ class StatusArchive:
         )
 
     def merge_all(self, statuses: DataFrame, deletions: DataFrame) -> None:
-        """Merge every UTC day that has deliveries or notices, oldest first."""
-        days = statuses.select(utc_day("arrived_at")).union(deletions.select(utc_day("noticed_at")))
-        for (day,) in sorted(days.distinct().collect()):
-            self.merge_day(day, statuses, deletions)
+        """Insert, update and withdraw statuses by the deliveries and notices, oldest day first.
 
-    def merge_day(self, day: date, statuses: DataFrame, deletions: DataFrame) -> None:
-        """Insert, update and withdraw statuses by the deliveries and notices of one UTC day.
-
-        Deliveries are counted per day, so days can be merged again, and in any order.
+        Deliveries are counted per UTC day, so whole days can be merged again, and in any order.
         """
+        # The input is split into days once, instead of being searched for each day.
+        path = f"{scratch_folder(statuses.sparkSession, 'changes')}/days"
+        changes = write_table(_daily_changes(statuses, deletions), path, folder_per="filed_on")
+        days = changes.groupBy("filed_on").agg(F.min("status_id"), F.max("status_id"))
+        for day, lowest_id, highest_id in sorted(days.collect()):
+            # Ids rise with time, so their range lets the search skip the files of older days.
+            in_range = F.col("status_id").between(lowest_id, highest_id)
+            self._merge(day, changes.where(F.col("filed_on") == day), in_range)
+
+    def merge_day(self, day: date, statuses: DataFrame, deletions: DataFrame) -> None:
+        """Merge only the deliveries and notices of one UTC day."""
         deliveries = statuses.where(on_utc_day("arrived_at", day))
-        changes = store(_summarize(day, deliveries, deletions.where(on_utc_day("noticed_at", day))))
-        known = self._filed_among(changes)
-        shards = {*self._table.shards_of(known), (day - _EPOCH).days}
-        # Most entries of a shard stay as they are; they are copied without being shuffled.
-        stored = self._table.read(shards)
-        untouched = stored.join(known, "status_id", "left_anti")
-        updated = _merged(
-            stored.join(known, "status_id", "left_semi"),
-            changes.join(_latest_content(deliveries), "status_id", "left"),
-        )
-        self._table.replace(untouched.unionByName(updated), shards)
+        self.merge_all(deliveries, deletions.where(on_utc_day("noticed_at", day)))
 
-    def _filed_among(self, changes: DataFrame) -> DataFrame:
-        """The ``status_id`` and ``filed_on`` of the changed statuses that are already archived."""
-        # Ids rise with time, so their range lets the scan skip the files of older days.
-        lowest, highest = changes.agg(F.min("status_id"), F.max("status_id")).first()
-        filed = self._table.read().where(F.col("status_id").between(lowest, highest))
-        return store(filed.select("status_id", "filed_on").join(changes, "status_id", "left_semi"))
+    def _merge(self, day: date, changes: DataFrame, in_range: Column) -> None:
+        filed = self._table.read().where(in_range).select("status_id", "filed_on")
+        known = store(filed.join(changes, "status_id", "left_semi"))
+        shards = {*self._table.shards_of(known), (day - _EPOCH).days}
+        # Only the few known statuses have two entries to combine; all others are just copied.
+        entries = self._table.read(shards).unionByName(changes)
+        single = entries.join(known, "status_id", "left_anti")
+        combined = _combined(entries.join(known, "status_id", "left_semi"))
+        self._table.replace(single.unionByName(combined), shards)
 
 
 def status_archive_merge(
@@ -94,44 +93,42 @@ def status_archive_merge(
     return archive.read()
 
 
-def _summarize(day: date, deliveries: DataFrame, notices: DataFrame) -> DataFrame:
-    """What one day says about each status, all but the content."""
-    return (
-        deliveries.select("status_id", "arrived_at")
-        .unionByName(notices.select("status_id"), allowMissingColumns=True)
-        .groupBy("status_id")
+def _daily_changes(statuses: DataFrame, deletions: DataFrame) -> DataFrame:
+    """One entry for each status and day on which it was delivered or withdrawn."""
+    key = ["status_id", "filed_on"]
+    deliveries = statuses.withColumn("filed_on", utc_day("arrived_at"))
+    notices = deletions.withColumn("filed_on", utc_day("noticed_at"))
+    # Counting different times takes two shuffles, which the texts are kept out of.
+    arrivals = (
+        deliveries.select(*key, "arrived_at")
+        .unionByName(notices.select(key), allowMissingColumns=True)
+        .groupBy(key)
         .agg(
-            F.lit(day).alias("filed_on"),
             F.bool_or(F.col("arrived_at").isNull()).alias("withdrawn"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
-            F.create_map(F.lit(day), F.count_distinct("arrived_at")).alias("deliveries_per_day"),
+            F.create_map("filed_on", F.count_distinct("arrived_at")).alias("deliveries_per_day"),
         )
     )
+    content = F.max_by(F.struct(*_CONTENT.fieldNames()), "arrived_at").alias("content")
+    changes = arrivals.join(deliveries.groupBy(key).agg(content), key, "left")
+    return _without_withdrawn_content(changes)
+
+
+def _combined(pairs: DataFrame) -> DataFrame:
+    """One entry from the two that each status has."""
+    counts = F.collect_list("deliveries_per_day")
+    all_days = F.map_zip_with(counts[0], counts[1], lambda _, one, other: F.greatest(one, other))
+    combined = pairs.groupBy("status_id").agg(
+        F.min("filed_on").alias("filed_on"),
+        F.bool_or("withdrawn").alias("withdrawn"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
+        F.max("last_arrived_at").alias("last_arrived_at"),
+        all_days.alias("deliveries_per_day"),
+        F.max_by("content", "last_arrived_at").alias("content"),
+    )
+    return _without_withdrawn_content(combined)
 
 
-def _latest_content(deliveries: DataFrame) -> DataFrame:
-    content = F.max_by(F.struct(*_CONTENT.fieldNames()), "arrived_at")
-    return deliveries.groupBy("status_id").agg(content.alias("content"))
-
-
-def _merged(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    withdrawn = F.greatest("old.withdrawn", "new.withdrawn")
-    last_arrived_at = F.greatest("old.last_arrived_at", "new.last_arrived_at")
-    new_is_latest = F.col("new.last_arrived_at") == last_arrived_at
-    content = F.when(new_is_latest, F.col("new.content")).otherwise(F.col("old.content"))
-    old_days, new_days = "old.deliveries_per_day", "new.deliveries_per_day"
-    all_days = F.map_zip_with(old_days, new_days, lambda _, old, new: F.greatest(old, new))
-    return (
-        stored.alias("old")
-        .join(changes.alias("new"), "status_id", "full")
-        .select(
-            "status_id",
-            F.coalesce("old.filed_on", "new.filed_on").alias("filed_on"),
-            withdrawn.alias("withdrawn"),
-            F.least("old.first_arrived_at", "new.first_arrived_at").alias("first_arrived_at"),
-            last_arrived_at.alias("last_arrived_at"),
-            F.coalesce(all_days, old_days, new_days).alias("deliveries_per_day"),
-            F.when(~withdrawn, content).alias("content"),
-        )
-    )
+def _without_withdrawn_content(entries: DataFrame) -> DataFrame:
+    return entries.withColumn("content", F.when(~F.col("withdrawn"), F.col("content")))
