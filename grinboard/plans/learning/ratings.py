@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.ml.feature import CountVectorizerModel, HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -62,19 +62,18 @@ def predict_ratings(
     statuses: DataFrame, ratings: DataFrame, cutoff: datetime, penalty: float = 20.0
 ) -> DataFrame:
     """Learn from the rated statuses created before ``cutoff`` and predict for all after it."""
+    hashtags = distinct_hashtags().alias("hashtags")
     past, new = past_and_new(
-        statuses, cutoff, _tokens().alias("tokens"), where=F.col("text").isNotNull()
+        statuses, cutoff, "text", "lang", hashtags, where=F.col("text").isNotNull()
     )
-    targets = mean_ratings(ratings)
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES, binary=True
-    )
-    examples = hashing.transform(past.join(targets, "status_id")).select("features", "rating")
+    targets = store(mean_ratings(ratings))
+    # Few statuses are rated, so texts are cut into tokens only after the join.
+    examples = _with_features(past.join(targets, "status_id")).select("features", "rating")
     model = fit_ridge(store(examples), penalty, max_passes=15)
     if model is None:
         scored = new.withColumn("prediction", F.lit(0.0))
     else:
-        scored = model.transform(hashing.transform(new))
+        scored = model.transform(_with_features(new))
     on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     predictions = scored.select("status_id", on_scale.alias("predicted"))
     return predictions.join(targets, "status_id", "left").select("status_id", "rating", "predicted")
@@ -120,10 +119,15 @@ def marker_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tokens() -> Column:
-    return F.concat(
+def _with_features(statuses: DataFrame) -> DataFrame:
+    """Add ``features``: which words, faces, hashtags and language a status has, hashed."""
+    tokens = F.concat(
         words(),
         F.regexp_extract_all("text", F.lit(_FACES), 0),
-        F.transform(distinct_hashtags(), lambda hashtag: F.concat(F.lit("#"), hashtag)),
+        F.transform("hashtags", lambda hashtag: F.concat(F.lit("#"), hashtag)),
         F.array(F.concat_ws("=", F.lit("lang="), "lang")),
     )
+    hashing = HashingTF(
+        inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES, binary=True
+    )
+    return hashing.transform(statuses.withColumn("tokens", tokens))
