@@ -42,10 +42,12 @@ def restate_boards(
     return changes
 
 
-def deletion_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def deletion_restatement(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the boards of all statuses, apply the deletion notices, and list what changed."""
     counted = store(board_statuses(read_statuses(spark, data_dir)))
-    table = board_table(spark, scratch_folder(spark, "boards"))
+    table = board_table(spark, folder or scratch_folder(spark, "boards"))
     table.replace(hourly_boards(counted))
     return restate_boards(table, counted, read_table(spark, data_dir, "deletions"))
 

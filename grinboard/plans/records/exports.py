@@ -57,9 +57,11 @@ def export_hour_counts(messages: DataFrame, path: str, save_mode: str = "error")
     return read_csv(messages.sparkSession, path, HOUR_COUNT_RECORD)
 
 
-def hourly_counts_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_counts_csv_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """The content of a CSV export after it was made and then refreshed in overwrite mode."""
     messages = read_table(spark, data_dir, "messages")
-    path = f"{scratch_folder(spark, 'hour-counts')}/csv"
-    export_hour_counts(messages, path, "overwrite")
-    return export_hour_counts(messages, path, "overwrite")
+    folder = folder or scratch_folder(spark, "hour-counts")
+    export_hour_counts(messages, f"{folder}/hour_counts", "overwrite")
+    return export_hour_counts(messages, f"{folder}/hour_counts", "overwrite")
