@@ -1,16 +1,17 @@
-"""Salting for iterative jobs, which join the same large table to new values again and again.
+"""Joins in which one key may hold any share of the rows.
 
-The large side is shuffled once, by its key and a salt that splits hot keys, and stays in place.
-Each iteration then moves only the values: one copy per salt, so a single one for most keys.
+The large side is shuffled by its key and a salt that splits hot keys. The other side sends one copy
+of a key's values per salt, so a single one for most keys.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 10_000
+HOTTEST_KEYS = 100_000
 
 
 def salt_count(rows: Column) -> Column:
@@ -24,12 +25,46 @@ def with_each_salt(values: DataFrame) -> DataFrame:
     return needed.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
 
 
+def join_salted(
+    rows: DataFrame,
+    values: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner or left join that spreads the ``rows`` of a hot key by the columns ``spread_by``.
+
+    ``sizes`` may give the ``count`` of rows per key where it is known already. Only the hashes of
+    the hottest keys are broadcast, under 2 MB; any other key holds less than 0.001% of the rows.
+    """
+    sizes = rows.groupBy(*on).count() if sizes is None else sizes
+    key = F.xxhash64(*on)
+    hot = F.broadcast(
+        sizes.where(F.col("count") > rows_per_salt)
+        .select(key.alias("_hot"), F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
+        .orderBy(F.desc("_salts"), "_hot")
+        .limit(HOTTEST_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, key == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = salted(values, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
 @contextmanager
 def salted_in_place(rows: DataFrame, key: str, spread_by: str) -> Iterator[DataFrame]:
     """``rows`` with a ``salt``, cached in the layout that a join on ``key`` and salt needs.
 
-    Each row names the ``salts`` of its key. The rows should come from stored tables, so that a
-    lost block is cheap to rebuild.
+    This is for iterative jobs, which join the same rows to new values again and again. Each row
+    names the ``salts`` of its key. The rows should come from stored tables, so that a lost block is
+    cheap to rebuild.
     """
     salted = (
         rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.col("salts")))

@@ -1,7 +1,13 @@
 """Intermediate results, kept on shared storage so that jobs survive the loss of executors."""
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +15,9 @@ from grinboard.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_shipping = threading.Lock()
+_supplied_applications: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach, from ``spark.checkpoint.dir``.
@@ -48,3 +57,33 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Like ``store``, but keeps the partitions and their order, and is quicker for small steps."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Give these settings of the session other values for a while."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this package also on executors where it is not installed."""
+    context = spark.sparkContext
+    with _shipping:
+        if context.applicationId in _supplied_applications:
+            return
+        package, content = Path(__file__).parent, io.BytesIO()
+        if package.is_dir():
+            with zipfile.ZipFile(content, "w") as archive:
+                for module in sorted(package.rglob("*.py")):
+                    archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+            path = f"{scratch_folder(spark, 'library')}/{package.name}.zip"
+            Location(spark, path).write_bytes(content.getvalue())
+            context.addPyFile(path)
+        _supplied_applications.add(context.applicationId)
