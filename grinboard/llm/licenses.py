@@ -25,6 +25,8 @@ _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/.]*(\.\d+)*)?(\
 _WORD = r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"
 # Paragraphs end at lines without words: blank ones, and those with only the marks of a comment.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
+# Words of the templates that nearly every English text has.
+_FUNCTION_WORDS = frozenset("a and are as at be by for from in is it of that the this to with".split())
 
 
 def scan_licenses(
@@ -119,13 +121,14 @@ def _key_words(weights: list[Row], threshold: float) -> list[str]:
     """Words of which a passage needs at least one to reach the threshold with any template.
 
     A cosine is at most the length of that part of the template's vector which the passage shares.
-    So each template gives up words, the longest first, until what remains is too short.
+    So each template gives up words, the least common first, until what remains is too short.
     """
     chosen = set()
     for _, rows in groupby(sorted(weights), lambda row: row.template):
         left = {tuple(row.term.split(" ")): row.weight for row in rows}
         while sum(weight**2 for weight in left.values()) >= threshold**2 * (1 - 1e-6):
-            word = max((len(term[0]), left[term], term[0]) for term in left if len(term) == 1)[-1]
+            words = (term[0] for term in left if len(term) == 1)
+            word = max(words, key=lambda word: (word not in _FUNCTION_WORDS, len(word), word))
             left = {term: weight for term, weight in left.items() if word not in term}
             chosen.add(word)
     return sorted(chosen)
@@ -156,7 +159,7 @@ def _best_matches(files: DataFrame, weights: DataFrame, templates: int, threshol
         terms.join(F.broadcast(postings), "term")
         .groupBy("file", "passage", "squares", "template", "license", "norm")
         .agg(
-            F.round(F.sum(F.col("tf") * F.col("weight")), 9).alias("product"),
+            F.round(F.sum(F.col("tf") * F.col("idf") * F.col("weight")), 9).alias("product"),
             F.sum(F.col("tf") ** 2 * F.col("excess")).alias("excess"),
         )
     )
