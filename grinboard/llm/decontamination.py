@@ -72,7 +72,8 @@ def find_leaks(
     for number, items in enumerate(_item_groups(benchmark, group_bytes)):
         rows = _add_leaks(store_step(rows) if number else rows, _Index(items, limits))
     summary = let(_merged(F.col("spans")), lambda spans: _summary(F.col("document.text"), spans))
-    return rows.select("document.*", "n_words", F.inline(F.array(summary)))
+    summarized = rows.select("document", "n_words", F.inline(F.array(summary)))
+    return summarized.select("document.*", *RESULT_COLUMNS)
 
 
 def decontaminate(

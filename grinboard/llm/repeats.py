@@ -76,8 +76,9 @@ def remove_repeats(
     cut = let(kept, lambda spans: _cut(F.col("document.text"), spans, size))
     return (
         named.join(unique, _DOCUMENT, "left")
-        .select("document.*", F.inline(F.array(cut)))
+        .select("document", F.inline(F.array(cut)))
         .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+        .select("document.*", *RESULT_COLUMNS)
     )
 
 
