@@ -37,6 +37,8 @@ SAMPLE_BYTES_PER_CLASS = 8 << 20
 
 # Added to each text's length, so that one doubtful word does not decide a very short text.
 _PRIOR_WORDS = 30
+# Margins grow only logarithmically beyond this, so that extreme texts do not flatten the calibration.
+_MARGIN_UNIT = 0.03
 _STEM_BYTES = (4, 5, 7)
 _FOLDS = 4
 _PARTS = 16
@@ -76,7 +78,8 @@ class _Contrast:
         ordinary, toxic = np.log(self.models.probabilities(*pairs)).T
         ratios = np.full(len(symbols), toxic[0] - ordinary[0])
         ratios[marked] = (toxic - ordinary)[1:]
-        return segment_sums(ratios, words.bounds) / (words.counts + _PRIOR_WORDS)
+        per_word = segment_sums(ratios, words.bounds) / (words.counts + _PRIOR_WORDS)
+        return np.arcsinh(per_word / _MARGIN_UNIT)
 
 
 @dataclass(frozen=True)
