@@ -27,6 +27,15 @@ class Location:
         self.make_folder()
         self._file_system.deleteOnExit(self._hadoop_path)
 
+    def remove_folder(self) -> None:
+        """Remove a folder that the caller has made itself, with all that it holds."""
+        self._file_system.delete(self._hadoop_path, True)
+
+    def names_inside(self) -> list[str]:
+        """The names in this folder; none if it does not exist."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else ()
+        return [entry.getPath().getName() for entry in entries]
+
     def rename_to(self, target: "Location") -> None:
         """Give this file or folder a name that is still free."""
         if target.exists():

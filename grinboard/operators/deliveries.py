@@ -21,6 +21,8 @@ def first_arrivals(
     A stream, written in update mode, gives each status in the micro-batch that first brings it.
     """
     summaries = delivery_summaries(deliveries, *columns, where=where)
+    if deliveries.isStreaming:
+        summaries = summaries.where(~F.col("seen_before"))
     return summaries.where(F.col("facts").isNotNull()).select("status_id", "arrived_at", "facts.*")
 
 
@@ -29,22 +31,25 @@ def delivery_summaries(
 ) -> DataFrame:
     """Per status its first ``arrived_at``, its ``last_arrived_at``, and the struct ``facts``.
 
-    ``facts`` holds ``columns`` of the first delivery. It is null if that delivery fails
-    ``where`` or, in a stream, came with an earlier micro-batch.
+    ``facts`` holds ``columns`` of the first delivery, and is null if that fails ``where``. A stream
+    also tells whether an earlier micro-batch had the status, as ``seen_before``, and whether this
+    one brought its first delivery so far, as ``is_earliest``.
     """
     facts = F.struct(*columns) if where is None else F.when(where, F.struct(*columns))
     rows = deliveries.select("status_id", "arrived_at", facts.alias("facts"))
-    first_facts = F.min_by("facts", "arrived_at")
+    summary = [
+        F.min("arrived_at").alias("arrived_at"),
+        F.max("arrived_at").alias("last_arrived_at"),
+        F.min_by("facts", "arrived_at").alias("facts"),
+    ]
     if deliveries.isStreaming:
         # dropDuplicates would keep any one of a micro-batch's deliveries, not the earliest. The
         # current time serves as the micro-batch's name: Spark logs it and reuses it on a retry.
         rows = rows.withColumn("batch", F.current_timestamp())
-        first_facts = F.when(F.min("batch") == F.max("batch"), first_facts)
-    return rows.groupBy("status_id").agg(
-        F.min("arrived_at").alias("arrived_at"),
-        F.max("arrived_at").alias("last_arrived_at"),
-        first_facts.alias("facts"),
-    )
+        first_batch = F.min(F.struct("arrived_at", "batch"))["batch"]
+        summary.append((F.min("batch") < F.max("batch")).alias("seen_before"))
+        summary.append((first_batch == F.max("batch")).alias("is_earliest"))
+    return rows.groupBy("status_id").agg(*summary)
 
 
 def tagged_statuses(

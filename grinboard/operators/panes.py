@@ -20,11 +20,14 @@ from grinboard.operators.ranking import highest, top_rows
 KEY = ("hour_start", "hashtag")
 
 
+def first_mention() -> Column:
+    """Aggregate: the first row by arrival, then id, then count, as the struct ``first``."""
+    return F.min(F.struct("arrived_at", "row_id", "count_smiles")).alias("first")
+
+
 def first_count() -> Column:
-    """Aggregate: the ``count_smiles`` of the first row by arrival, then id, then count."""
-    return F.min(F.struct("arrived_at", "row_id", "count_smiles"))["count_smiles"].alias(
-        "count_smiles"
-    )
+    """Aggregate: the ``count_smiles`` of the ``first_mention``."""
+    return first_mention()["count_smiles"].alias("count_smiles")
 
 
 def key_order() -> list[Column]:
@@ -39,11 +42,15 @@ def key_label() -> Column:
 
 @dataclass(frozen=True)
 class SlidingWindows:
-    """Windows of ``window_seconds`` that end on the epoch multiples of ``slide_seconds``."""
+    """Windows of ``window_seconds`` that end on the epoch multiples of ``slide_seconds``.
+
+    If a key can have several entries in one pane, the columns ``within_pane`` put them in order.
+    """
 
     window_seconds: Column | int
     slide_seconds: Column | int
     by: Sequence[str] = ()
+    within_pane: Sequence[str] = ()
 
     def pane_end(self, instant: Column | str) -> Column:
         """The end of the pane that holds ``instant``."""
@@ -84,14 +91,15 @@ class SlidingWindows:
         # An entry speaks for its key from the moment the key's previous pane has left the window
         # until its own pane leaves. A key has one row per pane here, however hot it is.
         end = F.unix_seconds("pane_end")
-        previous = F.lag(end).over(Window.partitionBy(*self.by, *KEY).orderBy("pane_end"))
+        in_order = Window.partitionBy(*self.by, *KEY).orderBy("pane_end", *self.within_pane)
+        previous = F.lag(end).over(in_order)
         return panes.select(
             *self.by,
             *KEY,
             "count_smiles",
             F.greatest(end, previous + self.window_seconds).alias("first_end"),
             (end + self.window_seconds - self.slide_seconds).alias("last_end"),
-        )
+        ).where(F.col("first_end") <= F.col("last_end"))
 
     def _spread(self, entries: DataFrame) -> DataFrame:
         window_end = self._each_end(F.col("first_end"), F.col("last_end"))

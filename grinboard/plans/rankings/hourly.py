@@ -60,11 +60,6 @@ def smile_mentions(
 def rank_mentions(mentions: DataFrame, top_n: int, by: Sequence[str] = ()) -> DataFrame:
     """The first ``top_n`` distinct pairs of hashtag and count, per ``by`` and hour."""
     pairs = mentions.select(*by, "hour_start", "hashtag", "count_smiles").distinct()
-    return rank_pairs(pairs, top_n, by)
-
-
-def rank_pairs(pairs: DataFrame, top_n: int, by: Sequence[str] = ()) -> DataFrame:
-    """``rank_mentions`` for mentions that are already distinct."""
     ranked = top_rows(pairs, [*by, "hour_start"], highest("count_smiles", "hashtag"), top_n)
     return ranked.withColumn("hour_ts", utc_text("hour_start")).select(*by, *RANKING.fieldNames())
 

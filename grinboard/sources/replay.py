@@ -7,6 +7,7 @@ time, and be stopped and resumed in between. The rows themselves are not changed
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from grinboard.filesystem import Location
 from grinboard.options import require_at_least
@@ -45,6 +46,6 @@ class Replay:
             files.rename_to(Location(self._spark, f"{self._inbox}/{self._delivered}"))
         self._delivered += 1
 
-    def stream(self) -> DataFrame:
-        """The rows that have been or will be delivered."""
-        return stream_files(self._spark, self._inbox, self._schema)
+    def stream(self, schema: StructType | None = None) -> DataFrame:
+        """The rows that have been or will be delivered, with all their columns or with these."""
+        return stream_files(self._spark, self._inbox, schema or self._schema)

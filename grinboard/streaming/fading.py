@@ -1,6 +1,8 @@
 """A live score per hashtag in which smiles fade away instead of falling off a window's edge."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
@@ -8,19 +10,15 @@ from pyspark.sql.types import DoubleType
 from grinboard.functions.hashtags import distinct_hashtags
 from grinboard.functions.smiles import EMOTICON, contains_any, emoticon_count
 from grinboard.functions.time import HOUR, MICROS
-from grinboard.operators.deliveries import delivery_summaries
+from grinboard.operators.deliveries import delivery_summaries, per_hashtag
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
-from grinboard.schemas import STRING, TIMESTAMP, record
-from grinboard.sinks.stored_table import StoredTable
+from grinboard.schemas import LONG, STRING, TIMESTAMP, record
 from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
+from grinboard.streaming.revisions import StatusTotals
 
-SCORE = record(hashtag=STRING, last_at=TIMESTAMP, score=DoubleType())
-
-
-def scores_table(home: JobHome) -> StoredTable:
-    """Each hashtag's score as of the latest delivery, and when it last smiled."""
-    return StoredTable(home.spark, home.path("fading_scores"), SCORE)
+# A stored score holds as of ``scored_at``, in epoch microseconds, and is faded when it is read.
+_SCORE = record(hashtag=STRING, last_at=TIMESTAMP, score=DoubleType(), scored_at=LONG)
 
 
 def start_fading_scores(
@@ -29,9 +27,7 @@ def start_fading_scores(
     half_life_seconds: int = HOUR,
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
 ) -> StreamingQuery:
-    """Start or resume fading the stored scores and adding each micro-batch's new smiles."""
-    require_at_least(1, half_life_seconds=half_life_seconds)
-    half_life = half_life_seconds * MICROS
+    """Start or resume adding each micro-batch's new smiles to the stored scores."""
     # Every delivery moves the clock, also those that are repeats or hold no smile.
     summaries = delivery_summaries(
         statuses,
@@ -39,29 +35,12 @@ def start_fading_scores(
         emoticon_count().alias("smiles"),
         where=contains_any([EMOTICON]),
     )
+    return _scores(home, half_life_seconds).start(summaries, home, trigger_seconds)
+
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        table = scores_table(home)
-        if table.has_batch(batch_id):
-            return
-        latest = batch.agg(F.max(F.unix_micros("last_arrived_at"))).first()[0]
-        scored_at = table.notes.get("scored_at", latest)
-        now = max(latest, scored_at)
-        faded = F.col("score") * 0.5 ** ((now - scored_at) / half_life)
-        fresh = F.col("facts.smiles") * F.pow(0.5, (now - F.unix_micros("arrived_at")) / half_life)
-        additions = batch.select(
-            F.explode("facts.hashtags").alias("hashtag"),
-            F.col("arrived_at").alias("last_at"),
-            fresh.alias("score"),
-        )
-        scores = (
-            additions.unionByName(table.read().withColumn("score", faded))
-            .groupBy("hashtag")
-            .agg(F.max("last_at").alias("last_at"), F.sum("score").alias("score"))
-        )
-        table.replace(scores, batch_id=batch_id, scored_at=now)
-
-    return home.start_batches("fading_scores", summaries, update, trigger_seconds, "update")
+def read_fading_scores(home: JobHome, half_life_seconds: int = HOUR) -> DataFrame:
+    """Each hashtag's score as of the latest delivery, and when it last smiled."""
+    return _scores(home, half_life_seconds).read(home).drop("scored_at")
 
 
 def fading_scores_stream(
@@ -70,4 +49,29 @@ def fading_scores_stream(
     """Each hashtag's smiles as of the latest delivery, faded with a half-life of one hour."""
     home = JobHome.for_run(spark, folder)
     start_fading_scores(stream_statuses(spark, data_dir), home).awaitTermination()
-    return scores_table(home).read()
+    return read_fading_scores(home)
+
+
+def _scores(home: JobHome, half_life_seconds: int) -> StatusTotals:
+    require_at_least(1, half_life_seconds=half_life_seconds)
+    home.pin("fading_scores", half_life_seconds=half_life_seconds)
+    sums = partial(_faded_sums, half_life_seconds * MICROS)
+    return StatusTotals("fading_scores", ["hashtag"], _SCORE, _shares, sums)
+
+
+def _shares(statuses: DataFrame) -> DataFrame:
+    return per_hashtag(statuses).select(
+        "hashtag",
+        F.col("arrived_at").alias("last_at"),
+        F.col("smiles").alias("score"),
+        F.unix_micros("arrived_at").alias("scored_at"),
+    )
+
+
+def _faded_sums(half_life: int, now: int) -> list[Column]:
+    faded = F.col("score") * F.pow(0.5, (now - F.col("scored_at")) / half_life)
+    return [
+        F.max("last_at").alias("last_at"),
+        F.sum(faded).alias("score"),
+        F.lit(now).alias("scored_at"),
+    ]

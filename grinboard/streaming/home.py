@@ -1,6 +1,6 @@
 """The folder in which a streaming job keeps its output, its progress and its clock."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -13,29 +13,30 @@ from pyspark.sql.types import StructType
 
 from grinboard.filesystem import Location
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
-from grinboard.schemas import TIMESTAMP, record
+from grinboard.schemas import LONG, STRING, TABLES, TIMESTAMP, record
 from grinboard.sinks.batch_log import BatchLog
 from grinboard.sinks.bookmark import Bookmark
 from grinboard.sources.replay import Replay
-from grinboard.sources.tables import stream_files
+from grinboard.sources.tables import read_table, stream_files, table_path
 from grinboard.workspace import scratch_folder
 
 # The shortest wait a watermark can have. It keeps an instant open while more rows of that very
 # instant may follow in the next micro-batch.
 SAME_INSTANT_WAIT = 0.001
 
+RUN_LOG_ENTRY = record(job=STRING, due_at=TIMESTAMP, results=LONG, message=STRING)
+
 _END_OF_TIME = datetime(9999, 1, 1, tzinfo=timezone.utc)
+_TICK_NAME = "%Y%m%dT%H%M%S%f.json"
 
-# Defaults for sessions that name no state store of their own. State lives on disk, only its
-# changes are checkpointed, and its rows are not counted, which would cost a read for each write.
-# A join keeps one store instead of four. Sessions are merged before the shuffle, so that a hot key
-# does not send all its rows to one task.
+# Defaults for the settings that a session leaves unset. State lives on disk, only its changes are
+# checkpointed, and its rows are not counted, which would cost a read for each write. Sessions are
+# merged before the shuffle, so that a hot key does not send all its rows to one task.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_SETTINGS = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _STARTING = Lock()
@@ -48,19 +49,19 @@ class JobHome:
     With ``catch_up`` its queries stop once they have read the input that is there; otherwise
     they keep running on their trigger.
 
-    Time is the arrival time written in the rows, never the machine's clock, so a replay gives
-    the same results as a live run. Spans of time close when a later row comes in, or, when the
-    feed is silent, through ``advance_clock``.
+    Time is the arrival time written in the rows, so a replay gives the same results as a live run.
+    Spans of time close when a later row comes in, or through ``advance_clock``.
     """
 
     spark: SparkSession
     folder: str
     catch_up: bool = False
+    is_scratch: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "JobHome":
         """A new home that catches up with stored input and lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "job"), catch_up=True)
+        return cls(spark, scratch_folder(spark, "job"), catch_up=True, is_scratch=True)
 
     @classmethod
     def for_run(cls, spark: SparkSession, folder: str | None) -> "JobHome":
@@ -75,6 +76,11 @@ class JobHome:
         home.close_input()
         return home
 
+    @classmethod
+    def for_instalments(cls, spark: SparkSession, folder: str | None) -> "JobHome":
+        """Like ``for_run``, for a job that is run on each of the ``instalments`` of a table."""
+        return cls.scratch(spark) if folder is None else cls(spark, folder, catch_up=True)
+
     def path(self, name: str) -> str:
         """Where the job keeps ``name``."""
         return f"{self.folder}/{name}"
@@ -83,6 +89,10 @@ class JobHome:
         """The job's output ``name``, to which each micro-batch appends once."""
         return BatchLog(self.spark, self.path(name), schema, file_format)
 
+    def run_log(self) -> BatchLog:
+        """The entries that a ranking job makes for its batches or windows."""
+        return self.log("run_log", RUN_LOG_ENTRY)
+
     def pin(self, name: str, **options: int | str) -> None:
         """Note the options that shape the state of a job, and refuse to resume with others."""
         bookmark = Bookmark(self.spark, self.path(f"progress/{name}-options"))
@@ -99,7 +109,7 @@ class JobHome:
         """
         if moment.utcoffset() is None:
             raise ValueError(f"{moment} has no time zone")
-        name = f"{moment.astimezone(timezone.utc):%Y%m%dT%H%M%S%f}.json"
+        name = moment.astimezone(timezone.utc).strftime(_TICK_NAME)
         tick = Location(self.spark, self.path(f"clock/{name}"))
         if not tick.exists():
             draft = Location(self.spark, self.path(f"clock/_{name}"))
@@ -110,6 +120,12 @@ class JobHome:
         """Declare that all input has landed, so that whatever is still open gets published."""
         self.advance_clock(_END_OF_TIME)
 
+    def latest_tick(self) -> float | None:
+        """The latest moment given to ``advance_clock``, in seconds since the epoch."""
+        names = Location(self.spark, self.path("clock")).names_inside()
+        latest = max((name for name in names if name[0].isdigit()), default=None)
+        return latest and datetime.strptime(f"{latest}Z", f"{_TICK_NAME}%z").timestamp()
+
     def ticks(self, time_column: str = "arrived_at") -> DataFrame:
         """The moments given to ``advance_clock``, as a stream."""
         Location(self.spark, self.path("clock")).make_folder()
@@ -126,18 +142,27 @@ class JobHome:
         timed = nullable.unionByName(self.ticks(time_column), allowMissingColumns=True)
         return timed.withWatermark(time_column, f"{wait_seconds:.3f} seconds")
 
-    def replay(self, table: DataFrame, instalments: int) -> Iterator[DataFrame]:
-        """Deliver ``table`` in order of arrival, yielding its stream after each instalment.
+    def instalments(
+        self, data_dir: str, table: str, columns: Sequence[str], count: int
+    ) -> Iterator[DataFrame]:
+        """A stream of these columns of a table, once for each time that the job is to run on it.
 
-        The caller runs the job on each, so that it stops and resumes between instalments. The
-        input is closed with the last one.
+        A scratch home gets the whole history in ``count`` instalments, in order of arrival, and its
+        input is closed with the last. Any other home gets the files that landed since its last run.
         """
-        replay = Replay(table, "arrived_at", instalments)
+        schema = StructType([TABLES[table][name] for name in columns])
+        if not self.is_scratch:
+            yield stream_files(self.spark, table_path(data_dir, table), schema)
+            return
+        history = read_table(self.spark, data_dir, table)
+        replay = Replay(
+            history.select(*dict.fromkeys([*columns, "arrived_at"])), "arrived_at", count
+        )
         while not replay.finished:
             replay.deliver_next()
             if replay.finished:
                 self.close_input()
-            yield replay.stream()
+            yield replay.stream(schema)
 
     def start_batches(
         self,
@@ -194,11 +219,10 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
     # A query copies the session's settings when it starts, so they need not outlast the start.
     with _STARTING:
         unset = [key for key in settings if spark.conf.get(key, None) is None]
-        applied = unset if _STATE_STORE in unset else []
-        for key in applied:
+        for key in unset:
             spark.conf.set(key, settings[key])
         try:
             yield
         finally:
-            for key in applied:
+            for key in unset:
                 spark.conf.unset(key)

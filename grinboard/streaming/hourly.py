@@ -5,24 +5,28 @@ of its end, so several batches can report the same hour. In its home the job wri
 
 * ``results``: the ranked rows, as Parquet,
 * ``lines``: the same as text lines ``hour, hashtag, count``,
-* ``result_counts``: the number of results of each batch.
+* ``run_log``: the number of results of each batch that had any tracked status,
+* ``late/hourly``: the deliveries that came after their batch was published.
 """
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from grinboard.functions.hashtags import listed_hashtags
-from grinboard.functions.smiles import contains_any
-from grinboard.functions.time import HOUR, iso_text, span_end
+from grinboard.functions.smiles import EMOTICON, contains_any, emoticon_count
+from grinboard.functions.time import HOUR, hour_start, iso_text
 from grinboard.options import HourlyOptions
-from grinboard.plans.rankings.hourly import TRACKED_TERMS, is_recent, rank_pairs, smile_mentions
+from grinboard.plans.rankings.hourly import TRACKED_TERMS, is_recent, rank_mentions
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.result_lines import LINE, hour_count_line
-from grinboard.sources.tables import read_statuses, stream_statuses
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
+from grinboard.streaming.spans import Period, SpanPlan, per_span, start_spans
 
 log = logging.getLogger(__name__)
 
@@ -31,42 +35,32 @@ ONCE_AN_HOUR = HourlyOptions(trigger_seconds=HOUR)
 RESULT = record(
     batch_end=TIMESTAMP, hour_ts=STRING, place=INT, hashtag=STRING, count_smiles=LONG, line=STRING
 )
-RESULT_COUNT = record(batch_end=TIMESTAMP, results=LONG)
+_SUMMARY = record(
+    span_end=TIMESTAMP,
+    last_at=TIMESTAMP,
+    tracked=BooleanType(),
+    hour_start=TIMESTAMP,
+    hashtag=STRING,
+    count_smiles=LONG,
+)
 
 
 def start_hourly_job(
     statuses: DataFrame, home: JobHome, options: HourlyOptions = HourlyOptions()
 ) -> StreamingQuery:
     """Start or resume the hourly job on a stream of statuses."""
-    tracked = statuses.where(contains_any(TRACKED_TERMS))
-    return start_hourly_ranking(tracked.withColumn("hashtags", listed_hashtags()), home, options)
+    tracked = contains_any(TRACKED_TERMS)
+    return start_hourly_ranking(statuses, listed_hashtags(), tracked, home, options)
 
 
 def start_hourly_ranking(
-    records: DataFrame, home: JobHome, options: HourlyOptions
+    records: DataFrame, hashtags: Column, tracked: Column, home: JobHome, options: HourlyOptions
 ) -> StreamingQuery:
-    """The job on any stream with ``text``, ``hashtags``, ``created_at`` and ``arrived_at``."""
+    """The job on the ``tracked`` rows of any stream with ``text`` and ``created_at``."""
     home.pin("ranking", kind="hourly", trigger_seconds=options.trigger_seconds)
-    recent = records.where(is_recent(span_end("arrived_at", options.trigger_seconds)))
-    mentions = smile_mentions(recent, F.col("hashtags"), "arrived_at")
-    batch = F.window("arrived_at", f"{options.trigger_seconds} seconds")
-    closed_pairs = (
-        home.with_clock(mentions, options.watermark_seconds)
-        .groupBy(batch, "hour_start", "hashtag", "count_smiles")
-        .agg(F.count("count_smiles").alias("mentions"))
-        .where(F.col("mentions") > 0)
-        .select(F.col("window.end").alias("batch_end"), "hour_start", "hashtag", "count_smiles")
-    )
-
-    def publish(pairs: DataFrame, batch_id: int) -> None:
-        ranked = rank_pairs(pairs, options.top_n, ["batch_end"]).select("*", hour_count_line())
-        results = home.log("results", RESULT).append(ranked, batch_id)
-        lines = results.orderBy("batch_end", "hour_ts", "place")
-        home.log("lines", LINE, "text").append(lines, batch_id)
-        counts = results.groupBy("batch_end").agg(F.count("*").alias("results"))
-        _log_latest(home.log("result_counts", RESULT_COUNT).append(counts, batch_id))
-
-    return home.start_batches("hourly", closed_pairs, publish, options.poll_seconds)
+    summarize, publish = partial(_pairs, hashtags, tracked), partial(_publish, home, options.top_n)
+    plan = SpanPlan("hourly", options.trigger_seconds, _SUMMARY, summarize, publish)
+    return start_spans(records, home, plan, options.watermark_seconds, options.poll_seconds)
 
 
 def read_hourly_results(home: JobHome) -> DataFrame:
@@ -76,7 +70,8 @@ def read_hourly_results(home: JobHome) -> DataFrame:
 
 def read_result_counts(home: JobHome) -> DataFrame:
     """The number of results of each batch that had any."""
-    return home.log("result_counts", RESULT_COUNT).read()
+    entries = home.run_log().read().where(F.col("results") > 0)
+    return entries.select(F.col("due_at").alias("batch_end"), "results")
 
 
 def hourly_job_stream(
@@ -91,17 +86,54 @@ def hourly_job_stream(
     return read_hourly_results(home)
 
 
-def hourly_job_restart(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+def hourly_job_restart(
+    spark: SparkSession, data_dir: str, folder: str | None = None, instalments: int = 2
+) -> DataFrame:
     """The hourly job on a trigger of 200 seconds, restarted for each instalment of the history."""
     options = HourlyOptions(trigger_seconds=200)
-    home = JobHome.scratch(spark)
-    history = read_statuses(spark, data_dir).select("arrived_at", "created_at", "text", "entities")
-    for statuses in home.replay(history, instalments):
+    home = JobHome.for_instalments(spark, folder)
+    columns = ["arrived_at", "created_at", "text", "entities"]
+    for statuses in home.instalments(data_dir, "statuses", columns, instalments):
         start_hourly_job(statuses, home, options).awaitTermination()
     return read_hourly_results(home).drop("line")
 
 
-def _log_latest(counts: DataFrame) -> None:
+def _pairs(hashtags: Column, tracked: Column, records: DataFrame) -> DataFrame:
+    """The different pairs of each batch. Records without any leave a row without a count."""
+    counts = tracked & contains_any([EMOTICON]) & is_recent(F.col("span_end"))
+    listed = records.withColumn("hashtags", F.when(counts, hashtags))
+    has_pairs = F.size("hashtags") > 0
+    mentions = listed.select(
+        "span_end",
+        "arrived_at",
+        "hashtags",
+        tracked.alias("tracked"),
+        F.when(has_pairs, hour_start("created_at")).alias("hour_start"),
+        F.when(has_pairs, emoticon_count()).alias("count_smiles"),
+    ).withColumn("hashtag", F.explode_outer("hashtags"))
+    return per_span(mentions, ["tracked", "hour_start", "hashtag", "count_smiles"])
+
+
+def _publish(home: JobHome, top_n: int, summaries: DataFrame, period: Period) -> None:
+    due = summaries.where(period.holds() & F.col("tracked"))
+    due = due.withColumnRenamed("span_end", "batch_end")
+    pairs = due.where(F.col("count_smiles").isNotNull())
+    batches = due.select("batch_end", F.lit(None).alias("place"))
+    if not pairs.isEmpty():
+        ranked = rank_mentions(pairs, top_n, ["batch_end"]).select("*", hour_count_line())
+        results = home.log("results", RESULT).append(ranked, period.number)
+        lines = results.orderBy("batch_end", "hour_ts", "place")
+        home.log("lines", LINE, "text").append(lines, period.number)
+        batches = batches.union(results.select("batch_end", "place"))
+    elif due.isEmpty():
+        return
+    entries = batches.groupBy(F.col("batch_end").alias("due_at")).agg(
+        F.lit("hourly").alias("job"),
+        F.count("place").alias("results"),
+        F.format_string("Found %d happiest hashtags for batch", F.count("place")).alias("message"),
+    )
+    logged = home.run_log().append(entries, period.number)
     if log.isEnabledFor(logging.INFO):
-        latest = counts.agg(iso_text(F.max("batch_end")), F.max_by("results", "batch_end"))
-        log.info("Batch ending %s: %d results", *latest.first())
+        in_order = logged.orderBy("due_at").select(iso_text("due_at"), "results")
+        for entry in in_order.toLocalIterator():
+            log.info("Batch ending %s: %d results", *entry)

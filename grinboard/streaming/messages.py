@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grinboard.functions.time import parse_utc_time
+from grinboard.operators.conform import require_columns
 from grinboard.options import HourlyOptions, WindowOptions
-from grinboard.plans.rankings.sliding import emoji_mentions
-from grinboard.plans.records.validation import readable_messages
+from grinboard.schemas import MESSAGE_RECORD
 from grinboard.sources.tables import stream_table
 from grinboard.streaming.home import JobHome
 from grinboard.streaming.hourly import ONCE_AN_HOUR, read_hourly_results, start_hourly_ranking
@@ -23,15 +23,16 @@ def start_hourly_messages(
     messages: DataFrame, home: JobHome, options: HourlyOptions = HourlyOptions()
 ) -> StreamingQuery:
     """Start or resume the hourly ranking of each batch of messages."""
-    return start_hourly_ranking(_readable(messages), home, options)
+    is_readable = F.col("created_at").isNotNull()
+    return start_hourly_ranking(_dated(messages), F.col("hashtags"), is_readable, home, options)
 
 
 def start_sliding_messages(
     messages: DataFrame, home: JobHome, options: WindowOptions = WindowOptions()
 ) -> StreamingQuery:
     """Start or resume the sliding ranking of messages."""
-    mentions = emoji_mentions(_readable(messages), "message_id", F.col("hashtags"))
-    return start_sliding_ranking(mentions, home, options)
+    hashtags = F.when(F.col("created_at").isNotNull(), F.col("hashtags"))
+    return start_sliding_ranking(_dated(messages), "message_id", hashtags, home, options)
 
 
 def hourly_job_from_messages(
@@ -60,6 +61,8 @@ def window_job_from_messages(
     return read_sliding_results(home)
 
 
-def _readable(messages: DataFrame) -> DataFrame:
-    unreadable = F.count_if(parse_utc_time(F.col("created_at")).isNull()).alias("unreadable")
-    return readable_messages(messages.observe("messages", unreadable))
+def _dated(messages: DataFrame) -> DataFrame:
+    """All messages, with ``created_at`` as an instant or, if it cannot be read, as null."""
+    require_columns(messages, MESSAGE_RECORD)
+    dated = messages.withColumn("created_at", parse_utc_time(F.col("created_at")))
+    return dated.observe("messages", F.count_if(F.col("created_at").isNull()).alias("unreadable"))

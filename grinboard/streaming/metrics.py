@@ -1,24 +1,28 @@
 """Monitoring the hourly job: what became of the rows of each batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from grinboard.functions.hashtags import listed_hashtags
 from grinboard.functions.smiles import EMOTICON, contains_any
-from grinboard.functions.time import span_end, utc_day
+from grinboard.functions.time import utc_day
 from grinboard.options import HourlyOptions
 from grinboard.plans.rankings.hourly import TRACKED_TERMS, is_recent
 from grinboard.schemas import LONG, TIMESTAMP, record
 from grinboard.sinks.bookmark import Bookmark
 from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
+from grinboard.streaming.spans import Period, SpanPlan, per_span, start_spans
 
 _FATES = ("untracked", "no_smile", "late", "no_hashtags", "kept")
 
 METRICS = record(
     batch_end=TIMESTAMP, received=LONG, **dict.fromkeys(_FATES, LONG), empty_before=LONG
 )
+_COUNTS = record(span_end=TIMESTAMP, last_at=TIMESTAMP, **dict.fromkeys(_FATES, LONG))
 
 
 def start_batch_metrics(
@@ -30,41 +34,9 @@ def start_batch_metrics(
     ``empty_before`` is the number of batches without input since the previous row.
     """
     home.pin("metrics", trigger_seconds=options.trigger_seconds)
-    fate = (
-        F.when(F.col("text").isNull() | ~contains_any(TRACKED_TERMS), "untracked")
-        .when(~contains_any([EMOTICON]), "no_smile")
-        .when(~is_recent(span_end("arrived_at", options.trigger_seconds)), "late")
-        .when(F.size(listed_hashtags()) > 0, "kept")
-        .otherwise("no_hashtags")
-    )
-    fates = statuses.select("arrived_at", fate.alias("fate"))
-    counts = (
-        home.with_clock(fates, options.watermark_seconds)
-        .groupBy(F.window("arrived_at", f"{options.trigger_seconds} seconds"))
-        .agg(
-            F.count("fate").alias("received"),
-            *(F.count_if(F.col("fate") == name).alias(name) for name in _FATES),
-        )
-        .where(F.col("received") > 0)
-        .select(F.col("window.end").alias("batch_end"), "received", *_FATES)
-    )
-
-    def append(closed: DataFrame, batch_id: int) -> None:
-        bookmark = Bookmark(home.spark, home.path("progress/latest-metrics"))
-        end, day = F.unix_seconds("batch_end"), utc_day("batch_end")
-        # Batches are put in order day by day; a day's first follows the last of an earlier day.
-        day_ends = [last for _, last in closed.groupBy(day).agg(F.max(end)).collect()]
-        known_ends = F.lit([bookmark.load().get("batch_end"), *day_ends])
-        previous = F.coalesce(
-            F.lag(end).over(Window.partitionBy(day).orderBy(end)),
-            F.array_max(F.filter(known_ends, lambda known: known < end)),
-        )
-        skipped = ((end - previous) / options.trigger_seconds).cast("long") - 1
-        rows = closed.withColumn("empty_before", F.coalesce(skipped, F.lit(0)))
-        home.log("metrics", METRICS).append(rows, batch_id)
-        bookmark.save({"batch_end": max(day_ends)})
-
-    return home.start_batches("metrics", counts, append, options.poll_seconds)
+    append = partial(_append, home, options.trigger_seconds)
+    plan = SpanPlan("metrics", options.trigger_seconds, _COUNTS, _count_fates, append)
+    return start_spans(statuses, home, plan, options.watermark_seconds, options.poll_seconds)
 
 
 def read_batch_metrics(home: JobHome) -> DataFrame:
@@ -80,3 +52,39 @@ def batch_metrics_stream(
     home = JobHome.for_run(spark, folder)
     start_batch_metrics(stream_statuses(spark, data_dir), home, options).awaitTermination()
     return read_batch_metrics(home)
+
+
+def _count_fates(statuses: DataFrame) -> DataFrame:
+    fate = (
+        F.when(F.col("text").isNull() | ~contains_any(TRACKED_TERMS), "untracked")
+        .when(~contains_any([EMOTICON]), "no_smile")
+        .when(~is_recent(F.col("span_end")), "late")
+        .when(F.size(listed_hashtags()) > 0, "kept")
+        .otherwise("no_hashtags")
+    )
+    counts = (F.count_if(F.col("fate") == name).alias(name) for name in _FATES)
+    return per_span(statuses.withColumn("fate", fate), [], *counts)
+
+
+def _append(home: JobHome, trigger_seconds: int, counts: DataFrame, period: Period) -> None:
+    due = counts.where(period.holds()).withColumnRenamed("span_end", "batch_end")
+    end, day = F.unix_seconds("batch_end"), utc_day("batch_end")
+    # Batches are put in order day by day; a day's first follows the last of an earlier day.
+    day_ends = [last for _, last in due.groupBy(day).agg(F.max(end)).collect()]
+    if not day_ends:
+        return
+    bookmark = Bookmark(home.spark, home.path("progress/latest-metrics"))
+    known_ends = F.lit([bookmark.load().get("batch_end"), *day_ends])
+    previous = F.coalesce(
+        F.lag(end).over(Window.partitionBy(day).orderBy(end)),
+        F.array_max(F.filter(known_ends, lambda known: known < end)),
+    )
+    skipped = ((end - previous) / trigger_seconds).cast("long") - 1
+    rows = (
+        due.groupBy("batch_end")
+        .agg(*(F.sum(name).alias(name) for name in _FATES))
+        .withColumn("received", sum(map(F.col, _FATES)))
+        .withColumn("empty_before", F.coalesce(skipped, F.lit(0)))
+    )
+    home.log("metrics", METRICS).append(rows, period.number)
+    bookmark.save({"batch_end": max(day_ends)})

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from grinboard.operators.deliveries import per_hashtag, smiling_statuses
 from grinboard.options import DEFAULT_TRIGGER_SECONDS
 from grinboard.schemas import LONG, STRING, TIMESTAMP, record
-from grinboard.sinks.stored_table import StoredTable
+from grinboard.sinks.segments import SegmentedTable
 from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
 
@@ -45,16 +45,16 @@ def start_record_alerts(
     statuses: DataFrame, home: JobHome, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
 ) -> StreamingQuery:
     """Start or resume appending alerts. The records are kept in a table and never expire."""
+    records = SegmentedTable(home.spark, home.path("records"), _RECORD)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        records = StoredTable(home.spark, home.path("records"), _RECORD)
         if records.has_batch(batch_id):
             return
-        standing = records.read()
+        contested = per_hashtag(batch).select("hashtag").distinct()
+        standing = _highest(records.read().join(contested, "hashtag", "left_semi"))
         alerts = home.log("alerts", ALERT).append(broken_records(batch, standing), batch_id)
-        highs = standing.unionByName(alerts.select("hashtag", F.col("smiles").alias("record")))
-        raised = highs.groupBy("hashtag").agg(F.max("record").alias("record"))
-        records.replace(raised, batch_id=batch_id)
+        raised = _highest(alerts.withColumnRenamed("smiles", "record"))
+        records.append(raised, _highest, batch_id=batch_id)
 
     new_statuses = smiling_statuses(statuses)
     return home.start_batches("alerts", new_statuses, alert, trigger_seconds, "update")
@@ -70,3 +70,7 @@ def record_highs_stream(spark: SparkSession, data_dir: str, folder: str | None =
     home = JobHome.for_run(spark, folder)
     start_record_alerts(stream_statuses(spark, data_dir), home).awaitTermination()
     return read_record_alerts(home)
+
+
+def _highest(records: DataFrame) -> DataFrame:
+    return records.groupBy("hashtag").agg(F.max("record").alias("record"))

@@ -1,44 +1,58 @@
 """Merging the receivers' overlapping deliveries into one clean stream, in bounded memory."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grinboard.functions.time import HOUR, MICROS, seconds_between, span_start
+from grinboard.functions.time import HOUR, seconds_between, span_start
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
 from grinboard.schemas import LONG, STRING, TIMESTAMP, record
-from grinboard.sinks.stored_table import StoredTable
 from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
+from grinboard.streaming.spans import Period, SpanPlan, per_span, start_spans, stored_spans
 
 DELIVERY = record(
     status_id=LONG, arrived_at=TIMESTAMP, created_at=TIMESTAMP, author_id=LONG, text=STRING
 )
-_SIGHTING = record(status_id=LONG, last_at=TIMESTAMP)
+# The first and the last delivery of a status within one second.
+_SIGHTING = record(span_end=TIMESTAMP, status_id=LONG, last_at=TIMESTAMP, first=DELIVERY)
+_NAME = "clean_deliveries"
 
 
-def passing_deliveries(deliveries: DataFrame, seen: DataFrame, memory_seconds: int) -> DataFrame:
-    """The deliveries that no other of their status, here or in ``seen``, shortly precedes."""
+def passing_deliveries(new: DataFrame, judged: DataFrame, memory_seconds: int) -> DataFrame:
+    """The ``new`` sightings with none shortly before them, and no ``judged`` one shortly after."""
     # Of a span as long as the memory only the first delivery can pass and only the last can
     # suppress a later one. That leaves a status one row per span, however often it comes.
-    spans = deliveries.groupBy("status_id", span_start("arrived_at", memory_seconds)).agg(
-        F.min_by(F.struct(*DELIVERY.fieldNames()), "arrived_at").alias("first"),
-        F.max("arrived_at").alias("last_at"),
+    known = judged.select("status_id", "last_at", F.col("first.arrived_at").alias("judged_at"))
+    spans = (
+        new.unionByName(known, allowMissingColumns=True)
+        .groupBy("status_id", span_start("last_at", memory_seconds))
+        .agg(
+            F.min_by("first", "first.arrived_at").alias("first"),
+            F.max("last_at").alias("last_at"),
+            F.min("judged_at").alias("judged_at"),
+        )
+    )
+    in_order = Window.partitionBy("status_id").orderBy("last_at")
+    silence = F.least(
+        seconds_between(F.lag("last_at").over(in_order), "first.arrived_at"),
+        seconds_between("first.arrived_at", F.lead("judged_at").over(in_order)),
     )
-    previous = F.lag("last_at").over(Window.partitionBy("status_id").orderBy("last_at", "is_new"))
     return (
-        spans.select("status_id", "first", "last_at")
-        .unionByName(seen, allowMissingColumns=True)
-        .withColumn("is_new", F.col("first").isNotNull())
-        .withColumn("silence", seconds_between(previous, "first.arrived_at"))
-        .where(F.col("is_new") & F.coalesce(F.col("silence") > memory_seconds, F.lit(True)))
+        spans.withColumn("is_alone", F.coalesce(silence > memory_seconds, F.lit(True)))
+        .where(F.col("is_alone") & F.col("judged_at").isNull())
         .select("first.*")
     )
 
 
-def remembered_statuses(home: JobHome) -> StoredTable:
-    """The statuses that the filter has not yet forgotten, with their last delivery."""
-    return StoredTable(home.spark, home.path("remembered"), _SIGHTING)
+def remembered_statuses(home: JobHome, memory_seconds: int = HOUR) -> DataFrame:
+    """The statuses that can still suppress a new delivery, with their last one."""
+    sightings = stored_spans(home, _NAME, _SIGHTING)
+    (clock,) = sightings.notes.get("clocks", [0])
+    recent = sightings.read().where(F.unix_seconds("last_at") >= clock - memory_seconds)
+    return recent.groupBy("status_id").agg(F.max("last_at").alias("last_at"))
 
 
 def start_redelivery_filter(
@@ -46,39 +60,28 @@ def start_redelivery_filter(
     home: JobHome,
     memory_seconds: int = HOUR,
     trigger_seconds: int = DEFAULT_TRIGGER_SECONDS,
+    wait_seconds: int = 0,
 ) -> StreamingQuery:
-    """Pass a status on at once when it first comes, and again only after a longer silence.
+    """Pass a status on when it first comes, and again only after a longer silence.
+
+    Deliveries are held for ``wait_seconds``, and in a catch-up until the backlog is read, so that
+    they are judged in order of arrival. One that comes later than that passes only if no remembered
+    delivery of its status is near it, before or after.
 
     Spark's ``dropDuplicatesWithinWatermark`` does not serve here: a suppressed delivery would
     not renew its memory, and which delivery passes would depend on the micro-batches.
     """
     require_at_least(1, memory_seconds=memory_seconds)
-
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        memory = remembered_statuses(home)
-        if memory.has_batch(batch_id):
-            return
-        seen = memory.read()
-        passing = passing_deliveries(batch, seen, memory_seconds)
-        home.log("clean_deliveries", DELIVERY).append(passing, batch_id)
-
-        now = batch.agg(F.max(F.unix_micros("arrived_at"))).first()[0]
-        recent = (
-            batch.select("status_id", F.col("arrived_at").alias("last_at"))
-            .unionByName(seen)
-            .where(F.unix_micros("last_at") >= now - memory_seconds * MICROS)
-            .groupBy("status_id")
-            .agg(F.max("last_at").alias("last_at"))
-        )
-        memory.replace(recent, batch_id=batch_id)
-
-    deliveries = statuses.select(DELIVERY.fieldNames())
-    return home.start_batches("clean_deliveries", deliveries, pass_on, trigger_seconds)
+    require_at_least(0, wait_seconds=wait_seconds)
+    pass_on = partial(_pass_on, home, memory_seconds)
+    plan = SpanPlan(_NAME, 1, _SIGHTING, _sightings, pass_on, memory_seconds, admits_late=True)
+    deliveries = statuses.select([name for name in DELIVERY.names if name in statuses.columns])
+    return start_spans(deliveries, home, plan, wait_seconds, trigger_seconds)
 
 
 def read_clean_deliveries(home: JobHome) -> DataFrame:
     """The deliveries that have passed."""
-    return home.log("clean_deliveries", DELIVERY).read()
+    return home.log(_NAME, DELIVERY).read()
 
 
 def redelivery_filter_stream(
@@ -88,3 +91,17 @@ def redelivery_filter_stream(
     home = JobHome.for_run(spark, folder)
     start_redelivery_filter(stream_statuses(spark, data_dir), home).awaitTermination()
     return read_clean_deliveries(home)
+
+
+def _sightings(deliveries: DataFrame) -> DataFrame:
+    first = F.min_by(F.struct(*DELIVERY.fieldNames()), "arrived_at").alias("first")
+    return per_span(deliveries, ["status_id", F.unix_seconds("arrived_at")], first)
+
+
+def _pass_on(home: JobHome, memory_seconds: int, sightings: DataFrame, period: Period) -> None:
+    new = sightings.where(period.holds())
+    if not new.isEmpty():
+        judged = sightings.where(F.unix_seconds("span_end") <= period.after)
+        of_new = judged.join(new.select("status_id").distinct(), "status_id", "left_semi")
+        passing = passing_deliveries(new, of_new, memory_seconds)
+        home.log(_NAME, DELIVERY).append(passing, period.number)

@@ -1,21 +1,33 @@
 """The smiles that live leaderboards must take back because a status was withdrawn."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grinboard.functions.time import HOUR
-from grinboard.operators.conform import conform
+from grinboard.functions.time import HOUR, plus_seconds, seconds_between
 from grinboard.operators.deliveries import per_hashtag
+from grinboard.operators.skew import join_salted
 from grinboard.options import DEFAULT_TRIGGER_SECONDS, require_at_least
-from grinboard.schemas import LONG, STRING, TIMESTAMP, record
+from grinboard.schemas import LONG, STRING, STRINGS, TIMESTAMP, record
 from grinboard.sources.tables import stream_statuses, stream_table
 from grinboard.streaming.arrivals import smiling_arrivals, start_smiling_arrivals
-from grinboard.streaming.home import SAME_INSTANT_WAIT, JobHome
+from grinboard.streaming.home import JobHome
+from grinboard.streaming.spans import Period, SpanPlan, start_spans
 
 RETRACTION = record(
     status_id=LONG, hashtag=STRING, arrived_at=TIMESTAMP, noticed_at=TIMESTAMP, smiles=LONG
 )
+# A status, which has a ``status_at``, or a notice, which has a ``noticed_at``.
+_HELD = record(
+    span_end=TIMESTAMP,
+    status_id=LONG,
+    status_at=TIMESTAMP,
+    hashtags=STRINGS,
+    smiles=LONG,
+    noticed_at=TIMESTAMP,
+)
 
 
 def start_retractions(
@@ -32,33 +44,26 @@ def start_retractions(
     """
     require_at_least(0, within_seconds=within_seconds)
     smiling = arrivals.where((F.col("emoticons") > 0) & (F.size("hashtags") > 0))
-    statuses = home.with_clock(
-        smiling.select("status_id", "arrived_at", "hashtags", "emoticons"), SAME_INSTANT_WAIT
-    )
-    notices = home.with_clock(
-        deletions.select(F.col("status_id").alias("withdrawn_id"), "noticed_at"),
-        SAME_INSTANT_WAIT,
-        "noticed_at",
-    )
-    reach = F.expr(f"INTERVAL {within_seconds} SECONDS")
-    # A plain equality would let the optimizer drop the ticks before they move the watermarks.
-    matches = statuses.join(
-        notices,
-        F.col("status_id").eqNullSafe(F.col("withdrawn_id"))
-        & F.col("noticed_at").between(F.col("arrived_at") - reach, F.col("arrived_at") + reach),
+    statuses = smiling.selectExpr(
+        "status_id", "arrived_at", "arrived_at AS status_at", "hashtags", "emoticons AS smiles"
     )
-    retracted = matches.groupBy("status_id", "arrived_at").agg(
-        F.min("noticed_at").alias("noticed_at"),
-        F.any_value("hashtags").alias("hashtags"),
-        F.any_value("emoticons").alias("smiles"),
+    notices = deletions.selectExpr("status_id", "noticed_at AS arrived_at", "noticed_at")
+    plan = SpanPlan(
+        "retractions",
+        1,
+        _HELD,
+        lambda rows: rows.distinct(),
+        partial(_retract, home, within_seconds),
+        memory_seconds=2 * within_seconds,
+        clocks=("status_at", "noticed_at"),
     )
-    retractions = conform(per_hashtag(retracted), RETRACTION)
-    return home.start_table("retractions", retractions, trigger_seconds)
+    both = statuses.unionByName(notices, allowMissingColumns=True)
+    return start_spans(both, home, plan, 0, trigger_seconds)
 
 
 def read_retractions(home: JobHome) -> DataFrame:
     """One row per hashtag of each status retracted so far."""
-    return home.read_table("retractions", RETRACTION)
+    return home.log("retractions", RETRACTION).read()
 
 
 def retractions_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -68,3 +73,18 @@ def retractions_stream(spark: SparkSession, data_dir: str, folder: str | None =
     start_smiling_arrivals(stream_statuses(spark, data_dir), home).awaitTermination()
     start_retractions(smiling_arrivals(home), deletions, home).awaitTermination()
     return read_retractions(home)
+
+
+def _retract(home: JobHome, within_seconds: int, held: DataFrame, period: Period) -> None:
+    is_due = F.col("status_at").isNotNull() & period.holds(plus_seconds("span_end", within_seconds))
+    statuses = held.where(is_due).selectExpr(
+        "status_id", "status_at AS arrived_at", "hashtags", "smiles"
+    )
+    notices = held.where(F.col("noticed_at").isNotNull()).select("status_id", "noticed_at")
+    retracted = (
+        join_salted(notices, statuses, ["status_id"], ["noticed_at"])
+        .where(F.abs(seconds_between("arrived_at", "noticed_at")) <= within_seconds)
+        .groupBy(statuses.columns)
+        .agg(F.min("noticed_at").alias("noticed_at"))
+    )
+    home.log("retractions", RETRACTION).append(per_hashtag(retracted), period.number)

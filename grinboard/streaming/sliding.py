@@ -1,32 +1,35 @@
 """The sliding job: on every slide, the top keys among the English statuses of the past window.
 
-Spark's state holds only the panes that are still open. Closed panes wait in a small table until
-their last window is published, so a status is stored once, not once per window. In its home the
-job writes
+A status is stored once, in the pane of its slide, until the last window of that pane is published.
+In its home the job writes
 
 * ``results``: the ranked rows, as Parquet,
-* ``lines``: per window a header with its number of results, then its lines in order.
+* ``lines``: per window a header with its number of results, then its lines in order,
+* ``run_log``: the number of results of each window,
+* ``late/sliding``: the deliveries that missed one of their windows; they still count in the rest.
 
-The lines of the latest window also go to the application's log.
+The lines also go to the application's log.
 """
 
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grinboard.functions.smiles import contains_any
-from grinboard.functions.time import HOUR, iso_text, plus_seconds
-from grinboard.operators.panes import KEY, SlidingWindows, first_count, key_label
+from grinboard.functions.hashtags import listed_hashtags
+from grinboard.functions.smiles import SMILE_EMOJI, contains_any, emoji_count
+from grinboard.functions.time import HOUR, hour_start, iso_text
+from grinboard.operators.panes import KEY, SlidingWindows, first_mention, key_label
 from grinboard.options import WindowOptions
-from grinboard.plans.rankings.sliding import TRACKED_TERMS, english_mentions
+from grinboard.plans.rankings.sliding import TRACKED_TERMS, is_english
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.result_lines import LINE, result_line
-from grinboard.sinks.stored_table import StoredTable
-from grinboard.sources.tables import read_statuses, stream_statuses
+from grinboard.sinks.segments import SegmentedTable
+from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
+from grinboard.streaming.spans import Period, SpanPlan, per_span, start_spans, stored_spans
 
 log = logging.getLogger(__name__)
 
@@ -35,34 +38,33 @@ PAST_HOUR = WindowOptions(trigger_seconds=600, window_seconds=HOUR)
 RESULT = record(
     window_end=TIMESTAMP, place=INT, hour_hashtag=STRING, count_smiles=LONG, line=STRING
 )
-_PANE = record(pane_end=TIMESTAMP, hour_start=TIMESTAMP, hashtag=STRING, count_smiles=LONG)
+_RUN_LOG_MESSAGE = "Found %d happiest hashtags on EN language:"
+_PANE = record(
+    span_end=TIMESTAMP,
+    last_at=TIMESTAMP,
+    hour_start=TIMESTAMP,
+    hashtag=STRING,
+    first=record(arrived_at=TIMESTAMP, row_id=LONG, count_smiles=LONG),
+)
 
 
 def start_sliding_job(
     statuses: DataFrame, home: JobHome, options: WindowOptions = WindowOptions()
 ) -> StreamingQuery:
     """Start or resume the sliding job on a stream of statuses."""
-    mentions = english_mentions(statuses.where(contains_any(TRACKED_TERMS)))
-    return start_sliding_ranking(mentions, home, options)
+    hashtags = F.when(is_english() & contains_any(TRACKED_TERMS), listed_hashtags())
+    return start_sliding_ranking(statuses, "status_id", hashtags, home, options)
 
 
 def start_sliding_ranking(
-    mentions: DataFrame, home: JobHome, options: WindowOptions
+    records: DataFrame, id_column: str, hashtags: Column, home: JobHome, options: WindowOptions
 ) -> StreamingQuery:
-    """The job on any stream of ``emoji_mentions``."""
+    """The job on any stream with ``text`` and ``created_at``; null ``hashtags`` leave a row out."""
     home.pin("ranking", kind="sliding", window_seconds=options.window_seconds, slide=options.slide)
-    # Windows are due when their last pane closes. So that this also happens in a silence, each
-    # tick puts a row without a key into the last pane that it closes.
-    placeholders = home.ticks().withColumn("arrived_at", plus_seconds("arrived_at", -options.slide))
-    rows = mentions.unionByName(placeholders, allowMissingColumns=True)
-    closed_panes = (
-        home.with_clock(rows, options.watermark_seconds)
-        .groupBy(F.window("arrived_at", f"{options.slide} seconds"), *KEY)
-        .agg(first_count())
-        .select(F.col("window.end").alias("pane_end"), *KEY, "count_smiles")
-    )
-    publish = partial(_publish_due_windows, home, options)
-    return home.start_batches("sliding", closed_panes, publish, options.poll_seconds)
+    summarize, publish = partial(_panes, id_column, hashtags), partial(_publish, home, options)
+    memory = options.window_seconds - options.slide
+    plan = SpanPlan("sliding", options.slide, _PANE, summarize, publish, memory)
+    return start_spans(records, home, plan, options.watermark_seconds, options.poll_seconds)
 
 
 def read_sliding_results(home: JobHome) -> DataFrame:
@@ -70,9 +72,9 @@ def read_sliding_results(home: JobHome) -> DataFrame:
     return home.log("results", RESULT).read()
 
 
-def waiting_panes(home: JobHome) -> StoredTable:
-    """The closed panes that still lie in a window to come."""
-    return StoredTable(home.spark, home.path("panes"), _PANE)
+def waiting_panes(home: JobHome) -> SegmentedTable:
+    """The panes that the job still keeps for windows to come."""
+    return stored_spans(home, "sliding", _PANE)
 
 
 def window_job_stream(
@@ -92,40 +94,57 @@ def window_job_defaults(spark: SparkSession, data_dir: str, folder: str | None =
     return window_job_stream(spark, data_dir, folder, WindowOptions()).drop("line")
 
 
-def window_job_restart(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
+def window_job_restart(
+    spark: SparkSession, data_dir: str, folder: str | None = None, instalments: int = 2
+) -> DataFrame:
     """The sliding job with windows of 300 seconds, restarted for each instalment of the history."""
     options = WindowOptions(trigger_seconds=150, window_seconds=300)
-    home = JobHome.scratch(spark)
-    history = read_statuses(spark, data_dir).select(
-        "status_id", "arrived_at", "created_at", "lang", "text", "entities"
-    )
-    for statuses in home.replay(history, instalments):
+    home = JobHome.for_instalments(spark, folder)
+    columns = ["status_id", "arrived_at", "created_at", "lang", "text", "entities"]
+    for statuses in home.instalments(data_dir, "statuses", columns, instalments):
         start_sliding_job(statuses, home, options).awaitTermination()
     return read_sliding_results(home).drop("line")
 
 
-def _publish_due_windows(
-    home: JobHome, options: WindowOptions, closed_panes: DataFrame, batch_id: int
-) -> None:
-    waiting = waiting_panes(home)
-    if waiting.has_batch(batch_id):
+def _panes(id_column: str, hashtags: Column, records: DataFrame) -> DataFrame:
+    """The first mention of each key in each pane. Records without any leave a row without a key."""
+    listed = records.withColumn("hashtags", F.when(contains_any(SMILE_EMOJI), hashtags))
+    has_keys = F.size("hashtags") > 0
+    mentions = listed.select(
+        "span_end",
+        "arrived_at",
+        "hashtags",
+        F.col(id_column).alias("row_id"),
+        F.when(has_keys, hour_start("created_at")).alias("hour_start"),
+        F.when(has_keys, emoji_count()).alias("count_smiles"),
+    ).withColumn("hashtag", F.explode_outer("hashtags"))
+    return per_span(mentions, KEY, first_mention())
+
+
+def _publish(home: JobHome, options: WindowOptions, summaries: DataFrame, period: Period) -> None:
+    pane_end = F.unix_seconds("span_end")
+    in_due_window = pane_end.between(
+        period.after + options.slide - options.window_seconds + 1, period.until
+    )
+    panes = summaries.where(in_due_window & F.col("hashtag").isNotNull()).select(
+        F.col("span_end").alias("pane_end"), *KEY, "first", "first.count_smiles"
+    )
+    if panes.isEmpty():
         return
-    pane_end = F.unix_seconds("pane_end")
-    due_until = closed_panes.agg(F.max(pane_end)).first()[0]
-    panes = closed_panes.where(F.col("hashtag").isNotNull()).unionByName(waiting.read())
-    if not panes.isEmpty():
-        windows = SlidingWindows(options.window_seconds, options.slide)
-        published_until = waiting.notes.get("published_until")
-        ranked = windows.top_per_window(panes, options.top_n, published_until, due_until)
-        labelled = ranked.select("*", key_label())
-        rows = labelled.select("*", result_line("hour_hashtag", "count_smiles"))
-        results = home.log("results", RESULT).append(rows, batch_id)
-        home.log("lines", LINE, "text").append(_with_headers(results), batch_id)
-        _log_latest(results)
-    next_window_start = due_until + options.slide - options.window_seconds
-    waiting.replace(
-        panes.where(pane_end > next_window_start), batch_id=batch_id, published_until=due_until
+    windows = SlidingWindows(options.window_seconds, options.slide, within_pane=["first"])
+    ranked = windows.top_per_window(panes, options.top_n, period.after, period.until)
+    rows = ranked.select("*", key_label()).select("*", result_line("hour_hashtag", "count_smiles"))
+    results = home.log("results", RESULT).append(rows, period.number)
+    home.log("lines", LINE, "text").append(_with_headers(results), period.number)
+    entries = results.groupBy(F.col("window_end").alias("due_at")).agg(
+        F.lit("window").alias("job"),
+        F.count("*").alias("results"),
+        F.format_string(_RUN_LOG_MESSAGE, F.count("*")).alias("message"),
     )
+    home.run_log().append(entries, period.number)
+    if log.isEnabledFor(logging.INFO):
+        for row in _with_headers(results).toLocalIterator():
+            log.info("%s", row.line)
 
 
 def _with_headers(results: DataFrame) -> DataFrame:
@@ -136,10 +155,3 @@ def _with_headers(results: DataFrame) -> DataFrame:
         .repartitionByRange("window_end")
         .sortWithinPartitions("window_end", "place")
     )
-
-
-def _log_latest(results: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        latest = results.where(F.col("window_end") == results.agg(F.max("window_end")).scalar())
-        for row in _with_headers(latest).collect():
-            log.info("%s", row.line)

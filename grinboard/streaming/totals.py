@@ -1,16 +1,17 @@
 """A serving table of smiles per creation hour and hashtag, which late statuses revise."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grinboard.functions.time import hour_start, utc_day
-from grinboard.operators.deliveries import per_hashtag, tagged_statuses
+from grinboard.functions.hashtags import distinct_hashtags, listed_hashtags
+from grinboard.functions.smiles import emoticon_count
+from grinboard.functions.time import hour_start
+from grinboard.operators.deliveries import delivery_summaries, per_hashtag
 from grinboard.options import DEFAULT_TRIGGER_SECONDS
 from grinboard.schemas import LONG, STRING, TIMESTAMP, record
-from grinboard.sinks.stored_table import StoredTable
-from grinboard.sources.tables import read_statuses
 from grinboard.streaming.home import JobHome
+from grinboard.streaming.revisions import StatusTotals
 
 TOTAL = record(
     hour_start=TIMESTAMP,
@@ -23,51 +24,54 @@ TOTAL = record(
 )
 
 
-def totals_table(home: JobHome) -> StoredTable:
-    """The serving table, in one shard per day of creation."""
-    day = F.unix_date(utc_day("hour_start"))
-    return StoredTable(home.spark, home.path("hourly_totals"), TOTAL, shard=day)
-
-
 def start_hourly_totals(
     statuses: DataFrame, home: JobHome, trigger_seconds: int = DEFAULT_TRIGGER_SECONDS
 ) -> StreamingQuery:
     """Start or resume adding each micro-batch's new statuses to the serving table."""
-    new_statuses = tagged_statuses(statuses, hour_start("created_at").alias("hour_start"))
+    summaries = delivery_summaries(
+        statuses,
+        hour_start("created_at").alias("hour_start"),
+        distinct_hashtags().alias("hashtags"),
+        emoticon_count().alias("smiles"),
+        where=F.size(listed_hashtags()) > 0,
+    )
+    return _serving_table().start(summaries, home, trigger_seconds)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table = totals_table(home)
-        if table.has_batch(batch_id):
-            return
-        additions = per_hashtag(batch).select(
-            "hour_start",
-            "hashtag",
-            F.lit(1).alias("statuses"),
-            (F.col("smiles") > 0).cast("int").alias("smiling"),
-            "smiles",
-            F.col("smiles").alias("peak_smiles"),
-            F.col("arrived_at").alias("updated_at"),
-        )
-        table.upsert(additions, _add_up, batch_id=batch_id)
 
-    return home.start_batches("hourly_totals", new_statuses, upsert, trigger_seconds, "update")
+def read_hourly_totals(home: JobHome) -> DataFrame:
+    """The serving table."""
+    return _serving_table().read(home)
 
 
 def hourly_totals_upsert_stream(
-    spark: SparkSession, data_dir: str, instalments: int = 3
+    spark: SparkSession, data_dir: str, folder: str | None = None, instalments: int = 3
 ) -> DataFrame:
     """The serving table of smiles per hour and hashtag, revised after each batch of statuses."""
-    home = JobHome.scratch(spark)
-    history = read_statuses(spark, data_dir).select(
-        "status_id", "arrived_at", "created_at", "text", "entities"
-    )
-    for statuses in home.replay(history, instalments):
+    home = JobHome.for_instalments(spark, folder)
+    columns = ["status_id", "arrived_at", "created_at", "text", "entities"]
+    for statuses in home.instalments(data_dir, "statuses", columns, instalments):
         start_hourly_totals(statuses, home).awaitTermination()
-    return totals_table(home).read()
+    return read_hourly_totals(home)
+
 
+def _serving_table() -> StatusTotals:
+    return StatusTotals("hourly_totals", ["hour_start", "hashtag"], TOTAL, _shares, _sums)
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("hour_start", "hashtag").agg(
+
+def _shares(statuses: DataFrame) -> DataFrame:
+    return per_hashtag(statuses).select(
+        "hour_start",
+        "hashtag",
+        F.lit(1).alias("statuses"),
+        (F.col("smiles") > 0).cast("int").alias("smiling"),
+        "smiles",
+        F.col("smiles").alias("peak_smiles"),
+        F.col("arrived_at").alias("updated_at"),
+    )
+
+
+def _sums(_clock: int) -> list[Column]:
+    return [
         *(F.sum(name).alias(name) for name in ("statuses", "smiling", "smiles")),
         *(F.max(name).alias(name) for name in ("peak_smiles", "updated_at")),
-    )
+    ]

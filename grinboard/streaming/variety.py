@@ -1,19 +1,31 @@
 """How many different hashtags and authors compete in each sliding window, estimated."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BinaryType
 
 from grinboard.functions.hashtags import listed_hashtags
 from grinboard.functions.sketches import distinct_sketch, union_estimate
 from grinboard.functions.time import HOUR
+from grinboard.operators.panes import SlidingWindows
 from grinboard.options import WindowOptions
 from grinboard.plans.rankings.sliding import is_english
 from grinboard.schemas import LONG, TIMESTAMP, record
 from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.home import JobHome
+from grinboard.streaming.spans import Period, SpanPlan, per_span, start_spans
 
 VARIETY = record(window_end=TIMESTAMP, deliveries=LONG, hashtags=LONG, authors=LONG)
+_PANE = record(
+    span_end=TIMESTAMP,
+    last_at=TIMESTAMP,
+    deliveries=LONG,
+    hashtags=BinaryType(),
+    authors=BinaryType(),
+)
 
 
 def start_window_variety(
@@ -24,36 +36,15 @@ def start_window_variety(
     Rows are sketched once per pane, and only the sketches are merged into the windows.
     """
     home.pin("variety", window_seconds=options.window_seconds, slide=options.slide)
-    uses = statuses.where(is_english()).select(
-        "arrived_at",
-        "author_id",
-        F.posexplode_outer(listed_hashtags()).alias("position", "hashtag"),
-    )
-    opens_delivery = F.col("author_id").isNotNull() & (F.coalesce("position", F.lit(0)) == 0)
-    window, slide = f"{options.window_seconds} seconds", f"{options.slide} seconds"
-    variety = (
-        home.with_clock(uses, options.watermark_seconds)
-        .groupBy(F.window("arrived_at", slide))
-        .agg(
-            F.count_if(opens_delivery).alias("deliveries"),
-            distinct_sketch("hashtag").alias("hashtags"),
-            distinct_sketch("author_id").alias("authors"),
-        )
-        .groupBy(F.window("window", window, slide))
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            union_estimate("hashtags").alias("hashtags"),
-            union_estimate("authors").alias("authors"),
-        )
-        .where(F.col("deliveries") > 0)
-        .select(F.col("window.end").alias("window_end"), "deliveries", "hashtags", "authors")
-    )
-    return home.start_table("variety", variety, options.poll_seconds)
+    publish, memory = partial(_publish, home, options), options.window_seconds - options.slide
+    plan = SpanPlan("variety", options.slide, _PANE, _sketch_panes, publish, memory)
+    deliveries = statuses.drop("text")
+    return start_spans(deliveries, home, plan, options.watermark_seconds, options.poll_seconds)
 
 
 def read_window_variety(home: JobHome) -> DataFrame:
     """The windows published so far."""
-    return home.read_table("variety", VARIETY)
+    return home.log("variety", VARIETY).read()
 
 
 def approx_window_variety(
@@ -64,3 +55,36 @@ def approx_window_variety(
     home = JobHome.for_run(spark, folder)
     start_window_variety(stream_statuses(spark, data_dir), home, options).awaitTermination()
     return read_window_variety(home)
+
+
+def _sketch_panes(statuses: DataFrame) -> DataFrame:
+    uses = statuses.select(
+        "span_end",
+        "arrived_at",
+        F.when(is_english(), F.col("author_id")).alias("author_id"),
+        F.posexplode_outer(F.when(is_english(), listed_hashtags())).alias("position", "hashtag"),
+    )
+    opens_delivery = F.col("author_id").isNotNull() & (F.coalesce("position", F.lit(0)) == 0)
+    return per_span(
+        uses,
+        [],
+        F.count_if(opens_delivery).alias("deliveries"),
+        distinct_sketch("hashtag").alias("hashtags"),
+        distinct_sketch("author_id").alias("authors"),
+    )
+
+
+def _publish(home: JobHome, options: WindowOptions, panes: DataFrame, period: Period) -> None:
+    windows = SlidingWindows(options.window_seconds, options.slide)
+    variety = (
+        panes.where(F.col("deliveries") > 0)
+        .select("*", windows.each_window_end("span_end"))
+        .where(period.holds("window_end"))
+        .groupBy("window_end")
+        .agg(
+            F.sum("deliveries").alias("deliveries"),
+            union_estimate("hashtags").alias("hashtags"),
+            union_estimate("authors").alias("authors"),
+        )
+    )
+    home.log("variety", VARIETY).append(variety, period.number)

@@ -13,12 +13,10 @@ from grinboard.expected import expected_sql
 from grinboard.options import HourlyOptions
 from grinboard.sinks.batch_log import BatchLog
 from grinboard.sinks.bookmark import Bookmark
-from grinboard.sources.tables import stream_statuses
 from grinboard.streaming.event_time import event_time_window_stream, read_late_statuses
 from grinboard.streaming.home import JobHome
 from grinboard.streaming.redelivery import redelivery_filter_stream, remembered_statuses
 from grinboard.streaming.retractions import retractions_stream
-from grinboard.streaming.totals import start_hourly_totals, totals_table
 from grinboard.streaming.wire import hourly_job_from_feed, read_quarantine
 from tests.support import (
     assert_same_rows,
@@ -35,15 +33,6 @@ from tests.support import (
 TIME_COLUMNS = {"statuses": "arrived_at", "feed_lines": "received_at", "deletions": "noticed_at"}
 
 
-def update_hourly_totals(spark, data_dir, folder):
-    home = JobHome.for_run(spark, folder)
-    start_hourly_totals(stream_statuses(spark, data_dir), home).awaitTermination()
-    return totals_table(home).read()
-
-
-JOBS = {**REPORTS, "hourly_totals_upsert_stream": update_hourly_totals}
-
-
 def land_half(source: str, target: Path, half: int) -> None:
     """Land the earlier or later half of each table. The cut may part rows of the same instant."""
     for name, time_column in TIME_COLUMNS.items():
@@ -79,17 +68,19 @@ def crash_after(write):
 def test_a_stop_and_a_crash_change_nothing(spark, odd_tables, tmp_path, name, last_write):
     data_dir, folder = str(tmp_path), str(tmp_path / "job")
     land_half(odd_tables, tmp_path, 0)
-    JOBS[name](spark, data_dir, folder)
+    REPORTS[name](spark, data_dir, folder)
 
     land_half(odd_tables, tmp_path, 1)
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(*last_write, crash_after(getattr(*last_write)))
-        with pytest.raises(StreamingQueryException, match="simulated crash"):
-            JOBS[name](spark, data_dir, folder)
-    JOBS[name](spark, data_dir, folder)
+        with pytest.raises((StreamingQueryException, OSError), match="simulated crash"):
+            REPORTS[name](spark, data_dir, folder)
+    REPORTS[name](spark, data_dir, folder)
 
     JobHome(spark, folder).close_input()
-    assert_same_rows(JOBS[name](spark, data_dir, folder), run_sql(expected_sql(name), odd_tables))
+    assert_same_rows(
+        REPORTS[name](spark, data_dir, folder), run_sql(expected_sql(name), odd_tables)
+    )
 
 
 @pytest.fixture
@@ -113,11 +104,11 @@ def lost_shuffles(spark):
 @pytest.mark.usefixtures("lost_shuffles", "many_partitions")
 @pytest.mark.parametrize("name", ["copied_text_campaigns", "window_job_stream"])
 def test_lost_shuffle_output_changes_nothing(spark, odd_tables, name):
-    assert_same_rows(JOBS[name](spark, odd_tables), run_sql(expected_sql(name), odd_tables))
+    assert_same_rows(REPORTS[name](spark, odd_tables), run_sql(expected_sql(name), odd_tables))
 
 
 def test_a_job_does_not_resume_the_state_of_a_different_one(spark, empty_tables, tmp_path):
-    hourly, sliding = JOBS["hourly_job_stream"], JOBS["window_job_stream"]
+    hourly, sliding = REPORTS["hourly_job_stream"], REPORTS["window_job_stream"]
     hourly(spark, empty_tables, str(tmp_path), HourlyOptions(top_n=5))
     hourly(spark, empty_tables, str(tmp_path), HourlyOptions(top_n=20))
     with pytest.raises(ValueError, match="holds a job started with"):
@@ -140,7 +131,7 @@ def test_a_status_is_forgotten_an_hour_after_its_last_delivery(spark, tmp_path):
     deliveries = [status(1, 0, "a"), status(2, 0, "b"), status(2, 3000, "b"), status(3, 3601, "c")]
     home = JobHome(spark, str(tmp_path / "job"))
     redelivery_filter_stream(spark, write_tables(tmp_path, statuses=deliveries), home.folder)
-    assert tuples(remembered_statuses(home).read()) == [(2, at(3000)), (3, at(3601))]
+    assert tuples(remembered_statuses(home)) == [(2, at(3000)), (3, at(3601))]
 
 
 def test_statuses_that_miss_a_window_are_set_aside(spark, tmp_path):
