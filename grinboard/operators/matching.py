@@ -1,39 +1,42 @@
 """Finding which rows of a table of literal terms each text contains.
 
-The terms are compiled into an Aho-Corasick automaton, which reads each text once however many
-terms there are; from about twenty terms on that is faster than Spark's ``contains`` for each.
-A table too large to hand to every task is joined with the pieces of the texts instead.
+The terms are compiled into Aho-Corasick automata, each of which reads a text once however many
+terms it has; from about twenty terms on that is faster than Spark's ``contains`` for each. The
+table is cut into shards of bounded size, one automaton and one pass over the texts each.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from grinboard.functions.text import text_digest
+from grinboard.operators.ordering import running_total
 from grinboard.workspace import store
 
-MAX_AUTOMATON_TERMS = 50_000
-MAX_TERM_BYTES = 256
+# A shard holds at most this many bytes of terms, and one term more.
+SHARD_BYTES = 4 << 20
+
+_ROW_BYTES = 32
 
 
 def with_matches(frame: DataFrame, terms: DataFrame, term: str) -> DataFrame:
     """Add ``matches``: the different rows of ``terms`` whose ``term`` is in ``text``, in order.
 
-    Matching is literal and case-sensitive, anywhere in the text. Null and empty terms match
-    nothing, and neither does a null text.
+    Matching is literal and case-sensitive, anywhere in the text, and terms may have any length.
+    Null and empty terms match nothing, and neither does a null text.
     """
-    terms = terms.where(F.col(term) != "").distinct()
-    if_short = F.when(F.octet_length(term) <= MAX_TERM_BYTES, F.col(term))
-    head = terms.withColumn(term, if_short).orderBy(terms.columns).limit(MAX_AUTOMATON_TERMS + 1)
-    rows = head.toArrow()
-    if 0 < rows.num_rows <= MAX_AUTOMATON_TERMS and not rows[term].null_count:
-        return frame.withColumn("matches", _match_by_automaton(rows, term, ArrayType(head.schema)))
-    return _match_by_join(frame, terms, term)
+    first, *others = _shards(terms.where(F.col(term) != ""), term)
+    matched = frame.withColumn("matches", _matches_in(first, term))
+    for shard in others:
+        merged = F.sort_array(F.concat("matches", _matches_in(shard, term)))
+        matched = store(matched).withColumn("matches", merged)
+    return matched
 
 
 def split_matches(matched: DataFrame, key: str) -> DataFrame:
@@ -56,46 +59,50 @@ def split_matches(matched: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _match_by_automaton(rows: pa.Table, term: str, result_type: ArrayType) -> Column:
-    structs = rows.to_struct_array().combine_chunks()
-    row_numbers = defaultdict(list)
-    for number, literal in enumerate(rows[term].to_pylist()):
-        row_numbers[literal].append(number)
+def _shards(terms: DataFrame, term: str) -> list[DataFrame]:
+    size = F.octet_length(term) + _ROW_BYTES
+    if (terms.agg(F.sum(size)).first()[0] or 0) <= SHARD_BYTES:
+        return [terms]
+    sized = terms.distinct().withColumn("_size", size)
+    totals = running_total(sized, [], terms.columns, "_size", "_total")
+    numbered = store(totals.withColumn("_shard", F.floor(F.col("_total") / SHARD_BYTES)))
+    numbers = numbered.select("_shard").distinct().collect()
+    return [
+        numbered.where(F.col("_shard") == number).select(terms.columns) for (number,) in numbers
+    ]
+
+
+def _matches_in(shard: DataFrame, term: str) -> Column:
+    order = [(name, "ascending") for name in shard.columns]
+    rows = shard.toArrow().group_by(shard.columns).aggregate([]).select(shard.columns)
+    shared = shard.sparkSession.sparkContext.broadcast(
+        rows.sort_by(order, null_placement="at_start")
+    )
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf(ArrayType(shard.schema))
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        automaton = ahocorasick.Automaton()
-        for literal, numbers in row_numbers.items():
-            automaton.add_word(literal, numbers)
+        rows = shared.value
+        structs = pa.StructArray.from_arrays([c.combine_chunks() for c in rows], fields=rows.schema)
+        numbered = pa.table({"term": rows[term], "row": np.arange(len(rows))})
+        literals, owners = numbered.group_by("term").aggregate([("row", "list")]).columns
+        lengths, owners = pc.utf8_length(literals).to_numpy(), owners.combine_chunks()
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, literal in enumerate(literals.to_pylist()):
+            automaton.add_word(literal, number)
         automaton.make_automaton()
 
-        def find(text: str) -> list[int]:
-            return sorted({number for _, numbers in automaton.iter(text) for number in numbers})
-
         for texts in batches:
-            found = pa.array(map(find, texts.to_pylist()), pa.list_(pa.int32()))
-            yield pa.ListArray.from_arrays(found.offsets, structs.take(found.values))
+            # A batch is read as one string. Hits that begin in the text before are then dropped.
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_py()
+            hits = chain.from_iterable(automaton.iter(joined) if len(rows) else ())
+            last, literal = np.fromiter(hits, np.int64).reshape(-1, 2).T
+            starts = np.append(0, np.cumsum(pc.utf8_length(texts).to_numpy()))
+            text = np.searchsorted(starts, last, "right") - 1
+            found = np.unique((text << 32 | literal)[last + 1 - lengths[literal] >= starts[text]])
+            lists = owners.take(found & 0xFFFFFFFF)
+            text = (found >> 32)[lists.value_parent_indices().to_numpy()]
+            pairs = np.sort(text << 32 | lists.flatten().to_numpy())
+            offsets = np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)
+            yield pa.ListArray.from_arrays(offsets, structs.take(pairs & 0xFFFFFFFF))
 
     return match(F.coalesce(F.make_valid_utf8("text"), F.lit("")))
-
-
-def _match_by_join(frame: DataFrame, terms: DataFrame, term: str) -> DataFrame:
-    """Look up every piece of each different text that is as long as some term."""
-    lengths = terms.select(F.collect_set(F.octet_length(term))).scalar()
-    keyed = frame.withColumn("_digest", text_digest(F.coalesce("text", F.lit(""))))
-    texts = keyed.select("_digest", F.col("text").cast("binary").alias("bytes")).distinct()
-    last_start = F.length("bytes") - F.col("length") + 1
-    pieces = (
-        texts.withColumn("lengths", lengths)
-        .select("_digest", "bytes", F.explode("lengths").alias("length"))
-        .where(last_start >= 1)
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
-        .select("_digest", F.substr("bytes", "start", "length").alias("piece"))
-    )
-    found = (
-        pieces.join(store(terms), F.col("piece") == F.col(term).cast("binary"))
-        .groupBy("_digest")
-        .agg(F.sort_array(F.collect_set(F.struct(*terms.columns))).alias("matches"))
-    )
-    matches = F.coalesce("matches", F.array()).alias("matches")
-    return keyed.join(store(found), "_digest", "left").select(*frame.columns, matches)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grinboard.operators.ordering import number_rows
@@ -16,6 +16,11 @@ def highest(score: str, *tie_breakers: str) -> list[Column]:
     return [F.desc(score), *(F.asc_nulls_last(name) for name in tie_breakers)]
 
 
+def longest_early_cut(spark: SparkSession) -> int:
+    """The longest top list that Spark cuts inside each task, before the shuffle."""
+    return int(spark.conf.get(_GROUP_LIMIT_SETTING))
+
+
 def top_rows(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column], top_n: int
 ) -> DataFrame:
@@ -26,7 +31,7 @@ def top_rows(
     across tasks instead.
     """
     require_at_least(1, top_n=top_n)
-    if top_n <= int(frame.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    if top_n <= longest_early_cut(frame.sparkSession):
         place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
         return frame.withColumn("place", place).where(F.col("place") <= top_n)
     numbered = number_rows(frame, by, order).where(F.col("place") <= top_n)

@@ -1,12 +1,13 @@
 """Running all configured jobs of a kind over the same statuses, in one pass.
 
 ``job_settings`` holds each job's options as they were typed and ``track_terms`` the terms it
-follows. The options travel with the rows as columns, so the statuses are read once however many
-jobs there are.
+follows. The options travel with the rows as columns, so the work is shared however many jobs there
+are. Only jobs with very long lists, which Spark cannot cut before a shuffle, are ranked apart.
 """
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from grinboard.functions.smiles import EMOTICON, SMILE_EMOJI, contains_any
 from grinboard.functions.time import plus_seconds, span_end
 from grinboard.operators.matching import with_matches
 from grinboard.operators.panes import SlidingWindows, key_label
+from grinboard.operators.ranking import longest_early_cut
 from grinboard.options import DEFAULT_TOP_N, DEFAULT_TRIGGER_SECONDS, DEFAULT_WINDOW_SECONDS
 from grinboard.plans.rankings.hourly import is_recent, rank_mentions, smile_mentions
 from grinboard.plans.rankings.sliding import english_mentions, is_english
@@ -63,22 +65,30 @@ def refused_jobs(jobs: DataFrame) -> DataFrame:
 
 def rank_for_hourly_jobs(statuses: DataFrame, jobs: DataFrame, terms: DataFrame) -> DataFrame:
     """Each valid job's hourly ranking of each of its batches."""
-    routed = _route(statuses.where(contains_any([EMOTICON])), jobs, terms)
-    batched = routed.withColumn("batch_end", span_end("arrived_at", F.col("trigger_seconds")))
-    by = ["job_id", "top_n", "batch_end"]
-    mentions = smile_mentions(batched.where(is_recent(F.col("batch_end"))), listed_hashtags(), *by)
-    return _cut_to_own_length(rank_mentions(mentions, _longest_list(jobs), by))
+
+    def rank(alike: DataFrame, top_n: int) -> DataFrame:
+        routed = _route(statuses.where(contains_any([EMOTICON])), alike, terms)
+        mentions = smile_mentions(routed, listed_hashtags(), "jobs", "arrived_at", "created_at")
+        batch_end = span_end("arrived_at", F.col("trigger_seconds"))
+        recent = _per_job(mentions).withColumn("batch_end", batch_end).where(is_recent(batch_end))
+        return rank_mentions(recent, top_n, ["job_id", "top_n", "batch_end"])
+
+    return _cut_to_own_lengths(rank, jobs)
 
 
 def rank_for_window_jobs(statuses: DataFrame, jobs: DataFrame, terms: DataFrame) -> DataFrame:
     """Each valid job's ranking of each of its windows, without statuses later than it allows."""
-    routed = _route(statuses.where(is_english() & contains_any(SMILE_EMOJI)), jobs, terms)
     wait = F.col("watermark_seconds")
     in_time = wait.isNull() | (F.col("arrived_at") <= plus_seconds("created_at", wait))
     by = ["job_id", "top_n", "window_seconds", "slide_seconds"]
     windows = SlidingWindows(F.col("window_seconds"), F.col("slide_seconds"), by)
-    panes = windows.first_per_pane(english_mentions(routed.where(in_time), *by))
-    ranked = _cut_to_own_length(windows.top_per_window(panes, _longest_list(jobs)))
+
+    def rank(alike: DataFrame, top_n: int) -> DataFrame:
+        routed = _route(statuses.where(is_english() & contains_any(SMILE_EMOJI)), alike, terms)
+        mentions = _per_job(english_mentions(routed, "jobs", "created_at")).where(in_time)
+        return windows.top_per_window(windows.first_per_pane(mentions), top_n)
+
+    ranked = _cut_to_own_lengths(rank, jobs)
     return ranked.select("job_id", "window_end", "place", key_label(), "count_smiles")
 
 
@@ -88,15 +98,18 @@ def run_jobs(
     jobs: DataFrame,
     terms: DataFrame,
     folder: str,
+    save_mode: str = "error",
 ) -> DataFrame:
     """Write the refusals to ``folder/refused`` and each job's results below ``folder/results``."""
-    for refusal in write_table(refused_jobs(jobs), f"{folder}/refused").toLocalIterator():
-        log.info("job %d is refused: %s %r %s", *refusal)
-    return write_table(rank(statuses, jobs, terms), f"{folder}/results", folder_per="job_id")
+    refused = write_table(refused_jobs(jobs), f"{folder}/refused", save_mode=save_mode)
+    if log.isEnabledFor(logging.INFO):
+        for refusal in refused.toLocalIterator():
+            log.info("job %d is refused: %s %r %s", *refusal)
+    return write_table(rank(statuses, jobs, terms), f"{folder}/results", "job_id", save_mode)
 
 
 def configured_hourly_jobs(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "error"
 ) -> DataFrame:
     """The results of every valid hourly job, read from the jobs' folders."""
     return run_jobs(
@@ -105,11 +118,12 @@ def configured_hourly_jobs(
         hourly_jobs(read_table(spark, data_dir, "job_settings")),
         read_table(spark, data_dir, "track_terms"),
         folder or scratch_folder(spark, "hourly-jobs"),
+        save_mode,
     )
 
 
 def configured_window_jobs(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "error"
 ) -> DataFrame:
     """The results of every valid sliding job, read from the jobs' folders."""
     return run_jobs(
@@ -118,6 +132,7 @@ def configured_window_jobs(
         window_jobs(read_table(spark, data_dir, "job_settings")),
         read_table(spark, data_dir, "track_terms"),
         folder or scratch_folder(spark, "window-jobs"),
+        save_mode,
     )
 
 
@@ -146,16 +161,24 @@ def _valid(jobs: DataFrame) -> DataFrame:
 
 
 def _route(statuses: DataFrame, jobs: DataFrame, terms: DataFrame) -> DataFrame:
-    """A status with a job's options for each term that they share; rankings ignore repeats."""
-    subscriptions = _valid(jobs).join(terms.select("job_id", "term"), "job_id")
+    """The tagged statuses, each with the options of the ``jobs`` that track a term in it, once."""
+    subscriptions = jobs.join(terms.select("job_id", "term"), "job_id")
     matched = with_matches(statuses.where(F.size(listed_hashtags()) > 0), subscriptions, "term")
-    # With a plain inline, Spark would match the terms a second time to filter out empty lists.
-    return matched.select("*", F.inline_outer("matches")).where(F.col("job_id").isNotNull())
 
+    def is_first_of_job(match: Column, index: Column) -> Column:
+        return ~match.job_id.eqNullSafe(F.get("matches", index - 1).job_id)
+
+    return matched.withColumn("jobs", F.filter("matches", is_first_of_job))
 
-def _longest_list(jobs: DataFrame) -> int:
-    return _valid(jobs).agg(F.max("top_n")).first()[0] or DEFAULT_TOP_N
+
+def _per_job(mentions: DataFrame) -> DataFrame:
+    # With a plain inline, Spark would match the terms a second time to filter out empty lists.
+    return mentions.select("*", F.inline_outer("jobs")).where(F.col("job_id").isNotNull())
 
 
-def _cut_to_own_length(ranked: DataFrame) -> DataFrame:
-    return ranked.where(F.col("place") <= F.col("top_n")).drop("top_n")
+def _cut_to_own_lengths(rank: Callable[[DataFrame, int], DataFrame], jobs: DataFrame) -> DataFrame:
+    jobs = _valid(jobs)
+    is_long = F.col("top_n") > longest_early_cut(jobs.sparkSession)
+    longest = dict(jobs.groupBy(is_long).agg(F.max("top_n")).collect()) or {False: DEFAULT_TOP_N}
+    lists = (rank(jobs.where(is_long == kind), top_n) for kind, top_n in sorted(longest.items()))
+    return reduce(DataFrame.unionByName, lists).where("place <= top_n").drop("top_n")

@@ -6,6 +6,7 @@ Every marker is counted on its own, so ``:))`` also holds one ``:)``.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grinboard.functions.hashtags import listed_hashtags
 from grinboard.functions.smiles import ALL_SMILES, contains_any, occurrences
 from grinboard.functions.time import utc_day
 from grinboard.operators.deliveries import first_arrivals, per_hashtag, tagged_statuses
@@ -27,8 +28,10 @@ def rank_by_marker_sets(
     statuses: DataFrame, markers: DataFrame, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """Per marker set and UTC day, the hashtags with the highest sum of weighted occurrences."""
+    # Untagged deliveries must stay, since one may be a status's first, but are not searched.
+    searched = statuses.withColumn("text", F.when(F.size(listed_hashtags()) > 0, F.col("text")))
     marked = tagged_statuses(
-        with_marker_counts(statuses, markers.select("marker_set", "marker", "weight")),
+        with_marker_counts(searched, markers.select("marker_set", "marker", "weight")),
         utc_day("created_at").alias("created_day"),
         "matches",
         where=F.size("matches") > 0,

@@ -1,4 +1,4 @@
-"""Both ways of matching terms find what Python's ``in`` finds."""
+"""Matching terms finds what Python's ``in`` finds, in one shard or in several."""
 
 from random import Random
 
@@ -11,10 +11,10 @@ from tests.support import frame, records
 PIECES = ("a", "ab", "aba", "B", ".*", "%", "\\", "\0", "\n", "😀", "🙂", "é", "é", "桜")
 
 
-@pytest.fixture(params=["automaton", "join"])
+@pytest.fixture(params=["one shard", "several shards"])
 def method(request, monkeypatch):
-    if request.param == "join":
-        monkeypatch.setattr(matching, "MAX_AUTOMATON_TERMS", 3)
+    if request.param == "several shards":
+        monkeypatch.setattr(matching, "SHARD_BYTES", 400)
 
 
 @pytest.fixture
@@ -53,6 +53,17 @@ def test_a_very_long_term_is_matched_whole(spark):
     assert [len(row["matches"]) for row in matched] == [1, 0]
 
 
+def test_a_hundred_thousand_terms_are_matched(spark):
+    random = Random(3)
+    terms = [
+        (n % 7, "".join(random.choices("abcd", k=random.randint(7, 20)))) for n in range(100_000)
+    ]
+    texts = ["".join(random.choices("abcd", k=200)) for _ in range(20)]
+    matched = records(match(spark, texts, terms).orderBy("number"))
+    found = [[(entry["job"], entry["term"]) for entry in row["matches"]] for row in matched]
+    assert found == [found_in(text, terms) for text in texts]
+
+
 def test_no_terms_match_nothing(spark):
     assert records(match(spark, ["a"], [(1, None)]).select("matches")) == [{"matches": []}]
 
