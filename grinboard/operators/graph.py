@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grinboard.operators.skew import salt_count, salted_in_place, with_each_salt
+from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
 from grinboard.workspace import checkpoint, store
 
 
@@ -24,14 +24,13 @@ def find_roots(links: DataFrame) -> DataFrame:
     finished = []
     while True:
         known = reduce(DataFrame.unionByName, finished, pending)
+        onward = known.toDF("ancestor", "next_ancestor", "next_depth", "next_at_root")
         jumped = store(
-            pending.alias("own")
-            .join(known.alias("next"), F.col("own.ancestor") == F.col("next.node"), "left")
-            .select(
-                "own.node",
-                F.coalesce("next.ancestor", "own.ancestor").alias("ancestor"),
-                (F.col("own.depth") + F.coalesce("next.depth", F.lit(0))).alias("depth"),
-                F.coalesce("next.at_root", F.lit(True)).alias("at_root"),
+            join_salted(pending, onward, ["ancestor"], ["node"], "left").select(
+                "node",
+                F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
+                (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+                F.coalesce("next_at_root", F.lit(True)).alias("at_root"),
             )
         )
         finished.append(jumped.where("at_root"))
@@ -50,17 +49,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = store(edges.select("a", "b"))
     nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    components = nodes.withColumn("component", F.col("node"))
-    edges = edges.where(F.col("a") != F.col("b"))
+    edges, contractions = edges.where(F.col("a") != F.col("b")), []
     while not edges.isEmpty():
         hooks = edges.groupBy(F.greatest("a", "b").alias("node")).agg(
             F.min(F.least("a", "b")).alias("parent")
         )
-        roots = find_roots(hooks)
-        components = _moved_to_roots(components, "component", roots)
-        contracted = _moved_to_roots(_moved_to_roots(edges, "a", roots), "b", roots)
+        contractions.append(roots := find_roots(hooks))
+        half_moved = _moved_to_roots(edges, "a", roots)
+        contracted = _moved_to_roots(half_moved, "b", roots, edges.groupBy("b").count())
         edges = store(contracted.where(F.col("a") != F.col("b")).distinct())
-    return components
+    if not contractions:
+        return nodes.withColumn("component", F.col("node"))
+    # A node is contracted at most once, so all contractions together form one shallow forest.
+    roots = reduce(DataFrame.union, contractions)
+    if len(contractions) > 1:
+        roots = find_roots(roots.withColumnRenamed("root", "parent"))
+    component = F.coalesce("root", "node").alias("component")
+    return nodes.join(roots, "node", "left").select("node", component)
 
 
 def page_rank(
@@ -110,7 +115,9 @@ def _superpose(waves: list[DataFrame], damping: float) -> DataFrame:
     return amounts.groupBy("node").agg(F.sum(weighted).alias("rank"))
 
 
-def _moved_to_roots(frame: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+def _moved_to_roots(
+    frame: DataFrame, column: str, roots: DataFrame, sizes: DataFrame | None = None
+) -> DataFrame:
     moves = roots.select(F.col("node").alias(column), "root")
-    moved = frame.join(moves, column, "left").withColumn(column, F.coalesce("root", column))
-    return moved.select(frame.columns)
+    moved = join_salted(frame, moves, [column], frame.columns, "left", sizes)
+    return moved.withColumn(column, F.coalesce("root", column)).select(frame.columns)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grinboard.operators.ordering import number_rows
+from grinboard.operators.skew import join_salted
 from grinboard.workspace import store
 
 # Sets that share a signature are compared in strips of about this many, each in its own task.
@@ -24,14 +25,35 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int) ->
     """The sets ``a < b`` whose ``similarity`` reaches ``threshold``, and their ``shared`` members.
 
     ``memberships`` holds a ``set`` and a ``member`` per row. Sets with fewer than ``min_size``
-    different members are left out.
+    different members are left out. Equal sets, told by two sums of 64-bit hashes, are compared as
+    one and named one by one only in the result.
     """
     if not 0 < threshold <= 1 or threshold * min_size <= 1:
         raise ValueError("similar sets must share two members: raise threshold or min_size")
     memberships = store(memberships.select("set", "member").distinct())
-    sizes = memberships.groupBy("set").agg(F.count("*").alias("size"))
-    sized = store(memberships.join(store(sizes.where(F.col("size") >= min_size)), "set"))
+    sums = (F.sum(F.xxhash64("member", F.lit(seed)).cast("decimal(20, 0)")) for seed in (1, 2))
+    sets = store(
+        memberships.groupBy("set")
+        .agg(F.count("*").alias("size"), F.struct(*sums).alias("digest"))
+        .where(F.col("size") >= min_size)
+    )
+    kinds = store(
+        sets.groupBy("size", "digest").agg(F.min("set").alias("kind"), F.count("*").alias("count"))
+    )
+    firsts = kinds.selectExpr("kind AS set", "size")
+    sized = join_salted(memberships, firsts, ["set"], ["member"], sizes=firsts.toDF("set", "count"))
+    alike = kinds.where(F.col("count") > 1).select("kind", "kind", "size", F.lit(1.0))
+    pairs = store(_similar_different_sets(store(sized), threshold, min_size).union(alike))
+
+    names = store(join_salted(sets, kinds, ["size", "digest"], ["set"], sizes=kinds))
+    one = pairs.join(names.selectExpr("kind AS a", "set AS one"), "a")
+    both = join_salted(one, names.selectExpr("kind AS b", "set AS other"), ["b"], ["one"])
+    return both.where("a <> b OR one < other").selectExpr(
+        "least(one, other) AS a", "greatest(one, other) AS b", "shared", "similarity"
+    )
+
 
+def _similar_different_sets(sized: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     candidates = _candidates(_signatures(sized, threshold, min_size), threshold)
     union = F.col("small_size") + F.col("large_size") - F.col("shared")
     return (

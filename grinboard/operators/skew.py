@@ -36,9 +36,12 @@ def join_salted(
 ) -> DataFrame:
     """An inner or left join that spreads the ``rows`` of a hot key by the columns ``spread_by``.
 
+    Values that Spark knows to be under its threshold for broadcasts need no salt. Otherwise
     ``sizes`` may give the ``count`` of rows per key where it is known already. Only the hashes of
     the hottest keys are broadcast, under 2 MB; any other key holds less than 0.001% of the rows.
     """
+    if _will_be_broadcast(values):
+        return rows.join(values, [*on], how)
     sizes = rows.groupBy(*on).count() if sizes is None else sizes
     key = F.xxhash64(*on)
     hot = F.broadcast(
@@ -77,3 +80,9 @@ def salted_in_place(rows: DataFrame, key: str, spread_by: str) -> Iterator[DataF
         yield salted
     finally:
         salted.unpersist()
+
+
+def _will_be_broadcast(frame: DataFrame) -> bool:
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(estimate)) <= threshold

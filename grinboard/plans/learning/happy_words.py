@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from grinboard.functions.smiles import ALL_SMILES, contains_any
 from grinboard.functions.text import words
+from grinboard.operators.skew import join_salted
 from grinboard.plans.learning.holdout import TRAINING_END, past_and_new
 from grinboard.plans.rankings.sliding import is_english
 from grinboard.sources.tables import read_statuses
@@ -46,9 +47,9 @@ class WordModel:
     def score(self, statuses: DataFrame, *keep: str) -> DataFrame:
         """Per ``status_id`` the chance of a smile, as ``score``, judged by its ``words`` alone."""
         log_odds = F.coalesce(F.sum("shift"), F.lit(0.0)) + self.base_log_odds
+        uses = statuses.select("status_id", *keep, F.explode_outer("words").alias("word"))
         return (
-            statuses.select("status_id", *keep, F.explode_outer("words").alias("word"))
-            .join(self.shifts, "word", "left")
+            join_salted(uses, self.shifts, ["word"], ["status_id"], "left")
             .groupBy("status_id", *keep)
             .agg((1 / (1 + F.exp(-log_odds))).alias("score"))
         )

@@ -10,12 +10,13 @@ from grinboard.functions.smiles import emoticon_count
 from grinboard.functions.text import without_tokens_holding, words
 from grinboard.operators.deliveries import per_hashtag
 from grinboard.operators.ranking import highest, top_rows
+from grinboard.operators.skew import join_salted
 from grinboard.plans.learning.holdout import TRAINING_END, past_and_new
 from grinboard.plans.rankings.sliding import is_english
 from grinboard.sources.tables import read_statuses
 from grinboard.workspace import store
 
-# A word that every status is taken to hold. Its rules name the most used hashtags.
+# The word of the rules that apply to every status. They name the most used hashtags.
 _ANY_STATUS = ""
 
 
@@ -54,9 +55,13 @@ def learn_rules(
 
 def suggest(statuses: DataFrame, rules: DataFrame, count: int) -> DataFrame:
     """Per ``status_id``, the ``count`` hashtags with the most confidence from its ``words``."""
+    uses = statuses.select("status_id", F.explode("words").alias("word"))
+    for_all = rules.where(F.col("word") == _ANY_STATUS)
+    fallbacks = for_all.agg(F.collect_list(F.struct("hashtag", "confidence"))).scalar()
     votes = (
-        statuses.select("status_id", F.explode(F.array_append("words", _ANY_STATUS)).alias("word"))
-        .join(rules, "word")
+        join_salted(uses, rules, ["word"], ["status_id"])
+        .drop("word")
+        .union(statuses.withColumn("all", fallbacks).select("status_id", F.inline("all")))
         .groupBy("status_id", "hashtag")
         .agg(F.sum("confidence").alias("support"))
     )
