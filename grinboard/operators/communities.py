@@ -4,83 +4,105 @@ Modularity credits a link only for exceeding what the degrees of its ends would
 A hub that touches everything therefore does not pull everything into one community.
 """
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
 from grinboard.workspace import store
 
 
-def find_communities(
-    edges: DataFrame, sweeps: int = 4, max_levels: int = 8, min_gain: float = 0.05
-) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """For undirected edges ``a``-``b`` with a ``weight``, each ``node`` with its ``community``.
 
-    At each level the nodes move between communities for ``sweeps`` steps, and the communities
-    then become the nodes of the next level, until modularity rises by less than ``min_gain``.
-    At the end each node gets one more chance to leave the community that it was merged into.
+    The nodes move between communities until all moves together would raise modularity by less than
+    ``tolerance``. The communities then become the nodes of the next level, until a level has
+    nothing to gain. At the end the nodes may leave the communities that they were merged into.
     """
+    if tolerance <= 0:
+        raise ValueError(f"tolerance must be positive, got {tolerance}")
     both_ways = F.arrays_zip(F.array("a", "b").alias("node"), F.array("b", "a").alias("neighbour"))
     all_arcs = arcs = _bundled(edges.select(F.inline(both_ways), "weight"))
-    total = arcs.agg(F.sum("weight")).first()[0] or 1
-    membership, modularity = _each_alone(arcs), float("-inf")
-    for _ in range(max_levels):
-        labels = _move_nodes(arcs, _each_alone(arcs), total, sweeps)
-        membership = _relabelled(membership, "community", labels)
-        arcs = _bundled(_relabelled(_relabelled(arcs, "node", labels), "neighbour", labels))
-        previous, modularity = modularity, _modularity(arcs, total)
-        if modularity - previous < min_gain:
-            break
-    return _move_nodes(all_arcs, membership, total, sweeps=2).select("node", "community")
+    total = arcs.agg(F.sum("weight")).first()[0]
+    membership = nodes = _each_alone(arcs)
+    if not total:
+        return membership.select("node", "community")
+    while (labels := _move_nodes(arcs, nodes, total, tolerance)) is not nodes:
+        membership = store(_relabelled(membership, "community", "node", labels))
+        half_moved = store(_relabelled(arcs, "node", "neighbour", labels))
+        arcs = _bundled(_relabelled(half_moved, "neighbour", "node", labels))
+        nodes = _each_alone(arcs)
+    return _move_nodes(all_arcs, membership, total, tolerance).select("node", "community")
 
 
 def _each_alone(arcs: DataFrame) -> DataFrame:
-    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("community", F.col("node"))
-
+    degrees = arcs.groupBy("node").agg(F.sum("weight").alias("degree"), salt_count(F.count("*")))
+    return store(degrees.withColumn("community", F.col("node")))
 
-def _move_nodes(arcs: DataFrame, labels: DataFrame, total: float, sweeps: int) -> DataFrame:
-    labels = store(labels)
-    outward = arcs.where(F.col("node") != F.col("neighbour"))
-    links = store(outward.join(labels.select("node", "degree"), "node"))
-    for sweep in range(sweeps):
-        labels = store(_sweep(links, labels, total, sweep))
-    return labels
 
+def _move_nodes(arcs: DataFrame, labels: DataFrame, total: float, tolerance: float) -> DataFrame:
+    """Better ``labels``, or the very same ones if too little is to be gained.
 
-def _sweep(links: DataFrame, labels: DataFrame, total: float, sweep: int) -> DataFrame:
-    """Let half of the nodes join the community that raises modularity most.
-
-    If all moved at once, neighbours would keep trading places.
+    Only one node in ``turns`` may move at a time, or neighbours would keep trading places. Whenever
+    the moves of a sweep cancel each other out, fewer get a turn.
     """
-    may_move = F.pmod(F.xxhash64("node", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    volumes = store(labels.groupBy("community").agg(F.sum("degree").alias("volume")))
-    placed = labels.join(volumes, "community")
-    neighbours = placed.select(F.col("node").alias("neighbour"), "community", "volume")
-    offers = links.where(may_move).join(neighbours, "neighbour").withColumn("is_own", F.lit(False))
-    staying = placed.withColumns({"weight": F.lit(0), "is_own": F.lit(True)})
-    others = F.col("volume") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - F.col("degree") * (others / total)
-    return (
-        offers.drop("neighbour")
-        .unionByName(staying)
+    outward = arcs.where(F.col("node") != F.col("neighbour"))
+    ends = labels.select(F.col("node").alias("neighbour"), F.col("degree").alias("own_degree"))
+    sized = join_salted(outward, labels.select("node", "salts"), ["node"], ["neighbour"])
+    sized = join_salted(
+        sized, ends, ["neighbour"], ["node"], sizes=arcs.groupBy("neighbour").count()
+    )
+    turns, reached = 2, float("-inf")
+    with salted_in_place(sized, "node", spread_by="neighbour") as links:
+        for sweep in count():
+            has_turn = F.pmod(F.xxhash64("node", F.lit(sweep // turns)), turns) == sweep % turns
+            moved, modularity, possible_gain = _sweep(links, labels, total, has_turn)
+            if possible_gain < tolerance:
+                return moved if sweep else labels
+            turns += modularity < reached
+            labels, reached = moved, modularity
+
+
+def _sweep(
+    links: DataFrame, labels: DataFrame, total: float, has_turn: Column
+) -> tuple[DataFrame, float, float]:
+    """The next labels, the present modularity up to a constant, and what all moves would gain."""
+    volumes = labels.groupBy("community").agg(
+        F.sum("degree").alias("volume"), F.count("*").alias("count")
+    )
+    placed = store(join_salted(labels, volumes, ["community"], ["node"], sizes=volumes))
+    offers = links.join(with_each_salt(placed), ["node", "salt"]).selectExpr(
+        "neighbour AS node", "own_degree AS degree", "community", "volume", "weight"
+    )
+    # Only a node's own community comes with its salts.
+    is_own = F.col("salts").isNotNull()
+    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    worth = (F.col("weight") - F.col("degree") * (others / total)) / total
+    measures = Observation()
+    moved = store(
+        offers.unionByName(placed.drop("count").withColumn("weight", F.lit(0)), True)
         .groupBy("node", "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+        .agg(F.sum("weight").alias("weight"), F.max("salts").alias("salts"))
+        .withColumn("option", F.struct(worth.alias("worth"), is_own, "community"))
         .groupBy("node", "degree")
-        .agg(F.max(F.struct(gain, "is_own", "community"))["community"].alias("community"))
+        .agg(
+            F.max("salts").alias("salts"),
+            F.max("option").alias("best"),
+            F.max(F.when(is_own, F.col("option"))).alias("own"),
+        )
+        .observe(measures, F.sum("own.worth").alias("own"), F.sum("best.worth").alias("best"))
+        .withColumn("chosen", F.when(has_turn, F.col("best")).otherwise(F.col("own")))
+        .select("node", "degree", "salts", "chosen.community")
     )
+    return moved, measures.get["own"], 2 * (measures.get["best"] - measures.get["own"])
 
 
 def _bundled(arcs: DataFrame) -> DataFrame:
     return store(arcs.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight")))
 
 
-def _relabelled(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabelled(frame: DataFrame, column: str, spread_by: str, labels: DataFrame) -> DataFrame:
     moves = labels.select(F.col("node").alias(column), F.col("community").alias("label"))
-    return frame.join(moves, column).withColumn(column, F.col("label")).select(frame.columns)
-
-
-def _modularity(contracted_arcs: DataFrame, total: float) -> float:
-    inside = F.when(F.col("node") == F.col("neighbour"), F.col("weight")).otherwise(0)
-    part = F.sum(inside) / total - F.pow(F.sum("weight") / total, 2)
-    parts = contracted_arcs.groupBy("node").agg(part.alias("part"))
-    return parts.agg(F.sum("part")).first()[0] or 0.0
+    moved = join_salted(frame, moves, [column], [spread_by])
+    return moved.withColumn(column, F.col("label")).select(frame.columns)

@@ -27,6 +27,11 @@ def hashtag_sets(statuses: DataFrame) -> DataFrame:
     )
 
 
+def all_pairs(sets: DataFrame, strip_size: int = NARROW_SET_SIZE) -> DataFrame:
+    """The hashtags ``a < b`` that share any status, and the number of those as ``together``."""
+    return _totals(_pairs(_in_strips(sets.where(F.size("hashtags") > 1), "set_id", strip_size)))
+
+
 def recurring_pairs(sets: DataFrame, narrow_set_size: int = NARROW_SET_SIZE) -> DataFrame:
     """The hashtags ``a < b`` that share two or more statuses, and that number as ``together``."""
     is_wide = F.size("hashtags") > narrow_set_size
@@ -43,8 +48,12 @@ def recurring_pairs(sets: DataFrame, narrow_set_size: int = NARROW_SET_SIZE) ->
     # statuses that way, so one that recurs is still found, and the loss is then looked up.
     single = members.where(F.col("statuses") == 1).drop("statuses")
     skipped = store(single.groupBy("hashtag").agg(F.max("set").alias("set")))
-    taking_part = members.join(skipped, ["set", "hashtag"], "left_anti")
-    totals = _totals(pairs.unionByName(_pairs(_in_strips(taking_part, narrow_set_size))))
+    taking_part = (
+        members.join(skipped, ["set", "hashtag"], "left_anti")
+        .groupBy("set", "statuses")
+        .agg(F.sort_array(F.collect_list("hashtag")).alias("hashtags"))
+    )
+    totals = _totals(pairs.unionByName(_pairs(_in_strips(taking_part, "set", narrow_set_size))))
     return _with_skipped_sets(totals, skipped, single).where(F.col("together") >= 2)
 
 
@@ -59,15 +68,14 @@ def _totals(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("statuses").alias("together"))
 
 
-def _in_strips(members: DataFrame, strip_size: int) -> DataFrame:
+def _in_strips(sets: DataFrame, key: str, strip_size: int) -> DataFrame:
     rest = F.slice("hashtags", F.col("start"), F.size("hashtags"))
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = F.sequence(F.lit(1), F.size("hashtags"), F.lit(strip_size))
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        members.groupBy("set", "statuses")
-        .agg(F.sort_array(F.collect_list("hashtag")).alias("hashtags"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("hashtags"), F.lit(strip_size))))
+        sets.withColumn("start", F.explode(starts))
         .withColumn("hashtags", rest)
-        .repartition(tasks, "set", "start")
+        .repartition(tasks, key, "start")
         .withColumn("firsts", F.slice("hashtags", 1, strip_size))
     )
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grinboard.operators.communities import find_communities
-from grinboard.operators.cooccurrence import hashtag_sets, recurring_pairs
+from grinboard.operators.cooccurrence import all_pairs, hashtag_sets, recurring_pairs
 from grinboard.operators.deliveries import per_hashtag, smiling_statuses, tagged_statuses
 from grinboard.operators.graph import connected_components
 from grinboard.operators.ordering import number_rows
 from grinboard.operators.ranking import highest, top_rows
-from grinboard.operators.skew import salt_count, salted_in_place, with_each_salt
+from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
 from grinboard.sources.tables import read_statuses
 from grinboard.workspace import checkpoint, store
 
@@ -126,20 +126,12 @@ def hashtag_mood_spreading(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_communities(statuses: DataFrame) -> DataFrame:
     """Each hashtag that ever has company, in its densely knit community; the happiest come first.
 
-    A status links its hashtags only to the rarest of them, which says most about its subject, so
-    the graph grows with their number rather than with its square. A community is named after its
-    most used hashtag, and a status counts once for each community that it touches.
+    Any two hashtags are linked as strongly as the number of statuses that carry both. A community
+    is named after its most used hashtag, and a status counts once for each community it touches.
     """
     sets = hashtag_sets(tagged_statuses(statuses))
     usage = store(_usage(sets).withColumn("node", F.xxhash64("hashtag")))
-    rarest = F.first("node").over(Window.partitionBy("set_id").orderBy("statuses", "node"))
-    edges = (
-        per_hashtag(sets.where(F.size("hashtags") > 1))
-        .withColumnRenamed("statuses", "weight")
-        .join(usage, "hashtag")
-        .select(F.col("node").alias("a"), rarest.alias("b"), "weight")
-        .where(F.col("a") != F.col("b"))
-    )
+    edges = all_pairs(sets).selectExpr("xxhash64(a) AS a", "xxhash64(b) AS b", "together AS weight")
     members = store(usage.join(find_communities(edges), "node"))
     described = members.groupBy("community").agg(
         F.min(F.struct(-F.col("statuses"), "hashtag"))["hashtag"].alias("community_tag"),
@@ -174,8 +166,7 @@ def _usage(sets: DataFrame) -> DataFrame:
 def _totals_per(sets: DataFrame, members: DataFrame, group: str) -> DataFrame:
     """The statuses and smiles of each group of ``members``, a status counting once per group."""
     return (
-        per_hashtag(sets)
-        .join(members.select("hashtag", group), "hashtag")
+        join_salted(per_hashtag(sets), members.select("hashtag", group), ["hashtag"], ["set_id"])
         .select(group, "set_id", "statuses", "smiles")
         .distinct()
         .groupBy(group)

@@ -2,7 +2,8 @@
 
 The forecast is a weighted sum of four views of the hashtag's own past: the last hour, the last
 three hours, the last day, and the same time of day on earlier days. All hashtags share the
-weights, which are fitted by least squares.
+weights, which are fitted by least squares. The whole history counts, however long it is. A hashtag
+has rows only for the day after each of its uses, so the work grows with the uses, not with time.
 """
 
 import math
@@ -23,11 +24,7 @@ _PRIOR_WEIGHTS = {"last_hour": 0.2, "last_hours": 0.1, "last_day": 0.3, "time_of
 
 
 def forecast_smiles(
-    statuses: DataFrame,
-    cutoff: datetime,
-    hours_ahead: int = 24,
-    min_smiling: int = 10,
-    history_days: int = 28,
+    statuses: DataFrame, cutoff: datetime, hours_ahead: int = 24, min_smiling: int = 10
 ) -> DataFrame:
     """The ``actual`` count and its ``forecast`` for each of the hours from ``cutoff`` on.
 
@@ -43,21 +40,15 @@ def forecast_smiles(
         .groupBy("hashtag", "hour")
         .agg(F.count("*").alias("actual"), F.min(_hour_number("arrived_at")).alias("seen"))
     )
-    # Hours before the feed began hold a few late statuses only, and would pass for quiet ones.
-    (feed_start,) = counts.where(is_past).agg(F.least(F.min("seen"), F.lit(cutoff_hour - 1))).head()
-    first_hour = max(feed_start, cutoff_hour - history_days * 24)
-    hours = F.sequence(F.lit(first_hour), F.lit(cutoff_hour + hours_ahead - 1).cast("long"))
-    series = (
-        counts.where(is_past)
-        .groupBy("hashtag")
-        .agg(F.sum("actual").alias("total"))
-        .where(F.col("total") >= min_smiling)
-        .select("hashtag", F.explode(hours).alias("hour"))
-        .join(counts.drop("seen"), ["hashtag", "hour"], "left")
-        .na.fill(0)
-    )
-    views = store(_with_views(series))
-    weights = _fit_weights(views.where(is_past & (F.col("hour") >= first_hour + 24)))
+    # The hours before the feed began hold a few late statuses only. Those statuses count, but the
+    # hours must not pass for quiet ones.
+    bulk_start = F.floor(F.percentile("hour", 0.01, F.col("actual")))
+    began = F.least(F.min("seen"), bulk_start, F.lit(cutoff_hour - 1))
+    (first_hour,) = counts.where(is_past).agg(began).head()
+    series = _series(counts.drop("seen"), cutoff_hour, hours_ahead, min_smiling)
+    views = store(_with_views(series, first_hour))
+    is_example = is_past & (F.col("hour") >= first_hour + 24) & (F.col("last_day") > 0)
+    weights = _fit_weights(views.where(is_example))
     forecast = sum(F.col(view) * weight for view, weight in weights.items())
     return views.where(~is_past).select(
         "hashtag",
@@ -78,16 +69,46 @@ def _hour_number(instant: str) -> Column:
     return F.floor(F.unix_seconds(instant) / HOUR)
 
 
-def _with_views(series: DataFrame) -> DataFrame:
+def _series(counts: DataFrame, cutoff_hour: int, hours_ahead: int, min_smiling: int) -> DataFrame:
+    """The established hashtags' counts, with zeros for the day after each and the hours ahead.
+
+    A hashtag has at most one row per hour here, however hot it is.
+    """
+    hour, of_hashtag = F.col("hour"), Window.partitionBy("hashtag")
+    ahead = counts.select("hashtag", F.lit(cutoff_hour).alias("hour"), F.lit(0).alias("actual"))
+    end = F.lit(cutoff_hour + hours_ahead)
+    next_use = F.lead(hour).over(of_hashtag.orderBy(hour))
+    stop = F.least(next_use, F.when(hour < cutoff_hour, hour + 25), end)
+    return (
+        counts.where(hour < end)
+        .union(ahead)
+        .groupBy("hashtag", "hour")
+        .agg(F.sum("actual").alias("actual"))
+        .withColumn("past", F.sum(F.when(hour < cutoff_hour, F.col("actual"))).over(of_hashtag))
+        .withColumn("stop", stop)
+        .where(F.col("past") >= min_smiling)
+        .select("hashtag", "actual", F.posexplode(F.sequence(hour, F.col("stop") - 1)))
+        .selectExpr("hashtag", "col AS hour", "IF(pos = 0, actual, 0) AS actual")
+    )
+
+
+def _with_views(series: DataFrame, first_hour: int) -> DataFrame:
     in_order = Window.partitionBy("hashtag").orderBy("hour")
+    elapsed = F.greatest(F.col("hour") - first_hour, F.lit(1))
+
+    def mean_of_last(hours: int) -> Column:
+        total = F.coalesce(F.sum("actual").over(in_order.rangeBetween(-hours, -1)), F.lit(0))
+        return total / F.least(elapsed, F.lit(hours))
+
+    # The weight of all elapsed hours: that of the whole days, and that of the hours left over.
+    weights = np.cumsum([0, *((1 + math.cos(math.tau * back / 24)) ** 2 for back in range(1, 25))])
+    rest = F.get(F.lit(weights.tolist()), (elapsed % 24).cast("int"))
+    all_hours = F.floor(elapsed / 24) * float(weights[-1]) + rest
     views = {
-        "last_hour": F.avg("actual").over(in_order.rowsBetween(-1, -1)),
-        "last_hours": F.avg("actual").over(in_order.rowsBetween(-3, -1)),
-        "last_day": F.avg("actual").over(in_order.rowsBetween(-24, -1)),
-        "time_of_day": F.try_divide(
-            _sum_near_time_of_day(F.col("actual"), in_order),
-            _sum_near_time_of_day(F.lit(1), in_order),
-        ),
+        "last_hour": mean_of_last(1),
+        "last_hours": mean_of_last(3),
+        "last_day": mean_of_last(24),
+        "time_of_day": F.zeroifnull(_sum_near_time_of_day(F.col("actual"), in_order)) / all_hours,
     }
     return series.withColumns(views)
 

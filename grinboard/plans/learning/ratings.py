@@ -2,9 +2,9 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -20,13 +20,16 @@ from grinboard.workspace import store
 
 LOWEST_RATING, HIGHEST_RATING = -2.0, 2.0
 
-# A model is one vector of this many weights at most, which every task receives.
-MAX_FEATURES = 2**17
+# A solver that has not converged after this many passes over the examples is taken to have failed.
+MAX_PASSES = 5_000
 
 MARKER_WEIGHT = record(
     marker=STRING, statuses=LONG, fitted_weight=DoubleType(), intercept=DoubleType()
 )
 
+# Tokens are hashed into a vector this many times as long as their number, so few share a weight.
+_SLOTS_PER_TOKEN = 8
+
 # Any emoji, and emoticons of the usual builds: eyes, nose and mouth, the reverse, and "^_^".
 _FACES = r"\p{So}|[:;=][-']?[()DP|]|\(:|\^_\^"
 
@@ -38,12 +41,13 @@ def mean_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def fit_ridge(
-    examples: DataFrame, penalty: float, max_passes: int = 100
+    examples: DataFrame, penalty: float, tolerance: float
 ) -> LinearRegressionModel | None:
     """Minimize the squared errors of ``rating`` plus ``penalty`` times the squared weights.
 
     The intercept is free and the ``features`` are not rescaled. There is no model without rows.
-    Up to 4096 features are solved for exactly; more are fitted in ``max_passes`` steps at most.
+    Spark solves small systems directly and larger ones until the loss changes by less than the
+    share ``tolerance``. If it does not get there, this raises ``ArithmeticError``.
     """
     rows, deviation = examples.agg(F.count("*"), F.stddev_pop("rating")).first()
     if not rows:
@@ -53,9 +57,13 @@ def fit_ridge(
         labelCol="rating",
         regParam=penalty * deviation / rows,
         standardization=False,
-        maxIter=max_passes,
+        maxIter=MAX_PASSES,
+        tol=tolerance,
     )
-    return regression.fit(examples)
+    model = regression.fit(examples)
+    if model.summary.totalIterations >= MAX_PASSES:
+        raise ArithmeticError(f"the regression did not converge in {MAX_PASSES} passes")
+    return model
 
 
 def predict_ratings(
@@ -68,12 +76,15 @@ def predict_ratings(
     )
     targets = store(mean_ratings(ratings))
     # Few statuses are rated, so texts are cut into tokens only after the join.
-    examples = _with_features(past.join(targets, "status_id")).select("features", "rating")
-    model = fit_ridge(store(examples), penalty, max_passes=15)
+    examples = store(past.join(targets, "status_id").select(_tokens(), "rating"))
+    tokens = examples.select(F.explode("tokens").alias("token"))
+    slots = _SLOTS_PER_TOKEN * tokens.agg(F.approx_count_distinct("token")).first()[0] + 1
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True)
+    model = fit_ridge(hashing.transform(examples), penalty, tolerance=1e-7)
     if model is None:
         scored = new.withColumn("prediction", F.lit(0.0))
     else:
-        scored = model.transform(_with_features(new))
+        scored = model.transform(hashing.transform(new.select("status_id", _tokens())))
     on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     predictions = scored.select("status_id", on_scale.alias("predicted"))
     return predictions.join(targets, "status_id", "left").select("status_id", "rating", "predicted")
@@ -95,19 +106,18 @@ def fit_marker_weights(
     matched = with_matches(rated, markers.select("marker"), "marker")
     found = F.col("matches.marker").alias("found")
     examples = store(first_arrivals(matched, found, "rating", where=F.col("text").isNotNull()))
-    uses = examples.select(F.explode("found").alias("marker"))
-    usage = uses.groupBy("marker").count().take(MAX_FEATURES + 1)
-    if len(usage) > MAX_FEATURES:
-        raise ValueError(f"cannot fit more than {MAX_FEATURES} markers in one model")
-    if not usage:
+    usage = examples.select(F.explode("found").alias("marker")).groupBy("marker").count()
+    if not (held := usage.count()):
         return empty_frame(statuses.sparkSession, MARKER_WEIGHT)
 
-    held, counts = zip(*sorted(usage))
-    vectorizer = CountVectorizerModel.from_vocabulary(list(held), "found", "features")
-    model = fit_ridge(vectorizer.transform(examples), penalty)
-    weights = zip(held, counts, model.coefficients.toArray().tolist())
-    rows = [(*weight, model.intercept) for weight in weights]
-    return statuses.sparkSession.createDataFrame(rows, MARKER_WEIGHT)
+    numbering = CountVectorizer(inputCol="found", outputCol="features", vocabSize=held)
+    vectorizer = numbering.fit(examples)
+    model = fit_ridge(vectorizer.transform(examples), penalty, tolerance=1e-13)
+    # A marker's weight is what the model adds for a status that holds it alone.
+    alone = model.transform(vectorizer.transform(usage.withColumn("found", F.array("marker"))))
+    intercept = F.lit(model.intercept)
+    weights = alone.select("marker", "count", F.col("prediction") - intercept, intercept)
+    return weights.toDF(*MARKER_WEIGHT.names)
 
 
 def marker_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,15 +129,11 @@ def marker_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_features(statuses: DataFrame) -> DataFrame:
-    """Add ``features``: which words, faces, hashtags and language a status has, hashed."""
-    tokens = F.concat(
+def _tokens() -> Column:
+    """The words, faces, hashtags and language of a status."""
+    return F.concat(
         words(),
         F.regexp_extract_all("text", F.lit(_FACES), 0),
         F.transform("hashtags", lambda hashtag: F.concat(F.lit("#"), hashtag)),
         F.array(F.concat_ws("=", F.lit("lang="), "lang")),
-    )
-    hashing = HashingTF(
-        inputCol="tokens", outputCol="features", numFeatures=MAX_FEATURES, binary=True
-    )
-    return hashing.transform(statuses.withColumn("tokens", tokens))
+    ).alias("tokens")

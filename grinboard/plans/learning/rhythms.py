@@ -23,21 +23,24 @@ def daily_profiles(statuses: DataFrame, min_statuses: int = 10) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_iterations: int = 10) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """k-means on the profiles; ``cluster_id`` counts from 0 in the order of the first hashtags.
 
     It starts from grouping hashtags by their busiest part of the day, not from random centres.
-    The result is thus reproducible, and never worse than that grouping.
+    The result is thus reproducible, and never worse than that grouping. It ends when no hashtag
+    changes its cluster any more.
     """
     require_at_least(1, clusters=clusters)
     profiles = store(profiles)
-    cluster, centres = _busiest_part(clusters), []
+    cluster, seen = _busiest_part(clusters), []
     mean_profile = F.array(*(F.avg(F.col("profile")[hour]) for hour in _HOURS))
-    for _ in range(max_iterations):
-        moved = sorted(row[1] for row in profiles.groupBy(cluster).agg(mean_profile).collect())
-        if moved == centres:
+    members = F.bit_xor(F.xxhash64("hashtag"))
+    while True:
+        groups = profiles.groupBy(cluster).agg(mean_profile, members).collect()
+        if not groups or (memberships := {row[2] for row in groups}) in seen:
             break
-        cluster, centres = _nearest(moved), moved
+        seen.append(memberships)
+        cluster = _nearest(sorted(row[1] for row in groups))
 
     assigned = profiles.withColumn("cluster", cluster)
     firsts = assigned.groupBy("cluster").agg(F.min("hashtag").alias("first")).collect()

@@ -2,17 +2,14 @@
 
 A status is short enough to have one topic, so the model is a mixture of multinomials (Nigam et
 al., 2000) over its words and hashtags. Fitting alternates between counting each topic's terms and
-moving each status to the topic that explains it best. Only whole numbers are added up across
-tasks, so the result does not depend on how the data is partitioned.
+moving each status to the topic that explains it best. The model is a table with a row for every
+term that statuses share, and a term counts the less the commoner it is. Only whole numbers are
+added up across tasks, so the result does not depend on how the data is partitioned.
 
 A word is weighed against the other words of its own language. Otherwise the topics found would
 be the languages; this way the hashtags, which all languages share, tie their words together.
 """
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,26 +18,30 @@ from grinboard.functions.smiles import ALL_SMILES, contains_any, count_markers
 from grinboard.functions.text import language_code, words
 from grinboard.functions.time import hour_start
 from grinboard.operators.deliveries import first_arrivals
+from grinboard.operators.ordering import number_rows
 from grinboard.operators.ranking import highest, top_rows
+from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
 from grinboard.options import require_at_least
 from grinboard.sources.tables import read_statuses
 from grinboard.workspace import store
 
-# The topic of the statuses that hold no term the model knows.
+# The topic of the statuses that share no term with any other.
 NO_TOPIC = -1
 
 # Links, handles, written hashtags, HTML entities and the mark of a repost.
 _NOT_WORDS = r"(?:https?://|[@#&])\S*|^RT "
 
+# Every term is taken to be in every topic this often beforehand.
+_PRIOR_USES = 0.1
+_FIXED_POINT = 10_000
 
-def assign_topics(
-    statuses: DataFrame, topics: int = 24, iterations: int = 8, vocabulary_size: int = 2**16
-) -> DataFrame:
+
+def assign_topics(statuses: DataFrame, topics: int = 24, tolerance: float = 0.002) -> DataFrame:
     """Each smiling status with its ``terms``, ``smiles``, ``hour_start`` and ``topic_id``.
 
-    The model, which every task receives, has ``topics`` times ``vocabulary_size`` weights at most.
+    Fitting ends when the log-likelihood improves by less than the share ``tolerance``.
     """
-    require_at_least(1, topics=topics, iterations=iterations, vocabulary_size=vocabulary_size)
+    require_at_least(1, topics=topics)
     documents = store(
         first_arrivals(
             statuses,
@@ -51,19 +52,32 @@ def assign_topics(
             where=contains_any(ALL_SMILES),
         )
     )
-    vocabulary = _vocabulary(documents, vocabulary_size)
-    term_ids = _term_ids(vocabulary["term"])
-    encoded = store(documents.select(term_ids.alias("term_ids")))
+    vocabulary = _vocabulary(documents)
+    mentions = documents.select("status_id", F.explode("terms").alias("term"))
+    known = join_salted(mentions, vocabulary, ["term"], ["status_id"], sizes=vocabulary)
+    uses = store(known.select("status_id", "term_id", "salts"))
 
     # The tagged statuses begin, grouped by their commonest hashtag in all languages alike. Words
     # take that part only if there are fewer hashtags than topics.
-    hashtags = int((~vocabulary["is_word"]).sum())
-    seeds = hashtags if hashtags >= topics else len(vocabulary)
-    topic_id = F.when(F.array_min("term_ids") < seeds, F.array_min("term_ids") % topics)
-    for _ in range(iterations):
-        weights = _log_shares(encoded.withColumn("topic_id", topic_id), vocabulary, topics)
-        topic_id = _likeliest_topic(F.col("term_ids"), weights)
-    return documents.withColumn("topic_id", _likeliest_topic(term_ids, weights))
+    hashtags = vocabulary.where(~F.col("is_word")).count()
+    is_seed = (F.min("term_id") < hashtags) | F.lit(hashtags < topics)
+    assigned = uses.groupBy("status_id").agg(
+        F.collect_list("term_id").alias("term_ids"),
+        F.when(is_seed, F.min("term_id") % topics).alias("topic_id"),
+    )
+    with salted_in_place(uses, "term_id", spread_by="status_id") as salted_uses:
+        previous = None
+        while True:
+            model = with_each_salt(_term_scores(assigned, vocabulary, topics))
+            assigned = store(
+                _likeliest_topics(salted_uses.join(model, ["term_id", "salt"]), topics)
+            )
+            likelihood = assigned.agg(F.sum(F.col("fit").cast("decimal(20, 0)"))).first()[0] or 0
+            if previous is not None and likelihood - previous <= tolerance * abs(int(previous)):
+                break
+            previous = likelihood
+    found = documents.join(assigned.select("status_id", "topic_id"), "status_id", "left")
+    return found.na.fill({"topic_id": NO_TOPIC})
 
 
 def describe_topics(assigned: DataFrame, leading: int = 8) -> DataFrame:
@@ -104,62 +118,61 @@ def _terms() -> Column:
     return F.array_union(words(F.regexp_replace("text", _NOT_WORDS, " ")), hashtags)
 
 
-def _vocabulary(
-    documents: DataFrame, size: int, min_statuses: int = 3, max_share: float = 0.05
-) -> pd.DataFrame:
-    """The commonest terms that can tell topics apart, hashtags first, with their usual language."""
-    max_statuses = max(documents.count() * max_share, 100)
+def _vocabulary(documents: DataFrame) -> DataFrame:
+    """Each term on several statuses, numbered with hashtags and common terms first."""
     is_word = ~F.col("term").startswith("#")
     usual_language = F.max(F.struct("count", "language"))["language"]
-    commonest = (
+    shared = (
         documents.select(F.explode("terms").alias("term"), "language")
         .groupBy("term", "language")
         .count()
         .groupBy("term")
         .agg(
-            F.sum("count").alias("statuses"),
+            F.sum("count").alias("count"),
             is_word.alias("is_word"),
-            F.when(is_word, usual_language).otherwise("").alias("language"),
+            F.xxhash64(is_word, F.when(is_word, usual_language)).alias("language"),
         )
-        .where(F.col("statuses").between(min_statuses, max_statuses))
-        .orderBy(highest("statuses", "term"))
-        .limit(size)
+        .where(F.col("count") > 1)
+    )
+    numbered = number_rows(shared, [], ["is_word", *highest("count", "term")])
+    weight = F.log1p(documents.count() / F.col("count")).alias("weight")
+    term_id = (F.col("place") - 1).alias("term_id")
+    return store(numbered.select("*", term_id, weight, salt_count(F.col("count"))))
+
+
+def _term_scores(assigned: DataFrame, vocabulary: DataFrame, topics: int) -> DataFrame:
+    """Per term and topic, its weight times the logarithm of its share within its language."""
+    counts = F.array(*(F.count_if(F.col("topic_id") == topic) for topic in range(topics)))
+    terms = store(
+        assigned.select(F.explode("term_ids").alias("term_id"), "topic_id")
+        .groupBy("term_id")
+        .agg(counts.alias("uses"))
+        .join(vocabulary.select("term_id", "language", "weight", "salts"), "term_id")
+    )
+    languages = terms.groupBy("language").agg(
+        F.count("*").alias("count"), _added_up("uses", topics).alias("totals")
     )
-    return commonest.toArrow().to_pandas().sort_values("is_word", kind="stable", ignore_index=True)
-
-
-def _term_ids(known_terms: pd.Series) -> Column:
-    """The positions in the vocabulary of those ``terms`` that it holds."""
-    known = pa.array(known_terms, pa.string())
-
-    @F.arrow_udf("array<int>")
-    def look_up(lists: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(lists.offsets, pc.index_in(lists.values, known))
 
-    return look_up("terms")
+    def score(uses: Column, total: Column) -> Column:
+        share = (uses + _PRIOR_USES) / (total + _PRIOR_USES * F.col("count"))
+        return (_FIXED_POINT * F.col("weight") * F.log(share)).cast("long")
 
+    with_totals = join_salted(terms, languages, ["language"], ["term_id"], sizes=languages)
+    return with_totals.select(
+        "term_id", "salts", F.zip_with("uses", "totals", score).alias("scores")
+    )
 
-def _log_shares(assigned: DataFrame, vocabulary: pd.DataFrame, topics: int) -> np.ndarray:
-    """Per term and topic, the logarithm of the term's share among those of its language."""
-    uses = assigned.select(F.explode("term_ids").alias("term_id"), "topic_id").dropna()
-    term_id, topic_id, count = uses.groupBy(uses.columns).count().toArrow().columns
-    counts = np.full((len(vocabulary), topics), 0.1)
-    counts[term_id.to_numpy(), topic_id.to_numpy()] += count.to_numpy()
-    totals = pd.DataFrame(counts).groupby(vocabulary["language"]).transform("sum")
-    return np.log(counts / totals.to_numpy())
 
+def _likeliest_topics(scored_uses: DataFrame, topics: int) -> DataFrame:
+    fits = scored_uses.groupBy("status_id").agg(
+        F.collect_list("term_id").alias("term_ids"), _added_up("scores", topics).alias("fits")
+    )
+    topic_id = (F.array_position("fits", F.array_max("fits")) - 1).cast("int").alias("topic_id")
+    return fits.select("status_id", "term_ids", topic_id, F.array_max("fits").alias("fit"))
 
-def _likeliest_topic(term_ids: Column, weights: np.ndarray) -> Column:
-    @F.arrow_udf("int")
-    def likeliest(lists: pa.Array) -> pa.Array:
-        is_known = lists.flatten().is_valid()
-        rows = lists.value_parent_indices().filter(is_known).to_numpy()
-        terms = lists.flatten().filter(is_known).to_numpy()
-        fits = [np.bincount(rows, topic[terms], len(lists)) for topic in weights.T]
-        has_terms = np.bincount(rows, minlength=len(lists)) > 0
-        return pa.array(np.where(has_terms, np.argmax(fits, axis=0), NO_TOPIC), pa.int32())
 
-    return likeliest(term_ids)
+def _added_up(arrays: str, length: int) -> Column:
+    return F.array(*(F.sum(F.col(arrays)[index]) for index in range(length)))
 
 
 def _by_place(chosen: Column, value: Column) -> Column:
