@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -35,8 +35,8 @@ _JOB_OPTION_HELP = {
 _REPORT_PARAMETERS = {
     "folder": (str, "where the job keeps its files, and resumes from"),
     "day": (date.fromisoformat, "the one UTC day to rebuild or merge"),
-    "clock": (datetime.fromisoformat, "the time as of which messages are ranked, with its offset"),
-    "cutoff": (datetime.fromisoformat, "the end of a model's training period, with its offset"),
+    "clock": (datetime.fromisoformat, "when messages are ranked, with its offset; by default now"),
+    "cutoff": (datetime.fromisoformat, "when training ends, with its offset; by default yesterday"),
     **{name: (int, _JOB_OPTION_HELP[name]) for name in ("top_n", "window_seconds")},
     "slide_seconds": (int, "time between two windows"),
 }
@@ -64,14 +64,22 @@ def _list_reports(args: argparse.Namespace) -> None:
 def _run_report(args: argparse.Namespace) -> None:
     report = REPORTS[args.name]
     given = {name: value for name, value in vars(args).items() if name in _REPORT_PARAMETERS}
-    foreign = [_flag(name) for name in given if name not in inspect.signature(report).parameters]
+    accepted = inspect.signature(report).parameters
+    foreign = [_flag(name) for name in given if name not in accepted]
     if foreign:
         raise ValueError(f"{args.name} takes no {', '.join(foreign)}")
+    if args.save_mode and "folder" in given and "save_mode" in accepted:
+        given["save_mode"] = args.save_mode
+    now = datetime.now(timezone.utc)
+    yesterday = datetime.combine(now.date() - timedelta(days=1), time(), timezone.utc)
+    for name, default in {"clock": now, "cutoff": yesterday}.items():
+        if name in accepted:
+            given.setdefault(name, default)
     result = report(_session(args.name), args.data, **given)
     if args.output is None:
         result.show(truncate=60)
     else:
-        _WRITERS[args.format](result, args.output, save_mode=args.save_mode)
+        _WRITERS[args.format](result, args.output, save_mode=args.save_mode or "error")
 
 
 def _run_job(args: argparse.Namespace) -> None:
@@ -148,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--data", required=True, help="the folder of tables")
     report.add_argument("--output", help="where to write the result; else its first rows are shown")
     report.add_argument("--format", choices=_WRITERS, default="parquet")
-    report.add_argument("--save-mode", choices=SAVE_MODES, default="error")
+    report.add_argument("--save-mode", choices=SAVE_MODES, help="for --output and --folder")
     for name, (parse, meaning) in _REPORT_PARAMETERS.items():
         report.add_argument(_flag(name), type=parse, default=argparse.SUPPRESS, help=meaning)
     return parser

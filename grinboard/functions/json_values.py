@@ -1,6 +1,6 @@
 """Strict reading of JSON: a value counts only if it has the JSON type that is asked for."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
@@ -8,6 +8,14 @@ _STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _SEAL = "_seal"
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last value of a repeated key count, instead of failing the whole text.
+
+    Spark reads this setting when a query runs, so it has to stay set in the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_complete_object(text: Column, schema: StructType) -> Column:
     """``text`` read against ``schema`` if it is one whole JSON object and no more, else null.
 

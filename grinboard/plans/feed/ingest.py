@@ -1,17 +1,19 @@
 """Landing raw feed lines in one typed table per kind of line."""
 
 import logging
+import uuid
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grinboard.filesystem import Location
-from grinboard.operators.conform import conform, empty_frame
+from grinboard.operators.conform import empty_frame
 from grinboard.schemas import LONG, STRING, STRINGS, TIMESTAMP, record
+from grinboard.sinks.files import write_table
 from grinboard.sources.feed import decode_feed
 from grinboard.sources.tables import read_table
-from grinboard.workspace import scratch_folder, store
+from grinboard.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,17 +42,22 @@ def ingest_lines(lines: DataFrame, folder: str) -> dict[str, int]:
     Lines that a table already holds are left out. A load can thus be repeated, overlap with
     earlier ones, or be run again to complete one that failed.
     """
+    spark, load = lines.sparkSession, f"load={uuid.uuid4().hex}"
+    draft = f"{folder}/draft-{uuid.uuid4().hex}"
+    known = read_all_landed(spark, folder)
+    if any(Location(spark, f"{folder}/{name}").exists() for name, _ in _TABLES.values()):
+        in_range = F.col("line_id").between(*lines.agg(F.min("line_id"), F.max("line_id")).first())
+        known = known.where(in_range).join(lines, "line_id", "left_semi")
     rejected_payload = F.when(F.col("kind") == "rejected", F.col("payload"))
-    decoded = store(decode_feed(lines).withColumn("payload", rejected_payload))
-    kinds = decoded.groupBy("kind").agg(F.count("*"), F.min("line_id"), F.max("line_id"))
-    counts = {}
-    for kind, count, first_id, last_id in kinds.collect():
-        name, schema = _TABLES[kind]
-        landed = read_landed(lines.sparkSession, folder, kind)
-        in_range = landed.where(F.col("line_id").between(first_id, last_id))
-        new = decoded.where(F.col("kind") == kind).join(in_range, "line_id", "left_anti")
-        conform(new, schema).write.mode("append").parquet(f"{folder}/{name}")
-        counts[kind] = count
+    decoded = decode_feed(lines.join(known, "line_id", "left_anti"))
+    # The lines are written once, in a folder per kind, and each folder then moves into its table.
+    new = write_table(decoded.withColumn("payload", rejected_payload), draft, "kind")
+    counts = dict(new.select("kind").union(known.select("kind")).groupBy("kind").count().collect())
+    for kind, (name, _) in _TABLES.items():
+        if (written := Location(spark, f"{draft}/kind={kind}")).exists():
+            Location(spark, f"{folder}/{name}").make_folder()
+            written.rename_to(Location(spark, f"{folder}/{name}/{load}"))
+    Location(spark, draft).remove_folder()
     log.info("read %d feed lines: %s", sum(counts.values()), counts)
     return counts
 
@@ -60,7 +67,7 @@ def read_landed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     name, schema = _TABLES[kind]
     if not Location(spark, f"{folder}/{name}").exists():
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(f"{folder}/{name}")
+    return spark.read.schema(schema).parquet(f"{folder}/{name}", recursiveFileLookup=True)
 
 
 def read_all_landed(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,12 +35,12 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_hashtag_reach(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "error"
 ) -> DataFrame:
     """How many authors smile on each hashtag, estimated from stored daily sketches alone."""
     folder = folder or scratch_folder(spark, "reach")
     sketches = daily_author_sketches(read_statuses(spark, data_dir))
-    return estimate_reach(write_table(sketches, f"{folder}/sketches"))
+    return estimate_reach(write_table(sketches, f"{folder}/sketches", save_mode=save_mode))
 
 
 def find_shared_audiences(

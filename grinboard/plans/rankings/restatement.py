@@ -45,10 +45,14 @@ def restate_boards(
 def deletion_restatement(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Store the boards of all statuses, apply the deletion notices, and list what changed."""
+    """Store the boards of all statuses, apply the deletion notices, and list what changed.
+
+    Boards that ``folder`` already holds are kept, so only new notices lead to changes.
+    """
     counted = store(board_statuses(read_statuses(spark, data_dir)))
     table = board_table(spark, folder or scratch_folder(spark, "boards"))
-    table.replace(hourly_boards(counted))
+    if not table.exists():
+        table.replace(hourly_boards(counted))
     return restate_boards(table, counted, read_table(spark, data_dir, "deletions"))
 
 

@@ -97,14 +97,16 @@ def happiest_by_window(
     return ranking
 
 
-def export_sorted_keys(statuses: DataFrame, path: str) -> DataFrame:
+def export_sorted_keys(statuses: DataFrame, path: str, save_mode: str = "error") -> DataFrame:
     """Rank the whole history as one window, into files whose name order is the order of places."""
     keys = english_mentions(statuses).groupBy(*KEY).agg(first_count())
     listing = number_rows(keys, [], key_order()).select("place", key_label(), "count_smiles")
-    return write_table(listing, path)
+    return write_table(listing, path, save_mode=save_mode)
 
 
-def sorted_key_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def sorted_key_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "error"
+) -> DataFrame:
     """All keys of the English statuses with their overall place, read from the ordered listing."""
     folder = folder or scratch_folder(spark, "sorted-keys")
-    return export_sorted_keys(read_statuses(spark, data_dir), f"{folder}/listing")
+    return export_sorted_keys(read_statuses(spark, data_dir), f"{folder}/listing", save_mode)

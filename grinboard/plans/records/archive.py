@@ -2,18 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, MapType
+from pyspark.sql.types import BooleanType, DateType
 
 from grinboard.functions.time import on_utc_day, utc_day
 from grinboard.schemas import INT, LONG, STRING, TIMESTAMP, record
 from grinboard.sinks.files import write_table
-from grinboard.sinks.stored_table import StoredTable
+from grinboard.sinks.segments import SegmentedTable
 from grinboard.sources.tables import read_statuses, read_table
-from grinboard.workspace import scratch_folder, store
-
-_EPOCH = date(1970, 1, 1)
+from grinboard.workspace import scratch_folder
 
 _CONTENT = record(created_at=TIMESTAMP, author_id=LONG, author_followers=INT, text=STRING)
 _ENTRY = record(
@@ -22,7 +20,7 @@ _ENTRY = record(
     withdrawn=BooleanType(),
     first_arrived_at=TIMESTAMP,
     last_arrived_at=TIMESTAMP,
-    deliveries_per_day=MapType(DateType(), LONG),
+    deliveries=LONG,
     content=_CONTENT,
 )
 
@@ -30,23 +28,22 @@ _ENTRY = record(
 class StatusArchive:
     """The latest delivery of every status that has not been withdrawn.
 
-    A status is filed under the day of its first delivery or notice, so a merge rewrites only the
-    days whose statuses it touches. A withdrawn status loses its content but keeps an entry,
-    which stops later deliveries from bringing it back.
+    A merge only adds its own day's entries, and readers resolve them. A withdrawal is an entry too,
+    which stops later deliveries from bringing the status back. Texts that are withdrawn or replaced
+    leave the current files at the next compaction.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = StoredTable(spark, path, _ENTRY, shard=F.unix_date("filed_on"))
+        self._table = SegmentedTable(spark, path, _ENTRY)
 
     def read(self) -> DataFrame:
         """The archived statuses, with their first and last arrival and number of deliveries."""
-        deliveries = F.aggregate(
-            F.map_values("deliveries_per_day"), F.lit(0).cast("long"), lambda a, b: a + b
-        )
+        of_status = Window.partitionBy("status_id")
         return (
-            self._table.read()
-            .where(~F.col("withdrawn"))
-            .withColumn("deliveries", deliveries)
+            _resolved(self._table.read())
+            .withColumn("first_arrived_at", F.min("first_arrived_at").over(of_status))
+            .withColumn("deliveries", F.sum("deliveries").over(of_status))
+            .where(F.col("content").isNotNull())
             .select("status_id", "first_arrived_at", "last_arrived_at", "deliveries", "content.*")
         )
 
@@ -58,26 +55,18 @@ class StatusArchive:
         # The input is split into days once, instead of being searched for each day.
         path = f"{scratch_folder(statuses.sparkSession, 'changes')}/days"
         changes = write_table(_daily_changes(statuses, deletions), path, folder_per="filed_on")
-        days = changes.groupBy("filed_on").agg(F.min("status_id"), F.max("status_id"))
-        for day, lowest_id, highest_id in sorted(days.collect()):
-            # Ids rise with time, so their range lets the search skip the files of older days.
-            in_range = F.col("status_id").between(lowest_id, highest_id)
-            self._merge(day, changes.where(F.col("filed_on") == day), in_range)
+        for (day,) in sorted(changes.select("filed_on").distinct().collect()):
+            self._table.append(changes.where(F.col("filed_on") == day), _resolved)
 
     def merge_day(self, day: date, statuses: DataFrame, deletions: DataFrame) -> None:
         """Merge only the deliveries and notices of one UTC day."""
         deliveries = statuses.where(on_utc_day("arrived_at", day))
-        self.merge_all(deliveries, deletions.where(on_utc_day("noticed_at", day)))
+        notices = deletions.where(on_utc_day("noticed_at", day))
+        self._table.append(_daily_changes(deliveries, notices), _resolved)
 
-    def _merge(self, day: date, changes: DataFrame, in_range: Column) -> None:
-        filed = self._table.read().where(in_range).select("status_id", "filed_on")
-        known = store(filed.join(changes, "status_id", "left_semi"))
-        shards = {*self._table.shards_of(known), (day - _EPOCH).days}
-        # Only the few known statuses have two entries to combine; all others are just copied.
-        entries = self._table.read(shards).unionByName(changes)
-        single = entries.join(known, "status_id", "left_anti")
-        combined = _combined(entries.join(known, "status_id", "left_semi"))
-        self._table.replace(single.unionByName(combined), shards)
+    def compact(self) -> None:
+        """Rewrite the whole archive without the texts that are withdrawn or replaced."""
+        self._table.compact(_resolved)
 
 
 def status_archive_merge(
@@ -107,28 +96,25 @@ def _daily_changes(statuses: DataFrame, deletions: DataFrame) -> DataFrame:
             F.bool_or(F.col("arrived_at").isNull()).alias("withdrawn"),
             F.min("arrived_at").alias("first_arrived_at"),
             F.max("arrived_at").alias("last_arrived_at"),
-            F.create_map("filed_on", F.count_distinct("arrived_at")).alias("deliveries_per_day"),
+            F.count_distinct("arrived_at").alias("deliveries"),
         )
     )
     content = F.max_by(F.struct(*_CONTENT.fieldNames()), "arrived_at").alias("content")
     changes = arrivals.join(deliveries.groupBy(key).agg(content), key, "left")
-    return _without_withdrawn_content(changes)
-
-
-def _combined(pairs: DataFrame) -> DataFrame:
-    """One entry from the two that each status has."""
-    counts = F.collect_list("deliveries_per_day")
-    all_days = F.map_zip_with(counts[0], counts[1], lambda _, one, other: F.greatest(one, other))
-    combined = pairs.groupBy("status_id").agg(
-        F.min("filed_on").alias("filed_on"),
-        F.bool_or("withdrawn").alias("withdrawn"),
-        F.min("first_arrived_at").alias("first_arrived_at"),
-        F.max("last_arrived_at").alias("last_arrived_at"),
-        all_days.alias("deliveries_per_day"),
-        F.max_by("content", "last_arrived_at").alias("content"),
-    )
-    return _without_withdrawn_content(combined)
+    return changes.withColumn("content", F.when(~F.col("withdrawn"), F.col("content")))
 
 
-def _without_withdrawn_content(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("content", F.when(~F.col("withdrawn"), F.col("content")))
+def _resolved(entries: DataFrame) -> DataFrame:
+    """One entry per status and day. Only the latest of a status that still stands has content.
+
+    A status has one entry per merge here, however often it was delivered.
+    """
+    of_status = Window.partitionBy("status_id")
+    in_order = of_status.orderBy("filed_on", "deliveries")
+    withdrawn = F.bool_or("withdrawn").over(of_status)
+    next_day = F.lead("filed_on").over(in_order)
+    return (
+        entries.withColumns({"withdrawn": withdrawn, "next_day": next_day})
+        .where(~F.col("next_day").eqNullSafe(F.col("filed_on")))
+        .withColumn("content", F.expr("IF(next_day IS NULL AND NOT withdrawn, content, NULL)"))
+    )

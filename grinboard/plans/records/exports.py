@@ -22,11 +22,11 @@ def status_records(statuses: DataFrame) -> DataFrame:
 
 
 def status_records_export(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "error"
 ) -> DataFrame:
     """The flat record of every delivery, read back from the JSON lines it is exported to."""
     folder = folder or scratch_folder(spark, "status-records")
-    write_json(status_records(read_statuses(spark, data_dir)), f"{folder}/records")
+    write_json(status_records(read_statuses(spark, data_dir)), f"{folder}/records", save_mode)
     return read_json(spark, f"{folder}/records", STATUS_RECORD)
 
 
@@ -58,10 +58,14 @@ def export_hour_counts(messages: DataFrame, path: str, save_mode: str = "error")
 
 
 def hourly_counts_csv_export(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "overwrite"
 ) -> DataFrame:
-    """The content of a CSV export after it was made and then refreshed in overwrite mode."""
+    """The content of a CSV export after it was refreshed under the save mode.
+
+    Without a folder there is no earlier export to refresh, so one is made first.
+    """
     messages = read_table(spark, data_dir, "messages")
-    folder = folder or scratch_folder(spark, "hour-counts")
-    export_hour_counts(messages, f"{folder}/hour_counts", "overwrite")
-    return export_hour_counts(messages, f"{folder}/hour_counts", "overwrite")
+    path = f"{folder or scratch_folder(spark, 'hour-counts')}/hour_counts"
+    if folder is None:
+        export_hour_counts(messages, path)
+    return export_hour_counts(messages, path, save_mode)

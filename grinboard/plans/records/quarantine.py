@@ -32,7 +32,11 @@ def rank_with_repairs(judged: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFram
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """The hourly top ten once misdated messages are repaired, and which places they won."""
-    folder = folder or scratch_folder(spark, "validation")
-    judged, _ = validate_messages(read_table(spark, data_dir, "messages"), f"{folder}/messages")
+    """The hourly top ten once misdated messages are repaired, and which places they won.
+
+    The tables that ``message_validation`` left in ``folder`` are read as they are. Only if there
+    are none are the messages validated first.
+    """
+    path = f"{folder or scratch_folder(spark, 'validation')}/messages"
+    judged, _ = validate_messages(read_table(spark, data_dir, "messages"), path, "ignore")
     return rank_with_repairs(judged)

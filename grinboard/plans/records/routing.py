@@ -23,14 +23,14 @@ def route_statuses(statuses: DataFrame, track_terms: DataFrame) -> DataFrame:
 
 
 def tracked_term_routing(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "error"
 ) -> DataFrame:
     """Hand the statuses to the jobs, in one folder per job, and list who got what and why."""
     routed = route_statuses(
         read_statuses(spark, data_dir), read_table(spark, data_dir, "track_terms")
     )
     folder = folder or scratch_folder(spark, "routing")
-    written = write_table(routed, f"{folder}/statuses", folder_per="job_id")
+    written = write_table(routed, f"{folder}/statuses", "job_id", save_mode)
     return written.select("job_id", "status_id", "terms")
 
 

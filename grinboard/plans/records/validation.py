@@ -54,23 +54,28 @@ def with_verdicts(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("verdict", verdict)
 
 
-def validate_messages(messages: DataFrame, path: str) -> tuple[DataFrame, dict[str, int]]:
+def validate_messages(
+    messages: DataFrame, path: str, save_mode: str = "error"
+) -> tuple[DataFrame, dict[str, int]]:
     """Sort messages into ``path/table=accepted`` and ``path/table=quarantine``, in one pass.
 
     Returns the rows of both tables, with their verdicts, and the number of rows per verdict.
     """
     table = F.when(F.col("verdict") == "ok", "accepted").otherwise("quarantine")
     judged = with_verdicts(messages).withColumn("table", table)
-    written = write_table(judged, path, folder_per="table")
+    written = write_table(judged, path, "table", save_mode)
     counts = dict(written.groupBy("verdict").count().collect())
     log.info("messages per verdict: %s", counts)
     return written, counts
 
 
-def message_validation(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def message_validation(
+    spark: SparkSession, data_dir: str, folder: str | None = None, save_mode: str = "error"
+) -> DataFrame:
     """The verdict on every supplied message, read from the accepted table and the quarantine."""
     folder = folder or scratch_folder(spark, "validation")
-    written, _ = validate_messages(read_table(spark, data_dir, "messages"), f"{folder}/messages")
+    messages = read_table(spark, data_dir, "messages")
+    written, _ = validate_messages(messages, f"{folder}/messages", save_mode)
     return written.select("message_id", "arrived_at", "created_ts", "verdict")
 
 

@@ -34,6 +34,10 @@ class StoredTable:
         """The values that the last update saved along with its rows."""
         return self._bookmark.load().get("notes", {})
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written, even without rows."""
+        return bool(self._bookmark.load())
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the update that noted this ``batch_id`` has already happened."""
         return self.notes.get("batch_id", -1) >= batch_id

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from grinboard.functions.json_values import (
+    allow_repeated_keys,
     json_integer,
     json_list,
     json_string,
@@ -28,6 +29,7 @@ PAYLOAD = record(
 
 def payload_fields(lines: DataFrame) -> DataFrame:
     """Add the typed fields of each ``payload``; null where absent or of another JSON type."""
+    allow_repeated_keys(lines.sparkSession)
     body = F.col("_body")
     entities = json_list(body["entities"], "$.hashtags")
     # Filters cannot pass a generator, so they cannot cause the payload to be parsed again.
