@@ -6,11 +6,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from grinboard.plans.authors import attention, automation, campaigns, conversations
-from grinboard.plans.feed import coverage, gaps, ingest, lateness, load
+from grinboard.plans.feed import coverage, drift, gaps, ingest, lateness, load
 from grinboard.plans.hashtags import audiences, network, profiles, rollup, spelling
 from grinboard.plans.learning import forecast, happy_words, ratings, rhythms, suggestions, topics
 from grinboard.plans.rankings import (
     boards,
+    confidence,
     configured,
     evidence,
     hourly,
@@ -26,11 +27,13 @@ from grinboard.streaming import (
     event_time,
     fading,
     heavy_hitters,
+    intake,
     messages,
     metrics,
     record_highs,
     redelivery,
     retractions,
+    run_log,
     variety,
     wire,
 )
@@ -76,6 +79,7 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
         boards.leaderboard_streaks,
         boards.emoticon_emoji_agreement,
         restatement.deletion_restatement,
+        confidence.leaderboard_confidence,
     ),
     "Live views": (
         event_time.event_time_window_stream,
@@ -87,8 +91,10 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
         fading.fading_scores_stream,
         heavy_hitters.approx_happiest_stream,
         variety.approx_window_variety,
+        run_log.run_log_stream,
     ),
     "Records": (
+        intake.record_intake_stream,
         validation.message_validation,
         validation.created_at_repair,
         quarantine.quarantine_replay,
@@ -101,6 +107,7 @@ SUBJECTS: dict[str, tuple[Report, ...]] = {
     ),
     "The feed": (
         ingest.feed_ingest,
+        drift.feed_schema_drift,
         gaps.feed_gaps,
         coverage.rate_limit_coverage,
         lateness.watermark_loss,
