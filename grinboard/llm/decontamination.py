@@ -33,7 +33,7 @@ _SIEVE_SHIFT = np.uint64(42)
 
 @dataclass(frozen=True)
 class LeakLimits:
-    """A match leaks an item when it has ``words`` words, or the share ``coverage`` of the item's."""
+    """A match is a leak if it has ``words`` words, or covers the share ``coverage`` of an item."""
 
     words: int = 10
     coverage: float = 1.0
@@ -134,7 +134,8 @@ class _Index:
             for first, last in self._stream(words.hashes[offset:end].tolist(), items[owner]):
                 first, last = first + offset, last + offset
                 in_words = np.array([first, last]) - words.bounds[owner]
-                in_bytes = np.array([words.starts[first], words.ends[last - 1]]) - texts.bounds[owner]
+                in_batch = np.array([words.starts[first], words.ends[last - 1]])
+                in_bytes = in_batch - texts.bounds[owner]
                 spans[owner].append((*in_words.tolist(), *in_bytes.tolist()))
         return [words.counts, spans, [list(found - {None}) for found in items]]
 
@@ -208,7 +209,7 @@ def _merged(spans: Column) -> Column:
         return F.zip_with(
             F.filter(firsts, lambda _, index: gap_before(index)),
             F.filter(lasts, lambda _, index: gap_before(index + 1)),
-            lambda first, last: first.withField("end_word", last.end_word).withField("end", last.end),
+            lambda span, last: span.withField("end_word", last.end_word).withField("end", last.end),
         )
 
     ends = F.transform(spans, lambda span: span.dropFields("first_word", "start"))
@@ -221,7 +222,9 @@ def _merged(spans: Column) -> Column:
 def _summary(text: Column, spans: Column) -> Column:
     def remainder(data: Column) -> Column:
         starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length(data))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+        parts = F.zip_with(
+            starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string")
+        )
         return F.array_join(parts, "")
 
     hit = F.aggregate(

@@ -14,7 +14,7 @@ _STEP_SETTINGS = {
 
 
 def store_step(frame: DataFrame) -> DataFrame:
-    """Store a large step, and let Spark free its shuffle files at once: nothing reads them again."""
+    """Store a large step, and let Spark free its shuffle files, which nothing reads again."""
     with settings(frame.sparkSession, _STEP_SETTINGS):
         return store(frame)
 

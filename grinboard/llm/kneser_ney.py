@@ -13,9 +13,11 @@ DISCOUNT = 0.75
 
 
 class ClassBigramModels:
-    """Built from different pairs of symbols below ``symbols``, with a column of counts per class."""
+    """Built from different pairs of numbers below ``symbols``, and their counts in each class."""
 
-    def __init__(self, contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray, symbols: int):
+    def __init__(
+        self, contexts: np.ndarray, followers: np.ndarray, counts: np.ndarray, symbols: int
+    ):
         order = np.argsort(contexts * symbols + followers)
         self._symbols = symbols
         self._pairs, self._counts = (contexts * symbols + followers)[order], counts[order]

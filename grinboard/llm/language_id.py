@@ -131,7 +131,9 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
 
 def _grams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length: a hash of every n-gram of the batch, and how many each text has."""
-    spaced = Texts([b" ".join([b"", *t.translate(_LETTER_WORDS).split(), b""]) for t in texts.values])
+    spaced = Texts(
+        [b" ".join([b"", *t.translate(_LETTER_WORDS).split(), b""]) for t in texts.values]
+    )
     for width in _GRAM_BYTES:
         counts = np.maximum(spaced.sizes - width + 1, 0)
         within = np.ones(spaced.bounds[-1], bool)
@@ -145,7 +147,9 @@ def _slots_of(grams: np.ndarray, slots: int) -> list[np.ndarray]:
     return [(signed >> 64 - probe * bits) & (slots - 1) for probe in range(1, _PROBES + 1)]
 
 
-def _count_grams(languages: tuple[str, ...], slots: int, texts: Texts, rows: pa.RecordBatch) -> list:
+def _count_grams(
+    languages: tuple[str, ...], slots: int, texts: Texts, rows: pa.RecordBatch
+) -> list:
     by_language: dict[int, list[bytes]] = {}
     for label, text in zip(rows["label"].to_pylist(), texts.values):
         by_language.setdefault(languages.index(label), []).append(text)

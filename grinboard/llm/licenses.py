@@ -26,7 +26,7 @@ _WORD = r"[\p{L}\p{N}]++(?:[.-][\p{L}\p{N}]++)*+"
 # Paragraphs end at lines without words: blank ones, and those with only the marks of a comment.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 # Words of the templates that nearly every English text has.
-_FUNCTION_WORDS = frozenset("a and are as at be by for from in is it of that the this to with".split())
+_FUNCTION_WORDS = "a and are as at be by for from in is it of that the this to with".split()
 
 
 def scan_licenses(
@@ -47,10 +47,14 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARACTERS:
-        raise ValueError(f"the templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters in all")
+        raise ValueError(
+            f"the templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters in all"
+        )
     weights = _template_weights(files.sparkSession, templates)
     key_words = _key_words(weights.collect(), threshold)
-    suspect = F.when(F.exists(_words(F.col("text")), lambda word: word.isin(key_words)), F.col("text"))
+    suspect = F.when(
+        F.exists(_words(F.col("text")), lambda word: word.isin(key_words)), F.col("text")
+    )
     listed = store_step(files.select("doc_id", "path", suspect.alias("text"))).withColumns(
         {
             "file": F.unhex(F.md5(F.to_json(F.struct("doc_id", "path", "text")))),
@@ -76,12 +80,16 @@ def _term_frequencies(text: Column) -> Column:
     """Each different word and pair of words as ``term``, with ``tf``: 1 + ln of its count."""
 
     def terms(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
+        )
         return F.sort_array(F.concat(words, F.array_compact(pairs)))
 
     def counted(ordered: Column) -> Column:
         def entry(end: Column, start: Column) -> Column:
-            return F.struct(F.get(ordered, start).alias("term"), (1 + F.ln(end - start)).alias("tf"))
+            return F.struct(
+                F.get(ordered, start).alias("term"), (1 + F.ln(end - start)).alias("tf")
+            )
 
         ends = F.transform(
             ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at + 1)
@@ -101,7 +109,7 @@ def _idf(templates: int, holding: Column) -> Column:
 
 
 def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per ``template`` and ``term``: the ``idf``, and the ``weight`` in the template's unit vector."""
+    """Per ``template`` and ``term``: the ``idf``, and the ``weight`` in a vector of length 1."""
     names, texts = (F.lit(list(values)) for values in zip(*templates))
     terms = (
         spark.range(len(templates), numPartitions=1)
@@ -113,7 +121,9 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return store(
         terms.withColumn("idf", _idf(len(templates), F.count("*").over(Window.partitionBy("term"))))
         .withColumn("norm", F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
-        .select("template", "license", "norm", "term", "idf", (weight / F.col("norm")).alias("weight"))
+        .select(
+            "template", "license", "norm", "term", "idf", (weight / F.col("norm")).alias("weight")
+        )
     )
 
 
@@ -134,11 +144,15 @@ def _key_words(weights: list[Row], threshold: float) -> list[str]:
     return sorted(chosen)
 
 
-def _best_matches(files: DataFrame, weights: DataFrame, templates: int, threshold: float) -> DataFrame:
+def _best_matches(
+    files: DataFrame, weights: DataFrame, templates: int, threshold: float
+) -> DataFrame:
     """Each ``file`` that states a ``license``, with the ``similarity`` and the ``evidence``."""
     text = F.col("text")
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), text)))
-    passages = F.array_distinct(F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), whole))
+    passages = F.array_distinct(
+        F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), whole)
+    )
 
     def with_squares(terms: Column) -> Column:
         total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term.tf**2)
@@ -209,5 +223,7 @@ def _with_inherited(stated: DataFrame) -> DataFrame:
     return (
         join_salted(stated, nearest, ["directory"], ["file"], "left", directories)
         .withColumns({"origin": origin, "grant": F.when(states, own).otherwise(F.col("grant"))})
-        .select("doc_id", "path", "grant.license", "grant.similarity", "origin", "grant.license_path")
+        .select(
+            "doc_id", "path", "grant.license", "grant.similarity", "origin", "grant.license_path"
+        )
     )

@@ -59,7 +59,8 @@ def fit_logistic(
         errors = shares * (sigmoid(margins) - targets)
         loss = (shares * (np.logaddexp(0, margins) - targets * margins)).sum()
         gradient = np.bincount(columns, values * errors[rows], width) + penalty * coefficients
-        return loss + penalty * _dot(coefficients, coefficients) / 2, np.append(gradient, errors.sum())
+        ridge = penalty * _dot(coefficients, coefficients) / 2
+        return loss + ridge, np.append(gradient, errors.sum())
 
     point = _minimize(loss_and_gradient, np.zeros(width + 1))
     return point[:-1], float(point[-1])

@@ -51,7 +51,9 @@ def join_regions(
     return reduce(DataFrame.union, _links_by_depth(members, similarity, load))
 
 
-def _links_by_depth(members: DataFrame, similarity: Similarity, load: Column) -> Iterator[DataFrame]:
+def _links_by_depth(
+    members: DataFrame, similarity: Similarity, load: Column
+) -> Iterator[DataFrame]:
     while True:
         regions = store_step(
             members.groupBy("region")
@@ -75,7 +77,9 @@ def _links_by_depth(members: DataFrame, similarity: Similarity, load: Column) ->
         judged = join_salted(placed, verdicts, ["region"], ["doc_id"], sizes=verdicts)
         outcomes = {row.pays for row in verdicts.select("pays").distinct().collect()}
         if False in outcomes:
-            yield _join_in_tasks(_tiles(judged.where("NOT pays"), load), F.col("region"), similarity)
+            yield _join_in_tasks(
+                _tiles(judged.where("NOT pays"), load), F.col("region"), similarity
+            )
         if True not in outcomes:
             return
         members = _new_regions(judged.where("pays")).select("region", *_MEMBER)
@@ -131,7 +135,9 @@ def _regions_and_windows(distances: np.ndarray, radius: float) -> np.ndarray:
 
 
 def _new_regions(placed: DataFrame) -> DataFrame:
-    homed = placed.select(F.col("region").alias("parent"), F.explode("homes").alias("home"), *_MEMBER)
+    homed = placed.select(
+        F.col("region").alias("parent"), F.explode("homes").alias("home"), *_MEMBER
+    )
     return homed.withColumn("region", F.xxhash64("parent", "home"))
 
 
@@ -164,7 +170,9 @@ def _tiles(members: DataFrame, load: Column) -> DataFrame:
         .where(F.col("loose") | (F.col("group") != F.col("other")))
         .select("chunk", F.xxhash64(F.sort_array(F.array("chunk", "met"))).alias("region"))
     )
-    sized = join_salted(members, groups.select("group", "salts"), ["group"], ["doc_id"], sizes=groups)
+    sized = join_salted(
+        members, groups.select("group", "salts"), ["group"], ["doc_id"], sizes=groups
+    )
     chunk = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("salts")))
     return sized.select(chunk.alias("chunk"), *_MEMBER).join(meetings, "chunk")
 

@@ -79,7 +79,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     dropped = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     rows = documents.select("doc_id", "text", F.struct("*").alias("original"))
     kept = rows.join(dropped.distinct(), "doc_id", "left_anti")
-    if components.groupBy("doc_id").agg(F.count("doc_id").alias("rows")).where("rows > 1").isEmpty():
+    rows_per_id = components.groupBy("doc_id").agg(F.count("doc_id").alias("rows"))
+    if rows_per_id.where("rows > 1").isEmpty():
         return kept.select("original.*")
     least = F.min_by("original", F.struct("text", F.col("original").cast("string")))
     single = kept.where("doc_id IS NOT NULL").groupBy("doc_id").agg(least.alias("original"))
@@ -87,7 +88,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _screened(documents: DataFrame, similarity: Similarity, block_bytes: int) -> DataFrame:
-    """Each row with its set's size and ``digest``, and the ``prefix`` shingles that others have too.
+    """Each row with its set's size and ``digest``, and the ``prefix`` shingles that it shares.
 
     The ``text`` is carried on only if there are such shingles.
     """

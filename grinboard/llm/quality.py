@@ -172,4 +172,5 @@ def _sparse_rows(texts: Texts, rows: pa.RecordBatch) -> list:
     values = np.bincount(places, np.concatenate(shares)).astype(np.float32)
     bounds = np.searchsorted(cells, np.arange(len(texts) + 1) << _BUCKET_BITS)
     buckets = (cells % (1 << _BUCKET_BITS)).astype(np.int32)
-    return [rows["label"], rows["digest"], rows["weight"], pack(buckets, bounds), pack(values, bounds)]
+    packed = pack(buckets, bounds), pack(values, bounds)
+    return [rows["label"], rows["digest"], rows["weight"], *packed]

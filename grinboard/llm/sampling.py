@@ -18,9 +18,9 @@ def sample_by_labels(
 
     Only ids and sizes are shuffled to meet the labels, not the texts.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
     labelled = documents.select("doc_id", *_digest_and_size()).join(known, "doc_id")
-    return _sample(documents, labelled, class_bytes)
+    return _sample(documents, labelled.where("label IN (0, 1)"), class_bytes)
 
 
 def sample_by_column(documents: DataFrame, label: str, class_bytes: int) -> DataFrame:

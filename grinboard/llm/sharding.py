@@ -31,12 +31,16 @@ def shuffle_into_shards(
     require_at_least(1, shards=shards, bucket_bytes=bucket_bytes)
     rows = documents.drop("shard", "slot").select(F.struct("*").alias("record"))
     size = F.octet_length(F.col("record").cast("string")) + _RECORD_OVERHEAD
-    per_id = rows.groupBy("record.doc_id").agg(F.count("*").alias("rows"), F.sum(size).alias("size"))
+    per_id = rows.groupBy("record.doc_id").agg(
+        F.count("*").alias("rows"), F.sum(size).alias("size")
+    )
     total, total_bytes, most = per_id.agg(F.sum("rows"), F.sum("size"), F.max("rows")).first()
     records = _told_apart(rows) if (most or 0) > 1 else rows.withColumn("twin", F.lit(0))
 
     scatter = F.xxhash64(F.lit(f"scatter {seed}"), "record.doc_id", "twin")
-    scattered = records.withColumn("bucket", F.pmod(scatter, (total_bytes or 0) // bucket_bytes + 1))
+    scattered = records.withColumn(
+        "bucket", F.pmod(scatter, (total_bytes or 0) // bucket_bytes + 1)
+    )
     shuffled = _loaded_buckets(scattered).select(
         "offset", F.posexplode(_shuffled(F.col("records"), seed)).alias("index", "record")
     )

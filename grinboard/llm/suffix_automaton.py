@@ -53,7 +53,7 @@ class SuffixAutomaton:
         return new
 
     def _exact_successor(self, state: int, token: int) -> int:
-        """The state whose longest string is that of ``state`` and the token; split off if needed."""
+        """The state whose longest string is that of ``state`` and the token; made if need be."""
         old = self.moves[state][token]
         if self.longest[old] == self.longest[state] + 1:
             return old

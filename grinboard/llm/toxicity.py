@@ -37,7 +37,7 @@ SAMPLE_BYTES_PER_CLASS = 8 << 20
 
 # Added to each text's length, so that one doubtful word does not decide a very short text.
 _PRIOR_WORDS = 30
-# Margins grow only logarithmically beyond this, so that extreme texts do not flatten the calibration.
+# Margins grow only logarithmically beyond this, or extreme texts would flatten the calibration.
 _MARGIN_UNIT = 0.03
 _STEM_BYTES = (4, 5, 7)
 _FOLDS = 4
@@ -189,9 +189,12 @@ def _leans_toxic(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """
 
     def log_likelihood(hits: np.ndarray, trials) -> np.ndarray:
-        return sum(n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits))
+        return sum(
+            n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits)
+        )
 
-    gain = log_likelihood(having, texts).sum(axis=1) - log_likelihood(having.sum(axis=1), texts.sum())
+    pooled = log_likelihood(having.sum(axis=1), texts.sum())
+    gain = log_likelihood(having, texts).sum(axis=1) - pooled
     return (gain > math.log(texts.sum() + 1)) & (having[:, 1] * texts[0] > having[:, 0] * texts[1])
 
 
@@ -219,6 +222,8 @@ def _contrasts(sample: DataFrame, vocabularies: list[_Vocabulary]) -> list[_Cont
     rows, contrasts = np.column_stack([column.to_numpy() for column in table]), []
     for view, vocabulary in enumerate(vocabularies):
         own = rows[rows[:, 0] == view]
-        models = ClassBigramModels(own[:, 1], own[:, 2], own[:, 3:], len(vocabulary.expressions) + 1)
+        models = ClassBigramModels(
+            own[:, 1], own[:, 2], own[:, 3:], len(vocabulary.expressions) + 1
+        )
         contrasts.append(_Contrast(vocabulary, models))
     return contrasts
