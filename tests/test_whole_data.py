@@ -3,7 +3,6 @@
 from collections import Counter, defaultdict
 from itertools import combinations, product
 from math import prod
-from random import Random
 
 import pytest
 from pyspark.sql import functions as F

@@ -42,7 +42,9 @@ EXAMPLES = {
     ),
     "trending_hashtags": (
         {
-            "statuses": [status(n, hour * HOUR, ":)", ["a"]) for n, hour in enumerate([0, 1, 25, 25])],
+            "statuses": [
+                status(n, hour * HOUR, ":)", ["a"]) for n, hour in enumerate([0, 1, 25, 25])
+            ]
         },
         [(at(25 * HOUR), "a", 2, 1, pytest.approx((2 - 1 / 24) / math.sqrt(1 + 1 / 24)))],
     ),
@@ -58,7 +60,9 @@ EXAMPLES = {
     ),
     "mood_rollup": (
         {
-            "statuses": [status(1, 0, ":):)", ["a", "b"]), status(2, 0, None, lang=None, author_id=1)],
+            "statuses": [
+                status(1, 0, ":):)", ["a", "b"]), status(2, 0, None, lang=None, author_id=1)
+            ]
         },
         [
             ("day", SUNDAY, None, None, 2, 1, 2, 1),
@@ -70,7 +74,9 @@ EXAMPLES = {
     ),
     "happiest_with_evidence": (
         {
-            "statuses": [*(status(n, 0, ":):)", ELEVEN) for n in (8, 7)), status(1, 0, ":)", ["cut"])],
+            "statuses": [
+                *(status(n, 0, ":):)", ELEVEN) for n in (8, 7)), status(1, 0, ":)", ["cut"])
+            ]
         },
         [(at(0), tag, 1, 2, 7, 7, ":):)") for tag in ELEVEN],
     ),
@@ -144,7 +150,8 @@ EXAMPLES = {
         {
             "statuses": [
                 status(1, 0, ":):)"),
-                *(status(n, 0, ":)", repost_of_id=1, author_id=9, author_followers=n) for n in (2, 3)),
+                status(2, 0, ":)", repost_of_id=1, author_id=9, author_followers=2),
+                status(3, 0, ":)", repost_of_id=1, author_id=9, author_followers=3),
                 *(status(4, 0, None, repost_of_id=1), status(5, 0, ":)", repost_of_id=99)),
             ]
         },
@@ -172,7 +179,9 @@ EXAMPLES = {
     ),
     "hashtag_mood_spreading": (
         {
-            "statuses": [status(1, 0, "", ["a", "b"]), status(2, 0, ":)", ["a"]), status(3, 0, "", ["b"])],
+            "statuses": [
+                status(1, 0, "", ["a", "b"]), status(2, 0, ":)", ["a"]), status(3, 0, "", ["b"])
+            ]
         },
         [
             ("a", 2, 1, pytest.approx(0.25 + (1 + 5 * (5 / 7) ** 10) / 24)),
@@ -181,7 +190,9 @@ EXAMPLES = {
     ),
     "live_versus_backfill": (
         {
-            "statuses": [status(1, HOUR, ":):)", ["late"], HOUR - 1), status(2, HOUR - 1, ":)", ["a"], 0)],
+            "statuses": [
+                status(1, HOUR, ":):)", ["late"], HOUR - 1), status(2, HOUR - 1, ":)", ["a"], 0)
+            ]
         },
         [(at(0), "a", 1, 1, 2), (at(0), "late", 2, None, 1)],
     ),
