@@ -12,7 +12,7 @@ from grinboard.llm.toxicity import score_toxicity, train_toxicity_model
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, frame, with_clashes, words_of
 
 # Made up for the tests: words that stand for insults, and the syllables of three languages.
-INSULTS = ["grobnak", "grobnaks", "grobnakish", "zurfle", "blix"]
+INSULTS = ["zurfle", "blix"] * 100 + [f"grobnak{ending}" for ending in Prose(0).words(200)]
 LANGUAGES = {
     "aa": "ka lo mi ne su ra ti ve",
     "bb": "sch ung ei ber ne keit ö ra",
