@@ -87,7 +87,7 @@ def decontaminate(
 
     A document goes altogether if more than ``max_hit_share`` of its words are hit. Where a text is
     cut, ``length_column`` is set to its new number of characters. Documents without a leak, null
-    texts among them, stay exactly as they are.
+    texts among them, stay exactly as they are. Leaks are judged on the input, not on what is left.
     """
     wrapped = documents.select("text", F.struct("*").alias("original"))
     cut = F.col("original").withField("text", F.col("clean_text"))

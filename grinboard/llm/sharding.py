@@ -15,6 +15,7 @@ from grinboard.options import require_at_least
 BUCKET_BYTES = 4 << 20
 
 _RECORD_OVERHEAD = 128
+_REPEATS_PER_STEP = 4096
 
 
 def shuffle_into_shards(
@@ -101,11 +102,13 @@ def fisher_yates(draws: Column) -> Column:
 def _told_apart(rows: DataFrame) -> DataFrame:
     """Give rows that share an id a ``twin`` number each, that a rerun of a task gives again."""
     counted = store_step(rows.groupBy("record").count())
-    # Two steps, so that no array holds a number for every repeat of a row.
-    step = 1 << 16
-    firsts = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(step))))
+    # A row with very many repeats is multiplied out by many tasks, a step of the repeats each.
+    step = _REPEATS_PER_STEP
+    later_steps = F.explode(F.sequence(F.lit(step + 1), "count", F.lit(step)))
+    hot = counted.where(F.col("count") > step).withColumn("first", later_steps)
+    steps = counted.withColumn("first", F.lit(1)).union(hot.repartition("record.doc_id", "first"))
     repeats = F.sequence("first", F.least(F.col("first") + step - 1, F.col("count")))
-    numbered = firsts.withColumn("repeat", F.explode(repeats))
+    numbered = steps.withColumn("repeat", F.explode(repeats))
     twin = F.xxhash64(F.col("record").cast("string"), "repeat")
     return numbered.select("record", twin.alias("twin"))
 

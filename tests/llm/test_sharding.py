@@ -42,8 +42,8 @@ def test_the_order_is_random_but_depends_only_on_rows_and_seed(spark, many_parti
 
 
 def test_odd_and_repeated_rows_make_the_round_trip_through_the_files(spark, tmp_path):
-    texts = [*ODD_TEXTS, "long " * 300_000, *["hot"] * 200, "same id", "no id", "no id"]
-    ids = [*range(len(ODD_TEXTS)), 20, *[21] * 201, None, None]
+    texts = [*ODD_TEXTS, "long " * 300_000, *["hot"] * 9000, "same id", "no id", "no id"]
+    ids = [*range(len(ODD_TEXTS)), 20, *[21] * 9001, None, None]
     corpus = with_clashes(documents(spark, texts, doc_id=ids), "record", "bucket", "offset", "slot")
     sharded = shuffle_into_shards(corpus, 4, bucket_bytes=100_000)
     rows = write_shards(sharded, str(tmp_path / "shards")).collect()
