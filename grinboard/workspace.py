@@ -15,7 +15,8 @@ from grinboard.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_shipping = threading.Lock()
+_lock = threading.Lock()
+_overrides: dict[tuple, tuple[int, dict[str, str]]] = {}
 _supplied_applications: set[str] = set()
 
 
@@ -61,21 +62,32 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Give these settings of the session other values for a while."""
-    before = {key: spark.conf.get(key) for key in values}
-    try:
+    """Give these settings of the session other values for a while.
+
+    If threads ask for the same values at overlapping times, the last one restores the old ones.
+    """
+    request = (id(spark), *values.items())
+    with _lock:
+        users, before = _overrides.get(request) or (0, {key: spark.conf.get(key) for key in values})
+        _overrides[request] = (users + 1, before)
         for key, value in values.items():
             spark.conf.set(key, value)
+    try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _lock:
+            users, _ = _overrides.pop(request)
+            if users > 1:
+                _overrides[request] = (users - 1, before)
+            else:
+                for key, value in before.items():
+                    spark.conf.set(key, value)
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let Python tasks import this package also on executors where it is not installed."""
     context = spark.sparkContext
-    with _shipping:
+    with _lock:
         if context.applicationId in _supplied_applications:
             return
         package, content = Path(__file__).parent, io.BytesIO()
