@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -34,14 +35,22 @@ def packets(keys: np.ndarray, parts: int, columns: Sequence[np.ndarray]) -> list
 
 
 def pack(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    return [values[start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
+    """A packet holds the first bytes of all its values, then the second ones, and so on.
+
+    The bytes that sorted keys share, and the zeros of small counts, then compress very well.
+    """
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.copy()
+    return [planes[:, start:end].tobytes() for start, end in zip(bounds, bounds[1:])]
 
 
 def unpack(column: pa.Array, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values of all packets end to end, and the bounds of the packets among them."""
-    contents = column.to_pylist()
-    sizes = np.fromiter(map(len, contents), np.int64, len(contents)) // np.dtype(dtype).itemsize
-    return np.frombuffer(b"".join(contents), dtype), bounds_of(sizes)
+    width = np.dtype(dtype).itemsize
+    bounds = bounds_of(pc.binary_length(column).to_numpy() // width)
+    octets = np.empty((bounds[-1], width), np.uint8)
+    for packet, start, end in zip(column, bounds, bounds[1:]):
+        octets[start:end] = np.frombuffer(packet.as_py(), np.uint8).reshape(width, -1).T
+    return octets.reshape(-1).view(dtype), bounds
 
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -41,10 +41,20 @@ from grinboard.options import require_at_least
 BROADCAST_BYTES = 128 << 20
 
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_PARTS = "part long, cells binary, words binary, counts binary, tokens long, vocabulary long"
+# Nearly all words are rare enough for their count to fit in a byte.
+_CONTENTS = {
+    "cells": np.uint64,
+    "rare_words": np.uint64,
+    "rare_counts": np.uint8,
+    "common_words": np.uint64,
+    "common_counts": np.int64,
+}
+_PARTS = "part long, tokens long, vocabulary long" + "".join(f", {n} binary" for n in _CONTENTS)
 _END = GOLDEN
 # The keys of single tokens are odd and those of longer n-grams even.
 _TOKEN_BIT = np.uint64(1)
+# Longer n-grams keep 48 bits. Even a trillion of them collide less often than a filter errs.
+_GRAM_BITS = np.uint64(0xFFFF_FFFF_FFFF_0000)
 
 
 @dataclass(frozen=True)
@@ -102,7 +112,7 @@ def train_language_model(
     fields = "part long, keys binary, counts binary"
     counted = map_text_batches(documents.select("text"), count, fields, block_bytes)
     table = store_step(map_groups(counted.groupBy("part"), partial(_build_part, scale), _PARTS))
-    size = sum(F.sum(F.length(name)) for name in ("cells", "words", "counts"))
+    size = sum(F.sum(F.length(name)) for name in _CONTENTS)
     totals = table.agg(F.sum("tokens"), F.sum("vocabulary"), size).first()
     tokens, vocabulary, size_bytes = (total or 0 for total in totals)
     return LanguageModel(table, ModelShape(order, base, parts, tokens, vocabulary), size_bytes)
@@ -132,8 +142,9 @@ def _score_by_broadcast(
     documents: DataFrame, model: LanguageModel, smoothing: Smoothing, block_bytes: int
 ) -> DataFrame:
     shape = model.shape
-    rows = [row.asDict() for row in model.table.collect()]
-    shared = documents.sparkSession.sparkContext.broadcast(_Parts(rows, shape.parts))
+    shared = documents.sparkSession.sparkContext.broadcast(
+        _Parts(model.table.toArrow(), shape.parts)
+    )
 
     def score(texts: Texts, rows: pa.RecordBatch) -> list:
         grams = _Grams(texts, shape.order)
@@ -154,11 +165,12 @@ def _score_by_shuffle(
 
     def answer(asked: pa.Table, part: pa.Table) -> list:
         keys, bounds = unpack(asked["keys"], np.uint64)
-        levels, counts = _Parts(part.to_pylist(), shape.parts).read(keys)
+        levels, counts = _Parts(part, shape.parts).read(keys)
         return [asked["block"], asked["part"], pack(levels, bounds), pack(counts, bounds)]
 
     def score(rows: pa.Table, answers: pa.Table) -> list:
-        grams, answers = _Grams(Texts(rows["text"].to_pylist()), shape.order), answers.sort_by("part")
+        grams = _Grams(Texts(rows["text"].to_pylist()), shape.order)
+        answers = answers.sort_by("part")
         levels, _ = unpack(answers["levels"], np.uint8)
         counts, _ = unpack(answers["counts"], np.int64)
         return [rows["doc_id"], *_scores(grams, levels, counts, shape, smoothing)]
@@ -184,7 +196,7 @@ class _Grams:
         self.whole = [preceding + 1 >= context for context in range(order)]
         grams = [tokens]
         for whole in self.whole[1:]:
-            grams.append((mix(np.roll(grams[-1], 1) * GOLDEN + tokens) & ~_TOKEN_BIT) * whole)
+            grams.append((mix(np.roll(grams[-1], 1) * GOLDEN + tokens) & _GRAM_BITS) * whole)
         self.keys, places = distinct(np.concatenate(grams))
         self.places = places.reshape(order, -1)
 
@@ -192,15 +204,14 @@ class _Grams:
 class _Parts:
     """Some rows of a model's table, or all of them, ready to be probed."""
 
-    def __init__(self, rows: list[dict], parts: int):
-        rows = sorted(rows, key=lambda row: row["part"])
-        self.parts = parts
-        self.numbers = np.array([row["part"] for row in rows], np.int64)
-        self.bounds = bounds_of(np.array([len(row["cells"]) // 8 for row in rows], np.int64))
-        self.cells, self.words, self.counts = (
-            np.frombuffer(b"".join(row.pop(name) for row in rows), dtype)
-            for name, dtype in (("cells", np.uint64), ("words", np.uint64), ("counts", np.int64))
-        )
+    def __init__(self, rows: pa.Table, parts: int):
+        order = np.argsort(rows["part"].to_numpy())
+        rows = pa.concat_tables([rows[:0], *(rows.slice(row, 1) for row in order)])
+        self.parts, self.numbers = parts, rows["part"].to_numpy()
+        cells, *tables = (unpack(rows[name], dtype) for name, dtype in _CONTENTS.items())
+        self.cells, self.bounds = cells
+        rare_words, rare_counts, common_words, common_counts = (values for values, _ in tables)
+        self.vocabularies = [(rare_words, rare_counts), (common_words, common_counts)]
 
     def read(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The level of each key, and the exact count of each that is a single token."""
@@ -210,7 +221,7 @@ class _Parts:
         sizes = np.diff(self.bounds)[rows]
         levels[held] = probe_levels(self.cells, keys[held], self.bounds[rows], sizes)
         tokens = np.flatnonzero(keys & _TOKEN_BIT)
-        counts[tokens] = look_up(self.words, self.counts, keys[tokens])
+        counts[tokens] = sum(look_up(*vocabulary, keys[tokens]) for vocabulary in self.vocabularies)
         return levels, counts
 
 
@@ -218,10 +229,12 @@ def _build_part(scale: LogScale, received: pa.Table) -> list:
     keys, counts = added_up(
         unpack(received["keys"], np.uint64)[0], unpack(received["counts"], np.uint32)[0]
     )
-    tokens = np.flatnonzero(keys & _TOKEN_BIT)
-    arrays = (build_filter(keys, scale.level(counts)), keys[tokens], counts[tokens])
-    contents = ([array.tobytes()] for array in arrays)
-    return [received["part"][:1], *contents, [counts[tokens].sum()], [len(tokens)]]
+    cells, is_token = build_filter(keys, scale.level(counts)), keys & _TOKEN_BIT != 0
+    words, counts = keys[is_token], counts[is_token]
+    rare = counts <= np.iinfo(np.uint8).max
+    arrays = (cells, words[rare], counts[rare].astype(np.uint8), words[~rare], counts[~rare])
+    contents = (pack(array, [0, len(array)]) for array in arrays)
+    return [received["part"][:1], [counts.sum()], [len(words)], *contents]
 
 
 def _scores(
