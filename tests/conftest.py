@@ -1,7 +1,9 @@
 """One small Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import SparkSession
@@ -47,6 +49,24 @@ def many_partitions(spark):
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def lost_shuffles(spark):
+    """Make Spark forget all shuffle output every second, as it does when an executor is lost."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    done = Event()
+
+    def keep_losing():
+        while not done.wait(1):
+            tracker.removeOutputsOnExecutor(executor)
+
+    with ThreadPoolExecutor() as pool:
+        losses = pool.submit(keep_losing)
+        yield
+        done.set()
+        losses.result()
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

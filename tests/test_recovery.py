@@ -1,8 +1,6 @@
 """Jobs give the same result however their input is cut and wherever they crash."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
-from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -83,24 +81,6 @@ def test_a_stop_and_a_crash_change_nothing(spark, odd_tables, tmp_path, name, la
     )
 
 
-@pytest.fixture
-def lost_shuffles(spark):
-    """Make Spark forget all shuffle output every second, as it does when an executor is lost."""
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    executor = spark.conf.get("spark.executor.id")
-    done = Event()
-
-    def keep_losing():
-        while not done.wait(1):
-            tracker.removeOutputsOnExecutor(executor)
-
-    with ThreadPoolExecutor() as pool:
-        losses = pool.submit(keep_losing)
-        yield
-        done.set()
-        losses.result()
-
-
 @pytest.mark.usefixtures("lost_shuffles", "many_partitions")
 @pytest.mark.parametrize("name", ["copied_text_campaigns", "window_job_stream"])
 def test_lost_shuffle_output_changes_nothing(spark, odd_tables, name):
