@@ -34,6 +34,14 @@ def test_a_report_matches_its_sql(spark, small_tables, report, statement):
     assert by_id(report(spark, small_tables)) == sql_rows(statement, small_tables)
 
 
+@pytest.mark.parametrize("report", [queries.shuffled_shards, queries.repeated_substrings])
+def test_lost_shuffle_output_changes_nothing(spark, small_tables, request, report):
+    undisturbed = by_id(report(spark, small_tables))
+    request.getfixturevalue("many_partitions")
+    request.getfixturevalue("lost_shuffles")
+    assert by_id(report(spark, small_tables)) == undisturbed
+
+
 def test_the_digests_of_odd_documents(spark, tmp_path):
     rows = [dict(doc_id=number, text=text) for number, text in enumerate(ODD_TEXTS)]
     folder, data = write_corpus(tmp_path, documents=rows), [(t or "").encode() for t in ODD_TEXTS]
