@@ -18,7 +18,7 @@ from grinboard.operators.skew import join_salted
 from grinboard.workspace import store
 
 UNKNOWN_LICENSE = "NOASSERTION"
-MAX_TEMPLATE_CHARACTERS = 4 << 20
+MAX_TEMPLATE_CHARACTERS = 1 << 20
 
 _LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst))?$"
 # Versions such as 2.0 and compounds such as BY-NC are single words.
@@ -51,10 +51,8 @@ def scan_licenses(
             f"the templates must have 1 to {MAX_TEMPLATE_CHARACTERS} characters in all"
         )
     weights = _template_weights(files.sparkSession, templates)
-    key_words = _key_words(weights.collect(), threshold)
-    suspect = F.when(
-        F.exists(_words(F.col("text")), lambda word: word.isin(key_words)), F.col("text")
-    )
+    screen = _Screen(weights.collect(), threshold)
+    suspect = F.when(screen.has_key_word(_words(F.col("text"))), F.col("text"))
     listed = store_step(files.select("doc_id", "path", suspect.alias("text"))).withColumns(
         {
             "file": F.unhex(F.md5(F.to_json(F.struct("doc_id", "path", "text")))),
@@ -62,7 +60,8 @@ def scan_licenses(
             "is_license_file": F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False)),
         }
     )
-    matches = _best_matches(listed.where("text IS NOT NULL"), weights, len(templates), threshold)
+    passages = _passages(listed.where("text IS NOT NULL"), screen)
+    matches = _best_matches(passages, weights, len(templates), threshold)
     unknown = F.when(F.col("is_license_file"), UNKNOWN_LICENSE)
     stated = store_step(
         listed.drop("text")
@@ -127,43 +126,69 @@ def _template_weights(spark: SparkSession, templates: Sequence[tuple[str, str]])
     )
 
 
-def _key_words(weights: list[Row], threshold: float) -> list[str]:
-    """Words of which a passage needs at least one to reach the threshold with any template.
+class _Screen:
+    """Two cheap tests that every passage passes whose cosine reaches the threshold."""
 
-    A cosine is at most the length of that part of the template's vector which the passage shares.
-    So each template gives up words, the least common first, until what remains is too short.
-    """
-    chosen = set()
-    for _, rows in groupby(sorted(weights), lambda row: row.template):
-        left = {tuple(row.term.split(" ")): row.weight for row in rows}
-        while sum(weight**2 for weight in left.values()) >= threshold**2 * (1 - 1e-6):
-            words = (term[0] for term in left if len(term) == 1)
-            word = max(words, key=lambda word: (word not in _FUNCTION_WORDS, len(word), word))
-            left = {term: weight for term, weight in left.items() if word not in term}
-            chosen.add(word)
-    return sorted(chosen)
+    def __init__(self, weights: list[Row], threshold: float):
+        self._least_share = threshold**2 * (1 - 1e-5)
+        self._known_words = sorted({row.term for row in weights if " " not in row.term})
+        self._key_words = set()
+        for _, rows in groupby(sorted(weights), lambda row: row.template):
+            left = {tuple(row.term.split(" ")): row.weight for row in rows}
+            while sum(weight**2 for weight in left.values()) >= self._least_share:
+                words = (term[0] for term in left if len(term) == 1)
+                word = max(words, key=lambda word: (word not in _FUNCTION_WORDS, len(word), word))
+                left = {term: weight for term, weight in left.items() if word not in term}
+                self._key_words.add(word)
 
+    def has_key_word(self, words: Column) -> Column:
+        """A cosine is at most the length of that part of the template which the passage shares.
 
-def _best_matches(
-    files: DataFrame, weights: DataFrame, templates: int, threshold: float
-) -> DataFrame:
-    """Each ``file`` that states a ``license``, with the ``similarity`` and the ``evidence``."""
+        Without its key words, which are its least common ones, that part is too short.
+        """
+        return F.exists(words, lambda word: word.isin(sorted(self._key_words)))
+
+    def is_mostly_known(self, words: Column) -> Column:
+        """A cosine is also at most the length of that part of the passage which templates know.
+
+        Each use of a known word adds less than 3 to the sum of squared frequencies, its pair
+        included. Each different unknown word adds at least 2, and at the highest weight.
+        """
+
+        def judged(unknown: Column) -> Column:
+            at_most = 3.0 * (F.size(words) - F.size(unknown))
+            at_least = 2.0 * F.size(F.array_distinct(unknown)) - 1
+            return at_most >= self._least_share * (at_most + at_least)
+
+        return let(F.filter(words, lambda word: ~word.isin(self._known_words)), judged)
+
+
+def _passages(files: DataFrame, screen: _Screen) -> DataFrame:
+    """The ``text`` of each ``passage`` of a ``file`` that may state a licence."""
     text = F.col("text")
     whole = F.array_compact(F.array(F.when(F.col("is_license_file"), text)))
-    passages = F.array_distinct(
-        F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), whole)
+    passages = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK), whole)
+    may_match = let(
+        _words(text), lambda own: screen.has_key_word(own) & screen.is_mostly_known(own)
+    )
+    return (
+        files.select("file", F.posexplode(F.array_distinct(passages)).alias("passage", "text"))
+        .where(may_match)
+        .distinct()
     )
 
+
+def _best_matches(
+    passages: DataFrame, weights: DataFrame, templates: int, threshold: float
+) -> DataFrame:
+    """Each ``file`` that states a ``license``, with the ``similarity`` and the ``evidence``."""
+
     def with_squares(terms: Column) -> Column:
         total = F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term.tf**2)
         return let(total, lambda sum_: F.transform(terms, lambda t: t.withField("squares", sum_)))
 
-    terms = (
-        files.select("file", "text", "is_license_file")
-        .distinct()
-        .select("file", F.posexplode(passages).alias("passage", "text"))
-        .select("file", "passage", F.inline(let(_term_frequencies(text), with_squares)))
-    )
+    counted = let(_term_frequencies(F.col("text")), with_squares)
+    terms = passages.select("file", "passage", F.inline(counted))
     # The join drops the terms that no template has. They weigh most, so a passage's length is taken
     # as if all its terms were such, less the excess that this gives the others.
     unseen = _idf(templates, F.lit(0))
