@@ -4,8 +4,8 @@ A text's margin is the difference of its log-likelihoods under the two models, p
 calibrated into a probability on texts that the models did not see.
 
 Toxic and ordinary texts use most words alike, and estimating those twice would only add noise. So
-the models have a symbol of its own only for an expression that is *telling*: in significantly more
-toxic texts than chance explains. A word backs off from a telling pair that it is part of to
+the models have a symbol of its own only for an expression that is *telling*: several times as
+common in toxic texts, and not by chance. A word backs off from a telling pair that it ends to
 itself, then to ever shorter stems, and at last to the one symbol that all other words share.
 """
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from grinboard.llm.arrays import GOLDEN, distinct, look_up, mix, run_heads, segment_sums
 from grinboard.llm.exchange import packets, unpack
+from grinboard.llm.frames import word_count
 from grinboard.llm.kneser_ney import ClassBigramModels
 from grinboard.llm.logistic import Calibration
 from grinboard.llm.sampling import sample_by_labels
@@ -40,6 +41,7 @@ _PRIOR_WORDS = 30
 # Margins grow only logarithmically beyond this, or extreme texts would flatten the calibration.
 _MARGIN_UNIT = 0.03
 _STEM_BYTES = (4, 5, 7)
+_TELLING_RATIO = 4
 _FOLDS = 4
 _PARTS = 16
 _SHARED_SYMBOL = 0
@@ -140,62 +142,65 @@ def _forms(words: Words) -> list[np.ndarray]:
         + np.uint64(size)
         for size in _STEM_BYTES
     ]
-    is_first = run_heads(words.owners)
-    pairs = mix(np.roll(words.hashes, 1) * GOLDEN + words.hashes)
-    return [*stems, words.hashes, np.where(is_first, words.hashes, pairs)]
+    previous = np.roll(words.hashes, 1) * ~run_heads(words.owners)
+    return [*stems, words.hashes, mix(previous * GOLDEN + words.hashes)]
 
 
 def _vocabularies(sample: DataFrame) -> list[_Vocabulary]:
     """The telling expressions of the sample without each fold, and then of all of it."""
-    texts = np.zeros((_FOLDS, 2))
-    for fold, label, count in sample.groupBy("fold", "label").count().collect():
-        texts[fold, label] = count
+    words = np.zeros((_FOLDS, 2))
+    for fold, label, count in sample.groupBy("fold", "label").agg(F.sum(word_count())).collect():
+        words[fold, label] = count
     mentions = map_text_batches(sample, _mentions, "part long, keys binary, cells binary")
     telling = map_groups(
-        mentions.groupBy("part"), partial(_telling, texts), "view int, expression long"
+        mentions.groupBy("part"), partial(_telling, words), "view int, expression long"
     ).toArrow()
     views, expressions = telling["view"].to_numpy(), telling["expression"].to_numpy()
     return [_Vocabulary(expressions[views == view].view(np.uint64)) for view in range(_FOLDS + 1)]
 
 
 def _mentions(texts: Texts, rows: pa.RecordBatch) -> list:
-    """Each expression once per text that has it, with the text's cell of fold and label."""
+    """The expressions of each text, with its cell of fold and label.
+
+    A word or a pair counts once per text, and a stem once for each different word that has it.
+    """
     words = texts.words(ALPHANUMERIC_WORDS)
-    forms = _forms(words)
-    keys, places = distinct(np.concatenate(forms))
-    pairs = np.sort(places * len(texts) + np.tile(words.owners, len(forms)))
-    places, owners = np.divmod(pairs[run_heads(pairs)], len(texts))
+    *forms, pairs = _forms(words)
+
+    def once_per_text(hashes: np.ndarray) -> np.ndarray:
+        return np.unique(hashes + words.owners.view(np.uint64) * GOLDEN, return_index=True)[1]
+
+    of_words, of_pairs = once_per_text(words.hashes), once_per_text(pairs)
+    keys = np.concatenate([*(hashes[of_words] for hashes in forms), pairs[of_pairs]])
+    owners = words.owners[np.concatenate([*[of_words] * len(forms), of_pairs])]
     cells = (rows["fold"].to_numpy() * 2 + rows["label"].to_numpy()).astype(np.uint8)
-    return packets(keys[places], _PARTS, [keys[places], cells[owners]])
+    order = np.argsort(keys)
+    return packets(keys[order], _PARTS, [keys[order], cells[owners[order]]])
 
 
-def _telling(texts: np.ndarray, received: pa.Table) -> list:
+def _telling(words: np.ndarray, received: pa.Table) -> list:
     keys, places = distinct(unpack(received["keys"], np.uint64)[0])
     repeated = np.bincount(places) > 1
-    cells = (np.cumsum(repeated) - 1)[places] * texts.size + unpack(received["cells"], np.uint8)[0]
-    having = np.bincount(cells[repeated[places]], minlength=repeated.sum() * texts.size)
+    cells = (np.cumsum(repeated) - 1)[places] * words.size + unpack(received["cells"], np.uint8)[0]
+    having = np.bincount(cells[repeated[places]], minlength=repeated.sum() * words.size)
     having = having.reshape(-1, _FOLDS, 2)
     views = [np.arange(_FOLDS) != view for view in range(_FOLDS + 1)]
     view, place = np.nonzero(
-        [_leans_toxic(having[:, folds].sum(axis=1), texts[folds].sum(axis=0)) for folds in views]
+        [_leans_toxic(having[:, folds].sum(axis=1), words[folds].sum(axis=0)) for folds in views]
     )
     return [view, keys[repeated][place].view(np.int64)]
 
 
-def _leans_toxic(having: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Whether separate rates for the classes explain the mentions better than one rate does.
+def _leans_toxic(mentions: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Whether toxic texts have a much higher rate, and one worth a parameter of its own by BIC."""
 
-    The likelihood must grow by a factor of the number of texts, as so many expressions are tried.
-    """
-
-    def log_likelihood(hits: np.ndarray, trials) -> np.ndarray:
-        return sum(
-            n * np.log(np.maximum(n, 1) / np.maximum(trials, 1)) for n in (hits, trials - hits)
-        )
+    def log_likelihood(hits: np.ndarray, exposure) -> np.ndarray:
+        return hits * np.log(np.maximum(hits, 1) / np.maximum(exposure, 1))
 
-    pooled = log_likelihood(having.sum(axis=1), texts.sum())
-    gain = log_likelihood(having, texts).sum(axis=1) - pooled
-    return (gain > math.log(texts.sum() + 1)) & (having[:, 1] * texts[0] > having[:, 0] * texts[1])
+    pooled = log_likelihood(mentions.sum(axis=1), words.sum())
+    gain = log_likelihood(mentions, words).sum(axis=1) - pooled
+    is_higher = mentions[:, 1] * words[0] > _TELLING_RATIO * mentions[:, 0] * words[1]
+    return is_higher & (gain > math.log(words.sum() + 1) / 2)
 
 
 def _contrasts(sample: DataFrame, vocabularies: list[_Vocabulary]) -> list[_Contrast]:
