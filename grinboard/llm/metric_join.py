@@ -9,6 +9,7 @@ inside one task from then on.
 
 The join returns enough links to connect all that is linked, not every pair. A region whose members
 are known to be connected is finished, so a huge group of near copies takes linear time.
+The least novel documents become pivots first, since they lie at the centre of such a group.
 """
 
 from collections.abc import Iterator
@@ -32,7 +33,10 @@ TASK_BYTES = 4 << 20
 TASK_DOCUMENTS = 1000
 
 _LINKS = "a long, b long"
-_MEMBER = ["doc_id", "text", "ball"]
+_MEMBER = ["doc_id", "text", "novelty", "ball"]
+_NOVELTY_STEPS = 16
+# Small regions travel in bundles, enough of them to fill the partitions evenly.
+_BUNDLES_PER_TASK = 16
 # A split pays if it leaves at most this share of a region's pairs to be examined.
 _PAYING_SHARE = 0.8
 
@@ -42,12 +46,13 @@ def join_regions(
 ) -> DataFrame:
     """Pairs of ids ``a`` and ``b`` that connect the documents which link within a ``region``.
 
-    ``documents`` has ``region``, ``doc_id`` and a binary ``text`` with at least one word.
+    ``documents`` has ``region``, ``doc_id``, a binary ``text`` with at least one word, and its
+    ``Similarity.novelty``, or 0 if that is unknown.
     """
     ship_library(documents.sparkSession)
     load = F.greatest(F.length("text") / TASK_BYTES, F.lit(1 / task_documents))
     # Documents with the same ``ball`` are known to be connected through a pivot.
-    members = documents.select("region", "doc_id", "text", F.lit(None).cast("long").alias("ball"))
+    members = documents.withColumn("ball", F.lit(None).cast("long")).select("region", *_MEMBER)
     return reduce(DataFrame.union, _links_by_depth(members, similarity, load))
 
 
@@ -65,7 +70,7 @@ def _links_by_depth(
             F.sum(F.when(~F.col("large"), F.col("load"))), F.bool_or("large")
         ).first()
         sized = join_salted(members, regions, ["region"], ["doc_id"], sizes=regions)
-        task = F.pmod(F.xxhash64("region"), F.lit(int(small_load or 0) + 1))
+        task = F.pmod(F.xxhash64("region"), F.lit(int(_BUNDLES_PER_TASK * (small_load or 0)) + 1))
         yield _join_in_tasks(sized.where("NOT large"), task, similarity)
         if not any_large:
             return
@@ -77,9 +82,8 @@ def _links_by_depth(
         judged = join_salted(placed, verdicts, ["region"], ["doc_id"], sizes=verdicts)
         outcomes = {row.pays for row in verdicts.select("pays").distinct().collect()}
         if False in outcomes:
-            yield _join_in_tasks(
-                _tiles(judged.where("NOT pays"), load), F.col("region"), similarity
-            )
+            tiles = _tiles(judged.where("NOT pays"), load)
+            yield _join_in_tasks(tiles, F.col("region"), similarity)
         if True not in outcomes:
             return
         members = _new_regions(judged.where("pays")).select("region", *_MEMBER)
@@ -94,13 +98,15 @@ def _is_open() -> Column:
 def _placed(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Each member with its ``partners`` among the pivots and the numbers of its new ``homes``."""
     members = members.withColumn("salts", F.ceil("load"))
-    pivots = top_rows(members, ["region"], [F.xxhash64("region", "doc_id", "text")], PIVOTS)
+    central_first = [F.col("novelty"), F.xxhash64("region", "doc_id", "text")]
+    pivots = top_rows(members, ["region"], central_first, PIVOTS)
     salted = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.col("salts")))
     return map_cogroups(
         salted.select("region", "salt", *_MEMBER).groupBy("region", "salt"),
         store_step(with_each_salt(pivots)).groupBy("region", "salt"),
         partial(_place, similarity),
-        "region long, doc_id long, text binary, ball long, partners array<long>, homes array<long>",
+        "region long, doc_id long, text binary, novelty double, "
+        "ball long, partners array<long>, homes array<long>",
     )
 
 
@@ -118,7 +124,7 @@ def _place(similarity: Similarity, members: pa.Table, pivots: pa.Table) -> list:
     # A pivot has now met every member, and so needs no home.
     homes = _regions_and_windows(distances, similarity.radius) & (distances.min(axis=0) > 0)
     return [
-        *members.select(["region", "doc_id", "text"]).columns,
+        *members.select(["region", "doc_id", "text", "novelty"]).columns,
         pa.array(balls[linked.argmax(axis=0)], mask=~linked.any(axis=0)),
         _lists(linked, pivot_ids),
         _lists(homes, np.arange(count)),
@@ -155,19 +161,21 @@ def _tiles(members: DataFrame, load: Column) -> DataFrame:
     """Regions that pivots cannot split, as one small ``region`` for each two of their chunks.
 
     This is the exact way out for documents that are all about equally far apart. Chunks of the
-    same ball need not meet.
+    same ball need not meet, and neither do those whose novelties rule out a link.
     """
-    members = members.withColumn("group", F.xxhash64("region", "ball"))
+    members = members.withColumn("step", F.floor(F.col("novelty") * _NOVELTY_STEPS))
+    members = members.withColumn("group", F.xxhash64("region", "ball", "step"))
     groups = store_step(
-        members.groupBy("region", "group", F.col("ball").isNull().alias("loose")).agg(
+        members.groupBy("region", "ball", "step", "group").agg(
             F.count("*").alias("count"), F.ceil(2 * F.sum(load)).alias("salts")
         )
     )
     chunks = with_each_salt(groups).withColumn("chunk", F.xxhash64("group", "salt"))
-    others = chunks.select("region", F.col("group").alias("other"), F.col("chunk").alias("met"))
+    others = chunks.selectExpr("region", "ball AS other_ball", "step AS other_step", "chunk AS met")
     meetings = (
         chunks.join(others, "region")
-        .where(F.col("loose") | (F.col("group") != F.col("other")))
+        .where(F.coalesce(F.col("ball") != F.col("other_ball"), F.lit(True)))
+        .where(F.col("step") + F.col("other_step") <= _NOVELTY_STEPS)
         .select("chunk", F.xxhash64(F.sort_array(F.array("chunk", "met"))).alias("region"))
     )
     sized = join_salted(
@@ -183,7 +191,7 @@ def _join_in_tasks(members: DataFrame, task: Column, similarity: Similarity) ->
 
 
 def _join_small_regions(similarity: Similarity, members: pa.Table) -> list:
-    members = members.sort_by("region")
+    members = members.sort_by([("region", "ascending"), ("novelty", "ascending")])
     sets = ShingleSets(Texts(members["text"].to_pylist()), similarity.words)
     ids = members["doc_id"].to_numpy()
     labels = members["ball"].fill_null(members["doc_id"]).to_numpy().copy()

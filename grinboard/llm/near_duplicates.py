@@ -52,7 +52,7 @@ def jaccard_components(
         suspects.groupBy("digest").agg(
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("count"),
-            *(F.first(name).alias(name) for name in ("prefix", "text")),
+            *(F.first(name).alias(name) for name in ("novelty", "prefix", "text")),
         )
     )
     copies = join_salted(
@@ -104,7 +104,8 @@ def _screened(documents: DataFrame, similarity: Similarity, block_bytes: int) ->
         blocks,
         answers.groupBy("block"),
         partial(_screen, similarity),
-        "doc_id long, n_shingles long, digest binary, prefix array<long>, text binary",
+        "doc_id long, n_shingles long, novelty double, "
+        "digest binary, prefix array<long>, text binary",
     )
 
 
@@ -143,6 +144,7 @@ def _screen(similarity: Similarity, rows: pa.Table, answers: pa.Table) -> list:
     return [
         rows["doc_id"],
         sets.sizes,
+        similarity.novelty(unique, sets.sizes),
         [digest.tobytes() for digest in digests],
         pa.ListArray.from_arrays(bounds_of(shared), prefixes),
         [text if size else None for text, size in zip(texts.values, sizes)],
@@ -159,4 +161,4 @@ def _starting_regions(sets: DataFrame) -> DataFrame:
     )
     edges = join_salted(holders, firsts, ["shingle"], ["a"], sizes=firsts).select("a", "b")
     regions = connected_components(edges.distinct()).toDF("doc_id", "region")
-    return store_step(sets.select("doc_id", "text").join(regions, "doc_id"))
+    return store_step(sets.select("doc_id", "text", "novelty").join(regions, "doc_id"))

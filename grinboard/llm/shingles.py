@@ -37,6 +37,13 @@ class Similarity:
         numerator, denominator = self._ratio
         return -(-union * numerator // denominator)
 
+    def novelty(self, unique: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """How much of the difference that a link allows is used up by a set's ``unique`` shingles.
+
+        No partner can have those, so the novelties of two linked sets add up to at most 1.
+        """
+        return unique / np.maximum(sizes - unique, 1) * (self.threshold / self.radius)
+
 
 class ShingleSets:
     """The sets of a batch. Set ``i`` is ``members[bounds[i]:bounds[i + 1]]``, places in ``keys``.

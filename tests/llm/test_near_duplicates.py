@@ -73,10 +73,22 @@ def test_the_metric_join_alone_loses_no_link(spark, count, members, task_documen
     region = documents(spark, texts).select(
         F.lit(0).cast("long").alias("region"), "doc_id", F.col("text").cast("binary")
     )
-    found = join_regions(region, similarity, task_documents).collect()
+    found = join_regions(
+        region.withColumn("novelty", F.lit(0.0)), similarity, task_documents
+    ).collect()
     assert components(len(texts), found) == components(len(texts), true_links(texts, similarity))
 
 
+def test_copies_that_link_only_through_their_original_or_in_couples(spark):
+    prose, similarity = Prose(18), Similarity(3, 0.9)
+    original = prose.text(130)
+    edited = [prose.edited(original, 2 + number % 3) for number in range(150)]
+    texts = [*edited, original, *(prose.edited(text, 1) for text in edited[:30])]
+    rows = by_id(jaccard_components(documents(spark, texts), similarity, task_documents=40))
+    expected = components(len(texts), true_links(texts, similarity))
+    assert [row.component_id for row in rows] == expected
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(40)]
     texts = [" ".join(part) for part in (words[:10], words[:9], words[20:29], words[20:28])]
