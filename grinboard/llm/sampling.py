@@ -1,6 +1,6 @@
 """Bounded, reproducible samples of labelled texts, on which the classifiers are fitted."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grinboard.llm.frames import byte_count, store_step
@@ -44,12 +44,9 @@ def _sample(documents: DataFrame, labelled: DataFrame, class_bytes: int) -> Data
         labelled.where(F.col("size") <= class_bytes).select("label", "digest", "size").distinct()
     )
     totals = running_total(texts, ["label"], ["digest"], "size", "total")
-    weight = F.col("count") / F.count("*").over(Window.partitionBy("label"))
-    chosen = (
-        totals.where(F.col("total") <= class_bytes)
-        .join(F.broadcast(texts.groupBy("label").count()), "label")
-        .select("digest", "label", weight.alias("weight"))
-    )
+    is_taken = F.col("total") <= class_bytes
+    weights = totals.groupBy("label").agg((F.count("*") / F.count_if(is_taken)).alias("weight"))
+    chosen = totals.where(is_taken).select("digest", "label").join(F.broadcast(weights), "label")
     copies = documents.select("text", _digest_and_size()[0]).join(F.broadcast(chosen), "digest")
     tasks = min(documents.sparkSession.sparkContext.defaultParallelism, 32)
     return store_step(copies.distinct().repartition(tasks))
