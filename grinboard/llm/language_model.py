@@ -110,7 +110,7 @@ def train_language_model(
         return packets(keys, parts, [keys, counts[counts > 0]])
 
     fields = "part long, keys binary, counts binary"
-    counted = map_text_batches(documents.select("text"), count, fields, block_bytes)
+    counted = map_text_batches(documents.select("text"), count, fields, block_bytes // 2)
     table = store_step(map_groups(counted.groupBy("part"), partial(_build_part, scale), _PARTS))
     size = sum(F.sum(F.length(name)) for name in _CONTENTS)
     totals = table.agg(F.sum("tokens"), F.sum("vocabulary"), size).first()
@@ -134,12 +134,12 @@ def score_texts(
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     if model.size_bytes <= broadcast_bytes:
-        return _score_by_broadcast(documents, model, smoothing, block_bytes)
+        return _score_by_broadcast(documents, model, smoothing)
     return _score_by_shuffle(documents, model, smoothing, block_bytes)
 
 
 def _score_by_broadcast(
-    documents: DataFrame, model: LanguageModel, smoothing: Smoothing, block_bytes: int
+    documents: DataFrame, model: LanguageModel, smoothing: Smoothing
 ) -> DataFrame:
     shape = model.shape
     shared = documents.sparkSession.sparkContext.broadcast(
@@ -150,7 +150,7 @@ def _score_by_broadcast(
         grams = _Grams(texts, shape.order)
         return [rows["doc_id"], *_scores(grams, *shared.value.read(grams.keys), shape, smoothing)]
 
-    return map_text_batches(documents, score, _SCORES, block_bytes // 2)
+    return map_text_batches(documents, score, _SCORES)
 
 
 def _score_by_shuffle(
