@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
-from grinboard.workspace import store
+from grinboard.workspace import discard, store
 
 
 def find_communities(edges: DataFrame, tolerance: float = 0.002) -> DataFrame:
@@ -50,9 +50,8 @@ def _move_nodes(arcs: DataFrame, labels: DataFrame, total: float, tolerance: flo
     outward = arcs.where(F.col("node") != F.col("neighbour"))
     ends = labels.select(F.col("node").alias("neighbour"), F.col("degree").alias("own_degree"))
     sized = join_salted(outward, labels.select("node", "salts"), ["node"], ["neighbour"])
-    sized = join_salted(
-        sized, ends, ["neighbour"], ["node"], sizes=arcs.groupBy("neighbour").count()
-    )
+    arcs_per_end = arcs.groupBy("neighbour").count()
+    sized = join_salted(sized, ends, ["neighbour"], ["node"], sizes=arcs_per_end)
     turns, reached = 2, float("-inf")
     with salted_in_place(sized, "node", spread_by="neighbour") as links:
         for sweep in count():
@@ -60,6 +59,8 @@ def _move_nodes(arcs: DataFrame, labels: DataFrame, total: float, tolerance: flo
             moved, modularity, possible_gain = _sweep(links, labels, total, has_turn)
             if possible_gain < tolerance:
                 return moved if sweep else labels
+            if sweep:
+                discard(labels)
             turns += modularity < reached
             labels, reached = moved, modularity
 
@@ -95,6 +96,7 @@ def _sweep(
         .withColumn("chosen", F.when(has_turn, F.col("best")).otherwise(F.col("own")))
         .select("node", "degree", "salts", "chosen.community")
     )
+    discard(placed)
     return moved, measures.get["own"], 2 * (measures.get["best"] - measures.get["own"])
 
 

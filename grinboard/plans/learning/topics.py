@@ -23,7 +23,7 @@ from grinboard.operators.ranking import highest, top_rows
 from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
 from grinboard.options import require_at_least
 from grinboard.sources.tables import read_statuses
-from grinboard.workspace import store
+from grinboard.workspace import discard, store
 
 # The topic of the statuses that share no term with any other.
 NO_TOPIC = -1
@@ -68,10 +68,12 @@ def assign_topics(statuses: DataFrame, topics: int = 24, tolerance: float = 0.00
     with salted_in_place(uses, "term_id", spread_by="status_id") as salted_uses:
         previous = None
         while True:
-            model = with_each_salt(_term_scores(assigned, vocabulary, topics))
-            assigned = store(
-                _likeliest_topics(salted_uses.join(model, ["term_id", "salt"]), topics)
-            )
+            terms = store(_uses_per_topic(assigned, vocabulary, topics))
+            discard(assigned)
+            model = with_each_salt(_term_scores(terms, topics))
+            scored_uses = salted_uses.join(model, ["term_id", "salt"])
+            assigned = store(_likeliest_topics(scored_uses, topics))
+            discard(terms)
             likelihood = assigned.agg(F.sum(F.col("fit").cast("decimal(20, 0)"))).first()[0] or 0
             if previous is not None and likelihood - previous <= tolerance * abs(int(previous)):
                 break
@@ -140,15 +142,18 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     return store(numbered.select("*", term_id, weight, salt_count(F.col("count"))))
 
 
-def _term_scores(assigned: DataFrame, vocabulary: DataFrame, topics: int) -> DataFrame:
-    """Per term and topic, its weight times the logarithm of its share within its language."""
+def _uses_per_topic(assigned: DataFrame, vocabulary: DataFrame, topics: int) -> DataFrame:
     counts = F.array(*(F.count_if(F.col("topic_id") == topic) for topic in range(topics)))
-    terms = store(
+    return (
         assigned.select(F.explode("term_ids").alias("term_id"), "topic_id")
         .groupBy("term_id")
         .agg(counts.alias("uses"))
         .join(vocabulary.select("term_id", "language", "weight", "salts"), "term_id")
     )
+
+
+def _term_scores(terms: DataFrame, topics: int) -> DataFrame:
+    """Per term and topic, its weight times the logarithm of its share within its language."""
     languages = terms.groupBy("language").agg(
         F.count("*").alias("count"), _added_up("uses", topics).alias("totals")
     )

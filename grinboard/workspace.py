@@ -8,6 +8,7 @@ import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from grinboard.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = threading.Lock()
 _overrides: dict[tuple, tuple[int, dict[str, str]]] = {}
 _supplied_applications: set[str] = set()
@@ -49,9 +51,18 @@ def store(frame: DataFrame) -> DataFrame:
     Spark then knows the real size of the result: it broadcasts the table in joins while that is
     under the session's threshold, and otherwise shuffles it and splits skewed partitions.
     """
-    path = f"{scratch_folder(frame.sparkSession, 'step')}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "step")
+    frame.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folders[stored] = folder
+    return stored
+
+
+def discard(frame: DataFrame) -> None:
+    """Remove the files of a frame that ``store`` returned, once nothing will read it again."""
+    if frame in _folders:
+        Location(frame.sparkSession, _folders.pop(frame)).remove_folder()
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
