@@ -7,6 +7,7 @@ from grinboard.functions.hashtags import distinct_hashtags
 from grinboard.functions.smiles import emoticon_count
 from grinboard.operators.deliveries import first_arrivals, per_hashtag
 from grinboard.operators.graph import find_roots
+from grinboard.operators.skew import join_salted
 from grinboard.sources.tables import read_statuses
 from grinboard.workspace import store
 
@@ -70,7 +71,8 @@ def thread_moods(statuses: DataFrame) -> DataFrame:
         first_arrivals(statuses, "author_id", "reply_to_id", emoticon_count().alias("smiles"))
     ).withColumnsRenamed({"status_id": "node", "reply_to_id": "parent"})
     present = counted.select(F.col("node").alias("parent"))
-    replies = find_roots(store(counted.select("node", "parent").join(present, "parent")))
+    links = counted.where(F.col("parent").isNotNull()).select("node", "parent")
+    replies = find_roots(store(join_salted(links, present, ["parent"], ["node"])))
     roots = replies.select(F.col("root").alias("node"), "root", F.lit(0).alias("depth")).distinct()
     return (
         replies.unionByName(roots)
