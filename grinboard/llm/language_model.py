@@ -40,6 +40,7 @@ from grinboard.options import require_at_least
 
 BROADCAST_BYTES = 128 << 20
 
+_PIECE_BYTES = 24 << 20
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 # Nearly all words are rare enough for their count to fit in a byte.
 _CONTENTS = {
@@ -141,14 +142,19 @@ def score_texts(
 def _score_by_broadcast(
     documents: DataFrame, model: LanguageModel, smoothing: Smoothing
 ) -> DataFrame:
-    shape = model.shape
-    shared = documents.sparkSession.sparkContext.broadcast(
-        _Parts(model.table.toArrow(), shape.parts)
-    )
+    shape, context = model.shape, documents.sparkSession.sparkContext
+    # The model is fetched and sent on in pieces, so that Python never holds all of it here.
+    step = shape.parts * _PIECE_BYTES // max(model.size_bytes, 1) + 1
+    firsts = range(0, shape.parts, step)
+    tables = (model.table.where(F.col("part").between(at, at + step - 1)) for at in firsts)
+    pieces = [context.broadcast(_Parts(table.toArrow(), shape.parts)) for table in tables]
 
     def score(texts: Texts, rows: pa.RecordBatch) -> list:
         grams = _Grams(texts, shape.order)
-        return [rows["doc_id"], *_scores(grams, *shared.value.read(grams.keys), shape, smoothing)]
+        borders = np.searchsorted(part_of(grams.keys, shape.parts), firsts[1:])
+        read = (piece.value.read(own) for piece, own in zip(pieces, np.split(grams.keys, borders)))
+        levels, counts = map(np.concatenate, zip(*read))
+        return [rows["doc_id"], *_scores(grams, levels, counts, shape, smoothing)]
 
     return map_text_batches(documents, score, _SCORES)
 

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from grinboard.llm import language_model
 from grinboard.llm.language_model import Smoothing, score_texts, train_language_model
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, with_clashes, words_of
 
@@ -39,7 +40,8 @@ def exact_scores(training, texts, order):
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_match_exact_counts_whether_the_model_travels_or_the_probes(spark, order):
+def test_scores_match_exact_counts_whether_model_or_probes_travel(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "_PIECE_BYTES", 8000)
     prose = Prose(1)
     training = [*(prose.text(150) for _ in range(40)), *ODD_TEXTS, *["Ka LO ka lo"] * 30]
     texts = [*training, prose.text(20_000), "entirely unknown words"]
