@@ -23,6 +23,7 @@ from grinboard.workspace import store
 SHARD_BYTES = 4 << 20
 
 _ROW_BYTES = 32
+_SHORT_ROW_BYTES = 1024
 
 
 def with_matches(frame: DataFrame, terms: DataFrame, term: str) -> DataFrame:
@@ -31,11 +32,11 @@ def with_matches(frame: DataFrame, terms: DataFrame, term: str) -> DataFrame:
     Matching is literal and case-sensitive, anywhere in the text, and terms may have any length.
     Null and empty terms match nothing, and neither does a null text.
     """
-    first, *others = _shards(terms.where(F.col(term) != ""), term)
-    matched = frame.withColumn("matches", _matches_in(first, term))
-    for shard in others:
-        merged = F.sort_array(F.concat("matches", _matches_in(shard, term)))
-        matched = store(matched).withColumn("matches", merged)
+    shards = _shards(terms.where(F.col(term) != ""), term)
+    found = (_matches_in(shard, terms, term) for shard in shards)
+    matched = frame.withColumn("matches", next(found))
+    for more in found:
+        matched = store(matched).withColumn("matches", F.sort_array(F.concat("matches", more)))
     return matched
 
 
@@ -59,27 +60,29 @@ def split_matches(matched: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _shards(terms: DataFrame, term: str) -> list[DataFrame]:
+def _shards(terms: DataFrame, term: str) -> Iterator[pa.Table]:
     size = F.octet_length(term) + _ROW_BYTES
-    if (terms.agg(F.sum(size)).first()[0] or 0) <= SHARD_BYTES:
-        return [terms]
+    # Most tables are one small shard, which a single bounded look both proves and fetches.
+    few = SHARD_BYTES // _SHORT_ROW_BYTES
+    if_short = F.when(size <= _SHORT_ROW_BYTES, F.col(term))
+    head = terms.withColumn(term, if_short).orderBy(terms.columns).limit(few + 1).toArrow()
+    if len(head) <= few and not head[term].null_count:
+        yield head
+        return
     sized = terms.distinct().withColumn("_size", size)
     totals = running_total(sized, [], terms.columns, "_size", "_total")
     numbered = store(totals.withColumn("_shard", F.floor(F.col("_total") / SHARD_BYTES)))
-    numbers = numbered.select("_shard").distinct().collect()
-    return [
-        numbered.where(F.col("_shard") == number).select(terms.columns) for (number,) in numbers
-    ]
+    for (number,) in numbered.select("_shard").distinct().collect():
+        yield numbered.where(F.col("_shard") == number).select(terms.columns).toArrow()
 
 
-def _matches_in(shard: DataFrame, term: str) -> Column:
-    order = [(name, "ascending") for name in shard.columns]
-    rows = shard.toArrow().group_by(shard.columns).aggregate([]).select(shard.columns)
-    shared = shard.sparkSession.sparkContext.broadcast(
-        rows.sort_by(order, null_placement="at_start")
-    )
+def _matches_in(shard: pa.Table, terms: DataFrame, term: str) -> Column:
+    different = shard.group_by(terms.columns).aggregate([]).select(terms.columns)
+    order = [(name, "ascending") for name in terms.columns]
+    ordered = different.sort_by(order, null_placement="at_start")
+    shared = terms.sparkSession.sparkContext.broadcast(ordered)
 
-    @F.arrow_udf(ArrayType(shard.schema))
+    @F.arrow_udf(ArrayType(terms.schema))
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         rows = shared.value
         structs = pa.StructArray.from_arrays([c.combine_chunks() for c in rows], fields=rows.schema)

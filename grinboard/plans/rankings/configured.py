@@ -168,7 +168,8 @@ def _route(statuses: DataFrame, jobs: DataFrame, terms: DataFrame) -> DataFrame:
     def is_first_of_job(match: Column, index: Column) -> Column:
         return ~match.job_id.eqNullSafe(F.get("matches", index - 1).job_id)
 
-    return matched.withColumn("jobs", F.filter("matches", is_first_of_job))
+    once_per_job = F.filter("matches", is_first_of_job)
+    return matched.withColumn("jobs", F.transform(once_per_job, lambda job: job.dropFields("term")))
 
 
 def _per_job(mentions: DataFrame) -> DataFrame:
