@@ -3,24 +3,34 @@
 Items and documents are normalised alike: A-Z in lower case, and words split at every ASCII
 character that is no letter or digit. The words of a document stream through the automaton of the
 items, which tracks the longest match that ends at each word. A match is a leak once it is long
-enough, or covers enough of an item. The corpus is never shuffled.
+enough, or covers enough of an item. Clean documents are not shuffled.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grinboard.llm.arrays import gram_hashes, true_runs
 from grinboard.llm.frames import byte_count, let, parts_for, store_step
+from grinboard.llm.leak_routing import item_windows, routed_texts, with_candidates
 from grinboard.llm.suffix_automaton import ROOT, SuffixAutomaton
-from grinboard.llm.texts import ALPHANUMERIC_WORDS, Texts, Words, with_text_results
+from grinboard.llm.texts import (
+    ALPHANUMERIC_WORDS,
+    Texts,
+    Words,
+    map_cogroups,
+    text_batches,
+    text_bytes,
+    with_text_results,
+)
 from grinboard.operators.ordering import running_total
 from grinboard.options import require_at_least
-from grinboard.workspace import store
 
 # An automaton takes about a hundred times the bytes of its items.
 ITEM_GROUP_BYTES = 1 << 20
@@ -28,6 +38,7 @@ ITEM_GROUP_BYTES = 1 << 20
 RESULT_COLUMNS = ("n_words", "n_hit", "item_ids", "leaked_spans", "clean_text")
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: int, end: int>>"
+_LEAKS = f"spans {_SPANS}, items array<string>"
 _SIEVE_SHIFT = np.uint64(42)
 
 
@@ -58,19 +69,22 @@ def find_leaks(
     The new columns are ``n_words``; ``n_hit``, the words inside a leak; the sorted ``item_ids``, as
     strings; the ``leaked_spans``, in words and in bytes; and the ``clean_text`` without them.
 
-    A benchmark of more than ``group_bytes`` is split into groups of whole items, one pass over the
-    documents each, so that no broadcast grows with it. Null texts have no words and leak nothing.
-    An item with a null id is removed but not listed; repeated items count once and repeated rows
-    are all kept. Columns that bear one of the five names are replaced and all others pass through.
-    Either table may be empty.
+    A benchmark of up to ``group_bytes`` is broadcast as one automaton. A larger one is split into
+    groups of whole items, and a document travels to the automata of the groups that it shares a
+    window with. The results are the same.
+
+    Null texts have no words and leak nothing. An item with a null id is removed but not listed;
+    repeated items count once and repeated rows are all kept. Columns that bear one of the five
+    names are replaced and all others pass through. Either table may be empty.
     """
-    rows = documents.drop(*RESULT_COLUMNS).select(
-        F.struct("*").alias("document"),
-        F.array().cast(_SPANS).alias("spans"),
-        F.array().cast("array<string>").alias("items"),
-    )
-    for number, items in enumerate(_item_groups(benchmark, group_bytes)):
-        rows = _add_leaks(store_step(rows) if number else rows, _Index(items, limits))
+    require_at_least(1, group_bytes=group_bytes)
+    rows = documents.drop(*RESULT_COLUMNS).select(F.struct("*").alias("document"), "text")
+    items = benchmark.select(F.col("item_id").cast("string"), text_bytes())
+    items = items.withColumn("size", byte_count() + byte_count("item_id") + 1)
+    if parts_for(items, F.col("size"), group_bytes) == 1:
+        rows = _matched_in_place(rows, _Index(items.drop("size").collect(), limits))
+    else:
+        rows = _matched_by_group(rows, _item_groups(items, group_bytes), limits)
     summary = let(_merged(F.col("spans")), lambda spans: _summary(F.col("document.text"), spans))
     summarized = rows.select("document", "n_words", F.inline(F.array(summary)))
     return summarized.select("document.*", *RESULT_COLUMNS)
@@ -170,32 +184,53 @@ class _Index:
         return spans
 
 
-def _item_groups(benchmark: DataFrame, group_bytes: int) -> Iterator[list]:
-    """The items in groups of at most ``group_bytes`` and one item; one group if there are none."""
-    require_at_least(1, group_bytes=group_bytes)
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    items = items.withColumn("size", byte_count() + byte_count("item_id") + 1)
-    if parts_for(items, F.col("size"), group_bytes) == 1:
-        yield items.drop("size").collect()
-        return
-    totals = running_total(items, [], [F.xxhash64("text"), "item_id"], "size", "total")
-    grouped = store(totals.withColumn("group", F.floor(F.col("total") / group_bytes)))
-    for (group,) in grouped.select("group").distinct().collect():
-        yield grouped.where(F.col("group") == group).select("item_id", "text").collect()
-
-
-def _add_leaks(rows: DataFrame, index: _Index) -> DataFrame:
+def _matched_in_place(rows: DataFrame, index: _Index) -> DataFrame:
+    """Each ``document`` with its ``n_words``, and with the ``spans`` and ``items`` of its leaks."""
     shared = rows.sparkSession.sparkContext.broadcast(index)
     return with_text_results(
-        rows.withColumn("text", F.col("document.text")),
-        lambda texts: shared.value.leaks(texts),
-        f"n_words long, new_spans {_SPANS}, new_items array<string>",
-    ).select(
-        "document",
-        "n_words",
-        F.concat("spans", "new_spans").alias("spans"),
-        F.array_union("items", "new_items").alias("items"),
+        rows, lambda texts: shared.value.leaks(texts), f"n_words long, {_LEAKS}"
+    )
+
+
+def _item_groups(items: DataFrame, group_bytes: int) -> DataFrame:
+    """The different items, each with a ``group`` of at most ``group_bytes`` and one item."""
+    order = [F.xxhash64("text"), "item_id"]
+    totals = running_total(items.distinct(), [], order, "size", "total")
+    group = F.floor(F.col("total") / group_bytes).alias("group")
+    return store_step(totals.select(group, "item_id", "text"))
+
+
+def _matched_by_group(rows: DataFrame, items: DataFrame, limits: LeakLimits) -> DataFrame:
+    """Like ``_matched_in_place``, with the automaton of each group built in the tasks that use it."""
+    windows = item_windows(items, limits.window)
+    screened = with_candidates(rows, windows).drop("text")
+    is_suspect = F.size("candidates") > 0
+    # The numbers need only differ, and once stored they stay as they are.
+    numbered = screened.where(is_suspect).withColumn("row", F.monotonically_increasing_id())
+    suspects = store_step(numbered)
+    texts = suspects.select("row", "candidates", "document.text")
+    leaks = map_cogroups(
+        *routed_texts(texts, windows, items), partial(_match_group, limits), f"row long, {_LEAKS}"
+    )
+    found = leaks.groupBy("row").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"),
+        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
     )
+    return (
+        suspects.join(found, "row", "left")
+        .unionByName(screened.where(~is_suspect), allowMissingColumns=True)
+        .withColumns({name: F.coalesce(name, F.array()) for name in ("spans", "items")})
+    )
+
+
+def _match_group(limits: LeakLimits, suspects: pa.Table, items: pa.Table) -> list:
+    index = _Index(list(zip(items["item_id"].to_pylist(), items["text"].to_pylist())), limits)
+    spans, item_ids = [], []
+    for _, texts in text_batches(suspects["text"]):
+        _, new_spans, new_ids = index.leaks(texts)
+        spans += new_spans
+        item_ids += new_ids
+    return [suspects["row"], spans, item_ids]
 
 
 def _merged(spans: Column) -> Column:

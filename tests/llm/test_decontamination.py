@@ -1,5 +1,6 @@
 import pytest
 
+from grinboard.llm import leak_routing
 from grinboard.llm.decontamination import LeakLimits, decontaminate, find_leaks
 from tests.llm.corpora import ODD_TEXTS, Prose, by_id, documents, frame, with_clashes, words_of
 
@@ -26,7 +27,12 @@ def brute_force(text, items, limits):
 
 @pytest.mark.parametrize(
     "limits, group_bytes",
-    [(LeakLimits(), 1 << 20), (LeakLimits(5), 200), (LeakLimits(7, coverage=0.6), 1 << 20)],
+    [
+        (LeakLimits(), 1 << 20),
+        (LeakLimits(5), 200),
+        (LeakLimits(7, coverage=0.6), 1 << 20),
+        (LeakLimits(7, coverage=0.6), 50),
+    ],
 )
 def test_leaks_match_brute_force(spark, limits, group_bytes):
     choices = Prose(6).random.choices
@@ -42,6 +48,29 @@ def test_leaks_match_brute_force(spark, limits, group_bytes):
         assert found == brute_force(row.text, items, limits)
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 1 << 20])
+def test_a_large_benchmark_finds_the_same_leaks_in_many_tasks(spark, monkeypatch, filter_bytes):
+    monkeypatch.setattr(leak_routing, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(leak_routing, "TASK_BYTES", 2000)
+    items = [" ".join(f"w{item}x{word}" for word in range(item % 20)) for item in range(200)]
+    hot = [f"so {items[15]} it is"] * 100
+    texts = [*ODD_TEXTS, *hot, " and ".join(items), *(item[8:] for item in items)]
+    corpus = documents(spark, texts, doc_id=[None, 1, 1, *range(3, len(texts))])
+    corpus = with_clashes(corpus, "row", "candidates", "group")
+    listed = benchmark(spark, [*items, items[15], items[16]], ids=[*range(200), 15, None])
+    grouped, whole = find_leaks(corpus, listed, group_bytes=1000), find_leaks(corpus, listed)
+    assert sorted(map(repr, grouped.collect())) == sorted(map(repr, whole.collect()))
+    assert whole.where("n_hit > 0").count() > len(hot)
+
+
+def test_the_filter_of_a_large_benchmark_passes_only_leaked_windows(spark):
+    items = benchmark(spark, ["red green blue", "pink"]).selectExpr("0L AS group", "text")
+    windows = leak_routing.item_windows(items, LeakLimits(2).window)
+    corpus = documents(spark, ["Red, green blue, red green", "blue green red", "a pink", None])
+    screened = by_id(leak_routing.with_candidates(corpus, windows))
+    assert [len(row.candidates) for row in screened] == [2, 0, 1, 0]
+
+
 def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
     texts = ["Über all: RED, green; blue! And so on", "red green blue too", "red green", None]
     corpus = documents(spark, texts * 2, doc_id=[0, 1, 2, None] * 2, n_chars=[-1] * 8)
@@ -58,3 +87,11 @@ def test_either_table_may_be_empty(spark):
     (row,) = find_leaks(documents(spark, ["some text"]), benchmark(spark, [])).collect()
     assert (row.n_words, row.n_hit, row.item_ids, row.clean_text) == (2, 0, [], "some text")
     assert find_leaks(documents(spark, []), benchmark(spark, ["some text"])).collect() == []
+
+
+def test_a_large_benchmark_may_lack_words_or_documents(spark):
+    corpus, wordless = documents(spark, ["some text"]), benchmark(spark, [None, "", "..."])
+    (row,) = find_leaks(corpus, wordless, group_bytes=1).collect()
+    assert (row.n_words, row.n_hit, row.item_ids, row.clean_text) == (2, 0, [], "some text")
+    items = benchmark(spark, ["some", "text"])
+    assert find_leaks(documents(spark, []), items, group_bytes=1).collect() == []
