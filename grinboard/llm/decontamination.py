@@ -201,7 +201,7 @@ def _item_groups(items: DataFrame, group_bytes: int) -> DataFrame:
 
 
 def _matched_by_group(rows: DataFrame, items: DataFrame, limits: LeakLimits) -> DataFrame:
-    """Like ``_matched_in_place``, with the automaton of each group built in the tasks that use it."""
+    """Like ``_matched_in_place``, with each group's automaton built in the tasks that use it."""
     windows = item_windows(items, limits.window)
     screened = with_candidates(rows, windows).drop("text")
     is_suspect = F.size("candidates") > 0
