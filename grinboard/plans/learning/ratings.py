@@ -2,34 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.ml.feature import CountVectorizer, HashingTF
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from grinboard.functions.hashtags import distinct_hashtags
 from grinboard.functions.text import words
-from grinboard.operators.conform import empty_frame
 from grinboard.operators.deliveries import first_arrivals
 from grinboard.operators.matching import with_matches
+from grinboard.operators.ridge import fit_ridge
 from grinboard.plans.learning.holdout import TRAINING_END, past_and_new
-from grinboard.schemas import LONG, STRING, record
 from grinboard.sources.tables import read_statuses, read_table
 from grinboard.workspace import store
 
 LOWEST_RATING, HIGHEST_RATING = -2.0, 2.0
 
-# A solver that has not converged after this many passes over the examples is taken to have failed.
-MAX_PASSES = 5_000
-
-MARKER_WEIGHT = record(
-    marker=STRING, statuses=LONG, fitted_weight=DoubleType(), intercept=DoubleType()
-)
-
-# Tokens are hashed into a vector this many times as long as their number, so few share a weight.
-_SLOTS_PER_TOKEN = 8
-
 # Any emoji, and emoticons of the usual builds: eyes, nose and mouth, the reverse, and "^_^".
 _FACES = r"\p{So}|[:;=][-']?[()DP|]|\(:|\^_\^"
 
@@ -40,32 +26,6 @@ def mean_ratings(ratings: DataFrame) -> DataFrame:
     return given.groupBy("status_id").agg(F.avg("rating").alias("rating"))
 
 
-def fit_ridge(
-    examples: DataFrame, penalty: float, tolerance: float
-) -> LinearRegressionModel | None:
-    """Minimize the squared errors of ``rating`` plus ``penalty`` times the squared weights.
-
-    The intercept is free and the ``features`` are not rescaled. There is no model without rows.
-    Spark solves small systems directly and larger ones until the loss changes by less than the
-    share ``tolerance``. If it does not get there, this raises ``ArithmeticError``.
-    """
-    rows, deviation = examples.agg(F.count("*"), F.stddev_pop("rating")).first()
-    if not rows:
-        return None
-    # Spark averages the errors, and divides its penalty by the deviation of the label.
-    regression = LinearRegression(
-        labelCol="rating",
-        regParam=penalty * deviation / rows,
-        standardization=False,
-        maxIter=MAX_PASSES,
-        tol=tolerance,
-    )
-    model = regression.fit(examples)
-    if model.summary.totalIterations >= MAX_PASSES:
-        raise ArithmeticError(f"the regression did not converge in {MAX_PASSES} passes")
-    return model
-
-
 def predict_ratings(
     statuses: DataFrame, ratings: DataFrame, cutoff: datetime, penalty: float = 20.0
 ) -> DataFrame:
@@ -76,17 +36,11 @@ def predict_ratings(
     )
     targets = store(mean_ratings(ratings))
     # Few statuses are rated, so texts are cut into tokens only after the join.
-    examples = store(past.join(targets, "status_id").select(_tokens(), "rating"))
-    tokens = examples.select(F.explode("tokens").alias("token"))
-    slots = _SLOTS_PER_TOKEN * tokens.agg(F.approx_count_distinct("token")).first()[0] + 1
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True)
-    model = fit_ridge(hashing.transform(examples), penalty, tolerance=1e-7)
-    if model is None:
-        scored = new.withColumn("prediction", F.lit(0.0))
-    else:
-        scored = model.transform(hashing.transform(new.select("status_id", _tokens())))
+    rated = past.join(targets, "status_id")
+    model = fit_ridge(_examples(rated, _tokens(), "rating"), penalty, tolerance=1e-3)
+    scored = model.predict(_examples(new, _tokens()))
     on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    predictions = scored.select("status_id", on_scale.alias("predicted"))
+    predictions = scored.select(F.col("example").alias("status_id"), on_scale.alias("predicted"))
     return predictions.join(targets, "status_id", "left").select("status_id", "rating", "predicted")
 
 
@@ -105,19 +59,10 @@ def fit_marker_weights(
     rated = statuses.join(store(mean_ratings(ratings)), "status_id")
     matched = with_matches(rated, markers.select("marker"), "marker")
     found = F.col("matches.marker").alias("found")
-    examples = store(first_arrivals(matched, found, "rating", where=F.col("text").isNotNull()))
-    usage = examples.select(F.explode("found").alias("marker")).groupBy("marker").count()
-    if not (held := usage.count()):
-        return empty_frame(statuses.sparkSession, MARKER_WEIGHT)
-
-    numbering = CountVectorizer(inputCol="found", outputCol="features", vocabSize=held)
-    vectorizer = numbering.fit(examples)
-    model = fit_ridge(vectorizer.transform(examples), penalty, tolerance=1e-13)
-    # A marker's weight is what the model adds for a status that holds it alone.
-    alone = model.transform(vectorizer.transform(usage.withColumn("found", F.array("marker"))))
-    intercept = F.lit(model.intercept)
-    weights = alone.select("marker", "count", F.col("prediction") - intercept, intercept)
-    return weights.toDF(*MARKER_WEIGHT.names)
+    firsts = first_arrivals(matched, found, "rating", where=F.col("text").isNotNull())
+    model = fit_ridge(_examples(firsts, F.col("found"), "rating"), penalty, tolerance=1e-11)
+    weights = model.weights.toDF("marker", "statuses", "fitted_weight")
+    return weights.withColumn("intercept", F.lit(model.intercept))
 
 
 def marker_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,6 +74,12 @@ def marker_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _examples(statuses: DataFrame, features: Column, target: str | None = None) -> DataFrame:
+    known = [F.col(target).alias("target")] if target else []
+    example = F.col("status_id").alias("example")
+    return store(statuses.select(example, features.alias("features"), *known))
+
+
 def _tokens() -> Column:
     """The words, faces, hashtags and language of a status."""
     return F.concat(
@@ -136,4 +87,4 @@ def _tokens() -> Column:
         F.regexp_extract_all("text", F.lit(_FACES), 0),
         F.transform("hashtags", lambda hashtag: F.concat(F.lit("#"), hashtag)),
         F.array(F.concat_ws("=", F.lit("lang="), "lang")),
-    ).alias("tokens")
+    )

@@ -7,6 +7,7 @@ from math import prod
 import pytest
 from pyspark.sql import functions as F
 
+from grinboard.operators import ridge
 from grinboard.operators.skew import join_salted
 from grinboard.plans.hashtags.network import rank_communities
 from grinboard.plans.learning import ratings
@@ -88,8 +89,8 @@ def test_history_of_any_age_shapes_a_forecast(spark):
 
 
 def test_a_solver_that_does_not_converge_fails_loudly(spark, small_tables, monkeypatch):
-    monkeypatch.setattr(ratings, "MAX_PASSES", 2)
-    monkeypatch.setattr(ratings, "_SLOTS_PER_TOKEN", 100)
+    monkeypatch.setattr(ridge, "MAX_PASSES", 2)
+    monkeypatch.setattr(ridge, "DIRECT_FEATURES", 0)
     with pytest.raises(ArithmeticError, match="did not converge"):
         ratings.rated_mood_model(spark, small_tables)
 
