@@ -4,12 +4,18 @@ A status is short enough to have one topic, so the model is a mixture of multino
 al., 2000) over its words and hashtags. Fitting alternates between counting each topic's terms and
 moving each status to the topic that explains it best. The model is a table with a row for every
 term that statuses share, and a term counts the less the commoner it is. Only whole numbers are
-added up across tasks, so the result does not depend on how the data is partitioned.
+added up across tasks, so the result does not depend on how the data is partitioned. The statuses
+stay in their blocks while the model is fitted; only the scores and counts of terms are shuffled.
 
 A word is weighed against the other words of its own language. Otherwise the topics found would
 be the languages; this way the hashtags, which all languages share, tie their words together.
 """
 
+from collections.abc import Callable
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +23,11 @@ from grinboard.functions.hashtags import distinct_hashtags
 from grinboard.functions.smiles import ALL_SMILES, contains_any, count_markers
 from grinboard.functions.text import language_code, words
 from grinboard.functions.time import hour_start
+from grinboard.operators.blocks import Block, PackedSets, pack_sets
 from grinboard.operators.deliveries import first_arrivals
 from grinboard.operators.ordering import number_rows
 from grinboard.operators.ranking import highest, top_rows
-from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
+from grinboard.operators.skew import join_salted
 from grinboard.options import require_at_least
 from grinboard.sources.tables import read_statuses
 from grinboard.workspace import discard, store
@@ -53,32 +60,29 @@ def assign_topics(statuses: DataFrame, topics: int = 24, tolerance: float = 0.00
         )
     )
     vocabulary = _vocabulary(documents)
-    mentions = documents.select("status_id", F.explode("terms").alias("term"))
-    known = join_salted(mentions, vocabulary, ["term"], ["status_id"], sizes=vocabulary)
-    uses = store(known.select("status_id", "term_id", "salts"))
-
-    # The tagged statuses begin, grouped by their commonest hashtag in all languages alike. Words
-    # take that part only if there are fewer hashtags than topics.
     hashtags = vocabulary.where(~F.col("is_word")).count()
-    is_seed = (F.min("term_id") < hashtags) | F.lit(hashtags < topics)
-    assigned = uses.groupBy("status_id").agg(
-        F.collect_list("term_id").alias("term_ids"),
-        F.when(is_seed, F.min("term_id") % topics).alias("topic_id"),
-    )
-    with salted_in_place(uses, "term_id", spread_by="status_id") as salted_uses:
+    first_topics = partial(_first_topics, topics=topics, hashtags=hashtags)
+    likeliest_topics = partial(_likeliest_topics, topics=topics)
+
+    def assign(block: Block) -> pa.Table:
+        return pa.table({"status_id": block.ids, "topic_id": likeliest_topics(block)[0]})
+
+    with pack_sets(documents, "status_id", "terms", "term").in_place() as sets:
+        seeds = vocabulary.select("term", "term_id")
+        terms = _uses_per_topic(sets, seeds, first_topics, vocabulary, topics)
         previous = None
         while True:
-            terms = store(_uses_per_topic(assigned, vocabulary, topics))
-            discard(assigned)
-            model = with_each_salt(_term_scores(terms, topics))
-            scored_uses = salted_uses.join(model, ["term_id", "salt"])
-            assigned = store(_likeliest_topics(scored_uses, topics))
-            discard(terms)
-            likelihood = assigned.agg(F.sum(F.col("fit").cast("decimal(20, 0)"))).first()[0] or 0
+            spent, model = terms, _term_scores(terms, topics)
+            terms = _uses_per_topic(sets, model, likeliest_topics, vocabulary, topics)
+            likelihood = terms.agg(F.sum("fit")).first()[0] or 0
             if previous is not None and likelihood - previous <= tolerance * abs(int(previous)):
                 break
+            discard(spent)
             previous = likelihood
-    found = documents.join(assigned.select("status_id", "topic_id"), "status_id", "left")
+        assigned = store(sets.apply(model, assign, "status_id long, topic_id int"))
+    discard(spent)
+    discard(terms)
+    found = documents.join(assigned, "status_id", "left")
     return found.na.fill({"topic_id": NO_TOPIC})
 
 
@@ -139,16 +143,36 @@ def _vocabulary(documents: DataFrame) -> DataFrame:
     numbered = number_rows(shared, [], ["is_word", *highest("count", "term")])
     weight = F.log1p(documents.count() / F.col("count")).alias("weight")
     term_id = (F.col("place") - 1).alias("term_id")
-    return store(numbered.select("*", term_id, weight, salt_count(F.col("count"))))
+    return store(numbered.select("*", term_id, weight))
+
 
+def _uses_per_topic(
+    sets: PackedSets,
+    model: DataFrame,
+    choose: Callable[[Block], tuple[np.ndarray, int]],
+    vocabulary: DataFrame,
+    topics: int,
+) -> DataFrame:
+    """Each term's ``uses`` in the topics that ``choose`` picks for the statuses of each block.
 
-def _uses_per_topic(assigned: DataFrame, vocabulary: DataFrame, topics: int) -> DataFrame:
-    counts = F.array(*(F.count_if(F.col("topic_id") == topic) for topic in range(topics)))
-    return (
-        assigned.select(F.explode("term_ids").alias("term_id"), "topic_id")
-        .groupBy("term_id")
-        .agg(counts.alias("uses"))
-        .join(vocabulary.select("term_id", "language", "weight", "salts"), "term_id")
+    ``choose`` also gives the block's log-likelihood; ``fit`` adds up to that of all statuses.
+    """
+
+    def count(block: Block) -> pa.Table:
+        topic_ids, likelihood = choose(block)
+        used_in, terms = topic_ids[block.rows], block.values["term"]
+        cells = (block.keys * topics + used_in)[used_in != NO_TOPIC]
+        counts = np.bincount(cells, minlength=len(terms) * topics)
+        uses = pa.ListArray.from_arrays(np.arange(len(terms) + 1) * topics, counts)
+        fit = np.where(np.arange(len(terms)) == 0, likelihood, 0)
+        return pa.table({"term": terms, "uses": uses, "fit": fit})
+
+    total_fit = F.sum(F.col("fit").cast("decimal(20, 0)")).alias("fit")
+    return store(
+        sets.apply(model, count, "term string, uses array<long>, fit long")
+        .groupBy("term")
+        .agg(_added_up("uses", topics).alias("uses"), total_fit)
+        .join(vocabulary.select("term", "language", "weight"), "term")
     )
 
 
@@ -162,18 +186,29 @@ def _term_scores(terms: DataFrame, topics: int) -> DataFrame:
         share = (uses + _PRIOR_USES) / (total + _PRIOR_USES * F.col("count"))
         return (_FIXED_POINT * F.col("weight") * F.log(share)).cast("long")
 
-    with_totals = join_salted(terms, languages, ["language"], ["term_id"], sizes=languages)
-    return with_totals.select(
-        "term_id", "salts", F.zip_with("uses", "totals", score).alias("scores")
-    )
+    with_totals = join_salted(terms, languages, ["language"], ["term"], sizes=languages)
+    return with_totals.select("term", F.zip_with("uses", "totals", score).alias("scores"))
 
 
-def _likeliest_topics(scored_uses: DataFrame, topics: int) -> DataFrame:
-    fits = scored_uses.groupBy("status_id").agg(
-        F.collect_list("term_id").alias("term_ids"), _added_up("scores", topics).alias("fits")
-    )
-    topic_id = (F.array_position("fits", F.array_max("fits")) - 1).cast("int").alias("topic_id")
-    return fits.select("status_id", "term_ids", topic_id, F.array_max("fits").alias("fit"))
+def _first_topics(block: Block, topics: int, hashtags: int) -> tuple[np.ndarray, int]:
+    """The tagged statuses begin, grouped by their commonest hashtag in all languages alike.
+
+    Words take that part only if there are fewer hashtags than topics.
+    """
+    no_term = np.iinfo(np.int64).max
+    commonest = np.full(len(block.ids), no_term)
+    np.minimum.at(commonest, block.rows, block.values["term_id"].to_numpy()[block.keys])
+    is_seed = commonest < (no_term if hashtags < topics else hashtags)
+    return np.where(is_seed, commonest % topics, NO_TOPIC), 0
+
+
+def _likeliest_topics(block: Block, topics: int) -> tuple[np.ndarray, int]:
+    """The topic that fits each status best, the first of equals, and the sum of those fits."""
+    scores = block.values["scores"].combine_chunks().flatten().to_numpy().reshape(-1, topics)
+    fits = np.array([block.row_sums(of_topic) for of_topic in np.ascontiguousarray(scores.T)])
+    has_terms = np.bincount(block.rows, minlength=len(block.ids)) > 0
+    topic_ids = np.where(has_terms, fits.argmax(axis=0), NO_TOPIC).astype(np.int32)
+    return topic_ids, int(fits.max(axis=0).sum())
 
 
 def _added_up(arrays: str, length: int) -> Column:

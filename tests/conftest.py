@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 from threading import Event
 
@@ -67,6 +68,32 @@ def lost_shuffles(spark):
         losses.result()
 
 
+@pytest.fixture
+def shuffled_per_pass(spark, monkeypatch):
+    """Watch a function that a loop calls once per pass; lists the bytes shuffled between calls."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disk.localDirsString()]
+
+    def watch(module, name: str) -> list[int]:
+        function, listings, sizes = getattr(module, name), [], []
+
+        def watched(*arguments):
+            files = {}
+            for folder in folders:
+                for file in folder.glob("*/shuffle_*.data"):
+                    with suppress(FileNotFoundError):
+                        files[file] = file.stat().st_size
+            if listings:
+                sizes.append(sum(files[file] for file in files.keys() - listings[-1]))
+            listings.append(files)
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, watched)
+        return sizes
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -10,6 +10,7 @@ import pytest
 
 from grinboard.functions.smiles import ALL_SMILES
 from grinboard.plans.authors.automation import rank_discounted, score_accounts
+from grinboard.plans.learning import topics
 from grinboard.plans.learning.forecast import forecast_smiles
 from grinboard.plans.learning.happy_words import score_new_statuses
 from grinboard.plans.learning.holdout import TRAINING_END
@@ -224,6 +225,15 @@ def test_a_topic_spans_languages_and_takes_in_untagged_statuses(spark):
     assert topic_ids == [0, 0, 1, 1] * 10
 
 
+def test_a_pass_of_the_topic_model_shuffles_terms_and_not_their_uses(spark, shuffled_per_pass):
+    random, names = Random(1), [a + b for a in "abcde" for b in "abcdefgh"]
+    rows = [status(n, 0, " ".join(random.sample(names, 30)) + " :)") for n in range(5000)]
+    shuffled = shuffled_per_pass(topics, "_term_scores")
+    assigned = assign_topics(table(spark, "statuses", rows), topics=2, tolerance=0.1)
+    assert assigned.where("topic_id >= 0").count() == 5000
+    assert 0 < max(shuffled) < 30 * 5000 / 2
+
+
 @pytest.fixture
 def accounts(spark):
     """A timer that repeats one text, a person with irregular habits, and a newcomer."""
