@@ -2,17 +2,19 @@
 
 The weights are a table with one row per feature, so no machine needs room for the vocabulary. The
 normal equations are solved by conjugate gradients with a diagonal preconditioner, arranged after
-Chronopoulos and Gear (1989) so that a step takes one pass and brings back three numbers. For few
+Chronopoulos and Gear (1989) so that a step takes one pass and brings back three numbers. The
+examples stay in their blocks meanwhile, so a step shuffles features and never their uses. For few
 features, one pass adds up the equations and they are solved directly, with the same result.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from grinboard.operators.skew import join_salted, salt_count, salted_in_place, with_each_salt
+from grinboard.operators.blocks import Block, PackedSets, pack_sets
 from grinboard.workspace import discard, store
 
 # A solver that has not converged after this many passes over the examples is taken to have failed.
@@ -30,10 +32,14 @@ class RidgeModel:
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each ``example`` with the ``prediction`` for its ``features``; unknown ones add 0."""
+        intercept, id_type = self.intercept, examples.schema["example"].dataType.simpleString()
+
+        def add_up(block: Block) -> pa.Table:
+            totals = block.row_sums(block.values["weight"].to_numpy())
+            return pa.table({"example": block.ids, "prediction": totals + intercept})
+
         weights = self.weights.select("feature", "weight")
-        weighed = join_salted(_uses(examples), weights, ["feature"], ["example"], "left")
-        total = F.coalesce(F.sum("weight"), F.lit(0.0))
-        return weighed.groupBy("example").agg((total + self.intercept).alias("prediction"))
+        return _sets(examples).apply(weights, add_up, f"example {id_type}, prediction double")
 
 
 def fit_ridge(examples: DataFrame, penalty: float, tolerance: float) -> RidgeModel:
@@ -50,22 +56,23 @@ def fit_ridge(examples: DataFrame, penalty: float, tolerance: float) -> RidgeMod
     features = store(
         uses.groupBy("feature").agg(
             F.count("*").alias("count"),
-            salt_count(F.count("*")),
             F.sum(F.col("target") - mean).alias("residual"),
             F.lit(0.0).alias("weight"),
         )
     )
     if (size := features.count()) > DIRECT_FEATURES:
-        salts = features.select("feature", "salts")
-        sized = join_salted(uses.drop("target"), salts, ["feature"], ["example"], sizes=features)
-        with salted_in_place(sized, "feature", spread_by="example") as salted_uses:
-            features = _solve_in_steps(salted_uses, features, rows, penalty, tolerance)
+        with _sets(examples).in_place() as sets:
+            features = _solve_in_steps(sets, features, rows, penalty, tolerance)
     elif size:
         features = _solve_directly(uses, features, rows, penalty)
     explained = features.agg(F.sum(F.col("count") * F.col("weight") / rows)).first()[0] or 0.0
     return RidgeModel(features.select("feature", "count", "weight"), mean - explained)
 
 
+def _sets(examples: DataFrame) -> PackedSets:
+    return pack_sets(examples, "example", "features", "feature")
+
+
 def _uses(examples: DataFrame, *columns: str) -> DataFrame:
     feature = F.explode_outer(F.array_distinct("features")).alias("feature")
     return examples.select("example", feature, *columns)
@@ -96,7 +103,7 @@ def _solve_directly(uses: DataFrame, features: DataFrame, rows: int, penalty: fl
 
 
 def _solve_in_steps(
-    uses: DataFrame, features: DataFrame, rows: int, penalty: float, tolerance: float
+    sets: PackedSets, features: DataFrame, rows: int, penalty: float, tolerance: float
 ) -> DataFrame:
     """The features with their best ``weight``.
 
@@ -108,7 +115,7 @@ def _solve_in_steps(
     state = features.withColumns({"direction": F.lit(0.0), "image": F.lit(0.0)})
     spent, goal, last_gradient, length = None, None, float("inf"), 1.0
     for _ in range(MAX_PASSES):
-        stored, sums = _multiplied(uses, state.withColumn("step", step), penalty)
+        stored, sums = _multiplied(sets, state, step, penalty)
         if spent is not None:
             discard(spent)
         gradient, shift = sums["gradient"], sums["total"] / rows
@@ -118,7 +125,7 @@ def _solve_in_steps(
         momentum = gradient / last_gradient
         curvature = sums["curvature"] - shift * sums["total"] - momentum * gradient / length
         spent, last_gradient, length = stored, gradient, gradient / curvature
-        direction = F.col("step") + momentum * F.col("direction")
+        direction = step + momentum * F.col("direction")
         image = F.col("product") - shift * count + momentum * F.col("image")
         state = stored.withColumns(
             {
@@ -131,16 +138,15 @@ def _solve_in_steps(
     raise ArithmeticError(f"the regression did not converge in {MAX_PASSES} passes")
 
 
-def _multiplied(uses: DataFrame, state: DataFrame, penalty: float) -> tuple[DataFrame, dict]:
+def _multiplied(
+    sets: PackedSets, state: DataFrame, step: Column, penalty: float
+) -> tuple[DataFrame, dict]:
     """The state with the ``product`` of the penalized Gram matrix and ``step``, and its sums."""
-    step = F.col("step")
+    steps = state.select("feature", step.alias("step"))
     products = (
-        uses.join(with_each_salt(state.select("feature", "salts", step)), ["feature", "salt"])
-        .groupBy("example")
-        .agg(F.collect_list("feature").alias("features"), F.sum(step).alias("score"))
-        .select(F.explode("features").alias("feature"), "score")
+        sets.apply(steps, _block_product, "feature string, product double")
         .groupBy("feature")
-        .agg(F.sum("score").alias("product"))
+        .agg(F.sum("product").alias("product"))
     )
     sums = Observation()
     stored = store(
@@ -154,3 +160,8 @@ def _multiplied(uses: DataFrame, state: DataFrame, penalty: float) -> tuple[Data
         )
     )
     return stored, sums.get
+
+
+def _block_product(block: Block) -> pa.Table:
+    scores = block.row_sums(block.values["step"].to_numpy())
+    return pa.table({"feature": block.values["feature"], "product": block.key_sums(scores)})

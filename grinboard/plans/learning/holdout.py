@@ -14,9 +14,21 @@ TRAINING_END = datetime(2024, 4, 1, tzinfo=timezone.utc)
 
 
 def past_and_new(
-    statuses: DataFrame, cutoff: datetime, *columns: Column | str, where: Column
+    statuses: DataFrame,
+    cutoff: datetime,
+    *columns: Column | str,
+    where: Column,
+    targets: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """The ``first_arrivals`` created before ``cutoff``, and those created from then on."""
+    """The ``first_arrivals`` created before ``cutoff``, and those created from then on.
+
+    ``targets`` may hold one row for some of the statuses. Its columns are then added, and past
+    statuses without such a row are left out before anything is stored.
+    """
     is_past = (F.col("created_at") < instant_literal(cutoff)).alias("is_past")
-    counted = store(first_arrivals(statuses, is_past, *columns, where=where))
+    firsts = first_arrivals(statuses, is_past, *columns, where=where)
+    if targets is not None:
+        joined = firsts.join(targets.withColumn("has_target", F.lit(True)), "status_id", "left")
+        firsts = joined.where("has_target OR NOT is_past").drop("has_target")
+    counted = store(firsts)
     return counted.where("is_past"), counted.where("NOT is_past")

@@ -31,13 +31,12 @@ def predict_ratings(
 ) -> DataFrame:
     """Learn from the rated statuses created before ``cutoff`` and predict for all after it."""
     hashtags = distinct_hashtags().alias("hashtags")
-    past, new = past_and_new(
-        statuses, cutoff, "text", "lang", hashtags, where=F.col("text").isNotNull()
+    targets, has_text = store(mean_ratings(ratings)), F.col("text").isNotNull()
+    # Few statuses are rated, so texts are stored and cut into tokens only after the join.
+    rated, new = past_and_new(
+        statuses, cutoff, "text", "lang", hashtags, where=has_text, targets=targets
     )
-    targets = store(mean_ratings(ratings))
-    # Few statuses are rated, so texts are cut into tokens only after the join.
-    rated = past.join(targets, "status_id")
-    model = fit_ridge(_examples(rated, _tokens(), "rating"), penalty, tolerance=1e-3)
+    model = fit_ridge(store(_examples(rated, _tokens(), "rating")), penalty, tolerance=1e-3)
     scored = model.predict(_examples(new, _tokens()))
     on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
     predictions = scored.select(F.col("example").alias("status_id"), on_scale.alias("predicted"))
@@ -60,7 +59,7 @@ def fit_marker_weights(
     matched = with_matches(rated, markers.select("marker"), "marker")
     found = F.col("matches.marker").alias("found")
     firsts = first_arrivals(matched, found, "rating", where=F.col("text").isNotNull())
-    model = fit_ridge(_examples(firsts, F.col("found"), "rating"), penalty, tolerance=1e-11)
+    model = fit_ridge(store(_examples(firsts, F.col("found"), "rating")), penalty, tolerance=1e-11)
     weights = model.weights.toDF("marker", "statuses", "fitted_weight")
     return weights.withColumn("intercept", F.lit(model.intercept))
 
@@ -77,7 +76,7 @@ def marker_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _examples(statuses: DataFrame, features: Column, target: str | None = None) -> DataFrame:
     known = [F.col(target).alias("target")] if target else []
     example = F.col("status_id").alias("example")
-    return store(statuses.select(example, features.alias("features"), *known))
+    return statuses.select(example, features.alias("features"), *known)
 
 
 def _tokens() -> Column:

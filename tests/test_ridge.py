@@ -5,7 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from grinboard.operators import ridge, skew
+from grinboard.operators import blocks, ridge, skew
 from grinboard.operators.ridge import fit_ridge
 from grinboard.workspace import settings
 from tests.support import frame, tuples
@@ -45,3 +45,20 @@ def test_with_nothing_to_learn_the_mean_is_predicted(spark, rows, mean):
     model = fit_ridge(frame(spark, EXAMPLES, rows), penalty=1, tolerance=1e-6)
     unseen = frame(spark, EXAMPLES, [(7, ["a", "new"], None), (8, None, None)])
     assert tuples(model.predict(unseen)) == [(7, mean), (8, mean)]
+
+
+def test_a_step_shuffles_features_and_not_their_uses(spark, monkeypatch, shuffled_per_pass):
+    random, names = Random(3), [f"word{number}" for number in range(40)]
+    rows = [(number, random.sample(names, 30), random.uniform(-2, 2)) for number in range(5000)]
+    holds = np.array([[name in own for name in names] + [1] for _, own, _ in rows])
+    equations = holds.T @ holds + np.diag([20] * len(names) + [0])
+    solution = np.linalg.solve(equations, holds.T @ [target for *_, target in rows])
+
+    monkeypatch.setattr(blocks, "BLOCK_ENTRIES", 25_000)
+    shuffled, examples = shuffled_per_pass(ridge, "_multiplied"), frame(spark, EXAMPLES, rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        model = fit_ridge(examples, penalty=20, tolerance=1e-4)
+        predictions = dict(tuples(model.predict(examples)))
+    assert predictions == pytest.approx(dict(enumerate(holds @ solution)), abs=1e-4)
+    assert bool(shuffled) == (ridge.DIRECT_FEATURES < len(names))
+    assert all(size < 30 * 5000 / 2 for size in shuffled)
